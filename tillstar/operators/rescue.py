@@ -1,0 +1,111 @@
+"""Fit records to a schema without losing anything, and look at what was rescued.
+
+What does not fit goes into the column `_rescued_data`: a JSON object of the misfit fields, with
+the record's file as `_file_path`. A record that is no JSON object is kept as `_broken_record`.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillstar.functions.json_fields import NESTED, json_fields, text_value, value_type
+from tillstar.functions.text import WHOLE_TYPES, column, parse_number
+from tillstar.sources.schemas import NUMBER_TYPES, TrackedField, TrackedSchema
+
+RESCUED = "_rescued_data"
+FILE = "_file_path"
+BROKEN = "_broken_record"
+FIELDS = "_fields"
+IS_MISFIT = "_is_misfit"
+RESERVED = (RESCUED, FILE, BROKEN, FIELDS, IS_MISFIT)
+TIME_TYPES = ("date", "timestamp", "timestamp_ntz")
+
+
+def conform(records: DataFrame, schema: TrackedSchema) -> DataFrame:
+    """Fill the schema's columns and rescue the rest; `IS_MISFIT` tells where there was a rest.
+
+    `records` has the column `FILE`, and may have loose values as a map in `FIELDS`, unreadable
+    text in `BROKEN` and what an earlier system rescued in `RESCUED`. Other columns are final.
+    """
+    present = set(records.columns)
+    passed_on = [name for name in records.columns if name not in (*schema.columns, *RESERVED)]
+    result = [column(name) for name in (*passed_on, *schema.columns, FILE)]
+    unfilled = {name: field for name, field in schema.columns.items() if name not in present}
+    earlier = F.col(RESCUED) if RESCUED in present else F.lit(None).cast("string")
+    if FIELDS not in present:
+        nulls = {name: F.lit(None).cast(field.column_type) for name, field in unfilled.items()}
+        return records.withColumns(nulls).select(
+            *result, earlier.alias(RESCUED), F.lit(False).alias(IS_MISFIT)
+        )
+
+    fitted = {name: _fitted(F.col(FIELDS)[name], field) for name, field in unfilled.items()}
+    used = F.array_compact(F.array(*(F.when(column(name).isNotNull(), name) for name in unfilled)))
+    rest = F.map_filter(
+        FIELDS, lambda name, value: value_type(value).isNotNull() & ~F.array_contains(used, name)
+    )
+    # The map is null for a broken record.
+    is_misfit = F.coalesce(F.size(FIELDS) != 0, F.lit(True))
+    notes = [name for name in (BROKEN, RESCUED, FILE) if name in present]
+    rescued = F.when(is_misfit, _rescued_json(F.col(FIELDS), notes)).otherwise(earlier)
+    return (
+        records.withColumns(fitted)
+        .withColumn(FIELDS, rest)
+        .select(*result, rescued.alias(RESCUED), is_misfit.alias(IS_MISFIT))
+    )
+
+
+def rescued_names(rescued: Column | str = RESCUED) -> Column:
+    """The sorted names of the rescued fields; null if the text is null or no JSON object."""
+    names = F.map_keys(json_fields(rescued))
+    return F.sort_array(F.array_except(names, F.lit([FILE, BROKEN])))
+
+
+def is_broken(rescued: Column | str = RESCUED) -> Column:
+    """Whether the whole record was rescued, because it was no JSON object."""
+    return json_fields(rescued)[BROKEN].isNotNull()
+
+
+def rescued_text(name: str, rescued: Column | str = RESCUED) -> Column:
+    """A rescued field's text; null if it was not rescued or is no text."""
+    return text_value(json_fields(rescued)[name])
+
+
+def field_as(schema: TrackedSchema, name: str, data_type: str) -> Column:
+    """A field's values of one type, whether they were stored in its column or rescued.
+
+    Readers that use it do not depend on which type the first files happened to give the field.
+    """
+    wanted = TrackedField(takes=data_type)
+    value = _fitted(json_fields(RESCUED)[name], wanted)
+    if name in schema.columns and schema.columns[name].takes != NESTED:
+        value = F.coalesce(_fitted(column(name).cast("variant"), wanted), value)
+    return value.alias(name)
+
+
+def _fitted(value: Column, field: TrackedField) -> Column:
+    """A variant as a value of the field's column, or null if it is not one."""
+    kind, target = value_type(value), field.column_type
+    converted = value.try_cast(target)
+    if target in NUMBER_TYPES or target.startswith("decimal"):
+        fits = kind == "bigint" if target in WHOLE_TYPES else kind.isin(*NUMBER_TYPES)
+        if not field.is_hinted:
+            if target.startswith("decimal"):
+                fits &= converted.cast("double") == value.try_cast("double")
+            return F.when(fits, converted)
+        return F.when(fits, converted).otherwise(parse_number(text_value(value), target))
+    if field.is_hinted:
+        return converted
+    # JSON has no type for times, so text is taken for them.
+    accepted = [field.takes or "string", *(["string"] if target in TIME_TYPES else [])]
+    return F.when(kind.isin(*accepted), converted)
+
+
+def _rescued_json(rest: Column, notes: list[str]) -> Column:
+    """The misfit fields and the non-null `notes` columns as one JSON object."""
+    # A field that is itself named like a note gets one more underscore.
+    note_like = "^_*(?:" + "|".join((BROKEN, RESCUED, FILE)) + r")\z"
+    fields = F.transform_keys(rest, lambda name, _: F.regexp_replace(name, note_like, "_$0"))
+    noted = F.map_filter(
+        F.map_from_arrays(F.lit(notes), F.array(*(F.col(name).cast("variant") for name in notes))),
+        lambda _, value: value.isNotNull(),
+    )
+    return F.to_json(F.coalesce(F.map_concat(fields, noted), noted))
