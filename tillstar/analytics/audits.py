@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.text import parse_number
+from tillstar.functions.rescued import RESCUED, rescued_names, rescued_text
+from tillstar.functions.text import plain_number_sql
 from tillstar.functions.times import utc_date, utc_year
-from tillstar.operators.rescue import RESCUED, rescued_names, rescued_text
 from tillstar.operators.skew import lookup_join
 from tillstar.plans import customers, products
 from tillstar.plans.orders import current_orders
@@ -119,7 +119,7 @@ def recovered_amounts(bronze_orders: DataFrame) -> DataFrame:
         "rescued_text", F.when(lacks_amount, rescued_text("total_amount"))
     )
     text = F.col("rescued_text")
-    amount = parse_number(text)
+    amount = F.expr(plain_number_sql("rescued_text"))
     outcome = (
         F.when(amount.isNotNull(), "recovered")
         .when(text.isNotNull(), "unreadable")

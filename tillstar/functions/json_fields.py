@@ -3,36 +3,39 @@
 Values stay variants, which remember how they were written: `3`, `3.0` and `"3"` are told apart.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import re
 
 FIELD_MAP = "map<string,variant>"
 NESTED = "nested"
 
 
-def json_fields(text: Column | str) -> Column:
+def fields_sql(text: str) -> str:
     """The top-level fields of a JSON object by name; null if the text is no JSON object."""
     # The parser ignores whatever follows the first value. Inside a wrapper that is an error.
-    wrapped = F.concat(F.lit('[{"record":'), text, F.lit("}]"))
-    return F.try_variant_get(F.try_parse_json(wrapped), "$[0].record", FIELD_MAP)
+    wrapped = f"""'[{{"record":' || {text} || '}}]'"""
+    return f"try_variant_get(try_parse_json({wrapped}), '$[0].record', '{FIELD_MAP}')"
 
 
-def value_type(value: Column) -> Column:
-    """The type of a variant: `bigint`, `double`, `boolean`, `string`, `nested`, or null for null.
+def written_type_sql(value: str) -> str:
+    """How a variant is stored, such as `BIGINT`, `DECIMAL(3,2)`, `OBJECT` or `VOID`."""
+    return f"substring_index(schema_of_variant({value}), '<', 1)"
 
-    Variants made from typed columns can also give other SQL types, such as `timestamp`.
-    """
-    written = F.lower(F.schema_of_variant(value))
-    family = F.substring_index(F.substring_index(written, "<", 1), "(", 1)
-    # Whole numbers too long for 64 bits are parsed as decimals without a fraction.
-    whole = written.rlike(r"\((?:19|[23]\d),0\)")
-    return (
-        F.when(family == "decimal", F.when(whole, "bigint").otherwise("double"))
-        .when(family.isin("object", "array"), NESTED)
-        .when(family != "void", family)
-    )
 
+def is_of_type_sql(value: str, *types: str) -> str:
+    """Whether a variant is `NESTED` or of one of some SQL types, whatever its precision."""
+    written = ", ".join("'OBJECT', 'ARRAY'" if t == NESTED else f"'{t.upper()}'" for t in types)
+    return f"substring_index({written_type_sql(value)}, '(', 1) IN ({written})"
 
-def text_value(value: Column) -> Column:
+
+def text_sql(value: str) -> str:
     """A variant's text; null if it holds anything else."""
-    return F.when(value_type(value) == "string", value.cast("string"))
+    return f"if(schema_of_variant({value}) = 'STRING', CAST({value} AS string), NULL)"
+
+
+def json_type(written_type: str) -> str | None:
+    """A written type as `bigint`, `double`, `boolean`, `string` or `NESTED`; None for null."""
+    if decimal := re.fullmatch(r"DECIMAL\((\d+),(\d+)\)", written_type):
+        # Whole numbers are parsed as decimals only if they are too long for 64 bits.
+        digits, scale = map(int, decimal.groups())
+        return "bigint" if digits > 18 and scale == 0 else "double"
+    return {"OBJECT": NESTED, "ARRAY": NESTED, "VOID": None}.get(written_type, written_type.lower())

@@ -5,19 +5,11 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WHOLE_NUMBER = r"^-?\d+\z"
-DECIMAL_NUMBER = r"^-?\d+(?:\.\d+)?\z"
-WHOLE_TYPES = ("tinyint", "smallint", "int", "bigint")
-
-
-def column(name: str) -> Column:
-    """The column of exactly this name, even if the name holds dots or backticks."""
-    return F.col(quoted(name))
+from tillstar.functions.sql import literal
 
-
-def quoted(name: str) -> str:
-    """A name as a quoted SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"
+WHOLE_NUMBER = r"^ *(-?\d+) *\z"
+DECIMAL_NUMBER = r"^ *(-?\d+(?:\.\d+)?) *\z"
+WHOLE_TYPES = ("tinyint", "smallint", "int", "bigint")
 
 
 def mail_domain(email: Column | str) -> Column:
@@ -40,11 +32,10 @@ def full_name(first: Column | str, last: Column | str) -> Column:
     return F.concat(first, F.lit(" "), last)
 
 
-def parse_number(text: Column, data_type: str = "double") -> Column:
+def plain_number_sql(text: str, data_type: str = "double") -> str:
     """Read plain digits as a number, outer blanks ignored.
 
     Anything that would need a guess, such as `12,50`, `3 pcs` or `NaN`, gives null.
     """
-    text = F.trim(text)
     pattern = WHOLE_NUMBER if data_type in WHOLE_TYPES else DECIMAL_NUMBER
-    return F.when(text.rlike(pattern), text.try_cast(data_type))
+    return f"try_cast(nullif(regexp_extract({text}, {literal(pattern)}), '') AS {data_type})"

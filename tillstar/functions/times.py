@@ -1,44 +1,62 @@
 """Time expressions that mean UTC whatever the session's time zone is."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillstar.functions.sql import literal, quoted
+
 # A date, optionally with a time of day, a fraction and a zone offset.
 ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 SECONDS_PER_DAY = 86_400
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
-def parse_iso_time(text: Column | str) -> Column:
-    """Read ISO text as a timestamp, in UTC unless it names an offset; null if unreadable.
+def parse_iso_time(name: str) -> Column:
+    """Read a column of ISO text as timestamps, in UTC unless it names an offset, or else as null.
 
     A bare cast is too lenient: it takes `2024` for a date and `10:30` for a time today.
     """
-    text = F.trim(text)
+    text = f"trim({quoted(name)})"
     # The first test is folded at planning time, which spares UTC sessions the slow zone parsing.
-    zoned = (
-        F.when(F.current_timezone().isin("UTC", "Etc/UTC"), text)
-        .when(F.length(text) == len("yyyy-MM-dd"), F.concat(text, F.lit("T00:00:00Z")))
-        .when(text.rlike(r":.*[Z+-]"), text)
-        .otherwise(F.concat(text, F.lit("Z")))
-    )
-    return F.when(text.rlike(ISO_TIME), zoned.try_cast("timestamp"))
+    zoned = f"""
+        CASE
+            WHEN current_timezone() IN ('UTC', 'Etc/UTC') THEN {text}
+            WHEN length({text}) = length('yyyy-MM-dd') THEN {text} || 'T00:00:00Z'
+            WHEN {text} RLIKE ':.*[Z+-]' THEN {text}
+            ELSE {text} || 'Z'
+        END
+    """
+    return F.expr(f"if({text} RLIKE {literal(ISO_TIME)}, try_cast({zoned} AS timestamp), NULL)")
 
 
-def utc_date(time: Column | str) -> Column:
-    """The UTC calendar day of a timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / SECONDS_PER_DAY).cast("int"))
+def utc_date(name: str) -> Column:
+    """The UTC calendar days of a timestamp column."""
+    days = f"floor(unix_seconds({quoted(name)}) / {SECONDS_PER_DAY})"
+    return F.expr(f"date_from_unix_date(CAST({days} AS int))")
 
 
-def utc_year(time: Column | str) -> Column:
-    """The UTC year of a timestamp."""
-    return F.year(utc_date(time))
+def utc_year(name: str) -> Column:
+    """The UTC years of a timestamp column."""
+    return F.year(utc_date(name))
 
 
-def utc_month(time: Column | str) -> Column:
-    """The first day of a timestamp's UTC month."""
-    return F.trunc(utc_date(time), "month")
+def utc_month(name: str) -> Column:
+    """The first days of a timestamp column's UTC months."""
+    return F.trunc(utc_date(name), "month")
 
 
 def month_number(day: Column | str) -> Column:
     """A running number for a date's month, so that months can be subtracted."""
     return F.year(day) * 12 + F.month(day)
+
+
+def to_microseconds(time: datetime) -> int:
+    """The microseconds since the epoch. A time without a zone is local, as it is to PySpark."""
+    return (time.astimezone(UTC) - EPOCH) // timedelta(microseconds=1)
+
+
+def from_microseconds(microseconds: int) -> datetime:
+    """The UTC time some microseconds after the epoch."""
+    return EPOCH + timedelta(microseconds=microseconds)

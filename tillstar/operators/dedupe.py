@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.ranking import top_k
 
+# Both operators sort by key, and Spark's sort is fast where the first eight bytes decide. Ids tend
+# to share those, so the key's hash is put in front of it.
+_HASH = "_key_hash"
+
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is highest in `order`; null is the lowest value and a key too.
@@ -14,7 +18,9 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     Each task keeps only its own best row per key before the shuffle, so a key may have any
     number of rows. Rows that tie in `order` should be copies, or the survivor is arbitrary.
     """
-    return top_k(rows, keys, [F.desc(name) for name in order], 1, "_place").drop("_place")
+    hashed = rows.withColumn(_HASH, F.xxhash64(*keys))
+    newest_first = [F.desc(name) for name in order]
+    return top_k(hashed, [_HASH, *keys], newest_first, 1, "_place").drop(_HASH, "_place")
 
 
 def latest_with(
@@ -27,4 +33,5 @@ def latest_with(
     values = [name for name in rows.columns if name not in keys and name not in aggregates]
     survivor = F.max_by(F.struct(*values), F.struct(*order)).alias("_survivor")
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return rows.groupBy(*keys).agg(survivor, *named).select(*keys, "_survivor.*", *aggregates)
+    grouped = rows.groupBy(F.xxhash64(*keys).alias(_HASH), *keys)
+    return grouped.agg(survivor, *named).select(*keys, "_survivor.*", *aggregates)

@@ -5,7 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.skew import equi_join, lookup_join
+from tillstar.operators.skew import equi_join, fits_broadcast, lookup_join, split_by_keys
+from tillstar.sources.scratch import materialize
 from tillstar.sources.table import Progress, Table
 
 # The struct of the matching source row's values; null where there is none.
@@ -31,9 +32,15 @@ def with_match(
 def unmatched(
     source: DataFrame, target: DataFrame, keys: Sequence[str], *, null_safe: bool = False
 ) -> DataFrame:
-    """The rows of a source with one row per key whose key the target lacks."""
-    known = target.select(*keys).distinct()
-    return equi_join(source, known, keys, "left_anti", null_safe=null_safe)
+    """The rows of a source with one row per key whose key the target lacks.
+
+    An anti join cannot broadcast its left side. So a small source first picks its own keys out
+    of a large target, which is then scanned but not shuffled.
+    """
+    known, offered = target.select(*keys), source.select(*keys)
+    if not fits_broadcast(known) and fits_broadcast(offered):
+        known = equi_join(known, offered, keys, "left_semi", null_safe=null_safe)
+    return equi_join(source, known.distinct(), keys, "left_anti", null_safe=null_safe)
 
 
 def upsert(
@@ -109,6 +116,8 @@ def upsert_table(
         )
         if example := conflicts.first():
             raise AmbiguousMergeError(conflicts, example)
+    # The merge reads its source several times, and must find the same rows each time.
+    source = materialize(source)
 
     def merged(stored: DataFrame) -> DataFrame:
         return upsert(stored, source, keys, null_safe=null_safe, widen=widen)
@@ -125,17 +134,23 @@ def update_table(
 ) -> None:
     """Replace the stored rows by `update(stored rows)` in one commit.
 
-    `touching` holds the keys of the rows that may change. With it, only the partitions that
-    store one of these keys are read and rewritten; new rows may still go into any partition.
+    `touching` holds the keys of the rows that may change, for an update that treats each key by
+    itself. Then only the partitions that store one of these keys are rewritten, while new rows
+    may go into any partition. If the keys are few, the other rows are copied without a shuffle.
     """
-    base = table.version()
-    if base.covers(progress):
-        table.register(base)
+    base = table.begin(progress)
+    if base is None:
         return
     folders = list(base.folders)
-    if folders and table.partition_by and touching is not None:
+    if folders and touching is not None and table.partition_by:
         keys = touching.columns
         hit = lookup_join(table.read(base), touching.distinct(), keys, "left_semi", null_safe=True)
         partitions = hit.select(F.col(table.partition_by).cast("string")).distinct().collect()
         folders = base.folders_of(value for (value,) in partitions)
-    table.rewrite(base, folders, update(table.read(base, folders)), progress)
+    stored = table.read(base, folders)
+    if folders and touching is not None and fits_broadcast(touching):
+        affected, others = split_by_keys(stored, touching)
+        rows = update(affected).unionByName(others, allowMissingColumns=True)
+    else:
+        rows = update(stored)
+    table.rewrite(base, folders, rows, progress)

@@ -36,7 +36,7 @@ class OrderedGroups:
     @property
     def rows(self) -> DataFrame:
         """The rows, with the columns added so far."""
-        return self.frame.drop(SLICE, _ROW_ID, _ALL)
+        return self.frame.drop(SLICE, PIECES, _ROW_ID, _ALL)
 
     @property
     def slice_keys(self) -> list[str]:
@@ -46,7 +46,8 @@ class OrderedGroups:
     @property
     def sliced_rows(self) -> DataFrame:
         """The rows of the heavy groups."""
-        return self.frame.where(F.col(SLICE).isNotNull())
+        # Pushing down a filter on `SLICE` would inline its search, which triples with each step.
+        return self.frame.where(f"{PIECES} IS NOT NULL")
 
     @property
     def across_slices(self) -> WindowSpec:
@@ -143,14 +144,11 @@ def ordered_groups(
     Null is the lowest value, and rows that tie in `order` follow each other in any order.
     `skew_of` is a cheaper frame in which to look for heavy keys.
     """
-    numbered = rows.withColumn(_ROW_ID, F.monotonically_increasing_id())
-    if keys:
-        heavy = heavy_keys(rows if skew_of is None else skew_of, keys)
-        # Slicing reads the rows three times, and all three must see the same row ids.
-        rows = materialize(numbered) if heavy else rows
-    else:
-        keys, rows = [_ALL], materialize(numbered.withColumn(_ALL, F.lit(True)))
+    if not keys:
+        keys, rows = [_ALL], _with_row_ids(rows.withColumn(_ALL, F.lit(True)))
         heavy = heavy_keys(rows, keys)
+    elif heavy := heavy_keys(rows if skew_of is None else skew_of, keys):
+        rows = _with_row_ids(rows)
     if heavy is None:
         return OrderedGroups(rows, keys, order, descending, is_sliced=False)
     # The row id lets a cut fall among tied rows, so that a flood of copies is split as well.
@@ -158,17 +156,21 @@ def ordered_groups(
     return OrderedGroups(_with_slice(rows, heavy, order), keys, order, descending, is_sliced=True)
 
 
+def _with_row_ids(rows: DataFrame) -> DataFrame:
+    """Slicing reads the rows three times, so they are written down once with their ids."""
+    return materialize(rows.withColumn(_ROW_ID, F.monotonically_increasing_id()))
+
+
 def _with_slice(rows: DataFrame, heavy: HeavyKeys, order: Sequence[str]) -> DataFrame:
     """Set `SLICE` in the rows of heavy keys to the number of cuts at or before them."""
     rows = heavy.tag(rows)
-    is_heavy = F.col(PIECES).isNotNull()
-    position = F.struct(*heavy.keys, *order)
-    cuts, cut_count = _cuts(rows.where(is_heavy).select(*heavy.keys, *order), heavy)
-    rows = rows.withColumn(SLICE, F.when(is_heavy, 0)).drop(PIECES)
+    position = [*heavy.keys, *order]
+    cuts, cut_count = _cuts(rows.where(f"{PIECES} IS NOT NULL").select(position), heavy)
+    rows = rows.withColumn(SLICE, F.expr(f"if({PIECES} IS NULL, NULL, 0)"))
     # A binary search, unrolled into one projection per step to stay in generated code.
     for bit in reversed(range(cut_count.bit_length())):
         step = 1 << bit
-        passed = F.get(cuts, F.col(SLICE) + (step - 1)) <= position
+        passed = F.get(cuts, F.col(SLICE) + (step - 1)) <= F.struct(position)
         rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(passed, step).otherwise(0))
     return rows
 

@@ -2,32 +2,50 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
 
-from tillstar.functions.text import column, quoted
+from tillstar.functions.sql import column, quoted
+from tillstar.sources.frames import local_frame
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
-    """Per column, from one scan: rows, nulls, exact distinct values, blank and longest text."""
-
-    def profile(field: StructField) -> Column:
-        value = column(field.name)
-        blanks = longest = F.lit(None)
-        if isinstance(field.dataType, StringType):
-            blanks, longest = F.count_if(F.trim(value) == ""), F.max(F.length(value))
-        return F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(value.isNull()).alias("null_count"),
-            F.count_distinct(value).alias("distinct_count"),
-            blanks.cast("bigint").alias("blank_count"),
-            longest.cast("int").alias("max_length"),
-        )
+    """Per column, from one scan: rows, nulls, exact distinct values, blank and longest text.
+
+    Every cell becomes a narrow row, with one slot per data type, and equal cells are counted
+    together. Texts are then measured once per distinct value.
+    """
+    slots = list(dict.fromkeys(["string", *(data_type for _, data_type in rows.dtypes)]))
+
+    def slot_value(slot: str) -> str:
+        choices = (quoted(name) if data_type == slot else "NULL" for name, data_type in rows.dtypes)
+        cases = " ".join(f"WHEN {number} THEN {choice}" for number, choice in enumerate(choices))
+        return f"CAST(CASE _column {cases} END AS {slot}) AS slot_{slots.index(slot)}"
 
-    profiles = F.array(*map(profile, rows.schema))
-    return rows.agg(profiles.alias("_profiles")).select(F.inline("_profiles"))
+    cells = rows.selectExpr("*", f"explode(sequence(0, {len(rows.columns) - 1})) AS _column")
+    values = cells.selectExpr("_column", *map(slot_value, slots))
+    is_null = " AND ".join(f"{slot} IS NULL" for slot in values.columns[1:])
+    measured = (
+        values.groupBy(values.columns)
+        .agg(F.count("*").alias("cells"))
+        .groupBy("_column")
+        .agg(
+            F.expr("sum(cells) AS row_count"),
+            F.expr(f"sum(cells) FILTER (WHERE {is_null}) AS null_count"),
+            F.expr(f"count_if(NOT ({is_null})) AS distinct_count"),
+            F.expr("sum(cells) FILTER (WHERE trim(slot_0) = '') AS blank_count"),
+            F.expr("max(length(slot_0)) AS max_length"),
+        )
+    )
+    listed = [(number, *named) for number, named in enumerate(rows.dtypes)]
+    columns = local_frame(rows.sparkSession, listed, "_column int, column_name string, type string")
+    # There is one measured row per column, and none at all for an empty table.
+    return columns.join(F.broadcast(measured), "_column", "left").selectExpr(
+        "column_name",
+        *(f"zeroifnull({name}) AS {name}" for name in ("row_count", "null_count", "distinct_count")),
+        "if(type = 'string', zeroifnull(blank_count), NULL) AS blank_count",
+        "max_length",
+    )
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
@@ -36,18 +54,15 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     A frequent-items sketch names at most `2 / share` candidates per column and misses no such
     value. Only these are then counted, so neither pass shuffles the long tail.
     """
+    key = ["key_column", "key_value"]
     texts = rows.select([column(name).cast("string").alias(name) for name in columns])
-    sketches = texts.freqItems([quoted(name) for name in columns], share / 2).first()
+    sketches = texts.freqItems([quoted(name) for name in columns], share / 2).toDF(*columns)
+    candidates = sketches.unpivot([], None, *key).withColumn("key_value", F.explode("key_value"))
     total = rows.count()
-    candidates = [
-        F.when(column(name).isin(values), column(name)).alias(name)
-        for name, values in zip(columns, sketches, strict=True)
-    ]
     return (
-        texts.select(candidates)
-        .unpivot([], None, "key_column", "key_value")
-        .where(F.col("key_value").isNotNull())
-        .groupBy("key_column", "key_value")
+        texts.unpivot([], None, *key)
+        .join(F.broadcast(candidates), key, "left_semi")
+        .groupBy(key)
         .agg(F.count("*").alias("estimated_rows"), F.lit(total).cast("bigint").alias("total_rows"))
         .where(F.col("estimated_rows") / max(total, 1) >= share)
     )

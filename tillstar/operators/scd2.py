@@ -8,12 +8,12 @@ as tombstones. Only then can a late change be put in its right place. `collapse`
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.dedupe import latest, latest_with
 from tillstar.operators.ordered import ordered_groups
-from tillstar.operators.skew import lookup_join
+from tillstar.operators.skew import split_by_keys
 
 START = "__start_at"
 END = "__end_at"
@@ -69,14 +69,12 @@ def apply_changes(
     With `restate`, a new version beats a stored one of the same start whatever `precedence` says,
     for a history that came from another feed.
     """
-    touched = versions.select(*keys).distinct()
-    stored = lookup_join(history, touched, keys, "left_semi").drop(END, CLOSED_BY)
-    candidates = stored.withColumn("_restates", F.lit(False)).unionByName(
-        versions.withColumn("_restates", F.lit(restate))
-    )
+    touched, untouched = split_by_keys(history, versions.select(*keys))
+    stored = touched.drop(END, CLOSED_BY).withColumn("_restates", F.lit(False))
+    candidates = stored.unionByName(versions.withColumn("_restates", F.lit(restate)))
     all_keys = history.select(*keys).union(versions.select(*keys))
     rebuilt = build_history(candidates, keys, ["_restates", *precedence], skew_of=all_keys)
-    return lookup_join(history, touched, keys, "left_anti").unionByName(rebuilt.drop("_restates"))
+    return untouched.unionByName(rebuilt.drop("_restates"))
 
 
 def apply_snapshot(
@@ -130,7 +128,7 @@ def collapse(
     The other columns come from a run's last version, and `version_count` is its length.
     """
 
-    def state_at(time: str):
+    def state_at(time: str) -> Column:
         return F.struct(*tracked, F.col(time).alias("_at"))
 
     starts_run = ~F.col("_previous").eqNullSafe(state_at(START))

@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.functions.sql import quoted
+
 # A key with fewer rows than this session setting is never split.
 MIN_PIECE_ROWS_SETTING = "spark.tillstar.minPieceRows"
 MIN_PIECE_ROWS = 2_000
@@ -88,7 +90,7 @@ def lookup_join(
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     measured = rows if skew_of is None else skew_of
-    heavy = None if _fits_broadcast(lookup) else heavy_keys(measured, keys)
+    heavy = None if fits_broadcast(lookup) else heavy_keys(measured, keys)
     if heavy is None:
         return equi_join(rows, lookup, keys, how, null_safe=null_safe)
     pieces = F.coalesce(PIECES, F.lit(1))
@@ -101,19 +103,27 @@ def lookup_join(
     ).drop(_SALT)
 
 
+def split_by_keys(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key, null included, occurs in the key columns `listed`, and the others."""
+    marks = listed.distinct().withColumn("_is_listed", F.lit(True))
+    marked = lookup_join(rows, marks, listed.columns, null_safe=True)
+    return (
+        marked.where("_is_listed").drop("_is_listed"),
+        marked.where("_is_listed IS NULL").drop("_is_listed"),
+    )
+
+
 def equi_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *, null_safe: bool = False
 ) -> DataFrame:
     """Join on columns of the same name, keeping the left ones where they stand."""
     twins = {key: f"_right_{key}" for key in keys}
-    condition = [
-        F.col(key).eqNullSafe(F.col(twin)) if null_safe else F.col(key) == F.col(twin)
-        for key, twin in twins.items()
-    ]
+    equals = "<=>" if null_safe else "="
+    condition = [F.expr(f"{quoted(key)} {equals} {quoted(twin)}") for key, twin in twins.items()]
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's own size estimate lets it broadcast these rows."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

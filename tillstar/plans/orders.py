@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import money_sum
-from tillstar.functions.times import utc_year
+from tillstar.functions.times import EPOCH, utc_year
 from tillstar.operators import star
 from tillstar.operators.dedupe import latest, latest_with
 from tillstar.operators.merge import update_table, upsert_table
@@ -15,7 +15,7 @@ from tillstar.operators.scd2 import END, START
 from tillstar.operators.star import KeyMap
 from tillstar.plans import customers, products
 from tillstar.plans.tables import SEQUENCE, RetailLake
-from tillstar.sources.archive import EPOCH
+from tillstar.sources.scratch import materialize
 from tillstar.sources.table import Progress, Table
 from tillstar.threads import run_together
 
@@ -105,7 +105,7 @@ def upsert_fact_orders(
     incoming = incoming.withColumn("first_loaded_at", F.col("loaded_at"))
     touching = batch.select(ID)
     if rekey and fact.exists():
-        resolved = star.resolve_waiting(fact.read(), lookups)
+        resolved = materialize(star.resolve_waiting(fact.read(), lookups))
         incoming = incoming.unionByName(resolved, True)
         touching = touching.union(resolved.select(ID))
 

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillstar.functions.times import to_microseconds
 from tillstar.operators import scd2
 from tillstar.operators.dedupe import latest
 from tillstar.operators.keys import with_dense_keys
@@ -15,7 +16,6 @@ from tillstar.operators.scd2 import START
 from tillstar.operators.star import KeyMap
 from tillstar.plans.silver import clean_products
 from tillstar.plans.tables import SEQUENCE, RetailLake
-from tillstar.sources.archive import EPOCH, MICROSECOND
 from tillstar.sources.table import Progress, Table
 from tillstar.streaming.runner import drain_appends
 
@@ -86,7 +86,6 @@ def stage_products(lake: RetailLake, silver: DataFrame, progress: Progress | Non
     """Append the rows that pass `RULES` to the stage; its version keeps the violation counts."""
     violations = Observation()
     lake.product_stage.append(drop_failing(silver, RULES, violations), progress, violations)
-    lake.product_stage.compact()
 
 
 def apply_product_changes(
@@ -124,5 +123,5 @@ def apply_product_extract(history: Table, extract: DataFrame, taken_at: datetime
     update_table(
         history,
         lambda stored: scd2.apply_snapshot(stored, products, [ID], taken_at),
-        progress={"extracts": (taken_at.astimezone() - EPOCH) // MICROSECOND},
+        progress={"extracts": to_microseconds(taken_at)},
     )

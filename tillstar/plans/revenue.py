@@ -34,7 +34,6 @@ class DailyRevenue:
         """Update the stored totals with a batch of silver orders. No row is too late."""
         self.ledger.append(self._entries(silver), progress)
         catch_up(self.ledger, self.totals, self._post)
-        self.ledger.compact()
 
     def read(self) -> DataFrame:
         """`order_day`, `order_count` and `revenue` of each day that has an order."""

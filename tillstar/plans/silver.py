@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import discounted
+from tillstar.functions.rescued import RESCUED
 from tillstar.functions.text import full_name, mail_domain
 from tillstar.functions.times import parse_iso_time, utc_year
 from tillstar.operators import quality
 from tillstar.operators.merge import unmatched
-from tillstar.operators.rescue import RESCUED
 from tillstar.plans.tables import SEQUENCE, RetailLake
 from tillstar.sources.table import Progress, Table
 from tillstar.streaming.runner import catch_up
@@ -67,7 +67,6 @@ def extend_silver(lake: RetailLake, dataset: str) -> Table:
 
     def append(bronze: DataFrame, progress: Progress) -> None:
         silver.append(clean(dataset, bronze), progress)
-        silver.compact()
 
     catch_up(lake.bronze(dataset), silver, append)
     return silver

@@ -5,17 +5,16 @@ time, so there are as many loads as there were runs, however many rows each hold
 """
 
 from collections.abc import Iterator, Mapping
-from datetime import UTC, datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.functions.times import from_microseconds
 from tillstar.sources.lake import Lake
 from tillstar.threads import map_together
 
 LOAD_TIME = "loaded_at"
-EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-MICROSECOND = timedelta(microseconds=1)
 _LOAD = "replayed_load"
 
 
@@ -31,12 +30,13 @@ def read_feed(spark: SparkSession, archive: str, feed: str) -> DataFrame:
 
 def last_load_time(rows: DataFrame) -> datetime:
     """The time of the newest load; the epoch if there are no rows."""
-    return _instant(rows.agg(F.unix_micros(F.max(LOAD_TIME))).first()[0] or 0)
+    return from_microseconds(rows.agg(F.unix_micros(F.max(LOAD_TIME))).first()[0] or 0)
 
 
 def loads(rows: DataFrame, by: str = LOAD_TIME) -> list[tuple[datetime, DataFrame]]:
     """Each load's time and rows, earliest first."""
-    times = sorted(_instant(t) for (t,) in rows.select(F.unix_micros(by)).distinct().collect())
+    found = rows.select(F.unix_micros(by)).distinct().collect()
+    times = sorted(from_microseconds(time) for (time,) in found)
     return [(time, rows.where(F.col(by) == time)) for time in times]
 
 
@@ -64,8 +64,4 @@ def replay(lake: Lake, feeds: Mapping[str, DataFrame]) -> Iterator[datetime]:
             if load in by_load:
                 waiting = lake.folder("replay", name) / by_load[load]
                 waiting.move_to(lake.source(name) / f"load-{load}")
-        yield _instant(load)
-
-
-def _instant(microseconds: int) -> datetime:
-    return EPOCH + microseconds * MICROSECOND
+        yield from_microseconds(load)

@@ -3,14 +3,14 @@
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
 
-from tillstar.functions.text import quoted
+from tillstar.functions.sql import literal, quoted
+from tillstar.sources.frames import parse_schema
 
 
 def create_schema(spark: SparkSession, name: str, location: str) -> None:
     """Create a catalog schema if it is absent."""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {_literal(location)}")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {literal(location)}")
 
 
 def register_folder(
@@ -22,11 +22,11 @@ def register_folder(
 ) -> None:
     """Give Parquet data a table name where it lies, unless that name exists."""
     columns = f"({schema})" if schema else ""
-    pairs = ", ".join(f"{key} {_literal(value)}" for key, value in (options or {}).items())
+    pairs = ", ".join(f"{key} {literal(value)}" for key, value in (options or {}).items())
     settings = f"OPTIONS ({pairs})" if pairs else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} {columns} USING parquet {settings} "
-        f"LOCATION {_literal(location)}"
+        f"LOCATION {literal(location)}"
     )
 
 
@@ -35,13 +35,9 @@ def repoint(spark: SparkSession, name: str, location: str, schema: str) -> None:
     known = {row.col_name for row in spark.sql(f"SHOW COLUMNS IN {name}").collect()}
     added = [
         f"{quoted(field.name)} {field.dataType.simpleString()}"
-        for field in StructType.fromDDL(schema)
+        for field in parse_schema(schema)
         if field.name not in known
     ]
     if added:
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(added)})")
-    spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(location)}")

@@ -3,7 +3,7 @@
 import json
 import re
 from bisect import bisect_left
-from functools import cached_property
+from copy import copy
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -15,20 +15,22 @@ class StorePath:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._text = str(path).rstrip("/")
+        self._parse = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._store = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> "StorePath":
-        return StorePath(self.spark, f"{self}/{name}")
+        return self._on_same_store(f"{self}/{name}")
 
     @property
     def parent(self) -> "StorePath":
-        return StorePath(self.spark, self._text.rpartition("/")[0])
+        return self._on_same_store(self._text.rpartition("/")[0])
 
     def resolve(self) -> "StorePath":
         """The absolute form of this path, with its scheme."""
-        return StorePath(self.spark, self._store.makeQualified(self._path).toString())
+        return self._on_same_store(self._store.makeQualified(self._path).toString())
 
     def exists(self) -> bool:
         return self._store.exists(self._path)
@@ -72,13 +74,14 @@ class StorePath:
             stream.close()
         draft.move_to(self)
 
-    @cached_property
+    @property
     def _path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+        return self._parse(self._text)
 
-    @cached_property
-    def _store(self):
-        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+    def _on_same_store(self, path: str) -> "StorePath":
+        other = copy(self)
+        other._text = path
+        return other
 
 
 class Journal:

@@ -1,20 +1,44 @@
-"""DataFrames for the few values that a job holds in Python, such as one figure per run."""
+"""DataFrames of a given schema, such as those for the few figures that a job holds in Python."""
 
 from collections.abc import Iterable, Sequence
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
+
+from tillstar.functions.sql import quoted
+
+
+@lru_cache(maxsize=1_024)
+def parse_schema(schema: str) -> tuple[StructField, ...]:
+    """The columns of a schema that is written in SQL."""
+    return tuple(StructType.fromDDL(schema))
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Rows as a DataFrame. Through Arrow they become part of the plan and need no Python worker."""
-    fields = StructType.fromDDL(schema)
+    fields = StructType(list(parse_schema(schema)))
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """No rows of the given columns, in a form that the optimizer removes from joins and unions."""
-    return local_frame(spark, [], schema).limit(0)
+    return aligned(spark.range(0).limit(0).select(), schema)
+
+
+def aligned(rows: DataFrame, schema: str) -> DataFrame:
+    """Rows in exactly the columns and types of `schema`, with nulls for the columns they lack."""
+    wanted = [(field.name, field.dataType.simpleString()) for field in parse_schema(schema)]
+    if rows.dtypes == wanted:
+        return rows
+    present = dict(rows.dtypes)
+
+    def value(name: str, data_type: str) -> str:
+        if present.get(name) == data_type:
+            return quoted(name)
+        return f"CAST({quoted(name) if name in present else 'NULL'} AS {data_type}) {quoted(name)}"
+
+    return rows.selectExpr([value(*column) for column in wanted])

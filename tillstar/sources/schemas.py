@@ -12,6 +12,7 @@ from tillstar.functions.text import WHOLE_TYPES
 from tillstar.sources.files import Journal, StorePath
 
 NUMBER_TYPES = (*WHOLE_TYPES, "float", "double")
+MAX_COLUMNS = 1_000
 
 # The types met in each field, the most frequent field and type first.
 FoundTypes = Mapping[str, Sequence[str]]
@@ -68,9 +69,9 @@ class TrackedSchema:
     fields: Mapping[str, TrackedField] = field(default_factory=dict)
 
     @classmethod
-    def declared(cls, schema: str) -> Self:
+    def declared(cls, schema: str | None) -> Self:
         """A schema that is given in SQL instead of being inferred."""
-        columns = StructType.fromDDL(schema)
+        columns = StructType.fromDDL(schema) if schema else []
         return cls({f.name: TrackedField(takes=f.dataType.simpleString()) for f in columns})
 
     @property
@@ -78,6 +79,11 @@ class TrackedSchema:
         """The fields that have a column."""
         return {name: tracked for name, tracked in self.fields.items() if tracked.has_column}
 
+    @property
+    def has_values(self) -> bool:
+        """Whether any value has been seen, without which there is nothing to infer from."""
+        return any(tracked.seen for tracked in self.fields.values())
+
     def pinned(self, hints: Mapping[str, str]) -> Self:
         """This schema with the types of some fields fixed, whatever the files give them."""
         fields = dict(self.fields)
@@ -89,15 +95,21 @@ class TrackedSchema:
     def extended(self, found: FoundTypes, reserved: Collection[str] = ()) -> Self:
         """This schema after new records.
 
-        Spark's column names ignore case. So a field that differs only in case from a column or a
-        `reserved` name is tracked but gets no column, and its values are rescued.
+        Some fields are tracked but get no column, and their values are rescued: those that differ
+        only in case from a column or a `reserved` name, as Spark's column names ignore case, those
+        whose name Spark SQL would take for a variable, and those beyond `MAX_COLUMNS`.
         """
         fields = dict(self.fields)
-        taken = {name.lower() for name in ("", *self.columns, *reserved)}
+        unavailable = {name.lower() for name in ("", *reserved)}
+        columns = {name.lower() for name in self.columns}
         for name, types in found.items():
-            known = fields.get(name, TrackedField(has_column=name.lower() not in taken))
-            fields[name] = known.meeting(types)
-            taken.add(name.lower())
+            if name not in fields:
+                is_free = name.lower() not in unavailable and name.lower() not in columns
+                has_column = is_free and "${" not in name and len(columns) < MAX_COLUMNS
+                fields[name] = TrackedField(has_column=has_column)
+                if has_column:
+                    columns.add(name.lower())
+            fields[name] = fields[name].meeting(types)
         return replace(self, fields=fields)
 
 

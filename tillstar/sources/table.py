@@ -6,7 +6,7 @@ under `commits/` then names the folders that make up the table. A write that bre
 that leaves a folder which nobody reads. Nothing is ever deleted or overwritten.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from enum import StrEnum
@@ -18,15 +18,15 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstar.functions.text import quoted
 from tillstar.sources import catalog
 from tillstar.sources.files import Journal, StorePath
-from tillstar.sources.frames import empty_frame
+from tillstar.sources.frames import aligned, empty_frame, parse_schema
 
 # How far each input has been applied, by the input's name: a batch id or a version number.
 Progress = Mapping[str, int]
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+MAX_WRITES = 24
 
 
 class Commit(StrEnum):
@@ -39,7 +39,10 @@ class Commit(StrEnum):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. `folders` maps its data folders to the columns written in them."""
+    """One state of a table. `folders` maps its data folders to the columns written in them.
+
+    A folder is named after its write, as `<write>` or `<write>/<partition column>=<value>`.
+    """
 
     number: int = 0
     kind: str = Commit.APPEND
@@ -124,7 +127,7 @@ class Table:
     def create(self, rows: DataFrame) -> None:
         """Write the table for the first time; an existing one is refused."""
         base = self.version()
-        if base.number or (self.name and self.spark.catalog.tableExists(self.name)):
+        if base.number:
             raise FileExistsError(f"table {self.name or self.path} exists already")
         self._publish(base, Commit.APPEND, rows)
 
@@ -132,13 +135,14 @@ class Table:
         self, rows: DataFrame, progress: Progress | None = None, metrics: Observation | None = None
     ) -> None:
         """Add rows. `metrics` that were observed on them are stored with the version."""
-        self._publish(self.version(), Commit.APPEND, rows, (), progress, metrics)
+        if base := self.begin(progress):
+            self._publish(base, Commit.APPEND, rows, (), progress, metrics)
 
     def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Replace all rows, even if they come from input that has been applied before."""
         base = self.version()
         kind = Commit.OVERWRITE if base.number else Commit.APPEND
-        self._publish(base, kind, rows, base.folders, None if base.covers(progress) else progress)
+        self._publish(base, kind, rows, base.folders, progress)
 
     def overwrite_partition(self, value: object, rows: DataFrame) -> None:
         """Replace one partition by those of `rows` that belong in it; other files stay."""
@@ -148,6 +152,21 @@ class Table:
         belonging = rows.where(F.col(self.partition_by).eqNullSafe(value))
         self._publish(base, Commit.OVERWRITE, belonging, base.folders_of([value]))
 
+    def begin(self, progress: Progress | None = None) -> Version | None:
+        """The version that the next write builds on; None if that write has been done before.
+
+        Then only the catalog name is checked, as the earlier run may have stopped short of it.
+        """
+        base = self.version()
+        if base.covers(progress):
+            self.register(base)
+            return None
+        if small := self._worth_folding(base):
+            partition = [self.partition_by] if self.partition_by else []
+            self.rewrite(base, small, self.read(base, small).hint("rebalance", *partition))
+            return self.version()
+        return base
+
     def rewrite(
         self,
         base: Version,
@@ -158,15 +177,6 @@ class Table:
         """Put `rows` in place of `folders` of `base`. Fails if the table has moved on since."""
         self._publish(base, Commit.CHANGE if folders else Commit.APPEND, rows, folders, progress)
 
-    def compact(self, max_folders: int = 64) -> None:
-        """Fold the smallest folders together once appends have left more than `max_folders`."""
-        base = self.version()
-        if len(base.folders) > max_folders:
-            by_size = sorted(base.folders, key=lambda folder: (self._data / folder).size())
-            small = by_size[: len(by_size) - max_folders // 2]
-            partition = [self.partition_by] if self.partition_by else []
-            self.rewrite(base, small, self.read(base, small).hint("rebalance", *partition))
-
     def register(self, version: Version | None = None) -> None:
         """Point the catalog name at the newest version, creating the name if it is absent."""
         version = version or self.version()
@@ -195,18 +205,17 @@ class Table:
         progress: Progress | None = None,
         metrics: Observation | None = None,
     ) -> None:
-        if base.covers(progress):
-            self.register(base)
-            return
+        if self.name and not base.number and self.spark.catalog.tableExists(self.name):
+            raise FileExistsError(f"the name {self.name} belongs to a table in another folder")
         kept = {folder: ddl for folder, ddl in base.folders.items() if folder not in replaced}
-        written = rows.schema.toNullable()
+        written = rows.schema.toNullable().toDDL()
         schema = self._widened(base, written) if kept or (self.name and base.number) else written
         added = self._write(rows)
         version = Version(
             number=base.number + 1,
             kind=kind,
-            schema=schema.toDDL(),
-            folders=kept | dict.fromkeys(added, written.toDDL()),
+            schema=schema,
+            folders=kept | dict.fromkeys(added, written),
             added=added,
             progress={**base.progress, **(progress or {})},
             metrics=metrics.get if metrics else {},
@@ -220,12 +229,32 @@ class Table:
         rows.write.parquet(str(folder), partitionBy=self.partition_by)
         return [f"{name}/{part}" for part in folder.names()] if self.partition_by else [name]
 
-    def _widened(self, base: Version, written: StructType) -> StructType:
-        stored = {f.name: f for f in StructType.fromDDL(base.schema)}
-        retyped = [f.name for f in written if stored.get(f.name, f).dataType != f.dataType]
+    def _worth_folding(self, base: Version) -> list[str]:
+        """The folders to rewrite as one, once the table is spread over more than `MAX_WRITES`.
+
+        A write is taken only with smaller ones that at least double it, so a row is copied a
+        logarithmic number of times however long the table keeps growing.
+        """
+        write_of = {folder: folder.partition("/")[0] for folder in base.folders}
+        if len(set(write_of.values())) <= MAX_WRITES:
+            return []
+        sizes = Counter()
+        for folder, write in write_of.items():
+            sizes[write] += (self._data / folder).size()
+        for write, size in sizes.most_common():
+            if 2 * size <= sizes.total():
+                break
+            del sizes[write]
+        return [folder for folder, write in write_of.items() if write in sizes]
+
+    def _widened(self, base: Version, written: str) -> str:
+        if written == base.schema:
+            return written
+        stored, new = ({f.name: f for f in parse_schema(ddl)} for ddl in (base.schema, written))
+        retyped = [name for name, f in new.items() if stored.get(name, f).dataType != f.dataType]
         if retyped and self.name:
             raise ValueError(f"columns of the catalog table {self.name} changed type: {retyped}")
-        return StructType(list((stored | {f.name: f for f in written}).values()))
+        return StructType(list((stored | new).values())).toDDL()
 
     def _read_options(self) -> dict[str, str]:
         # Partitions of one table lie under several write folders, which Spark must be told.
@@ -245,17 +274,4 @@ class Table:
             self.spark.read.options(**self._read_options()).schema(layout).parquet(*paths)
             for layout, paths in paths_by_layout.items()
         )
-        wanted = StructType.fromDDL(schema)
-        return reduce(DataFrame.union, (_aligned(scan, wanted) for scan in scans))
-
-
-def _aligned(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Rows of an older layout in the table's present columns and types."""
-    stored = dict(rows.dtypes)
-
-    def value(name: str, data_type: str) -> str:
-        if stored.get(name) == data_type:
-            return quoted(name)
-        return f"try_cast({quoted(name) if name in stored else 'NULL'} AS {data_type}) {quoted(name)}"
-
-    return rows.selectExpr([value(f.name, f.dataType.simpleString()) for f in schema])
+        return reduce(DataFrame.union, (aligned(scan, schema) for scan in scans))
