@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tillstar.functions.rescued import RESCUED, rescued_names, rescued_text
 from tillstar.functions.text import plain_number_sql
 from tillstar.functions.times import utc_date, utc_year
+from tillstar.operators.scd1 import change_log
 from tillstar.operators.skew import lookup_join
 from tillstar.plans import customers, products
 from tillstar.plans.orders import current_orders
+from tillstar.plans.silver import ORDER_RECORD
 from tillstar.plans.tables import SEQUENCE
 
 
@@ -67,9 +69,8 @@ def late_arrivals(orders: DataFrame) -> DataFrame:
         .agg(F.max(SEQUENCE).alias("newest"), F.max_by(age, SEQUENCE).alias("age"))
     )
     # An order has one row per load by now.
-    earlier_loads = (
-        Window.partitionBy("order_id").orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    by_load = Window.partitionBy("order_id").orderBy("loaded_at")
+    earlier_loads = by_load.rowsBetween(Window.unboundedPreceding, -1)
     per_age = (
         sent.withColumn("before", F.max("newest").over(earlier_loads))
         .groupBy("loaded_at", "age")
@@ -95,6 +96,21 @@ def late_arrivals(orders: DataFrame) -> DataFrame:
     )
 
 
+def corrections(orders: DataFrame) -> DataFrame:
+    """Per load and field: how many known orders it corrected, filled in or emptied there."""
+    fields = [name for name in ORDER_RECORD if name != "order_id"]
+    known = orders.where(F.col("order_id").isNotNull())
+    return (
+        change_log(known, ["order_id"], "loaded_at", SEQUENCE, fields)
+        .groupBy("loaded_at", "attribute")
+        .agg(
+            F.count("*").alias("corrected_orders"),
+            F.count_if(F.col("old_value").isNull()).alias("filled_in"),
+            F.count_if(F.col("new_value").isNull()).alias("emptied"),
+        )
+    )
+
+
 def rescued_fields(bronze: DataFrame) -> DataFrame:
     """How often, in how many files and when each field was rescued; unreadable text has no name."""
     names = F.coalesce(rescued_names(), F.array(F.lit(None).cast("string")))

@@ -18,7 +18,7 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     Each task keeps only its own best row per key before the shuffle, so a key may have any
     number of rows. Rows that tie in `order` should be copies, or the survivor is arbitrary.
     """
-    hashed = rows.withColumn(_HASH, F.xxhash64(*keys))
+    hashed = rows.withColumn(_HASH, F.hash(*keys))
     newest_first = [F.desc(name) for name in order]
     return top_k(hashed, [_HASH, *keys], newest_first, 1, "_place").drop(_HASH, "_place")
 
@@ -33,5 +33,5 @@ def latest_with(
     values = [name for name in rows.columns if name not in keys and name not in aggregates]
     survivor = F.max_by(F.struct(*values), F.struct(*order)).alias("_survivor")
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    grouped = rows.groupBy(F.xxhash64(*keys).alias(_HASH), *keys)
+    grouped = rows.groupBy(F.hash(*keys).alias(_HASH), *keys)
     return grouped.agg(survivor, *named).select(*keys, "_survivor.*", *aggregates)

@@ -107,13 +107,14 @@ def upsert_table(
     An ambiguous merge is refused before anything is written. A caller that has just reduced the
     source to one row per key can save that check with `source_is_unique`.
     """
-    if not table.exists():
+    if not table.exists() or table.version().covers(progress):
         table.append(source, progress)
         return
     if not source_is_unique:
-        conflicts = ambiguous_keys(
+        ambiguous = ambiguous_keys(
             table.read(), source, keys, null_safe=null_safe, details=conflict_details
         )
+        conflicts = materialize(ambiguous)
         if example := conflicts.first():
             raise AmbiguousMergeError(conflicts, example)
     # The merge reads its source several times, and must find the same rows each time.

@@ -69,25 +69,46 @@ def preview_upsert(
 def change_log(
     rows: DataFrame, ids: Sequence[str], load: str, sequence: str, attributes: Sequence[str]
 ) -> DataFrame:
-    """The values that each load overwrites: one row per id, load and changed attribute.
+    """The values that each load overwrites: one row per id, load and changed attribute."""
+
+    def change(name: str) -> Column:
+        old, new = F.col("_before")[name], F.col("_after")[name]
+        described = F.struct(
+            F.lit(name).alias("attribute"),
+            old.cast("string").alias("old_value"),
+            new.cast("string").alias("new_value"),
+        )
+        return F.when(~old.eqNullSafe(new), described)
+
+    return (
+        _new_states(rows, ids, load, sequence, attributes)
+        .where(F.col("_before").isNotNull())
+        .select(*ids, load, F.inline(F.array(*map(change, attributes))))
+        .where(F.col("attribute").isNotNull())
+    )
+
+
+def past_states(
+    rows: DataFrame, ids: Sequence[str], load: str, sequence: str, attributes: Sequence[str]
+) -> DataFrame:
+    """What the dimension has shown for each id, from the load `known_from` to `known_until`."""
+    until = F.lead(load).over(Window.partitionBy(*ids).orderBy(load))
+    return _new_states(rows, ids, load, sequence, attributes).select(
+        *ids, "_after.*", F.col(load).alias("known_from"), until.alias("known_until")
+    )
+
+
+def _new_states(
+    rows: DataFrame, ids: Sequence[str], load: str, sequence: str, attributes: Sequence[str]
+) -> DataFrame:
+    """The loads that change an id's attributes, with these as they were `_before` and `_after`.
 
     An id is first reduced to one row per load, so its window is no longer than the list of loads.
     """
     by_load = Window.partitionBy(*ids).orderBy(load)
-    values = F.struct(*(F.col(name).cast("string").alias(name) for name in attributes))
-    changes = [
-        F.struct(
-            F.lit(name).alias("attribute"),
-            F.col("_before")[name].alias("old_value"),
-            F.col("_after")[name].alias("new_value"),
-        )
-        for name in attributes
-    ]
     return (
         latest(rows, [*ids, load], [sequence])
-        .withColumn("_after", F.max_by(values, sequence).over(by_load))
+        .withColumn("_after", F.max_by(F.struct(*attributes), sequence).over(by_load))
         .withColumn("_before", F.lag("_after").over(by_load))
-        .where(F.col("_before").isNotNull())
-        .select(*ids, load, F.inline(F.array(*changes)))
-        .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+        .where("_before IS DISTINCT FROM _after")
     )

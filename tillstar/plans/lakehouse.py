@@ -4,10 +4,11 @@ Every stage reads only what the one before it has gained, and notes how far it g
 commit as its result. So first runs, later runs and restarts after a stop are all the same call.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from datetime import UTC, datetime
 from enum import StrEnum
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,16 +19,23 @@ from tillstar.operators import scd2
 from tillstar.operators.skew import lookup_join
 from tillstar.plans import customers, orders, products, silver
 from tillstar.plans.tables import RetailLake
-from tillstar.sources.datasets import Dataset
-from tillstar.streaming.ingest import ingest_all
+from tillstar.sources.datasets import Dataset, as_datasets
+from tillstar.streaming.ingest import ingest
 from tillstar.streaming.runner import catch_up, unread_rows
 from tillstar.threads import run_together
 
 DATASETS = ("orders", "customers", "products")
-FIGURES = """
-    bronze_orders bigint, customers bigint, product_versions bigint, fact_rows bigint,
-    revenue double, without_customer bigint
-"""
+
+
+class LakeFigures(NamedTuple):
+    """What the stored tables hold, for the log of a run."""
+
+    bronze_orders: int
+    customers: int
+    product_versions: int
+    fact_rows: int
+    revenue: float
+    without_customer: int
 
 
 class Stage(StrEnum):
@@ -41,29 +49,45 @@ class Stage(StrEnum):
 
 def run_lakehouse(
     lake: RetailLake,
-    datasets: Sequence[Dataset | str] = DATASETS,
+    datasets: Iterable[Dataset | str] = DATASETS,
     run_time: datetime | None = None,
     stages: Iterable[Stage] = tuple(Stage),
 ) -> None:
     """Take whatever has arrived in the lake's source folders through the given stages.
 
+    The datasets go side by side as far as their dimensions; the fact waits for all of them.
     `run_time`, by default now, becomes the audit date of the customers that the run touches.
     """
     stages = set(map(Stage, stages))
-    if Stage.BRONZE in stages:
-        run_together(partial(ingest_all, lake, datasets), partial(_load_regions, lake))
-    if Stage.SILVER in stages:
-        names = [dataset if isinstance(dataset, str) else dataset.name for dataset in datasets]
-        feeds = (partial(silver.extend_silver, lake, name) for name in names)
-        run_together(*feeds, partial(_refresh_regions, lake))
-    if Stage.DIMENSIONS in stages:
-        run_time = run_time or datetime.now(UTC)
-        run_together(partial(_load_customers, lake, run_time), partial(_load_products, lake))
+    dimension_loads = {
+        "customers": partial(_load_customers, lake, run_time or datetime.now(UTC)),
+        "products": partial(_load_products, lake),
+    }
+
+    def advance(dataset: Dataset) -> None:
+        if Stage.BRONZE in stages:
+            ingest(lake, dataset)
+        if Stage.SILVER in stages:
+            silver.extend_silver(lake, dataset.name)
+        if Stage.DIMENSIONS in stages and dataset.name in dimension_loads:
+            dimension_loads[dataset.name]()
+
+    feeds = [partial(advance, dataset) for dataset in as_datasets(datasets)]
+    run_together(*feeds, partial(_replace_regions, lake, stages))
     if Stage.FACT in stages:
         _load_fact(lake)
         register_functions(lake.spark, lake.fact_orders.name)
 
 
+def register_lake(lake: RetailLake) -> None:
+    """Make a stored lake's tables and the SQL functions known to a session, loading nothing."""
+    cleaned = [lake.silver(dataset) for dataset in (*DATASETS, "regions")]
+    gold = [lake.dim_customers, lake.product_stage, lake.dim_products, lake.fact_orders]
+    for table in (lake.bronze_regions, *cleaned, *gold):
+        table.register()
+    register_functions(lake.spark, lake.fact_orders.name)
+
+
 def star_view(lake: RetailLake) -> DataFrame:
     """The fact with the values of its customer and of its product's current version."""
     fact = lake.fact_orders.read().select(*orders.FACT_COLUMNS)
@@ -75,8 +99,8 @@ def star_view(lake: RetailLake) -> DataFrame:
     return lookup_join(with_buyers, goods, [products.KEY], skew_of=fact)
 
 
-def measure_lake(lake: RetailLake) -> tuple:
-    """The `FIGURES` of the stored tables, for the log of a run."""
+def measure_lake(lake: RetailLake) -> LakeFigures:
+    """Count and sum what the stored tables hold now."""
     bronze = lake.bronze("orders")
     fact_figures = lake.fact_orders.read().agg(
         F.count("*"), money_sum(F.col("total_amount")), F.count_if(F.col(customers.KEY).isNull())
@@ -87,18 +111,17 @@ def measure_lake(lake: RetailLake) -> tuple:
         lake.dim_products.read().count,
         fact_figures.first,
     )
-    return (*counts, *from_fact)
-
-
-def _load_regions(lake: RetailLake) -> None:
-    source = lake.source("regions")
-    if source.names():
-        lake.bronze_regions.overwrite(lake.spark.read.parquet(str(source)))
+    return LakeFigures(*counts, *from_fact)
 
 
-def _refresh_regions(lake: RetailLake) -> None:
-    lake.bronze_regions.register()
-    if lake.spark.catalog.tableExists(lake.bronze_regions.name):
+def _replace_regions(lake: RetailLake, stages: set[Stage]) -> None:
+    """The regions are a hand-kept list, so their files or their bronze table are read whole."""
+    source, bronze = lake.source("regions"), lake.bronze_regions
+    if Stage.BRONZE in stages and source.names():
+        bronze.overwrite(lake.spark.read.parquet(str(source)))
+    else:
+        bronze.register()
+    if Stage.SILVER in stages and lake.spark.catalog.tableExists(bronze.name):
         silver.publish_regions(lake)
 
 

@@ -146,6 +146,19 @@ def publish_fact_with_unknown_members(lake: RetailLake, silver: DataFrame) -> Ta
     return lake.fact_orders
 
 
+def publish_fact_by_version(lake: RetailLake, silver: DataFrame, changes: DataFrame) -> Table:
+    """Store the keyed product versions, and a fact with the key that was in force at each order."""
+    versions = lake.table("gold", "product_versions")
+    versions.overwrite(products.version_keys(changes))
+    keyed = versions.read().select(products.ID, START, "version_key")
+    sales = current_orders(silver).select(ID, products.ID, *MEASURES)
+    both = silver.select(products.ID).union(keyed.select(products.ID))
+    linked = star.as_of_lookup(sales, keyed, [products.ID], "order_date", skew_of=both)
+    fact = lake.table("gold", "fact_orders_by_version", "year")
+    fact.overwrite(linked.drop(products.ID, START))
+    return fact
+
+
 def publish_order_summary(lake: RetailLake, facts: DataFrame) -> Table:
     """Store orders, units and revenue per customer key, product key and year."""
     revenue = money_sum(F.col("total_amount"))

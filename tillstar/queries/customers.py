@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from tillstar.operators import scd1
 from tillstar.operators.keys import highest_key, with_dense_keys
 from tillstar.operators.merge import unmatched, upsert_table
+from tillstar.operators.skew import lookup_join
 from tillstar.plans import customers
 from tillstar.plans.customers import ID, KEY
-from tillstar.plans.orders import current_orders
+from tillstar.plans.orders import adopt_fact_orders, current_orders
+from tillstar.plans.repairs import consolidate_customer_keys
 from tillstar.plans.silver import publish_silver
 from tillstar.plans.tables import SEQUENCE, RetailLake
 from tillstar.queries.feeds import cleaned, raw
@@ -61,6 +63,27 @@ def dim_customers_change_log(spark: SparkSession, archive: str) -> DataFrame:
     return scd1.change_log(rows, [ID], "loaded_at", SEQUENCE, ["full_name", "email", "city"])
 
 
+def dim_customers_past_states(spark: SparkSession, archive: str) -> DataFrame:
+    """Show what the dimension held for each customer between loads, to explain past reports."""
+    rows = cleaned(spark, archive, "customers").where(F.col(ID).isNotNull())
+    return scd1.past_states(rows, [ID], "loaded_at", SEQUENCE, customers.ATTRIBUTES)
+
+
+def dim_customers_consolidate_keys(spark: SparkSession, archive: str) -> DataFrame:
+    """Retire the surplus keys of customers who are stored twice, and move their orders over.
+
+    `fact_rows` counts the orders that stand under the surviving key afterwards.
+    """
+    lake = RetailLake.scratch(spark)
+    run_together(
+        lambda: customers.adopt_dim_customers(lake, _stored(spark, archive)),
+        lambda: adopt_fact_orders(lake, read_feed(spark, archive, "prior_fact_orders")),
+    )
+    retired = consolidate_customer_keys(lake)
+    counts = lake.fact_orders.read().groupBy(KEY).count().toDF("surviving_key", "fact_rows")
+    return lookup_join(retired, counts, ["surviving_key"]).fillna({"fact_rows": 0})
+
+
 def dim_customers_inferred_members(spark: SparkSession, archive: str) -> DataFrame:
     """Add placeholders to the stored dimension for customers known only from their orders."""
     lake = RetailLake.scratch(spark)

@@ -2,19 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.plans.lakehouse import (
-    DATASETS,
-    FIGURES,
-    Stage,
-    measure_lake,
-    run_lakehouse,
-    star_view,
-)
+from tillstar.plans.lakehouse import DATASETS, Stage, measure_lake, run_lakehouse, star_view
 from tillstar.plans.tables import RetailLake
 from tillstar.queries.feeds import per_dataset, raw
 from tillstar.sources.archive import deliver, last_load_time, replay
 from tillstar.sources.frames import local_frame
 
+RUN_LOG = """
+    loaded_at timestamp, bronze_orders bigint, customers bigint, product_versions bigint,
+    fact_rows bigint, revenue double, without_customer bigint
+"""
+
 
 def lakehouse_full_load(spark: SparkSession, archive: str) -> DataFrame:
     """Take all feeds from source files to the star schema, and show each order in it."""
@@ -42,4 +40,4 @@ def lakehouse_incremental_loads(spark: SparkSession, archive: str) -> DataFrame:
             run_lakehouse(lake, DATASETS, loaded_at, [Stage.BRONZE, Stage.SILVER, Stage.DIMENSIONS])
         run_lakehouse(RetailLake(spark, str(lake.root), lake.name), DATASETS, loaded_at)
         runs.append((loaded_at, *measure_lake(lake)))
-    return local_frame(spark, runs, f"loaded_at timestamp, {FIGURES}")
+    return local_frame(spark, runs, RUN_LOG)

@@ -1,10 +1,13 @@
 """The order fact: building it, merging into it and asking it by year."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.analytics.sales import orders_with_version
 from tillstar.functions.registry import register_orders_of_year
+from tillstar.operators.diff import table_changes
 from tillstar.operators.merge import AmbiguousMergeError, upsert_table
 from tillstar.operators.scd2 import START
 from tillstar.operators.skew import lookup_join
@@ -13,10 +16,10 @@ from tillstar.plans.orders import FACT_COLUMNS, ID, MEASURES
 from tillstar.plans.silver import publish_silver
 from tillstar.plans.tables import SEQUENCE, RetailLake
 from tillstar.queries.feeds import cleaned, stored_key_maps
-from tillstar.sources.archive import feed_path, loads, read_feed
+from tillstar.sources.archive import feed_path, last_load_time, loads, read_feed
 from tillstar.sources.frames import empty_frame
 from tillstar.sources.table import Table
-from tillstar.threads import run_together
+from tillstar.threads import map_together, run_together
 
 
 def gold_fact_orders_create(spark: SparkSession, archive: str) -> DataFrame:
@@ -60,9 +63,10 @@ def merge_duplicate_guard(spark: SparkSession, archive: str) -> DataFrame:
 def fact_orders_unknown_member(spark: SparkSession, archive: str) -> DataFrame:
     """Build a fact without null keys, which says why an order points to an unknown member."""
     lake = RetailLake.scratch(spark)
+    stored = partial(read_feed, spark, archive)
     run_together(
-        lambda: customers.adopt_dim_customers(lake, read_feed(spark, archive, "prior_dim_customers")),
-        lambda: products.adopt_dim_products(lake, read_feed(spark, archive, "prior_dim_products")),
+        lambda: customers.adopt_dim_customers(lake, stored("prior_dim_customers")),
+        lambda: products.adopt_dim_products(lake, stored("prior_dim_products")),
     )
     fact = orders.publish_fact_with_unknown_members(lake, cleaned(spark, archive, "orders"))
     return fact.read().select(
@@ -74,11 +78,13 @@ def fact_late_customer_rekey(spark: SparkSession, archive: str) -> DataFrame:
     """Load customers and orders load by load, and show the orders that had to wait for a key."""
     lake = RetailLake.scratch(spark)
     buyers, sales = cleaned(spark, archive, "customers"), cleaned(spark, archive, "orders")
-    for loaded_at, _ in loads(buyers.select("loaded_at").union(sales.select("loaded_at"))):
-        in_load = F.col("loaded_at") == loaded_at
-        customers.upsert_dim_customers(lake, buyers.where(in_load), run_time=loaded_at)
+    new_buyers, new_sales = map_together(loads, [buyers, sales])
+    for loaded_at in sorted({*new_buyers, *new_sales}):
+        if loaded_at in new_buyers:
+            customers.upsert_dim_customers(lake, new_buyers[loaded_at], run_time=loaded_at)
         lookups = [customers.customer_keys(lake.dim_customers.read())]
-        orders.upsert_fact_orders(lake.fact_orders, lookups, sales.where(in_load), rekey=True)
+        load = new_sales.get(loaded_at, sales.limit(0))
+        orders.upsert_fact_orders(lake.fact_orders, lookups, load, rekey=loaded_at in new_buyers)
     arrivals = lake.dim_customers.read().select(customers.KEY, customers.ID, "create_date")
     return (
         lookup_join(lake.fact_orders.read(), arrivals, [customers.KEY])
@@ -102,6 +108,23 @@ def fact_orders_as_of_product(spark: SparkSession, archive: str) -> DataFrame:
     return linked.drop(SEQUENCE).withColumnRenamed(START, "version_start_at")
 
 
+def fact_orders_by_version(spark: SparkSession, archive: str) -> DataFrame:
+    """Store a fact that points to product versions, so that past prices need only a plain join."""
+    sales, changes = cleaned(spark, archive, "orders"), cleaned(spark, archive, "products")
+    return orders.publish_fact_by_version(RetailLake.scratch(spark), sales, changes).read()
+
+
+def fact_orders_change_feed(spark: SparkSession, archive: str) -> DataFrame:
+    """List the orders that the latest load inserted or changed, for systems that copy the fact."""
+    fact, lookups = RetailLake.scratch(spark).fact_orders, stored_key_maps(spark, archive)
+    sales = cleaned(spark, archive, "orders")
+    is_earlier = F.col("loaded_at") < last_load_time(sales)
+    orders.upsert_fact_orders(fact, lookups, sales.where(is_earlier))
+    before = fact.version()
+    orders.upsert_fact_orders(fact, lookups, sales.where(~is_earlier))
+    return table_changes(fact, before, [ID], [*MEASURES, customers.KEY, products.KEY])
+
+
 def fact_orders_of_year(spark: SparkSession, archive: str, year: int | None = 2024) -> DataFrame:
     """Store a fact and ask it for one year's orders through the table function `orders_of_year`."""
     fact = RetailLake.scratch(spark).fact_orders

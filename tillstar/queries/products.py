@@ -11,6 +11,7 @@ from tillstar.operators.diff import snapshot_changes
 from tillstar.operators.scd2 import END, START
 from tillstar.plans import products
 from tillstar.plans.products import ATTRIBUTES, ID
+from tillstar.plans.repairs import repair_product_intervals
 from tillstar.plans.silver import clean_products
 from tillstar.plans.tables import SEQUENCE, RetailLake
 from tillstar.queries.feeds import cleaned
@@ -22,7 +23,7 @@ NEW_YEARS = tuple(datetime(year, 1, 1, tzinfo=UTC) for year in (2023, 2024, 2025
 def gold_dim_products(spark: SparkSession, archive: str) -> DataFrame:
     """Stream the silver products, load by load, through the rules into the history."""
     lake = RetailLake.scratch(spark)
-    for _, load in loads(cleaned(spark, archive, "products")):
+    for load in loads(cleaned(spark, archive, "products")).values():
         lake.silver("products").append(load)
         products.stream_dim_products(lake)
     return lake.dim_products.read().drop(SEQUENCE)
@@ -36,10 +37,19 @@ def dim_products_apply_changes(spark: SparkSession, archive: str) -> DataFrame:
     return lake.dim_products.read().select(ID, *ATTRIBUTES, START, END)
 
 
+def dim_products_repaired(spark: SparkSession, archive: str) -> DataFrame:
+    """Mend the gaps, overlaps and surplus open versions in the history that earlier runs left."""
+    lake = RetailLake.scratch(spark)
+    products.adopt_dim_products(lake, read_feed(spark, archive, "prior_dim_products"))
+    repair_product_intervals(lake)
+    return lake.dim_products.read().select(ID, *ATTRIBUTES, START, END)
+
+
 def dim_products_current(spark: SparkSession, archive: str) -> DataFrame:
     """Show the stored history's open versions, one per product, so that lookups are safe."""
     history = clean_products(read_feed(spark, archive, "prior_dim_products"))
-    return scd2.current(history, [ID], [SEQUENCE]).select(ID, *ATTRIBUTES, "discounted_price", START)
+    open_versions = scd2.current(history, [ID], [SEQUENCE])
+    return open_versions.select(ID, *ATTRIBUTES, "discounted_price", START)
 
 
 def dim_products_collapsed(
@@ -83,7 +93,8 @@ def dim_products_from_snapshots(spark: SparkSession, archive: str) -> DataFrame:
     """Maintain the history from full extracts, for a source that gives no change times."""
     lake = RetailLake.scratch(spark)
     history = lake.table("gold", "dim_products_from_extracts", schema=products.EXTRACT_HISTORY)
-    for taken_at, extract in loads(read_feed(spark, archive, "product_snapshots"), "snapshot_at"):
+    extracts = loads(read_feed(spark, archive, "product_snapshots"), "snapshot_at")
+    for taken_at, extract in extracts.items():
         products.apply_product_extract(history, extract, taken_at)
     return history.read()
 

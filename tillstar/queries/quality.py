@@ -59,7 +59,7 @@ def order_load_gate(
     orders = raw(spark, archive, "orders")
     table = Lake.scratch(spark).table("bronze", "checked_orders", schema=orders.schema.toDDL())
     attempts = []
-    for loaded_at, load in loads(orders):
+    for loaded_at, load in loads(orders).items():
         try:
             figures, published = silver.append_checked(table, load, rules), True
         except RuleViolationError as refusal:
@@ -105,6 +105,11 @@ def late_arrival_report(spark: SparkSession, archive: str) -> DataFrame:
     return audits.late_arrivals(cleaned(spark, archive, "orders"))
 
 
+def order_correction_report(spark: SparkSession, archive: str) -> DataFrame:
+    """Show which fields of earlier orders each load corrects, to find what tills get wrong."""
+    return audits.corrections(cleaned(spark, archive, "orders"))
+
+
 def bronze_column_profile(spark: SparkSession, archive: str) -> DataFrame:
     """Profile every column of the bronze tables."""
     return per_dataset(lambda name: column_profile(raw(spark, archive, name)))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.registry import register_discount, register_upper_brand
+from tillstar.functions import registry
 from tillstar.plans import silver
 from tillstar.plans.tables import RetailLake
 from tillstar.queries.feeds import raw
@@ -29,7 +29,7 @@ def silver_products(spark: SparkSession, archive: str) -> DataFrame:
     """Clean the products into silver, with the price that `discounted(price)` gives in SQL."""
     bronze = raw(spark, archive, "products")
     silver.clean_plain(bronze).createOrReplaceTempView(PRODUCTS_VIEW)
-    register_discount(spark)
+    registry.register_discount(spark)
     return _published(spark, "products", bronze)
 
 
@@ -62,10 +62,18 @@ def customer_domain_segments(
 
 def product_brand_upper(spark: SparkSession, archive: str) -> DataFrame:
     """Format the brands in upper case, by calling `upper_brand` from SQL."""
+    return _formatted_brands(spark, archive, registry.register_upper_brand(spark))
+
+
+def product_brand_upper_python(spark: SparkSession, archive: str) -> DataFrame:
+    """Format the brands from SQL through a formatter that is written in Python."""
+    return _formatted_brands(spark, archive, registry.register_upper_brand_python(spark))
+
+
+def _formatted_brands(spark: SparkSession, archive: str, formatter: str) -> DataFrame:
     silver.clean_plain(raw(spark, archive, "products")).createOrReplaceTempView(PRODUCTS_VIEW)
-    upper_brand = register_upper_brand(spark)
     return spark.sql(
-        f"SELECT product_id, brand, {upper_brand}(brand) AS brand_upper FROM {PRODUCTS_VIEW}"
+        f"SELECT product_id, brand, {formatter}(brand) AS brand_upper FROM {PRODUCTS_VIEW}"
     )
 
 

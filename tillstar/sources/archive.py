@@ -1,7 +1,8 @@
 """Archived feeds, and their replay load by load to backfill a lake.
 
 An archive is a folder with one Parquet table per feed. A load is the rows that share a load
-time, so there are as many loads as there were runs, however many rows each holds.
+time, so there are as many loads as there were runs, however many rows each holds. A feed is split
+by load in a single pass, so that no load has to scan the others.
 """
 
 from collections.abc import Iterator, Mapping
@@ -10,12 +11,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.times import from_microseconds
+from tillstar.functions.times import from_microseconds, to_microseconds
+from tillstar.sources.files import StorePath
 from tillstar.sources.lake import Lake
+from tillstar.sources.scratch import scratch_folder
 from tillstar.threads import map_together
 
 LOAD_TIME = "loaded_at"
-_LOAD = "replayed_load"
 
 
 def feed_path(archive: str, feed: str) -> str:
@@ -33,11 +35,11 @@ def last_load_time(rows: DataFrame) -> datetime:
     return from_microseconds(rows.agg(F.unix_micros(F.max(LOAD_TIME))).first()[0] or 0)
 
 
-def loads(rows: DataFrame, by: str = LOAD_TIME) -> list[tuple[datetime, DataFrame]]:
-    """Each load's time and rows, earliest first."""
-    found = rows.select(F.unix_micros(by)).distinct().collect()
-    times = sorted(from_microseconds(time) for (time,) in found)
-    return [(time, rows.where(F.col(by) == time)) for time in times]
+def loads(rows: DataFrame, by: str = LOAD_TIME) -> dict[datetime, DataFrame]:
+    """The rows of each load by its time, earliest first."""
+    spark = rows.sparkSession
+    folders = _split(rows, by, scratch_folder(spark, "loads"))
+    return {time: spark.read.schema(rows.schema).parquet(str(f)) for time, f in folders.items()}
 
 
 def deliver(lake: Lake, feeds: Mapping[str, DataFrame]) -> None:
@@ -48,20 +50,23 @@ def deliver(lake: Lake, feeds: Mapping[str, DataFrame]) -> None:
 def replay(lake: Lake, feeds: Mapping[str, DataFrame]) -> Iterator[datetime]:
     """Let feeds arrive in the lake's source folders load by load, pausing after each load.
 
-    Every feed is read once and split by load. A load's files then arrive together, by a rename.
+    The files of a load arrive together, by a rename of their folder.
     """
 
-    def split(name: str) -> dict[int, str]:
+    def split(name: str) -> dict[datetime, StorePath]:
         lake.source(name).make_folder()
-        waiting = lake.folder("replay", name)
-        by_load = feeds[name].withColumn(_LOAD, F.unix_micros(LOAD_TIME))
-        by_load.write.parquet(str(waiting), partitionBy=_LOAD)
-        return {int(folder.partition("=")[2]): folder for folder in waiting.names()}
-
-    folders = dict(zip(feeds, map_together(split, feeds), strict=True))
-    for load in sorted(set().union(*folders.values())):
-        for name, by_load in folders.items():
-            if load in by_load:
-                waiting = lake.folder("replay", name) / by_load[load]
-                waiting.move_to(lake.source(name) / f"load-{load}")
-        yield from_microseconds(load)
+        return _split(feeds[name], LOAD_TIME, lake.folder("replay", name))
+
+    waiting = dict(zip(feeds, map_together(split, feeds), strict=True))
+    for time in sorted(set().union(*waiting.values())):
+        for name, folders in waiting.items():
+            if time in folders:
+                folders[time].move_to(lake.source(name) / f"load-{to_microseconds(time)}")
+        yield time
+
+
+def _split(rows: DataFrame, by: str, target: StorePath) -> dict[datetime, StorePath]:
+    numbered = rows.withColumn("load_number", F.unix_micros(by))
+    numbered.write.parquet(str(target), partitionBy="load_number")
+    numbers = sorted(int(name.partition("=")[2]) for name in target.names())
+    return {from_microseconds(number): target / f"load_number={number}" for number in numbers}

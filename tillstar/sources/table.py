@@ -124,6 +124,15 @@ class Table:
         self.register()
         return self.spark.table(self.name)
 
+    def unused_folders(self, keep: int = 1) -> list[StorePath]:
+        """The writes that none of the newest `keep` versions reads, broken-off ones included.
+
+        They may be purged while no job writes the table and no reader lags further behind.
+        """
+        kept = self.history(after=max(0, self.commits.last_number() - keep))
+        used = {folder.partition("/")[0] for version in kept for folder in version.folders}
+        return [self._data / name for name in self._data.names() if name not in {*used, "empty"}]
+
     def create(self, rows: DataFrame) -> None:
         """Write the table for the first time; an existing one is refused."""
         base = self.version()
@@ -205,11 +214,12 @@ class Table:
         progress: Progress | None = None,
         metrics: Observation | None = None,
     ) -> None:
-        if self.name and not base.number and self.spark.catalog.tableExists(self.name):
+        is_registered = self.name and self.spark.catalog.tableExists(self.name)
+        if is_registered and not base.number:
             raise FileExistsError(f"the name {self.name} belongs to a table in another folder")
         kept = {folder: ddl for folder, ddl in base.folders.items() if folder not in replaced}
         written = rows.schema.toNullable().toDDL()
-        schema = self._widened(base, written) if kept or (self.name and base.number) else written
+        schema = self._widened(base, written) if kept or is_registered else written
         added = self._write(rows)
         version = Version(
             number=base.number + 1,
@@ -253,7 +263,9 @@ class Table:
         stored, new = ({f.name: f for f in parse_schema(ddl)} for ddl in (base.schema, written))
         retyped = [name for name, f in new.items() if stored.get(name, f).dataType != f.dataType]
         if retyped and self.name:
-            raise ValueError(f"columns of the catalog table {self.name} changed type: {retyped}")
+            raise ValueError(
+                f"{retyped} changed type: drop the name {self.name}, then overwrite the table"
+            )
         return StructType(list((stored | new).values())).toDDL()
 
     def _read_options(self) -> dict[str, str]:
