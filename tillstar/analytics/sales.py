@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.money import discounted, exact_sum, money_sum
 from tillstar.functions.times import month_number, utc_date, utc_month
+from tillstar.operators.as_of import as_of_lookup
 from tillstar.operators.ordered import ordered_groups
 from tillstar.operators.ranking import top_k
 from tillstar.operators.scd2 import START
 from tillstar.operators.skew import lookup_join
-from tillstar.operators.star import as_of_lookup
 from tillstar.plans.customers import current_customers
 from tillstar.plans.orders import current_orders
 from tillstar.plans.products import current_products, product_versions
@@ -118,16 +118,15 @@ def monthly_growth(orders: DataFrame) -> DataFrame:
 def orders_with_version(orders: DataFrame, products: DataFrame, *values: str) -> DataFrame:
     """Each order with `START` and some `values` of the product version in force at its date."""
     versions = product_versions(products).select("product_id", START, *values)
-    both_feeds = orders.select("product_id").union(products.select("product_id"))
-    return as_of_lookup(current_orders(orders), versions, ["product_id"], "order_date", both_feeds)
+    sales = current_orders(orders)
+    return as_of_lookup(sales, versions, ["product_id"], "order_date", skew_of=orders)
 
 
 def discount_impact(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Per year and brand: what orders paid, and their worth at list and at discounted price."""
-    needed = orders.drop("customer_id", "loaded_at", "source_file")
     list_value = money_sum(F.col("quantity") * F.col("price"))
     return (
-        orders_with_version(needed, products, "brand", "price")
+        orders_with_version(orders, products, "brand", "price")
         .where("quantity IS NOT NULL AND total_amount IS NOT NULL AND price IS NOT NULL")
         .groupBy("year", "brand")
         .agg(

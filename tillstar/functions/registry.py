@@ -39,12 +39,16 @@ def register_upper_brand_python(spark: SparkSession) -> str:
 
 
 def register_orders_of_year(spark: SparkSession, fact: str, schema: str | None = None) -> str:
-    """`orders_of_year(year)`: the orders of one year in the catalog table `fact`, as a table."""
+    """`orders_of_year(year)`: the orders of one year in the catalog table `fact`, as a table.
+
+    Spark calls table functions by their bare name only, so a stored one needs `USE schema` first.
+    """
     definition = (
         "(wanted_year DOUBLE) RETURNS TABLE (order_id STRING, year DOUBLE) "
         f"RETURN SELECT order_id, year FROM {fact} WHERE year = wanted_year"
     )
-    return _define(spark, schema, "orders_of_year", definition)
+    _define(spark, schema, "orders_of_year", definition)
+    return "orders_of_year"
 
 
 def register_functions(spark: SparkSession, fact: str, schema: str | None = None) -> list[str]:

@@ -7,8 +7,8 @@ A record that is no JSON object is kept in it whole, as `_broken_record`.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillstar.functions.json_fields import fields_sql, text_sql
-from tillstar.functions.sql import literal
+from tillstar.functions.json_fields import text_sql
+from tillstar.functions.sql import literal, quoted
 
 RESCUED = "_rescued_data"
 FILE = "_file_path"
@@ -17,7 +17,7 @@ BROKEN = "_broken_record"
 
 def rescued_names() -> Column:
     """The sorted names of the rescued fields; null if the text is null or no JSON object."""
-    names = f"map_keys({fields_sql(RESCUED)})"
+    names = f"map_keys({_parsed_sql('map<string,string>')})"
     return F.expr(f"sort_array(array_except({names}, array('{FILE}', '{BROKEN}')))")
 
 
@@ -33,4 +33,21 @@ def rescued_text(name: str) -> Column:
 
 def rescued_value_sql(name: str) -> str:
     """A rescued field as a variant; null if it was not rescued."""
-    return f"{fields_sql(RESCUED)}[{literal(name)}]"
+    return f"{_parsed_sql(f'struct<{quoted(name)}: variant>')}.{quoted(name)}"
+
+
+def _parsed_sql(schema: str) -> str:
+    """The rescued object read with a schema; null unless the text is one whole JSON object.
+
+    Unlike a variant, this takes an object that repeats a name, whatever the session's settings.
+    The parser overlooks a tail and returns what it has read before an error, so the text is
+    wrapped and the wrapper must come out complete.
+    """
+    wrapped = f"""'{{"records":[' || {RESCUED} || '],"complete":true}}'"""
+    wrapper = literal(f"records array<{schema}>, complete boolean, fault string")
+    options = "map('columnNameOfCorruptRecord', 'fault', 'allowSingleQuotes', 'false')"
+    is_sound = "parsed.complete AND parsed.fault IS NULL AND size(parsed.records) = 1"
+    return f"""transform(
+        array(from_json({wrapped}, {wrapper}, {options})),
+        parsed -> if({is_sound}, get(parsed.records, 0), NULL)
+    )[0]"""

@@ -5,7 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.skew import equi_join, fits_broadcast, lookup_join, split_by_keys
+from tillstar.operators.sieve import sieve
+from tillstar.operators.skew import equi_join, fits_broadcast, lookup_join
 from tillstar.sources.scratch import materialize
 from tillstar.sources.table import Progress, Table
 
@@ -24,23 +25,40 @@ class AmbiguousMergeError(ValueError):
 def with_match(
     target: DataFrame, source: DataFrame, keys: Sequence[str], *, null_safe: bool = False
 ) -> DataFrame:
-    """Every target row with its `MATCH` from a source that has one row per key."""
+    """Every target row with its `MATCH` from a source that has one row per key.
+
+    Of a large target, only the rows that the source may match are shuffled.
+    """
     values = F.struct(*([name for name in source.columns if name not in keys] or keys))
-    return lookup_join(target, source.select(*keys, values.alias(MATCH)), keys, null_safe=null_safe)
+    matches = source.select(*keys, values.alias(MATCH))
+    if fits_broadcast(matches):
+        return equi_join(target, matches, keys, "left", null_safe=null_safe)
+    candidates, others = sieve(target, source.select(*keys))
+    matched = lookup_join(candidates, matches, keys, null_safe=null_safe, skew_of=target)
+    return matched.unionByName(others, allowMissingColumns=True)
 
 
 def unmatched(
     source: DataFrame, target: DataFrame, keys: Sequence[str], *, null_safe: bool = False
 ) -> DataFrame:
-    """The rows of a source with one row per key whose key the target lacks.
-
-    An anti join cannot broadcast its left side. So a small source first picks its own keys out
-    of a large target, which is then scanned but not shuffled.
-    """
-    known, offered = target.select(*keys), source.select(*keys)
-    if not fits_broadcast(known) and fits_broadcast(offered):
-        known = equi_join(known, offered, keys, "left_semi", null_safe=null_safe)
-    return equi_join(source, known.distinct(), keys, "left_anti", null_safe=null_safe)
+    """The rows of a source with one row per key whose key the target lacks."""
+    known = target.select(*keys)
+    if not fits_broadcast(known):
+        known = sieve(known, source.select(*keys)).candidates.distinct()
+    return equi_join(source, known, keys, "left_anti", null_safe=null_safe)
+
+
+def split_by_keys(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key, null included, occurs in the key columns `listed`, and the others."""
+    keys = listed.columns
+    if fits_broadcast(listed):
+        return (
+            equi_join(rows, listed, keys, "left_semi", null_safe=True),
+            equi_join(rows, listed, keys, "left_anti", null_safe=True),
+        )
+    marked = with_match(rows, listed.distinct(), keys, null_safe=True)
+    is_listed = F.col(MATCH).isNotNull()
+    return marked.where(is_listed).drop(MATCH), marked.where(~is_listed).drop(MATCH)
 
 
 def upsert(
@@ -136,22 +154,15 @@ def update_table(
     """Replace the stored rows by `update(stored rows)` in one commit.
 
     `touching` holds the keys of the rows that may change, for an update that treats each key by
-    itself. Then only the partitions that store one of these keys are rewritten, while new rows
-    may go into any partition. If the keys are few, the other rows are copied without a shuffle.
+    itself. Then only the partitions that store one of these keys are read and rewritten, while
+    new rows may go into any partition.
     """
     base = table.begin(progress)
     if base is None:
         return
     folders = list(base.folders)
     if folders and touching is not None and table.partition_by:
-        keys = touching.columns
-        hit = lookup_join(table.read(base), touching.distinct(), keys, "left_semi", null_safe=True)
-        partitions = hit.select(F.col(table.partition_by).cast("string")).distinct().collect()
+        touched, _ = split_by_keys(table.read(base), touching)
+        partitions = touched.select(F.col(table.partition_by).cast("string")).distinct().collect()
         folders = base.folders_of(value for (value,) in partitions)
-    stored = table.read(base, folders)
-    if folders and touching is not None and fits_broadcast(touching):
-        affected, others = split_by_keys(stored, touching)
-        rows = update(affected).unionByName(others, allowMissingColumns=True)
-    else:
-        rows = update(stored)
-    table.rewrite(base, folders, rows, progress)
+    table.rewrite(base, folders, update(table.read(base, folders)), progress)

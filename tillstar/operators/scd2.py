@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.dedupe import latest, latest_with
+from tillstar.operators.merge import split_by_keys
 from tillstar.operators.ordered import ordered_groups
-from tillstar.operators.skew import split_by_keys
 
 START = "__start_at"
 END = "__end_at"

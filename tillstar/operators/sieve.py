@@ -1,0 +1,52 @@
+"""Set aside the stored rows that a batch cannot concern, without shuffling the table.
+
+A batch outgrows the broadcast limit long before it comes near the size of its table. So its keys
+are hashed into a bit set of fixed size, a blocked Bloom filter (Putze et al., "Cache-, Hash- and
+Space-Efficient Bloom Filters", 2007), and only that is broadcast. The filter never misses a key.
+The fuller it is, the more other rows it lets through too, which costs time and changes no result.
+"""
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillstar.functions.sql import quoted
+from tillstar.operators.skew import estimated_bytes
+
+# The filter's size in 64-bit words. With ten keys to a word it still sets aside 19 rows of 20.
+WORDS_SETTING = "spark.tillstar.sieveWords"
+WORDS = 1 << 21
+
+# Each key sets four bits of one word. They are chosen by the top of its hash, the word by the rest.
+_MASK = " | ".join(f"(1L << CAST((_hash >> {shift}) & 63 AS int))" for shift in (40, 46, 52, 58))
+
+
+class Sieved(NamedTuple):
+    """A table's rows in two parts. No row of `others` has one of the keys that were sought."""
+
+    candidates: DataFrame
+    others: DataFrame
+
+
+def sieve(rows: DataFrame, sought: DataFrame) -> Sieved:
+    """Split rows by whether their key, null included, may occur in the key columns `sought`.
+
+    If the rows do not outweigh the sought keys, little could be saved and all are candidates.
+    """
+    own_keys = rows.select([quoted(name) for name in sought.columns])
+    if estimated_bytes(own_keys) <= estimated_bytes(sought):
+        return Sieved(rows, rows.where(F.lit(False)))
+    words = int(rows.sparkSession.conf.get(WORDS_SETTING, str(WORDS)))
+    # Equal values hash alike only if they have the same type.
+    key = ", ".join(f"try_cast({quoted(name)} AS {type_})" for name, type_ in own_keys.dtypes)
+
+    def placed(frame: DataFrame) -> DataFrame:
+        hashed = frame.selectExpr("*", f"xxhash64({key}) AS _hash")
+        return hashed.selectExpr("*", f"pmod(_hash, {words}) AS _word", f"{_MASK} AS _mask")
+
+    bit_set = placed(sought).groupBy("_word").agg(F.bit_or("_mask").alias("_bits"))
+    probed = placed(rows).join(F.broadcast(bit_set), "_word", "left")
+    passes = F.expr("(zeroifnull(_bits) & _mask) = _mask")
+    columns = [quoted(name) for name in rows.columns]
+    return Sieved(probed.where(passes).select(columns), probed.where(~passes).select(columns))

@@ -6,19 +6,23 @@ side that was just reduced to one row per key does not, so such joins are salted
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from math import ceil
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType, TimestampType
 
-from tillstar.functions.sql import quoted
+from tillstar.functions.sql import column, quoted
 
 # A key with fewer rows than this session setting is never split.
 MIN_PIECE_ROWS_SETTING = "spark.tillstar.minPieceRows"
 MIN_PIECE_ROWS = 2_000
 SAMPLES_PER_PIECE = 20
 MAX_HEAVY_KEYS = 4_096
+# Salts are dealt to tasks by hash. Many small shares even out where a few large ones would collide.
+SALTS_PER_PIECE = 8
 
 PIECES = "_pieces"
 _SALT = "_salt"
@@ -78,55 +82,67 @@ def lookup_join(
     how: str = "left",
     *,
     null_safe: bool = False,
+    condition: Column | None = None,
     skew_of: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `rows`, whose keys may be skewed, to a `lookup` that has one row per key.
+    """Join `rows`, whose keys may be skewed, to a `lookup` in which each has one partner at most.
 
     A lookup within the session's broadcast limit is left to Spark, which then does not shuffle
-    `rows`. Otherwise the rows of each heavy key are spread over several tasks, and its lookup row
-    is repeated for each of them. `skew_of` is a cheaper frame in which to look for heavy keys,
-    such as the feed that `rows` was deduplicated from.
+    `rows`. Otherwise the rows of each heavy key are spread over several tasks, and its lookup rows
+    are repeated for each of them, so a key must have few of those even with a `condition`.
+    `skew_of` is a cheaper frame in which to look for heavy keys, such as the feed that `rows` was
+    deduplicated from.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
+    join = partial(equi_join, how=how, null_safe=null_safe, condition=condition)
     measured = rows if skew_of is None else skew_of
     heavy = None if fits_broadcast(lookup) else heavy_keys(measured, keys)
     if heavy is None:
-        return equi_join(rows, lookup, keys, how, null_safe=null_safe)
-    pieces = F.coalesce(PIECES, F.lit(1))
-    # Unlike a hash of the row, the partition id also spreads exact copies. Unlike a random
-    # number, it is the same when a lost task is run again.
-    salted = heavy.tag(rows).withColumn(_SALT, F.spark_partition_id() % pieces)
-    repeated = heavy.tag(lookup).withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return equi_join(
-        salted.drop(PIECES), repeated.drop(PIECES), [*keys, _SALT], how, null_safe=null_safe
-    ).drop(_SALT)
-
-
-def split_by_keys(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key, null included, occurs in the key columns `listed`, and the others."""
-    marks = listed.distinct().withColumn("_is_listed", F.lit(True))
-    marked = lookup_join(rows, marks, listed.columns, null_safe=True)
-    return (
-        marked.where("_is_listed").drop("_is_listed"),
-        marked.where("_is_listed IS NULL").drop("_is_listed"),
-    )
+        return join(rows, lookup, keys)
+    salts = F.coalesce(F.col(PIECES) * SALTS_PER_PIECE, F.lit(1))
+    salted = heavy.tag(rows).withColumn(_SALT, F.pmod(_scatter(rows, keys), salts))
+    repeated = heavy.tag(lookup).withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join(salted.drop(PIECES), repeated.drop(PIECES), [*keys, _SALT]).drop(_SALT)
 
 
 def equi_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *, null_safe: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    *,
+    null_safe: bool = False,
+    condition: Column | None = None,
 ) -> DataFrame:
-    """Join on columns of the same name, keeping the left ones where they stand."""
+    """Join on columns of the same name and any further `condition`, keeping the left keys."""
     twins = {key: f"_right_{key}" for key in keys}
     equals = "<=>" if null_safe else "="
-    condition = [F.expr(f"{quoted(key)} {equals} {quoted(twin)}") for key, twin in twins.items()]
-    return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
+    terms = [F.expr(f"{quoted(key)} {equals} {quoted(twin)}") for key, twin in twins.items()]
+    if condition is not None:
+        terms.append(condition)
+    return left.join(right.withColumnsRenamed(twins), terms, how).drop(*twins.values())
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's own size estimate lets it broadcast these rows."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that `explain("cost")` shows. It comes from file sizes, so no job is run."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _scatter(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A number that varies among a key's rows but, unlike a random one, not if a task is rerun.
+
+    The first other column, mostly the row's id, parts rows that lie in one file; the partition id
+    parts exact copies. Hashing every column would keep unused ones from being pruned.
+    """
+    plain = (StringType, NumericType, TimestampType)
+    others = [f.name for f in rows.schema if f.name not in keys and isinstance(f.dataType, plain)]
+    return F.hash(F.spark_partition_id(), *map(column, others[:1]))
 
 
 def _shuffle_partitions(spark: SparkSession) -> int:

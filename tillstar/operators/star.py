@@ -1,7 +1,7 @@
 """Facts: put dimension keys in place of natural ids, never losing or multiplying a row."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
 from typing import Self
@@ -9,9 +9,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.ordered import ordered_groups
-from tillstar.operators.scd2 import END, START
 from tillstar.operators.skew import lookup_join
+from tillstar.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -34,6 +33,10 @@ class KeyMap:
         ids = dimension.select(natural).where(F.col(natural).isNotNull()).distinct()
         return cls(natural, key, ids.withColumn(key, F.col(natural)))
 
+    def prepared(self) -> Self:
+        """The same map with its pairs computed once, for a dimension that many batches look up."""
+        return replace(self, pairs=materialize(self.pairs))
+
     @property
     def waiting(self) -> str:
         """The fact column that keeps the id for as long as the dimension lacks it."""
@@ -89,35 +92,3 @@ def resolve_waiting(fact: DataFrame, key_maps: Sequence[KeyMap]) -> DataFrame:
         rows = lookup_join(rows, pairs, [key_map.waiting], skew_of=waiting)
         rows = rows.withColumns(filled).drop("_found")
     return rows.where("_resolved").drop("_resolved")
-
-
-def as_of_lookup(
-    rows: DataFrame,
-    history: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    skew_of: DataFrame | None = None,
-) -> DataFrame:
-    """Add to each row the version of its key that was in force at `time`, or nulls.
-
-    `history` has one row per key and `START`; if it has `END`, a gap between versions matches
-    nothing. A range join would compare each order of a bestseller with each of its versions.
-    Here both are sorted into one timeline, along which the last version is carried forward.
-    """
-    added = [name for name in history.columns if name not in keys]
-    versions = history.dropna(subset=[*keys, START]).select(
-        *keys,
-        F.col(START).alias(time),
-        F.lit(False).alias("_is_row"),
-        F.struct(*added).alias("_version"),
-    )
-    timeline = rows.withColumn("_is_row", F.lit(True)).unionByName(versions, True)
-    looked_up = (
-        ordered_groups(timeline, keys, [time, "_is_row"], skew_of=skew_of)
-        .with_last_known("_in_force", F.col("_version"))
-        .rows.where("_is_row")
-    )
-    version = F.col("_in_force")
-    if END in added:
-        version = F.when(version[END].isNull() | (F.col(time) < version[END]), version)
-    return looked_up.select(*rows.columns, *(version[name].alias(name) for name in added))

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from tillstar.functions.money import money_sum
 from tillstar.functions.times import EPOCH, utc_year
 from tillstar.operators import star
+from tillstar.operators.as_of import as_of_lookup
 from tillstar.operators.dedupe import latest, latest_with
-from tillstar.operators.merge import update_table, upsert_table
+from tillstar.operators.merge import split_by_keys, update_table, upsert_table
 from tillstar.operators.scd1 import CREATED, UPDATED
 from tillstar.operators.scd2 import END, START
 from tillstar.operators.star import KeyMap
 from tillstar.plans import customers, products
-from tillstar.plans.tables import SEQUENCE, RetailLake
+from tillstar.plans.tables import FACT_ORDERS, SEQUENCE, RetailLake
+from tillstar.sources.frames import aligned
 from tillstar.sources.scratch import materialize
 from tillstar.sources.table import Progress, Table
 from tillstar.threads import run_together
@@ -97,7 +99,8 @@ def upsert_fact_orders(
 
     An order whose customer or product is not known yet keeps that id beside its null key. With
     `rekey`, stored orders that waited for a dimension row which has arrived get their key in the
-    same commit. Only the years that hold an affected order are rewritten.
+    same commit. Only the years that hold an affected order are rewritten, and their other orders
+    are copied without a shuffle.
     """
     ids = [lookup.natural for lookup in lookups]
     batch = silver.where(F.col(ID).isNotNull()).select(ID, *ids, *MEASURES, SEQUENCE, "loaded_at")
@@ -105,15 +108,19 @@ def upsert_fact_orders(
     incoming = incoming.withColumn("first_loaded_at", F.col("loaded_at"))
     touching = batch.select(ID)
     if rekey and fact.exists():
-        resolved = materialize(star.resolve_waiting(fact.read(), lookups))
+        resolved = materialize(star.resolve_waiting(aligned(fact.read(), FACT_ORDERS), lookups))
         incoming = incoming.unionByName(resolved, True)
         touching = touching.union(resolved.select(ID))
 
     def merged(stored: DataFrame) -> DataFrame:
-        old = stored.withColumn("_is_new", F.lit(False))
+        touched, others = split_by_keys(stored, touching)
+        old = touched.withColumn("_is_new", F.lit(False))
         both = old.unionByName(incoming.withColumn("_is_new", F.lit(True)), True)
-        first = F.min("first_loaded_at")
-        return latest_with(both, [ID], [SEQUENCE, "_is_new"], first_loaded_at=first).drop("_is_new")
+        # Rows that were built elsewhere have no load time, and their numbers are not the feed's.
+        both = both.withColumn("_from_feed", F.col("loaded_at").isNotNull())
+        precedence = ["_from_feed", SEQUENCE, "_is_new"]
+        newest = latest_with(both, [ID], precedence, first_loaded_at=F.min("first_loaded_at"))
+        return others.unionByName(newest.drop("_from_feed", "_is_new"), True)
 
     update_table(fact, merged, touching=touching, progress=progress)
 
@@ -152,8 +159,7 @@ def publish_fact_by_version(lake: RetailLake, silver: DataFrame, changes: DataFr
     versions.overwrite(products.version_keys(changes))
     keyed = versions.read().select(products.ID, START, "version_key")
     sales = current_orders(silver).select(ID, products.ID, *MEASURES)
-    both = silver.select(products.ID).union(keyed.select(products.ID))
-    linked = star.as_of_lookup(sales, keyed, [products.ID], "order_date", skew_of=both)
+    linked = as_of_lookup(sales, keyed, [products.ID], "order_date", skew_of=silver)
     fact = lake.table("gold", "fact_orders_by_version", "year")
     fact.overwrite(linked.drop(products.ID, START))
     return fact

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators import scd2
-from tillstar.operators.merge import update_table
-from tillstar.operators.skew import lookup_join, split_by_keys
+from tillstar.operators.merge import split_by_keys, update_table
+from tillstar.operators.skew import lookup_join
 from tillstar.plans import customers, products
 from tillstar.plans.tables import SEQUENCE, RetailLake
 from tillstar.sources.scratch import materialize

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.times import utc_date
-from tillstar.operators.dedupe import latest
 from tillstar.operators.merge import update_table
-from tillstar.plans.orders import ID, current_orders
+from tillstar.operators.sieve import sieve
+from tillstar.plans.orders import ID
 from tillstar.plans.tables import SEQUENCE
 from tillstar.sources.lake import Lake
 from tillstar.sources.table import Progress, Table
@@ -43,16 +43,22 @@ class DailyRevenue:
         return days.agg(F.sum("order_count").alias("order_count"), revenue.alias("revenue"))
 
     def _entries(self, silver: DataFrame) -> DataFrame:
-        entry = F.struct(SEQUENCE, utc_date("order_date").alias("order_day"), "total_amount")
-        batch = current_orders(silver).select(ID, entry.alias("entry"))
-        # The ledger has at most one row per order and batch, so no key of these joins is heavy.
-        noted = self.ledger.read().join(silver.select(ID).distinct(), ID, "left_semi")
-        counted = latest(noted.select(ID, F.col("entry").alias("superseded")), [ID], ["superseded"])
-        is_newer = "superseded IS NULL OR entry.seq_no > superseded.seq_no"
-        return batch.join(counted, ID, "left").where(is_newer)
+        """The batch rows that are newer than all that the ledger has for their order."""
+        day = utc_date("order_date").alias("order_day")
+        batch = silver.where(F.col(ID).isNotNull()).select(ID, SEQUENCE, day, "total_amount")
+        noted = sieve(self.ledger.read(), batch.select(ID)).candidates.select(ID, "entry.*")
+        is_noted = F.col("is_noted")
+        return (
+            batch.withColumn("is_noted", F.lit(False))
+            .unionByName(noted.withColumn("is_noted", F.lit(True)))
+            .groupBy(ID)
+            .agg(_newest(~is_noted).alias("entry"), _newest(is_noted).alias("superseded"))
+            .where("entry IS NOT NULL AND (superseded IS NULL OR entry.seq_no > superseded.seq_no)")
+        )
 
     def _post(self, entries: DataFrame, progress: Progress) -> None:
-        postings = entries.select(F.inline(F.array(_posting("entry", 1), _posting("superseded", -1))))
+        both_sides = F.array(_posting("entry", 1), _posting("superseded", -1))
+        postings = entries.select(F.inline(both_sides))
 
         def posted(stored: DataFrame) -> DataFrame:
             return (
@@ -65,6 +71,16 @@ class DailyRevenue:
         update_table(self.totals, posted, progress=progress)
 
 
+def _newest(among: Column) -> Column:
+    """The newest of an order's rows that meet a condition, as a ledger entry; null if none does.
+
+    Picking value by value keeps the aggregation in a hash table, where a struct would need a sort.
+    """
+    sequence = F.when(among, F.col(SEQUENCE))
+    values = (F.max_by(name, sequence).alias(name) for name in ("order_day", "total_amount"))
+    return F.when(F.max(sequence).isNotNull(), F.struct(F.max(sequence).alias(SEQUENCE), *values))
+
+
 def _posting(name: str, sign: int) -> Column:
     """What a ledger entry adds to or takes from its day.
 

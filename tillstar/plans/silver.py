@@ -10,7 +10,7 @@ from tillstar.functions.rescued import RESCUED
 from tillstar.functions.text import full_name, mail_domain
 from tillstar.functions.times import parse_iso_time, utc_year
 from tillstar.operators import quality
-from tillstar.operators.merge import unmatched
+from tillstar.operators.sieve import sieve
 from tillstar.plans.tables import SEQUENCE, RetailLake
 from tillstar.sources.table import Progress, Table
 from tillstar.streaming.runner import catch_up
@@ -128,8 +128,14 @@ def append_new_order_records(
     The table itself is the memory. A streaming `dropDuplicates` would have to keep every record
     in its state store as well, or forget old ones behind a watermark.
     """
-    records = bronze.groupBy(*ORDER_RECORD).agg(F.min("loaded_at").alias("first_loaded_at"))
+    rows = bronze.select(*ORDER_RECORD, "loaded_at", F.lit(False).alias("is_stored"))
     if table.exists():
-        records = unmatched(records, table.read(), ORDER_RECORD, null_safe=True)
-    order_time = parse_iso_time("order_date").alias("order_time")
-    table.append(records.select(*ORDER_RECORD, order_time, "first_loaded_at"), progress)
+        stored = sieve(table.read(), bronze.select(*ORDER_RECORD)).candidates
+        rows = rows.union(stored.select(*ORDER_RECORD, "first_loaded_at", F.lit(True)))
+    new_records = (
+        rows.groupBy(*ORDER_RECORD)
+        .agg(F.min("loaded_at").alias("first_loaded_at"), F.bool_or("is_stored").alias("is_stored"))
+        .where("NOT is_stored")
+        .select(*ORDER_RECORD, parse_iso_time("order_date").alias("order_time"), "first_loaded_at")
+    )
+    table.append(new_records, progress)

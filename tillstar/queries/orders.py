@@ -101,11 +101,11 @@ def fact_late_customer_rekey(spark: SparkSession, archive: str) -> DataFrame:
 
 def fact_orders_as_of_product(spark: SparkSession, archive: str) -> DataFrame:
     """Link each order to the product version that was in force when it was placed."""
-    sales = cleaned(spark, archive, "orders")
-    needed = sales.select(ID, products.ID, "order_date", "total_amount", SEQUENCE)
-    versions = cleaned(spark, archive, "products")
-    linked = orders_with_version(needed, versions, "product_name", "brand", "price")
-    return linked.drop(SEQUENCE).withColumnRenamed(START, "version_start_at")
+    sales, changes = cleaned(spark, archive, "orders"), cleaned(spark, archive, "products")
+    values = ("product_name", "brand", "price")
+    version_start = F.col(START).alias("version_start_at")
+    linked = orders_with_version(sales, changes, *values)
+    return linked.select(ID, products.ID, "order_date", "total_amount", version_start, *values)
 
 
 def fact_orders_by_version(spark: SparkSession, archive: str) -> DataFrame:

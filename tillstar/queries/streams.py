@@ -9,6 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.operators.star import KeyMap
 from tillstar.plans import customers, orders, products, silver
 from tillstar.plans.revenue import DailyRevenue
 from tillstar.plans.tables import SEQUENCE, RetailLake
@@ -16,6 +17,7 @@ from tillstar.queries.feeds import cleaned, raw, stored_key_maps
 from tillstar.sources.archive import replay
 from tillstar.streaming.gate import QualityGate
 from tillstar.streaming.runner import BatchJob, drain, drain_to_folder, parquet_stream
+from tillstar.threads import map_together
 
 ORDER_RECORDS = """
     order_id string, customer_id string, product_id string, order_date string, quantity int,
@@ -51,7 +53,8 @@ def stream_dim_customers_upsert(spark: SparkSession, archive: str) -> DataFrame:
 def stream_fact_orders_upsert(spark: SparkSession, archive: str) -> DataFrame:
     """Keep the fact up to date, looking up keys and applying corrections as they arrive."""
     lake = RetailLake.scratch(spark)
-    upsert = partial(orders.upsert_fact_orders, lake.fact_orders, stored_key_maps(spark, archive))
+    lookups = map_together(KeyMap.prepared, stored_key_maps(spark, archive))
+    upsert = partial(orders.upsert_fact_orders, lake.fact_orders, lookups)
     _stream_loads(lake, "orders", cleaned(spark, archive, "orders"), upsert)
     return lake.fact_orders.read().select(*orders.FACT_COLUMNS, "first_loaded_at").drop(SEQUENCE)
 

@@ -3,6 +3,7 @@
 import json
 import re
 from bisect import bisect_left
+from collections.abc import Collection
 from copy import copy
 from uuid import uuid4
 
@@ -111,4 +112,15 @@ class Journal:
 
 def glob_escaped(path: str) -> str:
     """A path with its wildcard characters escaped, since Spark reads every path as a pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
+
+
+def glob_of(paths: Collection[str]) -> str:
+    """One pattern that matches exactly the given relative paths."""
+    escaped = [glob_escaped(path) for path in paths]
+    if len(escaped) == 1:
+        return escaped[0]
+    # Hadoop unescapes alternatives that span folders once more, when it splits them up.
+    if any("/" in path for path in paths):
+        escaped = map(glob_escaped, escaped)
+    return "{" + ",".join(escaped) + "}"

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstar.sources import catalog
-from tillstar.sources.files import Journal, StorePath
+from tillstar.sources.files import Journal, StorePath, glob_escaped, glob_of
 from tillstar.sources.frames import aligned, empty_frame, parse_schema
 
 # How far each input has been applied, by the input's name: a batch id or a version number.
@@ -191,11 +191,10 @@ class Table:
         version = version or self.version()
         if not (self.name and version.number):
             return
-        folders = ",".join(version.folders)
-        if not folders:
-            location = (self._data / "empty").make_folder()
+        if version.folders:
+            location = self._data / glob_of(version.folders)
         else:
-            location = self._data / (folders if len(version.folders) == 1 else f"{{{folders}}}")
+            location = (self._data / "empty").make_folder()
         if self.spark.catalog.tableExists(self.name):
             catalog.repoint(self.spark, self.name, str(location), version.schema)
             return
@@ -281,7 +280,7 @@ class Table:
             return empty_frame(self.spark, schema)
         paths_by_layout = defaultdict(list)
         for folder, layout in folders.items():
-            paths_by_layout[layout].append(str(self._data / folder))
+            paths_by_layout[layout].append(str(self._data / glob_escaped(folder)))
         scans = (
             self.spark.read.options(**self._read_options()).schema(layout).parquet(*paths)
             for layout, paths in paths_by_layout.items()
