@@ -1 +1,5 @@
-"""Tests of the library."""
+"""Tests of the library. `TEST_DATA_DIR` names the folder with the sample archives."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.expected")

@@ -9,6 +9,7 @@ from tests.archives import write_archive
 from tillstar.operators.skew import MIN_PIECE_ROWS_SETTING
 from tillstar.plans.tables import RetailLake
 from tillstar.session import build_session
+from tillstar.sources.frames import local_frame
 
 # With these settings a few rows take the paths that are meant for large, skewed tables.
 AT_SCALE = {MIN_PIECE_ROWS_SETTING: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -18,6 +19,8 @@ AT_SCALE = {MIN_PIECE_ROWS_SETTING: "3", "spark.sql.autoBroadcastJoinThreshold":
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # Jobs this short end before the optimising compiler could pay for itself.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.log.level": "OFF",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -27,13 +30,39 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def at_scale(spark):
+def configure(spark):
+    """Change session settings until the test ends."""
+    before = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def at_scale(configure):
     """Forbid automatic broadcasts, and let keys with more than three rows count as heavy."""
-    for name, value in AT_SCALE.items():
-        spark.conf.set(name, value)
-    yield
-    for name in AT_SCALE:
-        spark.conf.unset(name)
+    configure(AT_SCALE)
+
+
+@pytest.fixture(params=[{}, AT_SCALE], ids=["small", "at_scale"])
+def either_scale(request, configure):
+    """Run a test on the plans for small tables, and again on those for large ones."""
+    configure(request.param)
+
+
+@pytest.fixture(scope="session")
+def frame(spark):
+    """Make a DataFrame from its schema and its rows."""
+    return lambda schema, *rows: local_frame(spark, rows, schema)
 
 
 @pytest.fixture

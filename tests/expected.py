@@ -1,9 +1,35 @@
-"""Compare Spark results with what DuckDB computes from the same files."""
+"""Compare Spark results with stated rows, or with what DuckDB computes from the same files."""
 
+from collections.abc import Iterable
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def day(number: int) -> datetime:
+    """Midnight, local time, on a day of January 2024."""
+    return datetime(2024, 1, number).astimezone()
+
+
+def assert_rows(result: DataFrame, expected: DataFrame | Iterable[tuple]) -> None:
+    """Both have the same rows, as often, in any order; NaN equals itself."""
+
+    def listed(rows: DataFrame | Iterable[tuple]) -> list[str]:
+        return sorted(
+            repr([value.astimezone() if isinstance(value, datetime) else value for value in row])
+            for row in (rows.collect() if isinstance(rows, DataFrame) else rows)
+        )
+
+    assert listed(result) == listed(expected)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan. `explain` would print it, which threads cannot capture side by side."""
+    tools = rows.sparkSession._jvm.PythonSQLUtils
+    return tools.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def connect(archive: Path | str) -> duckdb.DuckDBPyConnection:
