@@ -86,7 +86,10 @@ def write_archive(folder: Path, size: int, seed: int = 0) -> str:
         "brand": one_of([None, "Straße", "Straße", "é "]),
         "price": one_of([None, nan, 0.0, -1.5, *[19.99] * 6], "float64"),
     }
-    sale = {"quantity": one_of([None, 0, -1, 2], "int32"), "total_amount": one_of(AMOUNTS, "float64")}
+    sale = {
+        "quantity": one_of([None, 0, -1, 2], "int32"),
+        "total_amount": one_of(AMOUNTS, "float64"),
+    }
     feeds = {
         "raw_orders": {
             "order_id": one_of(ORDERS),

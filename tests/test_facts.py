@@ -36,8 +36,8 @@ def test_each_dimension_gets_one_unknown_member(adopted):
 
 def test_consolidating_keys_leaves_every_order_with_its_customer(adopted):
     def orders_with_customer():
-        joined = adopted.fact_orders.read().join(adopted.dim_customers.read(), customers.KEY, "left")
-        return joined.select("order_id", "total_amount", customers.ID)
+        fact, buyers = adopted.fact_orders.read(), adopted.dim_customers.read()
+        return fact.join(buyers, customers.KEY, "left").select("order_id", "quantity", customers.ID)
 
     before = orders_with_customer()
     assert not consolidate_customer_keys(adopted).isEmpty()

@@ -7,7 +7,9 @@ from tests.feeds import customer, customer_rows, order, order_rows, product, pro
 from tests.stops import Stop, stop_once
 from tillstar.cli import main
 from tillstar.plans import customers, orders, products
-from tillstar.plans.lakehouse import DATASETS, measure_lake, run_lakehouse, star_view
+from tillstar.plans.lakehouse import measure_lake, run_lakehouse, star_view, unused_folders
+from tillstar.plans.silver import publish_silver
+from tillstar.plans.tables import DATASETS
 from tillstar.queries import all_queries
 from tillstar.sources.archive import deliver, read_feed
 
@@ -50,6 +52,45 @@ def test_later_runs_merge_corrections_and_resolve_waiting_orders(spark, lake, fr
     assert [table.version() for table in tables] == versions
 
 
+@pytest.mark.parametrize(("id_type", "id_"), [("string", "7"), ("bigint", 7)])
+def test_plain_files_with_columns_of_their_own_reach_gold(spark, lake, frame, id_type, id_):
+    people = f"customer_id {id_type}, first_name string, last_name string, email string"
+    goods = f"product_id {id_type}, product_name string, price double"
+    ids = ", ".join(f"{name} {id_type}" for name in ("order_id", "customer_id", "product_id"))
+    sales = f"{ids}, order_date date, total_amount double"
+    sale = (id_, id_, id_, day(5).date())
+    deliveries = [
+        {
+            "customers": frame(people, (id_, "Ann", "Lee", "ann@old.example")),
+            "products": frame(goods, (id_, "Lamp", 10.0)),
+            "orders": frame(sales, (*sale, 10.0)),
+        },
+        {
+            "customers": frame(f"{people}, tier int", (id_, "Ann", "Lee", "ann@new.example", 2)),
+            "products": frame(f"{goods}, colour string", (id_, "Lamp", 20.0, "red")),
+            "orders": frame(f"{sales}, channel string", (*sale, 8.0, "web")),
+        },
+    ]
+    for delivery in deliveries:
+        deliver(lake, delivery)
+        run_lakehouse(lake)
+    buyers = spark.table(lake.dim_customers.name).select("customer_id", "domains", "tier")
+    assert_rows(buyers, [(id_, "new.example", 2)])
+    versions = spark.table(lake.dim_products.name).selectExpr("price", "colour", "__end_at IS NULL")
+    assert_rows(versions, [(10.0, None, False), (20.0, "red", True)])
+    star = star_view(lake).select("order_id", "year", "total_amount", "channel", "domains", "price")
+    assert_rows(star, [(id_, 2024, 8.0, "web", "new.example", 20.0)])
+
+
+def test_folders_are_unused_only_once_the_next_stage_has_taken_them(spark, lake):
+    for number in range(3):
+        publish_silver(lake, "customers", customer_rows(spark, customer(f"c{number}", number)))
+    assert not unused_folders(lake, keep=1)
+    run_lakehouse(lake, ["customers"], stages=["dimensions"])
+    assert measure_lake(lake).customers == 3
+    assert [len(unused_folders(lake, keep)) for keep in (0, 1, 2)] == [2, 2, 1]
+
+
 def test_a_lake_to_which_nothing_has_come_stays_empty(lake):
     run_lakehouse(lake)
     assert measure_lake(lake) == (0, 0, 0, 0, 0.0, 0)

@@ -70,6 +70,18 @@ def test_replacing_a_partition_leaves_the_files_of_the_others(lake, frame, chose
     assert len(files & set(table.read().inputFiles())) == 3
 
 
+def test_a_table_is_found_by_its_folder_or_its_name(spark, lake, frame):
+    table = lake.table("gold", "numbers", "part")
+    table.create(frame("id int, part int", (1, 1)))
+    Table.by_name(spark, table.name).append(frame("id int, part int", (2, None)))
+    for rows in (Table.by_path(spark, str(table.path)).read(), spark.table(table.name)):
+        assert_rows(rows, [(1, 1), (2, None)])
+    with pytest.raises(ValueError, match="partitioned by part"):
+        Table(table.path).read()
+    with pytest.raises(FileNotFoundError):
+        Table.by_path(spark, str(lake.root))
+
+
 def test_a_partitioned_table_can_become_empty(lake, frame):
     table = lake.table("silver", "numbers", "part")
     table.create(frame("id int, part int", (1, 1)))

@@ -1 +1 @@
-"""Reports and audits. Unless they say otherwise, they take silver rows, versions and copies included."""
+"""Reports and audits. Unless they say otherwise, they take silver rows, copies and all."""

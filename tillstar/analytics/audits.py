@@ -13,7 +13,7 @@ from tillstar.operators.skew import lookup_join
 from tillstar.plans import customers, products
 from tillstar.plans.orders import current_orders
 from tillstar.plans.silver import ORDER_RECORD
-from tillstar.plans.tables import SEQUENCE
+from tillstar.sources.delivery import SEQUENCE
 
 
 def reconcile(bronze: DataFrame, keys: Sequence[str], required: Sequence[str] = ()) -> DataFrame:

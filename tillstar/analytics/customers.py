@@ -12,7 +12,7 @@ from tillstar.operators.ranking import add_ranks
 from tillstar.operators.skew import lookup_join
 from tillstar.plans.customers import ID, customer_ids
 from tillstar.plans.orders import current_orders
-from tillstar.plans.tables import SEQUENCE
+from tillstar.sources.delivery import SEQUENCE
 
 
 def domain_counts(customers: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import discounted, exact_sum, money_sum
@@ -15,12 +15,15 @@ from tillstar.operators.skew import lookup_join
 from tillstar.plans.customers import current_customers
 from tillstar.plans.orders import current_orders
 from tillstar.plans.products import current_products, product_versions
+from tillstar.sources.delivery import SEQUENCE
 from tillstar.sources.frames import local_frame
 
 # 2^14 registers give a standard error of 0.8% in at most 16 kB per group.
 SKETCH_BITS = 14
 # An estimated percentile is off by at most one part in this many of a group's rows.
 PERCENTILE_ACCURACY = 10_000
+# The rows tried first for each place of a top list, as some are copies or have been corrected.
+SHORTLIST_FACTOR = 5
 
 
 def largest_orders_per_year(orders: DataFrame, count: int) -> DataFrame:
@@ -35,17 +38,16 @@ def largest_orders(orders: DataFrame, customers: DataFrame, count: int) -> DataF
 
     The few winners are fetched first, so that only their customers are read from the files.
     """
-    ranked = current_orders(orders).orderBy(F.desc("total_amount"), "order_id")
-    winners = ranked.select("order_id", "customer_id", "total_amount").take(count)
+    winners = _largest_current(orders, count)
     top = local_frame(
         orders.sparkSession,
-        [(place, *order) for place, order in enumerate(winners, start=1)],
+        [(n, o.order_id, o.customer_id, o.total_amount) for n, o in enumerate(winners, start=1)],
         "place int, order_id string, customer_id string, total_amount double",
     )
     buyers = customers.where(F.col("customer_id").isin([order.customer_id for order in winners]))
     names = current_customers(buyers).select("customer_id", "full_name")
-    named = top.join(names, "customer_id", "left")
-    return named.select("place", "order_id", "customer_id", "full_name", "total_amount").sort("place")
+    named = top.join(names, "customer_id", "left").orderBy("place")
+    return named.select("place", "order_id", "customer_id", "full_name", "total_amount")
 
 
 def revenue_rollup(orders: DataFrame) -> DataFrame:
@@ -56,20 +58,21 @@ def revenue_rollup(orders: DataFrame) -> DataFrame:
     buyers = F.count_distinct("customer_id").alias("buyers")
     grain = _grain({0: "month", 1: "year", 3: "total"})
     totals = per_buyer.rollup("year", "month_no").agg(grain, order_count, buyers, revenue)
-    return _occurring(totals).select("grain", "year", "month_no", "order_count", "buyers", "revenue")
+    return _occurring(totals)
 
 
 def revenue_cube(
     orders: DataFrame, customers: DataFrame, products: DataFrame, regions: DataFrame
 ) -> DataFrame:
     """Orders and revenue by region and category, by each of them, and in total."""
-    sales = _with_product(_with_customer(orders, customers, "region_id"), orders, products, "category")
+    with_region = _with_customer(orders, customers, "region_id")
+    sales = _with_product(with_region, orders, products, "category")
     # The region's name is looked up after the first aggregation, for few rows instead of all.
     names = regions.groupBy("region_id").agg(F.min("region_name").alias("region_name"))
     cells = _partial_totals(sales, "region_id", "category").join(names, "region_id", "left")
     grain = _grain({0: "both", 1: "region", 2: "category", 3: "total"})
     totals = cells.cube("region_name", "category").agg(grain, *_final_totals())
-    return _occurring(totals).select("grain", "region_name", "category", "order_count", "revenue")
+    return _occurring(totals)
 
 
 def revenue_by_domain_and_brand(
@@ -140,7 +143,7 @@ def discount_impact(orders: DataFrame, products: DataFrame) -> DataFrame:
 def price_changes(products: DataFrame) -> DataFrame:
     """Every change of a product's price, with its ratio and the time of the change before it."""
     priced = product_versions(products).where(F.col("price").isNotNull())
-    prices = priced.select("product_id", START, "price").toDF("product_id", "changed_at", "new_price")
+    prices = priced.selectExpr("product_id", f"{START} AS changed_at", "price AS new_price")
     old, new = F.col("old_price"), F.col("new_price")
     changes = (
         ordered_groups(prices, ["product_id"], ["changed_at"], skew_of=products)
@@ -179,6 +182,24 @@ def estimated_amount_percentiles(orders: DataFrame, percents: Sequence[int]) ->
     )
 
 
+def _largest_current(orders: DataFrame, count: int) -> list[Row]:
+    """The `count` largest orders, mostly from two scans that shuffle next to nothing.
+
+    The largest rows are shortlisted, superseded or not. If `count` of them prove to be current, no
+    other order can come before these. Only otherwise are all orders reduced to their newest row.
+    """
+    rows = orders.where(F.col("order_id").isNotNull())
+
+    def largest(among: DataFrame, number: int) -> list[Row]:
+        needed = among.select("order_id", "customer_id", "total_amount", SEQUENCE)
+        return needed.orderBy(F.desc("total_amount"), "order_id").take(number)
+
+    shortlist = {row[SEQUENCE]: row.order_id for row in largest(rows, SHORTLIST_FACTOR * count)}
+    listed = rows.where(F.col("order_id").isin(set(shortlist.values())))
+    winners = [row for row in largest(current_orders(listed), count) if row[SEQUENCE] in shortlist]
+    return winners if len(winners) == count else largest(current_orders(rows), count)
+
+
 def _with_customer(orders: DataFrame, customers: DataFrame, value: str) -> DataFrame:
     lookup = current_customers(customers).select("customer_id", value)
     return lookup_join(current_orders(orders), lookup, ["customer_id"], skew_of=orders)
@@ -215,4 +236,6 @@ def _grain(names: dict[int, str]) -> Column:
 
 
 def _occurring(totals: DataFrame) -> DataFrame:
-    return totals.select("*").where("order_count > 0 OR grain = 'total'")
+    """The grand total and the groups that have orders, with `grain` as the first column."""
+    others = [name for name in totals.columns if name != "grain"]
+    return totals.select("grain", *others).where("order_count > 0 OR grain = 'total'")

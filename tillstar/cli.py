@@ -7,8 +7,9 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from tillstar.plans.lakehouse import DATASETS, Stage, measure_lake, register_lake, run_lakehouse
-from tillstar.plans.tables import RetailLake
+from tillstar.plans import lakehouse
+from tillstar.plans.lakehouse import Stage
+from tillstar.plans.tables import DATASETS, RetailLake
 from tillstar.queries import all_queries
 from tillstar.session import build_session
 
@@ -40,6 +41,10 @@ def _parser() -> ArgumentParser:
     sql.add_argument("statement")
     sql.set_defaults(command=_sql)
 
+    unused = commands.add_parser("unused", parents=[lake], help="list folders that may be purged")
+    unused.add_argument("--keep", type=int, default=2, help="versions of each table to spare")
+    unused.set_defaults(command=_unused)
+
     query = commands.add_parser("query", parents=[result], help="run a query on archived feeds")
     query.add_argument("query", choices=all_queries(), metavar="query")
     query.add_argument("archive", help="the folder with one Parquet table per feed")
@@ -51,17 +56,23 @@ def _parser() -> ArgumentParser:
 
 def _run(options: Namespace) -> None:
     lake = RetailLake(build_session(), options.root, options.name)
-    run_lakehouse(lake, options.datasets, options.run_time, options.stages)
-    for figure, value in measure_lake(lake)._asdict().items():
+    lakehouse.run_lakehouse(lake, options.datasets, options.run_time, options.stages)
+    for figure, value in lakehouse.measure_lake(lake)._asdict().items():
         print(f"{figure}: {value}")
 
 
 def _sql(options: Namespace) -> None:
     lake = RetailLake(build_session(), options.root, options.name)
-    register_lake(lake)
+    lakehouse.register_lake(lake)
     _deliver(lake.spark.sql(options.statement), options)
 
 
+def _unused(options: Namespace) -> None:
+    lake = RetailLake(build_session(), options.root, options.name)
+    for folder in lakehouse.unused_folders(lake, options.keep):
+        print(folder)
+
+
 def _query(options: Namespace) -> None:
     _deliver(all_queries()[options.query](build_session(), options.archive), options)
 
@@ -75,6 +86,7 @@ def _deliver(rows: DataFrame, options: Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
     else:
+        rows.printSchema()
         rows.show(options.preview, truncate=False)
 
 

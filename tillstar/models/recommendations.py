@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.ordered import ordered_groups
 from tillstar.operators.ranking import top_k
-from tillstar.operators.skew import equi_join, lookup_join
+from tillstar.operators.skew import lookup_join
 from tillstar.plans.orders import current_orders
 from tillstar.plans.products import current_products
 from tillstar.sources.scratch import materialize
@@ -35,7 +35,7 @@ def recommend(orders: DataFrame, products: DataFrame, count: int) -> DataFrame:
     tastes = materialize(_tastes(bought, owned))
     range_weight = _learn_range_weight(tastes, shelves)
 
-    offers = equi_join(_free_positions(tastes, owned, count), tastes, ["customer_id", "shelf"], "inner")
+    offers = _free_positions(tastes, owned, count).join(tastes, ["customer_id", "shelf"])
     offers = lookup_join(offers, shelves, ["shelf", "position"], "inner")
     # An offer from the whole range lacks its category's part here. It is then also among the
     # first of its own shelf, where it gets the full score.

@@ -64,7 +64,8 @@ def _centres(points: DataFrame, count: int) -> list[Point]:
     vectors = points.select(array_to_vector("point").alias("features"))
     model = KMeans(k=count, seed=1, maxIter=100, tol=0.005).fit(vectors)
     learned = [centre.tolist() for centre in model.clusterCenters()]
-    centres = [learned[used - 1] for (used,) in points.select(_nearest(learned)).distinct().collect()]
+    in_use = points.select(_nearest(learned)).distinct().collect()
+    centres = [learned[number - 1] for (number,) in in_use]
     # K-means can come back with fewer centres when most points coincide.
     while len(centres) < count:
         gaps = points.select("point", F.array_min(_distances(centres)).alias("gap"))

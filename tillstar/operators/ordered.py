@@ -17,6 +17,9 @@ from pyspark.sql.types import ArrayType
 from tillstar.operators.skew import PIECES, SAMPLES_PER_PIECE, HeavyKeys, equi_join, heavy_keys
 from tillstar.sources.scratch import materialize
 
+# Slices are dealt to tasks by hash, so each task should get several for the load to even out.
+SLICES_PER_PIECE = 4
+
 SLICE = "_slice"
 _ROW_ID = "_row_id"
 _ALL = "_all"
@@ -176,13 +179,13 @@ def _with_slice(rows: DataFrame, heavy: HeavyKeys, order: Sequence[str]) -> Data
 
 
 def _cuts(positions: DataFrame, heavy: HeavyKeys) -> tuple[Column, int]:
-    """A sorted constant array of positions that lie about one piece apart, and its length."""
+    """A sorted constant array of positions that lie about one slice apart, and its length."""
     rate = min(1.0, SAMPLES_PER_PIECE / heavy.piece_rows)
-    stride = round(heavy.piece_rows * rate)
+    stride = min(round(heavy.piece_rows), SAMPLES_PER_PIECE // SLICES_PER_PIECE)
     sample = (
         positions.sample(rate, seed=0)
         .orderBy(*positions.columns)
-        .limit(2 * stride * heavy.total_pieces)
+        .limit(2 * SAMPLES_PER_PIECE * heavy.total_pieces)
         .select(F.to_json(F.struct("*"), _EXACT_TIMES))
         .collect()
     )

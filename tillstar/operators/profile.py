@@ -42,7 +42,9 @@ def column_profile(rows: DataFrame) -> DataFrame:
     # There is one measured row per column, and none at all for an empty table.
     return columns.join(F.broadcast(measured), "_column", "left").selectExpr(
         "column_name",
-        *(f"zeroifnull({name}) AS {name}" for name in ("row_count", "null_count", "distinct_count")),
+        "zeroifnull(row_count) AS row_count",
+        "zeroifnull(null_count) AS null_count",
+        "zeroifnull(distinct_count) AS distinct_count",
         "if(type = 'string', zeroifnull(blank_count), NULL) AS blank_count",
         "max_length",
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.dedupe import latest
 from tillstar.operators.keys import highest_key, with_fresh_keys
 from tillstar.operators.merge import MATCH, unmatched, with_match
+from tillstar.sources.frames import with_columns_of
 
 CREATED = "create_date"
 UPDATED = "update_date"
@@ -35,8 +36,10 @@ def upsert_dimension(
 
     Known rows keep their key and creation date and get the batch's update date, changed or not.
     They take its values unless they are higher in the column `sequence`, which keeps a late,
-    older row from undoing a newer one. Rows that the batch does not mention stay.
+    older row from undoing a newer one. Rows and columns that the batch does not mention stay, and
+    its new columns are added.
     """
+    dimension = with_columns_of(dimension, batch)
     match = F.col(MATCH)
     wins = match.isNotNull()
     if sequence:
@@ -48,7 +51,7 @@ def upsert_dimension(
     }
     new_values[UPDATED] = F.coalesce(match[UPDATED], F.col(UPDATED))
     known = with_match(dimension, batch, ids).withColumns(new_values).drop(MATCH)
-    return known.unionByName(new_members(dimension, batch, ids, key))
+    return known.unionByName(new_members(dimension, batch, ids, key), allowMissingColumns=True)
 
 
 def preview_upsert(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.dedupe import latest, latest_with
 from tillstar.operators.merge import split_by_keys
 from tillstar.operators.ordered import ordered_groups
+from tillstar.sources.frames import with_columns_of
 
 START = "__start_at"
 END = "__end_at"
@@ -69,9 +70,10 @@ def apply_changes(
     With `restate`, a new version beats a stored one of the same start whatever `precedence` says,
     for a history that came from another feed.
     """
-    touched, untouched = split_by_keys(history, versions.select(*keys))
+    touched, untouched = split_by_keys(with_columns_of(history, versions), versions.select(*keys))
     stored = touched.drop(END, CLOSED_BY).withColumn("_restates", F.lit(False))
-    candidates = stored.unionByName(versions.withColumn("_restates", F.lit(restate)))
+    offered = versions.withColumn("_restates", F.lit(restate))
+    candidates = stored.unionByName(offered, allowMissingColumns=True)
     all_keys = history.select(*keys).union(versions.select(*keys))
     rebuilt = build_history(candidates, keys, ["_restates", *precedence], skew_of=all_keys)
     return untouched.unionByName(rebuilt.drop("_restates"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.sql import quoted
-from tillstar.operators.skew import estimated_bytes
+from tillstar.jvm import estimated_bytes
 
 # The filter's size in 64-bit words. With ten keys to a word it still sets aside 19 rows of 20.
 WORDS_SETTING = "spark.tillstar.sieveWords"

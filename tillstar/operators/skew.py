@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, TimestampType
 
 from tillstar.functions.sql import column, quoted
+from tillstar.jvm import broadcast_limit, estimated_bytes
 
 # A key with fewer rows than this session setting is never split.
 MIN_PIECE_ROWS_SETTING = "spark.tillstar.minPieceRows"
@@ -126,12 +127,7 @@ def equi_join(
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's own size estimate lets it broadcast these rows."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that `explain("cost")` shows. It comes from file sizes, so no job is run."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def _scatter(rows: DataFrame, keys: Sequence[str]) -> Column:

@@ -12,7 +12,8 @@ from tillstar.operators.dedupe import latest, latest_with
 from tillstar.operators.merge import update_table
 from tillstar.operators.scd1 import CREATED, UPDATED
 from tillstar.operators.star import KeyMap
-from tillstar.plans.tables import DIM_CUSTOMERS, SEQUENCE, RetailLake
+from tillstar.plans.tables import DIM_CUSTOMERS, RetailLake
+from tillstar.sources.delivery import LOAD_TIME, SEQUENCE, SOURCE_FILE
 from tillstar.sources.frames import empty_frame
 from tillstar.sources.scratch import materialize
 from tillstar.sources.table import Progress, Table
@@ -74,10 +75,10 @@ def upsert_dim_customers(
     if run_time:
         batch = scd1.with_audit_dates(current_customers(silver), run_time)
     else:
-        known = silver.where(F.col(ID).isNotNull()).select(ID, *ATTRIBUTES, SEQUENCE, "loaded_at")
-        dates = {CREATED: F.min("loaded_at"), UPDATED: F.max("loaded_at")}
+        known = silver.where(F.col(ID).isNotNull()).drop(SOURCE_FILE)
+        dates = {CREATED: F.min(LOAD_TIME), UPDATED: F.max(LOAD_TIME)}
         batch = latest_with(known, [ID], [SEQUENCE], **dates)
-    batch = batch.select(ID, *ATTRIBUTES, SEQUENCE, CREATED, UPDATED)
+    batch = batch.drop(LOAD_TIME, SOURCE_FILE)
     update_table(
         lake.dim_customers,
         lambda stored: scd1.upsert_dimension(stored, batch, [ID], KEY, SEQUENCE),
@@ -96,7 +97,7 @@ def add_inferred_customers(lake: RetailLake, orders: DataFrame) -> DataFrame:
     named = (
         orders.where(F.col(ID).isNotNull())
         .groupBy(ID)
-        .agg(F.min("loaded_at").alias(CREATED), F.count("*").alias("order_count"))
+        .agg(F.min(LOAD_TIME).alias(CREATED), F.count("*").alias("order_count"))
     )
     placeholders = materialize(scd1.new_members(dimension.read(base), named, [ID], KEY))
     rows = placeholders.select(KEY, ID, CREATED, F.col(CREATED).alias(UPDATED))

@@ -18,14 +18,13 @@ from tillstar.functions.registry import register_functions
 from tillstar.operators import scd2
 from tillstar.operators.skew import lookup_join
 from tillstar.plans import customers, orders, products, silver
-from tillstar.plans.tables import RetailLake
+from tillstar.plans.tables import DATASETS, RetailLake
 from tillstar.sources.datasets import Dataset, as_datasets
+from tillstar.sources.files import StorePath
 from tillstar.streaming.ingest import ingest
 from tillstar.streaming.runner import catch_up, unread_rows
 from tillstar.threads import run_together
 
-DATASETS = ("orders", "customers", "products")
-
 
 class LakeFigures(NamedTuple):
     """What the stored tables hold, for the log of a run."""
@@ -81,16 +80,28 @@ def run_lakehouse(
 
 def register_lake(lake: RetailLake) -> None:
     """Make a stored lake's tables and the SQL functions known to a session, loading nothing."""
-    cleaned = [lake.silver(dataset) for dataset in (*DATASETS, "regions")]
-    gold = [lake.dim_customers, lake.product_stage, lake.dim_products, lake.fact_orders]
-    for table in (lake.bronze_regions, *cleaned, *gold):
+    for table, _ in lake.flow():
         table.register()
     register_functions(lake.spark, lake.fact_orders.name)
 
 
+def unused_folders(lake: RetailLake, keep: int = 2) -> list[StorePath]:
+    """The data folders that can be purged while no run is under way.
+
+    The newest `keep` versions of each table are spared for queries that still read them, and so is
+    whatever the next stage has not taken yet.
+    """
+    unused = []
+    for table, follower in lake.flow():
+        newest = table.version().number
+        taken = follower.version().progress.get(table.label, 0) if follower else newest
+        unused += table.unused_folders(max(keep, newest - taken, 1))
+    return unused
+
+
 def star_view(lake: RetailLake) -> DataFrame:
     """The fact with the values of its customer and of its product's current version."""
-    fact = lake.fact_orders.read().select(*orders.FACT_COLUMNS)
+    fact = lake.fact_orders.read()
     buyers = lake.dim_customers.read().select(customers.KEY, customers.ID, *customers.ATTRIBUTES)
     goods = scd2.current(lake.dim_products.read(), [products.ID]).select(
         F.col(products.ID).alias(products.KEY), *products.ATTRIBUTES, "discounted_price"

@@ -15,8 +15,9 @@ from tillstar.operators.scd1 import CREATED, UPDATED
 from tillstar.operators.scd2 import END, START
 from tillstar.operators.star import KeyMap
 from tillstar.plans import customers, products
-from tillstar.plans.tables import FACT_ORDERS, SEQUENCE, RetailLake
-from tillstar.sources.frames import aligned
+from tillstar.plans.tables import RetailLake
+from tillstar.sources.delivery import LOAD_TIME, SEQUENCE, SOURCE_FILE
+from tillstar.sources.frames import with_columns_of
 from tillstar.sources.scratch import materialize
 from tillstar.sources.table import Progress, Table
 from tillstar.threads import run_together
@@ -80,8 +81,7 @@ def merge_on_order(fact: Table, facts: DataFrame) -> None:
     )
 
     def merged(stored: DataFrame) -> DataFrame:
-        old = stored.where(F.col(ID).isNotNull()).withColumn("_is_new", F.lit(False))
-        both = old.unionByName(facts.withColumn("_is_new", F.lit(True)), True)
+        both = _together(stored.where(F.col(ID).isNotNull()), facts)
         return latest_with(both, [ID], ["_is_new", SEQUENCE], origin=origin).drop("_is_new")
 
     update_table(fact, merged)
@@ -102,25 +102,23 @@ def upsert_fact_orders(
     same commit. Only the years that hold an affected order are rewritten, and their other orders
     are copied without a shuffle.
     """
-    ids = [lookup.natural for lookup in lookups]
-    batch = silver.where(F.col(ID).isNotNull()).select(ID, *ids, *MEASURES, SEQUENCE, "loaded_at")
+    batch = silver.where(F.col(ID).isNotNull()).drop(SOURCE_FILE)
     incoming = star.build_fact(batch, lookups, keep_waiting=True)
-    incoming = incoming.withColumn("first_loaded_at", F.col("loaded_at"))
+    incoming = incoming.withColumn("first_loaded_at", F.col(LOAD_TIME))
     touching = batch.select(ID)
     if rekey and fact.exists():
-        resolved = materialize(star.resolve_waiting(aligned(fact.read(), FACT_ORDERS), lookups))
-        incoming = incoming.unionByName(resolved, True)
+        stored = with_columns_of(fact.read(), incoming)
+        resolved = materialize(star.resolve_waiting(stored, lookups))
+        incoming = incoming.unionByName(resolved, allowMissingColumns=True)
         touching = touching.union(resolved.select(ID))
 
     def merged(stored: DataFrame) -> DataFrame:
         touched, others = split_by_keys(stored, touching)
-        old = touched.withColumn("_is_new", F.lit(False))
-        both = old.unionByName(incoming.withColumn("_is_new", F.lit(True)), True)
         # Rows that were built elsewhere have no load time, and their numbers are not the feed's.
-        both = both.withColumn("_from_feed", F.col("loaded_at").isNotNull())
+        both = _together(touched, incoming).withColumn("_from_feed", F.col(LOAD_TIME).isNotNull())
         precedence = ["_from_feed", SEQUENCE, "_is_new"]
         newest = latest_with(both, [ID], precedence, first_loaded_at=F.min("first_loaded_at"))
-        return others.unionByName(newest.drop("_from_feed", "_is_new"), True)
+        return others.unionByName(newest.drop("_from_feed", "_is_new"), allowMissingColumns=True)
 
     update_table(fact, merged, touching=touching, progress=progress)
 
@@ -136,10 +134,11 @@ def add_unknown_members(lake: RetailLake) -> None:
 def publish_fact_with_unknown_members(lake: RetailLake, silver: DataFrame) -> Table:
     """Write a fact that survives inner joins: what is not resolved points to an unknown member.
 
-    Products count only while they have an open version.
+    Products count only while they have an open version; the unknown member, which has no name, does
+    not count as one.
     """
     add_unknown_members(lake)
-    is_listed = F.col(END).isNull() & (F.col(products.ID) != UNKNOWN_PRODUCT)
+    is_listed = F.col(END).isNull() & F.col("product_name").isNotNull()
     lookups = key_maps(lake.dim_customers.read(), lake.dim_products.read().where(is_listed))
     customer, product = lookups
     facts = star.with_keys(current_orders(silver), lookups, skew_of=silver).select(
@@ -180,6 +179,12 @@ def publish_order_summary(lake: RetailLake, facts: DataFrame) -> Table:
     return summary
 
 
+def _together(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Stored and incoming fact rows, told apart by `_is_new`."""
+    new = incoming.withColumn("_is_new", F.lit(True))
+    return stored.withColumn("_is_new", F.lit(False)).unionByName(new, allowMissingColumns=True)
+
+
 def _add_member(dimension: Table, key: str, value: object, *dates: str) -> None:
     base = dimension.version()
     stored = dimension.read(base)

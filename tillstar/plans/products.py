@@ -15,7 +15,8 @@ from tillstar.operators.quality import drop_failing
 from tillstar.operators.scd2 import START
 from tillstar.operators.star import KeyMap
 from tillstar.plans.silver import clean_products
-from tillstar.plans.tables import SEQUENCE, RetailLake
+from tillstar.plans.tables import RetailLake
+from tillstar.sources.delivery import LOAD_TIME, SEQUENCE, SOURCE_FILE
 from tillstar.sources.table import Progress, Table
 from tillstar.streaming.runner import drain_appends
 
@@ -33,8 +34,12 @@ EXTRACT_HISTORY = """
 
 
 def product_changes(silver: DataFrame) -> DataFrame:
-    """The rows that can become versions, with their change time as `START`."""
-    return scd2.as_versions(drop_failing(silver, RULES), [ID], "changed_at")
+    """The rows that can become versions, with their change time as `START`.
+
+    In a feed that has no change times at all, a row takes effect when it is loaded.
+    """
+    effective = "changed_at" if "changed_at" in silver.columns else LOAD_TIME
+    return scd2.as_versions(drop_failing(silver, RULES), [ID], effective)
 
 
 def product_versions(silver: DataFrame) -> DataFrame:
@@ -69,9 +74,7 @@ def version_keys(silver: DataFrame) -> DataFrame:
     versions = (
         product_changes(silver)
         .groupBy(ID, START)
-        .agg(
-            F.min("loaded_at").alias("first_loaded_at"), F.max_by("price", SEQUENCE).alias("price")
-        )
+        .agg(F.min(LOAD_TIME).alias("first_loaded_at"), F.max_by("price", SEQUENCE).alias("price"))
     )
     keyed = with_dense_keys(versions, ["first_loaded_at", ID, START], "version_key")
     return keyed.select("version_key", *versions.columns)
@@ -92,7 +95,7 @@ def apply_product_changes(
     lake: RetailLake, silver: DataFrame, progress: Progress | None = None, *, restate: bool = False
 ) -> None:
     """Work a batch of changes, in any order of arrival, into the dimension in one commit."""
-    versions = product_changes(silver).select(ID, *ATTRIBUTES, "discounted_price", START, SEQUENCE)
+    versions = product_changes(silver).drop(LOAD_TIME, SOURCE_FILE)
     update_table(
         lake.dim_products,
         lambda stored: scd2.apply_changes(stored, versions, [ID], [SEQUENCE], restate=restate),

@@ -7,7 +7,8 @@ from tillstar.operators import scd2
 from tillstar.operators.merge import split_by_keys, update_table
 from tillstar.operators.skew import lookup_join
 from tillstar.plans import customers, products
-from tillstar.plans.tables import SEQUENCE, RetailLake
+from tillstar.plans.tables import RetailLake
+from tillstar.sources.delivery import SEQUENCE
 from tillstar.sources.scratch import materialize
 
 

@@ -11,7 +11,7 @@ from tillstar.functions.times import utc_date
 from tillstar.operators.merge import update_table
 from tillstar.operators.sieve import sieve
 from tillstar.plans.orders import ID
-from tillstar.plans.tables import SEQUENCE
+from tillstar.sources.delivery import SEQUENCE
 from tillstar.sources.lake import Lake
 from tillstar.sources.table import Progress, Table
 from tillstar.streaming.runner import catch_up

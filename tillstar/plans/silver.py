@@ -11,7 +11,8 @@ from tillstar.functions.text import full_name, mail_domain
 from tillstar.functions.times import parse_iso_time, utc_year
 from tillstar.operators import quality
 from tillstar.operators.sieve import sieve
-from tillstar.plans.tables import SEQUENCE, RetailLake
+from tillstar.plans.tables import RetailLake
+from tillstar.sources.delivery import SEQUENCE
 from tillstar.sources.table import Progress, Table
 from tillstar.streaming.runner import catch_up
 from tillstar.threads import run_together

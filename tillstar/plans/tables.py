@@ -3,9 +3,10 @@
 from tillstar.sources.lake import Lake
 from tillstar.sources.table import Table
 
-# Stamped on each row by its sender: higher is newer, and rows that share it are copies.
-SEQUENCE = "seq_no"
+# The feeds that arrive as ever new files.
+DATASETS = ("orders", "customers", "products")
 
+# The columns that the gold tables start with. They gain whatever else their feeds bring.
 DIM_CUSTOMERS = """
     dim_customer_key bigint, customer_id string, full_name string, email string, domains string,
     city string, region_id bigint, create_date timestamp, update_date timestamp, seq_no bigint
@@ -52,3 +53,18 @@ class RetailLake(Lake):
     def fact_orders(self) -> Table:
         """One row per order, with the keys of both dimensions."""
         return self.table("gold", "fact_orders", "year", FACT_ORDERS)
+
+    def flow(self) -> list[tuple[Table, Table | None]]:
+        """The tables that a run writes, each with the table that reads on from its versions."""
+        return [
+            *((self.bronze(dataset), self.silver(dataset)) for dataset in DATASETS),
+            (self.bronze_regions, None),
+            (self.silver("regions"), None),
+            (self.silver("customers"), self.dim_customers),
+            (self.silver("products"), self.product_stage),
+            (self.silver("orders"), self.fact_orders),
+            (self.product_stage, self.dim_products),
+            (self.dim_customers, None),
+            (self.dim_products, None),
+            (self.fact_orders, None),
+        ]

@@ -12,9 +12,10 @@ from tillstar.plans.customers import ID, KEY
 from tillstar.plans.orders import adopt_fact_orders, current_orders
 from tillstar.plans.repairs import consolidate_customer_keys
 from tillstar.plans.silver import publish_silver
-from tillstar.plans.tables import SEQUENCE, RetailLake
+from tillstar.plans.tables import RetailLake
 from tillstar.queries.feeds import cleaned, raw
 from tillstar.sources.archive import last_load_time, read_feed
+from tillstar.sources.delivery import SEQUENCE
 from tillstar.threads import run_together
 
 

@@ -1,16 +1,16 @@
 """The archive's feeds, as the queries read them."""
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.star import KeyMap
-from tillstar.plans.lakehouse import DATASETS
 from tillstar.plans.orders import key_maps
 from tillstar.plans.silver import clean
+from tillstar.plans.tables import DATASETS
 from tillstar.sources.archive import read_feed
+from tillstar.sources.frames import union_all
 
 
 def raw(spark: SparkSession, archive: str, dataset: str) -> DataFrame:
@@ -33,5 +33,4 @@ def stored_key_maps(spark: SparkSession, archive: str) -> list[KeyMap]:
 
 def per_dataset(report: Callable[[str], DataFrame]) -> DataFrame:
     """One report for each of orders, customers and products, told apart by `dataset`."""
-    parts = (report(name).select(F.lit(name).alias("dataset"), "*") for name in DATASETS)
-    return reduce(DataFrame.union, parts)
+    return union_all(report(name).select(F.lit(name).alias("dataset"), "*") for name in DATASETS)

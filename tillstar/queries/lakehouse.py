@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.plans.lakehouse import DATASETS, Stage, measure_lake, run_lakehouse, star_view
-from tillstar.plans.tables import RetailLake
+from tillstar.plans.lakehouse import Stage, measure_lake, run_lakehouse, star_view
+from tillstar.plans.tables import DATASETS, RetailLake
 from tillstar.queries.feeds import per_dataset, raw
 from tillstar.sources.archive import deliver, last_load_time, replay
 from tillstar.sources.frames import local_frame

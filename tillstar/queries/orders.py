@@ -14,9 +14,10 @@ from tillstar.operators.skew import lookup_join
 from tillstar.plans import customers, orders, products
 from tillstar.plans.orders import FACT_COLUMNS, ID, MEASURES
 from tillstar.plans.silver import publish_silver
-from tillstar.plans.tables import SEQUENCE, RetailLake
+from tillstar.plans.tables import RetailLake
 from tillstar.queries.feeds import cleaned, stored_key_maps
 from tillstar.sources.archive import feed_path, last_load_time, loads, read_feed
+from tillstar.sources.delivery import SEQUENCE
 from tillstar.sources.frames import empty_frame
 from tillstar.sources.table import Table
 from tillstar.threads import map_together, run_together

@@ -13,9 +13,10 @@ from tillstar.plans import products
 from tillstar.plans.products import ATTRIBUTES, ID
 from tillstar.plans.repairs import repair_product_intervals
 from tillstar.plans.silver import clean_products
-from tillstar.plans.tables import SEQUENCE, RetailLake
+from tillstar.plans.tables import RetailLake
 from tillstar.queries.feeds import cleaned
 from tillstar.sources.archive import loads, read_feed
+from tillstar.sources.delivery import SEQUENCE
 
 NEW_YEARS = tuple(datetime(year, 1, 1, tzinfo=UTC) for year in (2023, 2024, 2025))
 

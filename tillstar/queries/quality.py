@@ -10,9 +10,9 @@ from tillstar.operators import scd2
 from tillstar.operators.profile import column_profile, frequent_values
 from tillstar.operators.quality import Rules, RuleViolationError, rule_metrics
 from tillstar.plans import products, silver
-from tillstar.plans.tables import SEQUENCE
 from tillstar.queries.feeds import cleaned, per_dataset, raw
 from tillstar.sources.archive import loads, read_feed
+from tillstar.sources.delivery import SEQUENCE
 from tillstar.sources.frames import local_frame
 from tillstar.sources.lake import Lake
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillstar.analytics import customers, sales
 from tillstar.operators.ranking import add_ranks
-from tillstar.plans.tables import SEQUENCE
 from tillstar.queries.feeds import cleaned
+from tillstar.sources.delivery import SEQUENCE
 
 
 def customer_domain_counts(spark: SparkSession, archive: str) -> DataFrame:

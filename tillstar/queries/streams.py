@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.operators.star import KeyMap
 from tillstar.plans import customers, orders, products, silver
 from tillstar.plans.revenue import DailyRevenue
-from tillstar.plans.tables import SEQUENCE, RetailLake
+from tillstar.plans.tables import RetailLake
 from tillstar.queries.feeds import cleaned, raw, stored_key_maps
 from tillstar.sources.archive import replay
+from tillstar.sources.delivery import SEQUENCE
 from tillstar.streaming.gate import QualityGate
 from tillstar.streaming.runner import BatchJob, drain, drain_to_folder, parquet_stream
 from tillstar.threads import map_together

@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.times import from_microseconds, to_microseconds
+from tillstar.sources.delivery import LOAD_TIME
 from tillstar.sources.files import StorePath
 from tillstar.sources.lake import Lake
 from tillstar.sources.scratch import scratch_folder
 from tillstar.threads import map_together
 
-LOAD_TIME = "loaded_at"
-
 
 def feed_path(archive: str, feed: str) -> str:
     """Where a feed lies in an archive."""

@@ -1,5 +1,6 @@
 """Catalog names for Parquet folders. All are external tables: the catalog never owns a file."""
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -30,6 +31,12 @@ def register_folder(
     )
 
 
+def location_of(spark: SparkSession, name: str) -> str:
+    """Where the files of a catalog table lie."""
+    (description,) = spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()
+    return json.loads(description)["location"]
+
+
 def repoint(spark: SparkSession, name: str, location: str, schema: str) -> None:
     """Switch a table name to other files in one step, after adding the columns it lacks."""
     known = {row.col_name for row in spark.sql(f"SHOW COLUMNS IN {name}").collect()}

@@ -9,6 +9,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from tillstar.jvm import file_system, hadoop_path
+
 
 class StorePath:
     """A path that is accessed through Hadoop, with the session's own credentials."""
@@ -16,8 +18,7 @@ class StorePath:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._text = str(path).rstrip("/")
-        self._parse = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._store = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._store = file_system(spark, self._text)
 
     def __str__(self) -> str:
         return self._text
@@ -77,7 +78,7 @@ class StorePath:
 
     @property
     def _path(self):
-        return self._parse(self._text)
+        return hadoop_path(self.spark, self._text)
 
     def _on_same_store(self, path: str) -> "StorePath":
         other = copy(self)

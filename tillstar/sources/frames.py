@@ -1,7 +1,7 @@
 """DataFrames of a given schema, such as those for the few figures that a job holds in Python."""
 
 from collections.abc import Iterable, Sequence
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +26,19 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """No rows of the given columns, in a form that the optimizer removes from joins and unions."""
-    return aligned(spark.range(0).limit(0).select(), schema)
+    return aligned(spark.range(0).where("false").select(), schema)
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all parts, with columns matched by name and nulls where a part lacks one."""
+    return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
+
+
+def with_columns_of(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """Rows with the columns that only `other` has added as nulls."""
+    if set(other.columns) <= set(rows.columns):
+        return rows
+    return rows.unionByName(other.where("false"), allowMissingColumns=True)
 
 
 def aligned(rows: DataFrame, schema: str) -> DataFrame:

@@ -11,10 +11,11 @@ from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from enum import StrEnum
 from functools import reduce
+from typing import Self
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,7 +27,9 @@ from tillstar.sources.frames import aligned, empty_frame, parse_schema
 Progress = Mapping[str, int]
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-MAX_WRITES = 24
+# Over how many writes a table may be spread. A catalog keeps the list in a column of limited width.
+MAX_WRITES = 1_000
+MAX_REGISTERED_WRITES = 24
 
 
 class Commit(StrEnum):
@@ -47,6 +50,7 @@ class Version:
     number: int = 0
     kind: str = Commit.APPEND
     schema: str | None = None
+    partition_by: str | None = None
     folders: Mapping[str, str] = field(default_factory=dict)
     added: Collection[str] = ()
     progress: Progress = field(default_factory=dict)
@@ -87,6 +91,21 @@ class Table:
         self._declared_schema = schema
         self._data = path / "data"
 
+    @classmethod
+    def by_path(cls, spark: SparkSession, path: str, name: str | None = None) -> Self:
+        """The table that is stored in a folder, partitioned as it was written."""
+        table = cls(StorePath(spark, path).resolve(), name)
+        if not table.exists():
+            raise FileNotFoundError(f"there is no table in {path}")
+        table.partition_by = table.commits.read(table.commits.last_number())["partition_by"]
+        return table
+
+    @classmethod
+    def by_name(cls, spark: SparkSession, name: str) -> Self:
+        """The table behind a catalog name, ready to be written."""
+        location = catalog.location_of(spark, name)
+        return cls.by_path(spark, location.rpartition("/data/")[0] or location, name)
+
     @property
     def label(self) -> str:
         """What other tables call this one in their progress; it survives a move of the lake."""
@@ -100,7 +119,10 @@ class Table:
         number = self.commits.last_number() if number is None else number
         if number == 0:
             return Version(schema=self._declared_schema)
-        return Version(**self.commits.read(number))
+        version = Version(**self.commits.read(number))
+        if version.partition_by != self.partition_by:
+            raise ValueError(f"{self.path} is partitioned by {version.partition_by or 'no column'}")
+        return version
 
     def history(self, after: int = 0) -> list[Version]:
         """The versions after the given number, oldest first."""
@@ -224,6 +246,7 @@ class Table:
             number=base.number + 1,
             kind=kind,
             schema=schema,
+            partition_by=self.partition_by,
             folders=kept | dict.fromkeys(added, written),
             added=added,
             progress={**base.progress, **(progress or {})},
@@ -239,13 +262,13 @@ class Table:
         return [f"{name}/{part}" for part in folder.names()] if self.partition_by else [name]
 
     def _worth_folding(self, base: Version) -> list[str]:
-        """The folders to rewrite as one, once the table is spread over more than `MAX_WRITES`.
+        """The folders to rewrite as one, once the table is spread over too many writes.
 
         A write is taken only with smaller ones that at least double it, so a row is copied a
         logarithmic number of times however long the table keeps growing.
         """
         write_of = {folder: folder.partition("/")[0] for folder in base.folders}
-        if len(set(write_of.values())) <= MAX_WRITES:
+        if len(set(write_of.values())) <= (MAX_REGISTERED_WRITES if self.name else MAX_WRITES):
             return []
         sizes = Counter()
         for folder, write in write_of.items():

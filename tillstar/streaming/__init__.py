@@ -1 +1 @@
-"""Triggered streams: each run handles what has arrived since the last one, exactly once, and ends."""
+"""Triggered streams: each run handles what has arrived since the last, exactly once, and ends."""
