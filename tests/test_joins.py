@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.expected import assert_rows, plan_of
-from tillstar.operators.as_of import as_of_lookup
+from tillstar.operators.as_of import FANOUT, as_of_lookup
 from tillstar.operators.components import connected_components
 from tillstar.operators.sieve import WORDS_SETTING, sieve
 from tillstar.operators.skew import heavy_keys, lookup_join
@@ -61,7 +61,7 @@ def test_the_sieve_shuffles_only_its_bit_set(spark):
 
 
 @pytest.mark.usefixtures("either_scale")
-@pytest.mark.parametrize("fanout", [3, 128])
+@pytest.mark.parametrize("fanout", [3, FANOUT])
 def test_as_of_lookup_equals_a_search_through_all_versions(frame, fanout):
     random = Random(2)
     lengths = {"long": 27, "four": 4, "three": 3, "one": 1, None: 2}

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from tests.expected import assert_rows
 from tillstar.operators.diff import snapshot_diff, table_changes
 from tillstar.operators.merge import AmbiguousMergeError, split_by_keys, upsert, upsert_table
+from tillstar.operators.sieve import WORDS_SETTING
 
 ROWS = "id string, part int, value int"
 KEYS = st.tuples(st.sampled_from([None, "", "a", "A"]), st.sampled_from([None, 1]))
@@ -29,6 +30,15 @@ def test_upsert_equals_a_row_by_row_merge(frame, stored, offered, null_safe):
     assert_rows(upsert(target, source, ["id", "part"], null_safe=null_safe), expected)
 
 
+@pytest.mark.usefixtures("at_scale")
+@pytest.mark.parametrize("offered", [range(190, 210), range(190, 2_000)], ids=["less", "more"])
+def test_false_hits_of_the_sieve_change_no_merge(frame, configure, offered):
+    configure({WORDS_SETTING: 4})
+    target = frame("id int, value string", *((id_, "old") for id_ in range(200)))
+    source = frame("id int, value string", *((id_, "new") for id_ in offered))
+    assert_rows(upsert(target, source, ["id"]), target.where("id < 190").union(source))
+
+
 @pytest.mark.usefixtures("either_scale")
 def test_splitting_by_keys_keeps_every_row_once(frame):
     rows = frame("id string", *[("a",)] * 9, (None,), ("b",), ("",))
@@ -68,11 +78,12 @@ def test_differing_columns_need_widening(lake, frame):
 
 def test_only_partitions_that_hold_a_matched_row_are_rewritten(lake, frame):
     table = lake.table("gold", "stock", "part")
-    table.create(frame(ROWS, ("moves", None, 1), ("stays", 1, 1), ("beside", None, 1)))
+    bulk = [(f"stays-{number}", 1, number) for number in range(2_000)]
+    table.create(frame(ROWS, ("moves", None, 1), ("beside", None, 1), *bulk))
     before = table.version()
     upsert_table(table, frame(ROWS, ("moves", 1, 2), ("new", 2, 2)), ["id"])
-    assert before.folders.keys() & table.version().folders.keys() == set(before.folders_of([1]))
-    merged = [("moves", 1, 2), ("stays", 1, 1), ("beside", None, 1), ("new", 2, 2)]
+    assert before.folders_except(table.version().folders) == before.folders_of([None])
+    merged = [("moves", 1, 2), ("beside", None, 1), ("new", 2, 2), *bulk]
     assert_rows(table.read(), merged)
     changes = table_changes(table, before, ["id"], ["part"])
     assert_rows(changes, [("update", "moves", 1), ("insert", "new", 2)])

@@ -7,6 +7,7 @@ upper levels hold only the keys with long histories, and only the history is eve
 """
 
 from collections.abc import Sequence
+from itertools import count, takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tillstar.operators.scd2 import END, START
 from tillstar.operators.skew import lookup_join
 from tillstar.sources.scratch import materialize
 
-FANOUT = 128
+FANOUT = 32
 
 
 def as_of_lookup(
@@ -39,7 +40,6 @@ def as_of_lookup(
     versions = materialize(
         ordered.with_row_number("_number").with_next({"_until": F.col(START)}).rows
     )
-    longest = versions.agg(F.max("_number")).first()[0] or 0
     at = F.col(time)
     covers = (F.col(START) <= at) & _before(at, "_until")
     # Skew is judged per block, so a salted join repeats one block and never a whole history.
@@ -51,37 +51,32 @@ def as_of_lookup(
 
     located = rows.withColumn("_block", F.lit(0))
     probe = located if skew_of is None else skew_of.select(*keys, time, F.lit(0).alias("_block"))
-    for size in _block_sizes(longest, fanout):
-        level = _blocks(versions, keys, size, fanout)
+    for level in _upper_levels(versions, keys, fanout):
         located, probe = descend(located, level, probe), descend(probe, level, probe)
     in_force = covers & _before(at, END) if END in added else covers
-    single = versions.withColumn("_block", _block_number(fanout))
+    single = versions.withColumn("_block", F.expr(f"(_number - 1) DIV {fanout}"))
     found = lookup_join(located, single, block, condition=in_force, skew_of=probe)
     return found.select(*rows.columns, *added)
 
 
-def _block_sizes(longest: int, fanout: int) -> list[int]:
-    """The versions per block on each level above the single versions, top level first."""
-    powers = (fanout**level for level in range(longest.bit_length(), 0, -1))
-    return [size for size in powers if size < longest]
-
-
-def _blocks(versions: DataFrame, keys: Sequence[str], size: int, fanout: int) -> DataFrame:
-    """Each block of `size` versions: its `_own` number, its time span and the `_block` above it.
+def _upper_levels(versions: DataFrame, keys: Sequence[str], fanout: int) -> list[DataFrame]:
+    """Per level, from the top: each block's `_own` number, its time span and the `_block` above it.
 
     A key's first block is left out, as that is where a row goes that finds no other. So few rows
     remain, and they are written down to let the planner know it.
     """
-    spans = (
-        versions.where(F.col("_number") > size)
-        .groupBy(*keys, _block_number(size).alias("_own"))
+    longest = versions.agg(F.max("_number")).first()[0] or 0
+    sizes = list(takewhile(lambda size: size < longest, (fanout**level for level in count(1))))
+    if not sizes:
+        return []
+    blocks = materialize(
+        versions.withColumn("_size", F.explode(F.lit(sizes)))
+        .where("_number > _size")
+        .groupBy(*keys, "_size", F.expr("(_number - 1) DIV _size AS _own"))
         .agg(F.min(START).alias(START), F.max_by("_until", START).alias("_until"))
+        .withColumn("_block", F.expr(f"_own DIV {fanout}"))
     )
-    return materialize(spans.withColumn("_block", F.expr(f"_own DIV {fanout}")))
-
-
-def _block_number(size: int) -> Column:
-    return F.expr(f"(_number - 1) DIV {size}")
+    return [blocks.where(F.col("_size") == size) for size in reversed(sizes)]
 
 
 def _before(time: Column, end: str) -> Column:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.ordered import ordered_groups
 from tillstar.operators.skew import lookup_join
-from tillstar.sources.table import Table, Version
+from tillstar.sources.table import Table
+from tillstar.sources.versions import Version
 
 
 def snapshot_diff(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -37,8 +38,8 @@ def table_changes(
     Folders that both versions share cannot hold a change, so they are not read.
     """
     now = table.version()
-    old = table.read(since, since.folders.keys() - now.folders.keys())
-    new = table.read(now, now.folders.keys() - since.folders.keys())
+    old = table.read(since, since.folders_except(now.folders))
+    new = table.read(now, now.folders_except(since.folders))
     return snapshot_diff(old.select(*keys, *compared), new.select(*keys, *compared), keys)
 
 

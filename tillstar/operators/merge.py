@@ -5,10 +5,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.sieve import sieve
+from tillstar.operators.sieve import outweighs, sieve
 from tillstar.operators.skew import equi_join, fits_broadcast, lookup_join
 from tillstar.sources.scratch import materialize
-from tillstar.sources.table import Progress, Table
+from tillstar.sources.table import Table
+from tillstar.sources.versions import Folder, Progress, Version
 
 # The struct of the matching source row's values; null where there is none.
 MATCH = "_match"
@@ -27,14 +28,15 @@ def with_match(
 ) -> DataFrame:
     """Every target row with its `MATCH` from a source that has one row per key.
 
-    Of a large target, only the rows that the source may match are shuffled.
+    Of the larger side, only the rows that the other may match are shuffled.
     """
     values = F.struct(*([name for name in source.columns if name not in keys] or keys))
     matches = source.select(*keys, values.alias(MATCH))
     if fits_broadcast(matches):
         return equi_join(target, matches, keys, "left", null_safe=null_safe)
     candidates, others = sieve(target, source.select(*keys))
-    matched = lookup_join(candidates, matches, keys, null_safe=null_safe, skew_of=target)
+    partners = sieve(matches, target.select(*keys)).candidates
+    matched = lookup_join(candidates, partners, keys, null_safe=null_safe, skew_of=target)
     return matched.unionByName(others, allowMissingColumns=True)
 
 
@@ -43,9 +45,11 @@ def unmatched(
 ) -> DataFrame:
     """The rows of a source with one row per key whose key the target lacks."""
     known = target.select(*keys)
-    if not fits_broadcast(known):
-        known = sieve(known, source.select(*keys)).candidates.distinct()
-    return equi_join(source, known, keys, "left_anti", null_safe=null_safe)
+    if fits_broadcast(known):
+        return equi_join(source, known, keys, "left_anti", null_safe=null_safe)
+    candidates, others = sieve(source, known)
+    partners = sieve(known, source.select(*keys)).candidates.distinct()
+    return equi_join(candidates, partners, keys, "left_anti", null_safe=null_safe).union(others)
 
 
 def split_by_keys(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -157,12 +161,16 @@ def update_table(
     itself. Then only the partitions that store one of these keys are read and rewritten, while
     new rows may go into any partition.
     """
-    base = table.begin(progress)
-    if base is None:
-        return
-    folders = list(base.folders)
-    if folders and touching is not None and table.partition_by:
-        touched, _ = split_by_keys(table.read(base), touching)
-        partitions = touched.select(F.col(table.partition_by).cast("string")).distinct().collect()
-        folders = base.folders_of(value for (value,) in partitions)
-    table.rewrite(base, folders, update(table.read(base, folders)), progress)
+    if base := table.begin(progress):
+        folders = base.folders if touching is None else _touched_folders(table, base, touching)
+        table.rewrite(base, folders, update(table.read(base, folders)), progress)
+
+
+def _touched_folders(table: Table, base: Version, touching: DataFrame) -> Sequence[Folder]:
+    """The folders to rewrite: all of them if the table is too small for the search to pay."""
+    stored = table.read(base)
+    if not table.partition_by or not outweighs(stored, touching):
+        return base.folders
+    touched, _ = split_by_keys(stored, touching)
+    partitions = touched.select(F.col(table.partition_by).cast("string")).distinct().collect()
+    return base.folders_of(value for (value,) in partitions)

@@ -168,14 +168,17 @@ def _with_slice(rows: DataFrame, heavy: HeavyKeys, order: Sequence[str]) -> Data
     """Set `SLICE` in the rows of heavy keys to the number of cuts at or before them."""
     rows = heavy.tag(rows)
     position = [*heavy.keys, *order]
-    cuts, cut_count = _cuts(rows.where(f"{PIECES} IS NOT NULL").select(position), heavy)
-    rows = rows.withColumn(SLICE, F.expr(f"if({PIECES} IS NULL, NULL, 0)"))
+    is_heavy = F.col(PIECES).isNotNull()
+    cuts, cut_count = _cuts(rows.where(is_heavy).select(position), heavy)
+    rows = rows.withColumns(
+        {SLICE: F.when(is_heavy, 0), "_at": F.when(is_heavy, F.struct(position))}
+    )
     # A binary search, unrolled into one projection per step to stay in generated code.
     for bit in reversed(range(cut_count.bit_length())):
         step = 1 << bit
-        passed = F.get(cuts, F.col(SLICE) + (step - 1)) <= F.struct(position)
+        passed = F.get(cuts, F.col(SLICE) + (step - 1)) <= F.col("_at")
         rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(passed, step).otherwise(0))
-    return rows
+    return rows.drop("_at")
 
 
 def _cuts(positions: DataFrame, heavy: HeavyKeys) -> tuple[Column, int]:

@@ -29,17 +29,22 @@ class Sieved(NamedTuple):
     others: DataFrame
 
 
+def outweighs(rows: DataFrame, keys: DataFrame) -> bool:
+    """Whether the planner expects more of these key columns in `rows` than in `keys`."""
+    return estimated_bytes(rows.select(*map(quoted, keys.columns))) > estimated_bytes(keys)
+
+
 def sieve(rows: DataFrame, sought: DataFrame) -> Sieved:
     """Split rows by whether their key, null included, may occur in the key columns `sought`.
 
     If the rows do not outweigh the sought keys, little could be saved and all are candidates.
     """
-    own_keys = rows.select([quoted(name) for name in sought.columns])
-    if estimated_bytes(own_keys) <= estimated_bytes(sought):
-        return Sieved(rows, rows.where(F.lit(False)))
+    if not outweighs(rows, sought):
+        return Sieved(rows, rows.where("false"))
     words = int(rows.sparkSession.conf.get(WORDS_SETTING, str(WORDS)))
     # Equal values hash alike only if they have the same type.
-    key = ", ".join(f"try_cast({quoted(name)} AS {type_})" for name, type_ in own_keys.dtypes)
+    types = dict(rows.dtypes)
+    key = ", ".join(f"try_cast({quoted(name)} AS {types[name]})" for name in sought.columns)
 
     def placed(frame: DataFrame) -> DataFrame:
         hashed = frame.selectExpr("*", f"xxhash64({key}) AS _hash")

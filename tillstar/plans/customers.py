@@ -16,7 +16,8 @@ from tillstar.plans.tables import DIM_CUSTOMERS, RetailLake
 from tillstar.sources.delivery import LOAD_TIME, SEQUENCE, SOURCE_FILE
 from tillstar.sources.frames import empty_frame
 from tillstar.sources.scratch import materialize
-from tillstar.sources.table import Progress, Table
+from tillstar.sources.table import Table
+from tillstar.sources.versions import Progress
 
 ID = "customer_id"
 KEY = "dim_customer_key"

@@ -19,7 +19,8 @@ from tillstar.plans.tables import RetailLake
 from tillstar.sources.delivery import LOAD_TIME, SEQUENCE, SOURCE_FILE
 from tillstar.sources.frames import with_columns_of
 from tillstar.sources.scratch import materialize
-from tillstar.sources.table import Progress, Table
+from tillstar.sources.table import Table
+from tillstar.sources.versions import Progress
 from tillstar.threads import run_together
 
 ID = "order_id"

@@ -17,7 +17,8 @@ from tillstar.operators.star import KeyMap
 from tillstar.plans.silver import clean_products
 from tillstar.plans.tables import RetailLake
 from tillstar.sources.delivery import LOAD_TIME, SEQUENCE, SOURCE_FILE
-from tillstar.sources.table import Progress, Table
+from tillstar.sources.table import Table
+from tillstar.sources.versions import Progress
 from tillstar.streaming.runner import drain_appends
 
 ID = "product_id"

@@ -13,7 +13,8 @@ from tillstar.operators.sieve import sieve
 from tillstar.plans.orders import ID
 from tillstar.sources.delivery import SEQUENCE
 from tillstar.sources.lake import Lake
-from tillstar.sources.table import Progress, Table
+from tillstar.sources.table import Table
+from tillstar.sources.versions import Progress
 from tillstar.streaming.runner import catch_up
 
 # Decimals cancel exactly when an amount is taken back.

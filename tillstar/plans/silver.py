@@ -13,7 +13,8 @@ from tillstar.operators import quality
 from tillstar.operators.sieve import sieve
 from tillstar.plans.tables import RetailLake
 from tillstar.sources.delivery import SEQUENCE
-from tillstar.sources.table import Progress, Table
+from tillstar.sources.table import Table
+from tillstar.sources.versions import Progress
 from tillstar.streaming.runner import catch_up
 from tillstar.threads import run_together
 

@@ -6,13 +6,11 @@ under `commits/` then names the folders that make up the table. A write that bre
 that leaves a folder which nobody reads. Nothing is ever deleted or overwritten.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Collection, Iterable, Mapping
-from dataclasses import asdict, dataclass, field
-from enum import StrEnum
-from functools import reduce
+from collections import defaultdict
+from collections.abc import Collection
+from dataclasses import asdict
+from heapq import nlargest
 from typing import Self
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,52 +19,16 @@ from pyspark.sql.types import StructType
 
 from tillstar.sources import catalog
 from tillstar.sources.files import Journal, StorePath, glob_escaped, glob_of
-from tillstar.sources.frames import aligned, empty_frame, parse_schema
+from tillstar.sources.frames import aligned, empty_frame, parse_schema, union_all
+from tillstar.sources.versions import Commit, Folder, Progress, Version
 
-# How far each input has been applied, by the input's name: a batch id or a version number.
-Progress = Mapping[str, int]
-
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Over how many writes a table may be spread. A catalog keeps the list in a column of limited width.
 MAX_WRITES = 1_000
 MAX_REGISTERED_WRITES = 24
-
-
-class Commit(StrEnum):
-    """What a version did to the one before it."""
-
-    APPEND = "append"
-    OVERWRITE = "overwrite"
-    CHANGE = "change"
-
-
-@dataclass(frozen=True)
-class Version:
-    """One state of a table. `folders` maps its data folders to the columns written in them.
-
-    A folder is named after its write, as `<write>` or `<write>/<partition column>=<value>`.
-    """
-
-    number: int = 0
-    kind: str = Commit.APPEND
-    schema: str | None = None
-    partition_by: str | None = None
-    folders: Mapping[str, str] = field(default_factory=dict)
-    added: Collection[str] = ()
-    progress: Progress = field(default_factory=dict)
-    metrics: Mapping[str, int] = field(default_factory=dict)
-
-    def covers(self, progress: Progress | None) -> bool:
-        """Whether the work up to `progress` is in this version already."""
-        return bool(progress) and all(
-            name in self.progress and position <= self.progress[name]
-            for name, position in progress.items()
-        )
-
-    def folders_of(self, partitions: Iterable[object]) -> list[str]:
-        """The folders that hold the given values of the partition column."""
-        wanted = {NULL_PARTITION if value is None else str(value) for value in partitions}
-        return [folder for folder in self.folders if unquote(folder.partition("=")[2]) in wanted]
+# Spark sizes a scan's tasks as if every file were 4 MB larger. Beside the crumbs of rare
+# partitions, it would pack a large one into a single task, so the largest get scans of their own.
+OWN_SCAN_BYTES = 4 << 20
+MAX_OWN_SCANS = 8
 
 
 class Table:
@@ -119,7 +81,7 @@ class Table:
         number = self.commits.last_number() if number is None else number
         if number == 0:
             return Version(schema=self._declared_schema)
-        version = Version(**self.commits.read(number))
+        version = Version.from_json(self.commits.read(number))
         if version.partition_by != self.partition_by:
             raise ValueError(f"{self.path} is partitioned by {version.partition_by or 'no column'}")
         return version
@@ -129,17 +91,15 @@ class Table:
         return [self.version(n) for n in range(after + 1, self.commits.last_number() + 1)]
 
     def read(
-        self, version: Version | None = None, folders: Iterable[str] | None = None
+        self, version: Version | None = None, folders: Collection[Folder] | None = None
     ) -> DataFrame:
         """The rows of a version, or of some of its folders. Later writes do not affect them."""
         version = version or self.version()
-        chosen = version.folders if folders is None else folders
-        return self._scan({folder: version.folders[folder] for folder in chosen}, version.schema)
+        return self._scan(version.folders if folders is None else folders, version.schema)
 
     def read_added(self, versions: list[Version]) -> DataFrame:
         """The rows that the given versions wrote, even if they have been replaced since."""
-        folders = {folder: v.folders[folder] for v in versions for folder in v.added}
-        return self._scan(folders, versions[-1].schema)
+        return self.read(versions[-1], [folder for version in versions for folder in version.added])
 
     def read_by_name(self) -> DataFrame:
         """The rows as SQL users see them."""
@@ -152,7 +112,7 @@ class Table:
         They may be purged while no job writes the table and no reader lags further behind.
         """
         kept = self.history(after=max(0, self.commits.last_number() - keep))
-        used = {folder.partition("/")[0] for version in kept for folder in version.folders}
+        used = {folder.write for version in kept for folder in version.folders}
         return [self._data / name for name in self._data.names() if name not in {*used, "empty"}]
 
     def create(self, rows: DataFrame) -> None:
@@ -192,7 +152,7 @@ class Table:
         if base.covers(progress):
             self.register(base)
             return None
-        if small := self._worth_folding(base):
+        if small := base.worth_folding(MAX_REGISTERED_WRITES if self.name else MAX_WRITES):
             partition = [self.partition_by] if self.partition_by else []
             self.rewrite(base, small, self.read(base, small).hint("rebalance", *partition))
             return self.version()
@@ -201,7 +161,7 @@ class Table:
     def rewrite(
         self,
         base: Version,
-        folders: Collection[str],
+        folders: Collection[Folder],
         rows: DataFrame,
         progress: Progress | None = None,
     ) -> None:
@@ -214,7 +174,7 @@ class Table:
         if not (self.name and version.number):
             return
         if version.folders:
-            location = self._data / glob_of(version.folders)
+            location = self._data / glob_of([folder.name for folder in version.folders])
         else:
             location = (self._data / "empty").make_folder()
         if self.spark.catalog.tableExists(self.name):
@@ -231,53 +191,36 @@ class Table:
         base: Version,
         kind: Commit,
         rows: DataFrame,
-        replaced: Collection[str] = (),
+        replaced: Collection[Folder] = (),
         progress: Progress | None = None,
         metrics: Observation | None = None,
     ) -> None:
         is_registered = self.name and self.spark.catalog.tableExists(self.name)
         if is_registered and not base.number:
             raise FileExistsError(f"the name {self.name} belongs to a table in another folder")
-        kept = {folder: ddl for folder, ddl in base.folders.items() if folder not in replaced}
+        kept = base.folders_except(replaced)
         written = rows.schema.toNullable().toDDL()
         schema = self._widened(base, written) if kept or is_registered else written
-        added = self._write(rows)
+        write = uuid4().hex[:12]
+        added = self._write(rows, write, written)
         version = Version(
             number=base.number + 1,
             kind=kind,
             schema=schema,
             partition_by=self.partition_by,
-            folders=kept | dict.fromkeys(added, written),
-            added=added,
+            write=write,
+            folders=kept + added,
             progress={**base.progress, **(progress or {})},
             metrics=metrics.get if metrics else {},
         )
         self.commits.write(version.number, asdict(version))
         self.register(version)
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        name = uuid4().hex[:12]
-        folder = self._data / name
-        rows.write.parquet(str(folder), partitionBy=self.partition_by)
-        return [f"{name}/{part}" for part in folder.names()] if self.partition_by else [name]
-
-    def _worth_folding(self, base: Version) -> list[str]:
-        """The folders to rewrite as one, once the table is spread over too many writes.
-
-        A write is taken only with smaller ones that at least double it, so a row is copied a
-        logarithmic number of times however long the table keeps growing.
-        """
-        write_of = {folder: folder.partition("/")[0] for folder in base.folders}
-        if len(set(write_of.values())) <= (MAX_REGISTERED_WRITES if self.name else MAX_WRITES):
-            return []
-        sizes = Counter()
-        for folder, write in write_of.items():
-            sizes[write] += (self._data / folder).size()
-        for write, size in sizes.most_common():
-            if 2 * size <= sizes.total():
-                break
-            del sizes[write]
-        return [folder for folder, write in write_of.items() if write in sizes]
+    def _write(self, rows: DataFrame, write: str, schema: str) -> list[Folder]:
+        target = self._data / write
+        rows.write.parquet(str(target), partitionBy=self.partition_by)
+        names = [f"{write}/{part}" for part in target.names()] if self.partition_by else [write]
+        return [Folder(name, schema, (self._data / name).size()) for name in names]
 
     def _widened(self, base: Version, written: str) -> str:
         if written == base.schema:
@@ -296,16 +239,19 @@ class Table:
             return {}
         return {"basePath": str(self._data), "ignoreInvalidPartitionPaths": "true"}
 
-    def _scan(self, folders: Mapping[str, str], schema: str | None) -> DataFrame:
+    def _scan(self, folders: Collection[Folder], schema: str | None) -> DataFrame:
         if schema is None:
             raise FileNotFoundError(f"table {self.name or self.path} has not been written yet")
         if not folders:
             return empty_frame(self.spark, schema)
-        paths_by_layout = defaultdict(list)
-        for folder, layout in folders.items():
-            paths_by_layout[layout].append(str(self._data / glob_escaped(folder)))
-        scans = (
-            self.spark.read.options(**self._read_options()).schema(layout).parquet(*paths)
-            for layout, paths in paths_by_layout.items()
+        largest = nlargest(MAX_OWN_SCANS, folders, key=lambda folder: folder.size)
+        alone = {folder.partition for folder in largest if folder.size > OWN_SCAN_BYTES}
+        scans = defaultdict(list)
+        for folder in folders:
+            scan = folder.schema, folder.partition if folder.partition in alone else None
+            scans[scan].append(str(self._data / glob_escaped(folder.name)))
+        reader = self.spark.read.options(**self._read_options())
+        return union_all(
+            aligned(reader.schema(written).parquet(*paths), schema)
+            for (written, _), paths in scans.items()
         )
-        return reduce(DataFrame.union, (aligned(scan, schema) for scan in scans))

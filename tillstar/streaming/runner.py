@@ -14,7 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillstar.sources.files import StorePath
-from tillstar.sources.table import Commit, Progress, Table
+from tillstar.sources.table import Table
+from tillstar.sources.versions import Commit, Progress
 
 BatchJob = Callable[[DataFrame, Progress], None]
 
