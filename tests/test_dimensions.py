@@ -5,7 +5,7 @@ from random import Random
 import pytest
 
 from tests.expected import assert_rows, day
-from tests.feeds import customer, customer_rows, order, order_rows
+from tests.feeds import customer, customer_rows, order, order_rows, product, product_rows
 from tillstar.operators import scd2
 from tillstar.plans import customers, products
 from tillstar.plans.silver import clean_customers, publish_silver
@@ -100,13 +100,13 @@ def test_collapsing_keeps_a_value_that_returns_and_never_bridges_a_gap(frame):
 
 
 def test_an_extract_that_comes_again_changes_nothing(lake, frame):
-    history = lake.table("gold", "catalogue", schema=products.EXTRACT_HISTORY)
+    history = lake.dim_products_from_extracts
     columns = "product_id string, product_name string, category string, brand string, price double"
 
     def apply(number, product_id):
         row = (product_id, "Lamp", None, None, 1.0, day(number), number)
         extract = frame(f"{columns}, snapshot_at timestamp, seq_no bigint", row)
-        products.apply_product_extract(history, extract, day(number))
+        products.apply_product_extract(lake, extract, day(number))
 
     for number, product_id in [(1, "a"), (2, "b"), (2, "b"), (1, "a"), (3, "a")]:
         apply(number, product_id)
@@ -114,3 +114,14 @@ def test_an_extract_that_comes_again_changes_nothing(lake, frame):
         history.read().select(products.ID, scd2.START, scd2.END),
         [("a", day(1), day(2)), ("b", day(2), day(3)), ("a", day(3), None)],
     )
+    (first_closed,) = history.version(2).folders_of([False])
+    assert first_closed in history.version().folders
+
+
+def test_a_quarantined_change_is_released_only_under_the_name_of_its_time(spark):
+    clean = [product("a", 1, changed_at=day(2)), product("a", 2, name="Light", changed_at=day(4))]
+    unnamed = [product("a", n, name=None, changed_at=day(n)) for n in (1, 3, 5)]
+    hopeless = [product("a", 6, name=None, changed_at=None), product(None, 7)]
+    quarantine = product_rows(spark, *unnamed, *hopeless)
+    released = products.release_unnamed(quarantine, product_rows(spark, *clean))
+    assert_rows(released.select("seq_no", "product_name"), [(3, "Lamp"), (5, "Light")])

@@ -91,6 +91,16 @@ def test_folders_are_unused_only_once_the_next_stage_has_taken_them(spark, lake)
     assert [len(unused_folders(lake, keep)) for keep in (0, 1, 2)] == [2, 2, 1]
 
 
+def test_publishing_silver_again_leaves_the_same_rows_by_folder_and_name(spark, lake):
+    deliver(lake, {"orders": order_rows(spark, order("a", 1), order("a", 1), order(None, 2))})
+    run_lakehouse(lake, ["orders"], stages=["bronze"])
+    for _ in range(2):
+        table = publish_silver(lake, "orders")
+    run_lakehouse(lake, ["orders"], stages=["silver"])
+    for rows in (table.read(), spark.table(table.name)):
+        assert_rows(rows.select("order_id", "year"), [("a", 2024), ("a", 2024), (None, 2024)])
+
+
 def test_a_lake_to_which_nothing_has_come_stays_empty(lake):
     run_lakehouse(lake)
     assert measure_lake(lake) == (0, 0, 0, 0, 0.0, 0)
@@ -110,9 +120,13 @@ def test_a_lake_goes_on_from_gold_tables_that_were_built_elsewhere(spark, lake,
     assert_rows(kept, stored.where(others))
 
 
-def test_commands_load_a_lake_and_answer_sql_about_it(spark, lake, capsys):
-    deliver(lake, {"orders": order_rows(spark, order("first-order", 1))})
-    main(["run", str(lake.root), "--name", lake.name, "--run-time", "2024-02-01"])
+def test_commands_load_a_lake_and_answer_sql_about_it(spark, lake, tmp_path, capsys):
+    sales = order_rows(spark, order("first-order", 1))
+    deliver(lake, {"orders": sales.withColumn("total_amount", sales.total_amount.cast("string"))})
+    config = tmp_path / "datasets.toml"
+    config.write_text('[orders]\non_drift = "rescue"\nhints = { total_amount = "double" }')
+    main(["run", str(lake.root), "--name", lake.name, "--config", str(config)])
+    assert_rows(lake.fact_orders.read().select("total_amount"), [(10.0,)])
     assert "fact_rows: 1\n" in capsys.readouterr().out
     main(["sql", str(lake.root), "--name", "reopened", "SELECT * FROM orders_of_year(2024)"])
     assert "first-order" in capsys.readouterr().out

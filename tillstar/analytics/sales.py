@@ -16,7 +16,7 @@ from tillstar.plans.customers import current_customers
 from tillstar.plans.orders import current_orders
 from tillstar.plans.products import current_products, product_versions
 from tillstar.sources.delivery import SEQUENCE
-from tillstar.sources.frames import local_frame
+from tillstar.sources.frames import local_frame, union_all
 
 # 2^14 registers give a standard error of 0.8% in at most 16 kB per group.
 SKETCH_BITS = 14
@@ -222,7 +222,7 @@ def _partial_totals(orders: DataFrame, *by: Column | str) -> DataFrame:
     totals = orders.groupBy(*by).agg(
         F.count("*").alias("order_count"), exact_sum(F.col("total_amount")).alias("revenue")
     )
-    return totals.unionByName(local_frame(orders.sparkSession, [(0,)], "order_count bigint"), True)
+    return union_all([totals, local_frame(orders.sparkSession, [(0,)], "order_count bigint")])
 
 
 def _final_totals() -> list[Column]:

@@ -1,9 +1,11 @@
 """Load a retail lake, ask it in SQL, or run one of the library's queries."""
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -12,11 +14,14 @@ from tillstar.plans.lakehouse import Stage
 from tillstar.plans.tables import DATASETS, RetailLake
 from tillstar.queries import all_queries
 from tillstar.session import build_session
+from tillstar.sources.datasets import parse_datasets
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Carry out the command in `arguments`, by default those of the process."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillstar").setLevel(logging.INFO)
     options.command(options)
 
 
@@ -32,7 +37,9 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     run = commands.add_parser("run", parents=[lake], help="take new files through to the fact")
-    run.add_argument("--datasets", nargs="+", default=DATASETS)
+    listed = run.add_mutually_exclusive_group()
+    listed.add_argument("--datasets", nargs="+", default=DATASETS, help="feeds of Parquet files")
+    listed.add_argument("--config", type=Path, help="a TOML file with the settings of each dataset")
     run.add_argument("--stages", nargs="+", type=Stage, choices=list(Stage), default=list(Stage))
     run.add_argument("--run-time", type=_time, help="the audit date, as ISO text; by default now")
     run.set_defaults(command=_run)
@@ -56,7 +63,8 @@ def _parser() -> ArgumentParser:
 
 def _run(options: Namespace) -> None:
     lake = RetailLake(build_session(), options.root, options.name)
-    lakehouse.run_lakehouse(lake, options.datasets, options.run_time, options.stages)
+    datasets = parse_datasets(options.config.read_text()) if options.config else options.datasets
+    lakehouse.run_lakehouse(lake, datasets, options.run_time, options.stages)
     for figure, value in lakehouse.measure_lake(lake)._asdict().items():
         print(f"{figure}: {value}")
 

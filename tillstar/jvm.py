@@ -1,4 +1,4 @@
-"""The few public parts of Spark's Scala API that PySpark does not wrap.
+"""The few calls to Spark's Scala API and to Hadoop that PySpark does not wrap.
 
 No other module reaches into the JVM, so this is the one to check after an upgrade of Spark.
 """
@@ -26,3 +26,9 @@ def estimated_bytes(rows: DataFrame) -> int:
 def broadcast_limit(spark: SparkSession) -> int:
     """`spark.sql.autoBroadcastJoinThreshold` in bytes; negative if broadcasts are switched off."""
     return spark._jconf.autoBroadcastJoinThreshold()
+
+
+def mute_warnings(spark: SparkSession, logger: str) -> None:
+    """Let one of Spark's loggers report errors only."""
+    configurator = getattr(spark._jvm, "org.apache.logging.log4j.core.config.Configurator")
+    configurator.setLevel(logger, "ERROR")

@@ -31,7 +31,7 @@ def recommend(orders: DataFrame, products: DataFrame, count: int) -> DataFrame:
     bought = materialize(buying.select("customer_id", "product_id").distinct())
     shelves = materialize(_shelves(bought, current_products(products)))
     places = shelves.select("product_id", "shelf", "position")
-    owned = lookup_join(bought, places, ["product_id"], "inner").drop("product_id")
+    owned = materialize(lookup_join(bought, places, ["product_id"], "inner").drop("product_id"))
     tastes = materialize(_tastes(bought, owned))
     range_weight = _learn_range_weight(tastes, shelves)
 

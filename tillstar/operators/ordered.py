@@ -22,6 +22,7 @@ SLICES_PER_PIECE = 4
 
 SLICE = "_slice"
 _ROW_ID = "_row_id"
+_POSITION = "_position"
 _ALL = "_all"
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -39,7 +40,7 @@ class OrderedGroups:
     @property
     def rows(self) -> DataFrame:
         """The rows, with the columns added so far."""
-        return self.frame.drop(SLICE, PIECES, _ROW_ID, _ALL)
+        return self.frame.drop(SLICE, _ROW_ID, _ALL)
 
     @property
     def slice_keys(self) -> list[str]:
@@ -49,8 +50,7 @@ class OrderedGroups:
     @property
     def sliced_rows(self) -> DataFrame:
         """The rows of the heavy groups."""
-        # Pushing down a filter on `SLICE` would inline its search, which triples with each step.
-        return self.frame.where(f"{PIECES} IS NOT NULL")
+        return self.frame.where(F.col(SLICE).isNotNull())
 
     @property
     def across_slices(self) -> WindowSpec:
@@ -145,49 +145,49 @@ def ordered_groups(
     """Prepare windows over `rows`. Without `keys`, all rows are one group.
 
     Null is the lowest value, and rows that tie in `order` follow each other in any order.
-    `skew_of` is a cheaper frame in which to look for heavy keys.
+    `skew_of` is a cheaper frame with about the same keys and order values, such as the feed that
+    `rows` was deduplicated from. It is sampled in place of `rows`.
     """
     if not keys:
-        keys, rows = [_ALL], _with_row_ids(rows.withColumn(_ALL, F.lit(True)))
-        heavy = heavy_keys(rows, keys)
-    elif heavy := heavy_keys(rows if skew_of is None else skew_of, keys):
-        rows = _with_row_ids(rows)
+        # This one group is sure to be sampled, so its rows are computed only once.
+        keys, rows, skew_of = [_ALL], materialize(rows.withColumn(_ALL, F.lit(True))), None
+    measured = rows if skew_of is None else skew_of
+    heavy = heavy_keys(measured, keys)
     if heavy is None:
         return OrderedGroups(rows, keys, order, descending, is_sliced=False)
     # The row id lets a cut fall among tied rows, so that a flood of copies is split as well.
     order = [*order, _ROW_ID]
-    return OrderedGroups(_with_slice(rows, heavy, order), keys, order, descending, is_sliced=True)
+    cuts, cut_count = _cuts(_with_position(measured, heavy, order), heavy)
+    sliced = _with_slice(_with_position(rows, heavy, order), cuts, cut_count)
+    # Windows and summaries must find every row in the same slice, even after a lost task.
+    return OrderedGroups(materialize(sliced), keys, order, descending, is_sliced=True)
 
 
-def _with_row_ids(rows: DataFrame) -> DataFrame:
-    """Slicing reads the rows three times, so they are written down once with their ids."""
-    return materialize(rows.withColumn(_ROW_ID, F.monotonically_increasing_id()))
+def _with_position(rows: DataFrame, heavy: HeavyKeys, order: Sequence[str]) -> DataFrame:
+    """Add row ids, spread evenly by a hash, and for rows of heavy keys a comparable `_POSITION`."""
+    tagged = heavy.tag(rows).withColumn(_ROW_ID, F.xxhash64(F.monotonically_increasing_id()))
+    position = F.when(F.col(PIECES).isNotNull(), F.struct(*heavy.keys, *order))
+    return tagged.withColumn(_POSITION, position).drop(PIECES)
 
 
-def _with_slice(rows: DataFrame, heavy: HeavyKeys, order: Sequence[str]) -> DataFrame:
-    """Set `SLICE` in the rows of heavy keys to the number of cuts at or before them."""
-    rows = heavy.tag(rows)
-    position = [*heavy.keys, *order]
-    is_heavy = F.col(PIECES).isNotNull()
-    cuts, cut_count = _cuts(rows.where(is_heavy).select(position), heavy)
-    rows = rows.withColumns(
-        {SLICE: F.when(is_heavy, 0), "_at": F.when(is_heavy, F.struct(position))}
-    )
+def _with_slice(rows: DataFrame, cuts: Column, cut_count: int) -> DataFrame:
+    """Replace each position by `SLICE`, the number of cuts at or before it."""
+    rows = rows.withColumn(SLICE, F.when(F.col(_POSITION).isNotNull(), 0))
     # A binary search, unrolled into one projection per step to stay in generated code.
     for bit in reversed(range(cut_count.bit_length())):
         step = 1 << bit
-        passed = F.get(cuts, F.col(SLICE) + (step - 1)) <= F.col("_at")
+        passed = F.get(cuts, F.col(SLICE) + (step - 1)) <= F.col(_POSITION)
         rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(passed, step).otherwise(0))
-    return rows.drop("_at")
+    return rows.drop(_POSITION)
 
 
-def _cuts(positions: DataFrame, heavy: HeavyKeys) -> tuple[Column, int]:
+def _cuts(rows: DataFrame, heavy: HeavyKeys) -> tuple[Column, int]:
     """A sorted constant array of positions that lie about one slice apart, and its length."""
     rate = min(1.0, SAMPLES_PER_PIECE / heavy.piece_rows)
     stride = min(round(heavy.piece_rows), SAMPLES_PER_PIECE // SLICES_PER_PIECE)
+    positions = rows.sample(rate, seed=0).dropna(subset=_POSITION).select(f"{_POSITION}.*")
     sample = (
-        positions.sample(rate, seed=0)
-        .orderBy(*positions.columns)
+        positions.orderBy(*positions.columns)
         .limit(2 * SAMPLES_PER_PIECE * heavy.total_pieces)
         .select(F.to_json(F.struct("*"), _EXACT_TIMES))
         .collect()

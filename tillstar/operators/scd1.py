@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.dedupe import latest
 from tillstar.operators.keys import highest_key, with_fresh_keys
 from tillstar.operators.merge import MATCH, unmatched, with_match
-from tillstar.sources.frames import with_columns_of
+from tillstar.sources.frames import union_all, with_columns_of
 
 CREATED = "create_date"
 UPDATED = "update_date"
@@ -66,7 +66,7 @@ def preview_upsert(
     )
     stored = with_match(dimension, batch.select(*ids, *attributes), ids)
     new = unmatched(batch, dimension, ids).select(*ids, *attributes, F.lit("new").alias("status"))
-    return stored.withColumn("status", status).drop(MATCH).unionByName(new, True)
+    return union_all([stored.withColumn("status", status).drop(MATCH), new])
 
 
 def change_log(

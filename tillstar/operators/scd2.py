@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.dedupe import latest, latest_with
 from tillstar.operators.merge import split_by_keys
 from tillstar.operators.ordered import ordered_groups
-from tillstar.sources.frames import with_columns_of
+from tillstar.sources.frames import union_all, with_columns_of
 
 START = "__start_at"
 END = "__end_at"
@@ -34,7 +34,7 @@ def as_versions(changes: DataFrame, keys: Sequence[str], sequence_by: str) -> Da
 def with_removals(versions: DataFrame, removals: DataFrame) -> DataFrame:
     """Versions and tombstones together, told apart by `REMOVED`."""
     tombstones = removals.withColumn(REMOVED, F.lit(True))
-    return versions.withColumn(REMOVED, F.lit(False)).unionByName(tombstones, True)
+    return union_all([versions.withColumn(REMOVED, F.lit(False)), tombstones])
 
 
 def build_history(
@@ -74,8 +74,8 @@ def apply_changes(
     stored = touched.drop(END, CLOSED_BY).withColumn("_restates", F.lit(False))
     offered = versions.withColumn("_restates", F.lit(restate))
     candidates = stored.unionByName(offered, allowMissingColumns=True)
-    all_keys = history.select(*keys).union(versions.select(*keys))
-    rebuilt = build_history(candidates, keys, ["_restates", *precedence], skew_of=all_keys)
+    all_starts = history.select(*keys, START).union(versions.select(*keys, START))
+    rebuilt = build_history(candidates, keys, ["_restates", *precedence], skew_of=all_starts)
     return untouched.unionByName(rebuilt.drop("_restates"))
 
 

@@ -108,4 +108,4 @@ def add_inferred_customers(lake: RetailLake, orders: DataFrame) -> DataFrame:
 
 def _as_dimension(rows: DataFrame) -> DataFrame:
     """Rows in the dimension's columns, with nulls for those they lack."""
-    return empty_frame(rows.sparkSession, DIM_CUSTOMERS).unionByName(rows, True)
+    return empty_frame(rows.sparkSession, DIM_CUSTOMERS).unionByName(rows, allowMissingColumns=True)

@@ -55,6 +55,7 @@ def run_lakehouse(
     """Take whatever has arrived in the lake's source folders through the given stages.
 
     The datasets go side by side as far as their dimensions; the fact waits for all of them.
+    The regions are replaced as a whole, whether or not they are listed.
     `run_time`, by default now, becomes the audit date of the customers that the run touches.
     """
     stages = set(map(Stage, stages))
@@ -71,7 +72,7 @@ def run_lakehouse(
         if Stage.DIMENSIONS in stages and dataset.name in dimension_loads:
             dimension_loads[dataset.name]()
 
-    feeds = [partial(advance, dataset) for dataset in as_datasets(datasets)]
+    feeds = [partial(advance, feed) for feed in as_datasets(datasets) if feed.name != "regions"]
     run_together(*feeds, partial(_replace_regions, lake, stages))
     if Stage.FACT in stages:
         _load_fact(lake)

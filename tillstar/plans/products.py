@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.times import to_microseconds
 from tillstar.operators import scd2
+from tillstar.operators.as_of import as_of_lookup
 from tillstar.operators.dedupe import latest
 from tillstar.operators.keys import with_dense_keys
 from tillstar.operators.merge import update_table
 from tillstar.operators.quality import drop_failing
-from tillstar.operators.scd2 import START
+from tillstar.operators.scd2 import END, START
 from tillstar.operators.star import KeyMap
 from tillstar.plans.silver import clean_products
 from tillstar.plans.tables import RetailLake
@@ -28,11 +29,6 @@ ATTRIBUTES = ("product_name", "category", "brand", "price")
 # What a product row needs to enter the dimension.
 RULES = {"rule1": "product_id IS NOT NULL", "rule2": "product_name IS NOT NULL"}
 
-EXTRACT_HISTORY = """
-    product_id string, product_name string, category string, brand string, price double,
-    __start_at timestamp, __end_at timestamp
-"""
-
 
 def product_changes(silver: DataFrame) -> DataFrame:
     """The rows that can become versions, with their change time as `START`.
@@ -121,11 +117,27 @@ def extract_rows(extracts: DataFrame) -> DataFrame:
     return listed.select("snapshot_at", ID, *ATTRIBUTES)
 
 
-def apply_product_extract(history: Table, extract: DataFrame, taken_at: datetime) -> None:
-    """Bring a history up to a full extract. One that is not newer than the last is skipped."""
-    products = drop_failing(extract_rows(extract), RULES).select(ID, *ATTRIBUTES)
-    update_table(
-        history,
-        lambda stored: scd2.apply_snapshot(stored, products, [ID], taken_at),
-        progress={"extracts": to_microseconds(taken_at)},
-    )
+def apply_product_extract(lake: RetailLake, extract: DataFrame, taken_at: datetime) -> None:
+    """Bring the history of extracts up to a new one. One that is not the newest is skipped.
+
+    An extract can change only open versions, so the closed ones are neither read nor rewritten.
+    """
+    history, progress = lake.dim_products_from_extracts, {"extracts": to_microseconds(taken_at)}
+    if base := history.begin(progress):
+        listed = drop_failing(extract_rows(extract), RULES).select(ID, *ATTRIBUTES)
+        open_folders = base.folders_of([True])
+        stored = history.read(base, open_folders).drop("is_open")
+        versions = scd2.apply_snapshot(stored, listed, [ID], taken_at)
+        marked = versions.withColumn("is_open", F.col(END).isNull())
+        history.rewrite(base, open_folders, marked, progress)
+
+
+def release_unnamed(quarantine: DataFrame, clean: DataFrame) -> DataFrame:
+    """The quarantined changes that pass `RULES` once they take the name in force at their time.
+
+    A price change that only lacks its name is then not lost to the history.
+    """
+    unnamed = quarantine.where(F.col("product_name").isNull()).drop("product_name")
+    names = product_versions(clean).select(ID, START, "product_name")
+    named = as_of_lookup(unnamed, names, [ID], "changed_at")
+    return drop_failing(named, RULES).select(clean.columns)

@@ -15,6 +15,10 @@ DIM_PRODUCTS = """
     product_id string, product_name string, category string, brand string, price double,
     discounted_price double, __start_at timestamp, __end_at timestamp, seq_no bigint
 """
+EXTRACT_HISTORY = """
+    product_id string, product_name string, category string, brand string, price double,
+    __start_at timestamp, __end_at timestamp, is_open boolean
+"""
 FACT_ORDERS = """
     order_id string, order_date timestamp, year int, quantity int, total_amount double,
     dim_customer_key bigint, dim_product_key string, seq_no bigint, loaded_at timestamp,
@@ -49,6 +53,11 @@ class RetailLake(Lake):
         """One row per version of a product."""
         return self.table("gold", "dim_products", schema=DIM_PRODUCTS)
 
+    @property
+    def dim_products_from_extracts(self) -> Table:
+        """The same for a source that sends full extracts, with the open versions kept apart."""
+        return self.table("gold", "dim_products_from_extracts", "is_open", EXTRACT_HISTORY)
+
     @property
     def fact_orders(self) -> Table:
         """One row per order, with the keys of both dimensions."""

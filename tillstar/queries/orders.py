@@ -84,7 +84,7 @@ def fact_late_customer_rekey(spark: SparkSession, archive: str) -> DataFrame:
         if loaded_at in new_buyers:
             customers.upsert_dim_customers(lake, new_buyers[loaded_at], run_time=loaded_at)
         lookups = [customers.customer_keys(lake.dim_customers.read())]
-        load = new_sales.get(loaded_at, sales.limit(0))
+        load = new_sales.get(loaded_at, sales.where("false"))
         orders.upsert_fact_orders(lake.fact_orders, lookups, load, rekey=loaded_at in new_buyers)
     arrivals = lake.dim_customers.read().select(customers.KEY, customers.ID, "create_date")
     return (

@@ -59,7 +59,7 @@ def dim_products_collapsed(
     """Keep the history of the `tracked` columns only, folding other changes into their version."""
     silver = cleaned(spark, archive, "products")
     history = products.product_history(silver).drop(SEQUENCE)
-    return scd2.collapse(history, [ID], tracked, skew_of=silver)
+    return scd2.collapse(history, [ID], tracked, skew_of=products.product_changes(silver))
 
 
 def dim_products_with_removals(spark: SparkSession, archive: str) -> DataFrame:
@@ -93,11 +93,10 @@ def product_snapshot_diff(spark: SparkSession, archive: str) -> DataFrame:
 def dim_products_from_snapshots(spark: SparkSession, archive: str) -> DataFrame:
     """Maintain the history from full extracts, for a source that gives no change times."""
     lake = RetailLake.scratch(spark)
-    history = lake.table("gold", "dim_products_from_extracts", schema=products.EXTRACT_HISTORY)
     extracts = loads(read_feed(spark, archive, "product_snapshots"), "snapshot_at")
     for taken_at, extract in extracts.items():
-        products.apply_product_extract(history, extract, taken_at)
-    return history.read()
+        products.apply_product_extract(lake, extract, taken_at)
+    return lake.dim_products_from_extracts.read().select(ID, *ATTRIBUTES, START, END)
 
 
 def product_price_changes(spark: SparkSession, archive: str) -> DataFrame:

@@ -15,6 +15,7 @@ from tillstar.sources.archive import loads, read_feed
 from tillstar.sources.delivery import SEQUENCE
 from tillstar.sources.frames import local_frame
 from tillstar.sources.lake import Lake
+from tillstar.sources.table import Table
 
 HARD_ORDER_RULES = {"valid_id": "order_id IS NOT NULL"}
 WARNING_RULES = {
@@ -36,13 +37,18 @@ def product_rule_quarantine(
     spark: SparkSession, archive: str, rules: Rules = products.RULES
 ) -> DataFrame:
     """Split the products into a clean table and a quarantine, and return the quarantine."""
-    lake = Lake.scratch(spark)
-    clean, quarantine = lake.table("silver", "products"), lake.table("silver", "product_quarantine")
-    rows = silver.clean_plain(raw(spark, archive, "products"))
-    silver.publish_with_quarantine(rows, rules, clean, quarantine)
+    _, quarantine = _split_products(spark, archive, rules)
     return quarantine.read()
 
 
+def product_quarantine_release(spark: SparkSession, archive: str) -> DataFrame:
+    """Mend the quarantined products that only lack a name, and return the clean table with them."""
+    clean, quarantine = _split_products(spark, archive, products.RULES)
+    released = products.release_unnamed(quarantine.read(), clean.read())
+    clean.append(released, {quarantine.label: quarantine.version().number})
+    return clean.read()
+
+
 def quality_rule_metrics(
     spark: SparkSession, archive: str, rules: Mapping[str, Rules] = WARNING_RULES
 ) -> DataFrame:
@@ -118,3 +124,11 @@ def bronze_column_profile(spark: SparkSession, archive: str) -> DataFrame:
 def approx_hot_keys(spark: SparkSession, archive: str, share: float = 0.01) -> DataFrame:
     """Find the customers and products that dominate the order feed."""
     return frequent_values(raw(spark, archive, "orders"), ["customer_id", "product_id"], share)
+
+
+def _split_products(spark: SparkSession, archive: str, rules: Rules) -> tuple[Table, Table]:
+    lake = Lake.scratch(spark)
+    clean, quarantine = lake.table("silver", "products"), lake.table("silver", "product_quarantine")
+    rows = silver.clean_plain(raw(spark, archive, "products"))
+    silver.publish_with_quarantine(rows, rules, clean, quarantine)
+    return clean, quarantine

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from tillstar.jvm import mute_warnings
+
 # No result depends on these settings; they only make the jobs faster or their output portable.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -12,9 +14,13 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A run generates more classes than the default cache holds, and would compile them each time.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression slows down the planning of each batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# It prints a stack trace whenever a table's location is a pattern, although nothing is wrong.
+NOISY_LOGGER = "org.apache.spark.sql.execution.streaming.sinks.FileStreamSink"
 
 
 def build_session(
@@ -24,4 +30,6 @@ def build_session(
     builder = SparkSession.builder.appName("tillstar").config(map={**SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    mute_warnings(spark, NOISY_LOGGER)
+    return spark

@@ -6,6 +6,7 @@ under `commits/` then names the folders that make up the table. A write that bre
 that leaves a folder which nobody reads. Nothing is ever deleted or overwritten.
 """
 
+import logging
 from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import asdict
@@ -30,6 +31,8 @@ MAX_REGISTERED_WRITES = 24
 OWN_SCAN_BYTES = 4 << 20
 MAX_OWN_SCANS = 8
 
+logger = logging.getLogger(__name__)
+
 
 class Table:
     """A table in a folder, optionally under a catalog `name` and partitioned by one column.
@@ -173,18 +176,14 @@ class Table:
         version = version or self.version()
         if not (self.name and version.number):
             return
-        if version.folders:
-            location = self._data / glob_of([folder.name for folder in version.folders])
-        else:
-            location = (self._data / "empty").make_folder()
+        location = str(self._location(version))
         if self.spark.catalog.tableExists(self.name):
-            catalog.repoint(self.spark, self.name, str(location), version.schema)
+            catalog.repoint(self.spark, self.name, location, version.schema)
             return
         if "." in self.name:
             catalog.create_schema(self.spark, self.name.rpartition(".")[0], str(self.path.parent))
-        catalog.register_folder(
-            self.spark, self.name, str(location), version.schema, self._read_options()
-        )
+        options = self._read_options()
+        catalog.register_folder(self.spark, self.name, location, version.schema, options)
 
     def _publish(
         self,
@@ -214,12 +213,13 @@ class Table:
             metrics=metrics.get if metrics else {},
         )
         self.commits.write(version.number, asdict(version))
+        size = sum(folder.size for folder in added)
+        logger.info("%s: version %d, %s of %d bytes", self.label, version.number, kind, size)
         self.register(version)
 
     def _write(self, rows: DataFrame, write: str, schema: str) -> list[Folder]:
-        target = self._data / write
-        rows.write.parquet(str(target), partitionBy=self.partition_by)
-        names = [f"{write}/{part}" for part in target.names()] if self.partition_by else [write]
+        rows.write.parquet(str(self._data / write), partitionBy=self.partition_by)
+        names = self._folder_names(write)
         return [Folder(name, schema, (self._data / name).size()) for name in names]
 
     def _widened(self, base: Version, written: str) -> str:
@@ -233,6 +233,21 @@ class Table:
             )
         return StructType(list((stored | new).values())).toDDL()
 
+    def _location(self, version: Version) -> StorePath:
+        """A version as one path: a plain folder if it is one whole write, or else a pattern."""
+        if not version.folders:
+            return (self._data / "empty").make_folder()
+        names = []
+        for write in sorted({folder.write for folder in version.folders}):
+            used = [folder.name for folder in version.folders if folder.write == write]
+            names += [write] if len(used) == len(self._folder_names(write)) else used
+        return self._data / glob_of(names)
+
+    def _folder_names(self, write: str) -> list[str]:
+        if not self.partition_by:
+            return [write]
+        return [f"{write}/{partition}" for partition in (self._data / write).names()]
+
     def _read_options(self) -> dict[str, str]:
         # Partitions of one table lie under several write folders, which Spark must be told.
         if not self.partition_by:

@@ -68,7 +68,7 @@ class Version:
 
     def folders_of(self, partitions: Iterable[object]) -> list[Folder]:
         """The folders that hold the given values of the partition column."""
-        wanted = {NULL_PARTITION if value is None else str(value) for value in partitions}
+        wanted = set(map(_as_written, partitions))
         return [folder for folder in self.folders if folder.partition in wanted]
 
     def folders_except(self, others: Collection[Folder]) -> list[Folder]:
@@ -91,3 +91,10 @@ class Version:
                 break
             del sizes[write]
         return [folder for folder in self.folders if folder.write in sizes]
+
+
+def _as_written(value: object) -> str:
+    """A partition value as Spark spells it in a folder's name."""
+    if value is None:
+        return NULL_PARTITION
+    return str(value).lower() if isinstance(value, bool) else str(value)
