@@ -3,8 +3,11 @@
 import pytest
 
 from tests.expected import assert_rows
+from tests.feeds import customer, customer_rows, order, order_rows
+from tillstar.analytics.sales import largest_orders
 from tillstar.plans import customers, orders, products
 from tillstar.plans.repairs import consolidate_customer_keys
+from tillstar.plans.silver import clean_customers
 from tillstar.queries.feeds import cleaned, stored_key_maps
 from tillstar.sources.archive import read_feed
 
@@ -43,3 +46,13 @@ def test_consolidating_keys_leaves_every_order_with_its_customer(adopted):
     assert not consolidate_customer_keys(adopted).isEmpty()
     assert_rows(orders_with_customer(), before)
     assert consolidate_customer_keys(adopted).isEmpty()
+
+
+@pytest.mark.parametrize("superseded", [1, 50])
+def test_superseded_rows_never_crowd_out_the_largest_orders(spark, superseded):
+    corrected = [order("fell", n, amount=900.0) for n in range(superseded)]
+    current = [order(f"o{n}", 100 + n, amount=float(n)) for n in range(30)]
+    sales = order_rows(spark, *corrected, order("fell", 99, amount=1.0), *current)
+    buyers = clean_customers(customer_rows(spark, customer("c", 1)))
+    top = largest_orders(sales, buyers, 2).select("place", "order_id", "full_name")
+    assert top.collect() == [(1, "o29", "Ann Lee"), (2, "o28", "Ann Lee")]

@@ -1,6 +1,7 @@
 """Estimates against exact figures, and models against what really happened."""
 
 from collections import Counter, defaultdict
+from datetime import date
 
 import numpy as np
 import pytest
@@ -10,6 +11,8 @@ from tests.expected import assert_matches_sql, assert_rows, connect
 from tests.feeds import customer, customer_rows, order, order_rows, product, product_rows
 from tillstar.analytics.customers import identity_clusters
 from tillstar.models.recommendations import RANGE_WEIGHTS, recommend
+from tillstar.models.segments import value_segments
+from tillstar.plans.silver import clean_orders
 from tillstar.queries import models, reports, with_shared_terms
 from tillstar.queries.feeds import cleaned
 
@@ -67,6 +70,15 @@ def test_segments_are_compact_and_customers_lie_nearest_their_own(spark, archive
     assert ((points - means[segments]) ** 2).sum() <= 0.5 * (points**2).sum()
 
 
+@pytest.mark.parametrize("kinds", [1, 2, 5])
+def test_few_kinds_of_customer_get_a_segment_each(spark, kinds):
+    amounts = [10.0**kind for kind in range(kinds)] + [1.0] * 200
+    sales = [order(f"o{n}", n, customer_id=f"c{n}", amount=a) for n, a in enumerate(amounts)]
+    segments = value_segments(clean_orders(order_rows(spark, *sales)), date(2025, 1, 1), count=5)
+    best_first = [(10.0**kind, kinds - kind) for kind in range(kinds)]
+    assert_rows(segments.select("revenue", "segment").distinct(), best_first)
+
+
 def test_repeat_purchases_are_predicted_better_than_by_any_constant(spark, archive):
     result = models.repeat_purchase_model(spark, archive).toArrow()
     outcomes = """

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.rescued import RESCUED, rescued_names, rescued_text
+from tillstar.functions.rescued import RESCUED, rescued_keys, rescued_text
 from tillstar.functions.text import plain_number_sql
 from tillstar.functions.times import utc_date, utc_year
 from tillstar.operators.scd1 import change_log
@@ -113,7 +113,7 @@ def corrections(orders: DataFrame) -> DataFrame:
 
 def rescued_fields(bronze: DataFrame) -> DataFrame:
     """How often, in how many files and when each field was rescued; unreadable text has no name."""
-    names = F.coalesce(rescued_names(), F.array(F.lit(None).cast("string")))
+    names = F.coalesce(rescued_keys(), F.array(F.lit(None).cast("string")))
     return (
         bronze.where(F.col(RESCUED).isNotNull())
         .select(F.explode(names).alias("field_name"), "source_file", "loaded_at")

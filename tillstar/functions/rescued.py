@@ -1,7 +1,8 @@
 """Read the column in which ingestion keeps what did not fit the schema.
 
 `_rescued_data` is a JSON object of the misfit fields, with the record's file as `_file_path`.
-A record that is no JSON object is kept in it whole, as `_broken_record`.
+A record that is no JSON object is kept in it whole, as `_broken_record`. A field that is itself
+named like one of these notes gets one more underscore.
 """
 
 from pyspark.sql import Column
@@ -13,12 +14,21 @@ from tillstar.functions.sql import literal, quoted
 RESCUED = "_rescued_data"
 FILE = "_file_path"
 BROKEN = "_broken_record"
+NOTES = (BROKEN, RESCUED, FILE)
+NOTE_LIKE = f"_*(?:{'|'.join(NOTES)})"
+
+
+def rescued_keys() -> Column:
+    """The sorted keys of the rescued object but `FILE`; null if the text is no JSON object."""
+    keys = f"map_keys({_parsed_sql('map<string,string>')})"
+    return F.expr(f"sort_array(array_except({keys}, array('{FILE}')))")
 
 
 def rescued_names() -> Column:
-    """The sorted names of the rescued fields; null if the text is null or no JSON object."""
-    names = f"map_keys({_parsed_sql('map<string,string>')})"
-    return F.expr(f"sort_array(array_except({names}, array('{FILE}', '{BROKEN}')))")
+    """The sorted names of the fields that ingestion rescued, as their record spelled them."""
+    fields = F.array_except(rescued_keys(), F.lit(list(NOTES)))
+    spelled = F.transform(fields, lambda key: F.regexp_replace(key, rf"^_({NOTE_LIKE})\z", "$1"))
+    return F.sort_array(spelled)
 
 
 def is_broken() -> Column:

@@ -19,7 +19,7 @@ def repeat_purchase_scores(orders: DataFrame, as_of: date, horizon_months: int)
     """For each customer with orders before `as_of`: the `probability` of one within the horizon.
 
     The model learns from the cut-off one horizon earlier, whose outcome is known by `as_of`.
-    `bought` is what really happened afterwards; it is there to judge the model and never feeds it.
+    `bought` is what really happened afterwards; it is there to test the model and never feeds it.
     """
     examples = materialize(_examples(orders, as_of, horizon_months))
     probability = _learn(examples.where(F.col("cut_off") < as_of)).alias("probability")

@@ -62,7 +62,8 @@ def _finite(name: str) -> Column:
 def _centres(points: DataFrame, count: int) -> list[Point]:
     """`count` centres that each have a member, or as many as there are distinct points."""
     vectors = points.select(array_to_vector("point").alias("features"))
-    model = KMeans(k=count, seed=1, maxIter=100, tol=0.005).fit(vectors)
+    # The default solver fails if it is seeded with fewer than `count` distinct points.
+    model = KMeans(k=count, seed=1, maxIter=100, tol=0.005, solver="row").fit(vectors)
     learned = [centre.tolist() for centre in model.clusterCenters()]
     in_use = points.select(_nearest(learned)).distinct().collect()
     centres = [learned[number - 1] for (number,) in in_use]
