@@ -57,18 +57,18 @@ def test_plain_files_with_columns_of_their_own_reach_gold(spark, lake, frame, id
     people = f"customer_id {id_type}, first_name string, last_name string, email string"
     goods = f"product_id {id_type}, product_name string, price double"
     ids = ", ".join(f"{name} {id_type}" for name in ("order_id", "customer_id", "product_id"))
-    sales = f"{ids}, order_date date, total_amount double"
+    sales = f"{ids}, order_date date"
     sale = (id_, id_, id_, day(5).date())
     deliveries = [
         {
             "customers": frame(people, (id_, "Ann", "Lee", "ann@old.example")),
             "products": frame(goods, (id_, "Lamp", 10.0)),
-            "orders": frame(sales, (*sale, 10.0)),
+            "orders": frame(f"{sales}, total_amount bigint", (*sale, 10)),
         },
         {
             "customers": frame(f"{people}, tier int", (id_, "Ann", "Lee", "ann@new.example", 2)),
             "products": frame(f"{goods}, colour string", (id_, "Lamp", 20.0, "red")),
-            "orders": frame(f"{sales}, channel string", (*sale, 8.0, "web")),
+            "orders": frame(f"{sales}, total_amount double, channel string", (*sale, 8.0, "web")),
         },
     ]
     for delivery in deliveries:

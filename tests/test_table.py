@@ -82,6 +82,17 @@ def test_a_table_is_found_by_its_folder_or_its_name(spark, lake, frame):
         Table.by_path(spark, str(lake.root))
 
 
+def test_columns_change_type_only_where_no_value_is_lost(spark, lake, frame):
+    table = lake.table("silver", "fees", "part")
+    table.append(frame("fee bigint, wrap string, part int", (4, None, 1)))
+    table.append(frame("fee double, wrap boolean, part int", (4.5, True, 2)))
+    table.append(frame("fee int, part int", (5, 2)))
+    with pytest.raises(ValueError, match="holds fee as double"):
+        table.append(frame("fee string, part int", ("free", 1)))
+    for rows in (table.read(), spark.table(table.name)):
+        assert_rows(rows, [(4.0, None, 1), (4.5, True, 2), (5.0, None, 2)])
+
+
 def test_a_partitioned_table_can_become_empty(lake, frame):
     table = lake.table("silver", "numbers", "part")
     table.create(frame("id int, part int", (1, 1)))

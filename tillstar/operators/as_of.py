@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.ordered import ordered_groups
 from tillstar.operators.scd2 import END, START
-from tillstar.operators.skew import lookup_join
+from tillstar.operators.skew import fits_broadcast, lookup_join
 from tillstar.sources.scratch import materialize
 
 FANOUT = 32
@@ -42,7 +42,7 @@ def as_of_lookup(
     )
     at = F.col(time)
     covers = (F.col(START) <= at) & _before(at, "_until")
-    # Skew is judged per block, so a salted join repeats one block and never a whole history.
+    # Skew is measured per block, so a salted join repeats one block and never a whole history.
     block = [*keys, "_block"]
 
     def descend(frame: DataFrame, level: DataFrame, measured: DataFrame) -> DataFrame:
@@ -76,7 +76,8 @@ def _upper_levels(versions: DataFrame, keys: Sequence[str], fanout: int) -> list
         .agg(F.min(START).alias(START), F.max_by("_until", START).alias("_until"))
         .withColumn("_block", F.expr(f"_own DIV {fanout}"))
     )
-    return [blocks.where(F.col("_size") == size) for size in reversed(sizes)]
+    levels = (blocks.where(F.col("_size") == size) for size in reversed(sizes))
+    return [level if fits_broadcast(level) else materialize(level) for level in levels]
 
 
 def _before(time: Column, end: str) -> Column:

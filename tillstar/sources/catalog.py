@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 from tillstar.functions.sql import literal, quoted
-from tillstar.sources.frames import parse_schema
+from tillstar.sources.frames import column_types
 
 
 def create_schema(spark: SparkSession, name: str, location: str) -> None:
@@ -37,14 +37,25 @@ def location_of(spark: SparkSession, name: str) -> str:
     return json.loads(description)["location"]
 
 
-def repoint(spark: SparkSession, name: str, location: str, schema: str) -> None:
-    """Switch a table name to other files in one step, after adding the columns it lacks."""
-    known = {row.col_name for row in spark.sql(f"SHOW COLUMNS IN {name}").collect()}
-    added = [
-        f"{quoted(field.name)} {field.dataType.simpleString()}"
-        for field in parse_schema(schema)
-        if field.name not in known
-    ]
-    if added:
+def repoint(spark: SparkSession, name: str, location: str, schema: str) -> bool:
+    """Switch a table name to other files in one step, after adding the columns it lacks.
+
+    Returns False, having done nothing, if a column has another type: Spark cannot alter that.
+    """
+    known = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE {name}").collect()}
+    wanted = column_types(schema)
+    # Long nested types are described in short, so only the outer type is compared.
+    shared = known.keys() & wanted.keys()
+    if any(known[column].split("<")[0] != wanted[column].split("<")[0] for column in shared):
+        return False
+    if added := [f"{quoted(column)} {wanted[column]}" for column in wanted if column not in known]:
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(added)})")
     spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(location)}")
+    return True
+
+
+def unregister(spark: SparkSession, name: str) -> None:
+    """Remove a name from the catalog. A managed table is refused, as its files would go with it."""
+    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} is not an external table")
+    spark.sql(f"DROP TABLE {name}")

@@ -6,7 +6,7 @@ from functools import lru_cache, reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
 from tillstar.functions.sql import quoted
 
@@ -17,6 +17,16 @@ def parse_schema(schema: str) -> tuple[StructField, ...]:
     return tuple(StructType.fromDDL(schema))
 
 
+def column_types(schema: str) -> dict[str, str]:
+    """The type of each column of a schema, both written in SQL."""
+    return types_of(parse_schema(schema))
+
+
+def types_of(fields: Iterable[StructField]) -> dict[str, str]:
+    """The SQL type of each field."""
+    return {field.name: type_sql(field.dataType) for field in fields}
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Rows as a DataFrame. Through Arrow they become part of the plan and need no Python worker."""
     fields = StructType(list(parse_schema(schema)))
@@ -43,10 +53,10 @@ def with_columns_of(rows: DataFrame, other: DataFrame) -> DataFrame:
 
 def aligned(rows: DataFrame, schema: str) -> DataFrame:
     """Rows in exactly the columns and types of `schema`, with nulls for the columns they lack."""
-    wanted = [(field.name, field.dataType.simpleString()) for field in parse_schema(schema)]
-    if rows.dtypes == wanted:
+    wanted = list(column_types(schema).items())
+    present = types_of(rows.schema)
+    if list(present.items()) == wanted:
         return rows
-    present = dict(rows.dtypes)
 
     def value(name: str, data_type: str) -> str:
         if present.get(name) == data_type:
@@ -54,3 +64,16 @@ def aligned(rows: DataFrame, schema: str) -> DataFrame:
         return f"CAST({quoted(name) if name in present else 'NULL'} AS {data_type}) {quoted(name)}"
 
     return rows.selectExpr([value(*column) for column in wanted])
+
+
+def type_sql(data_type: DataType) -> str:
+    """Like `simpleString`, but nested field names are quoted, so that any of them parses again."""
+    match data_type:
+        case StructType():
+            fields = (f"{quoted(field.name)}:{type_sql(field.dataType)}" for field in data_type)
+            return f"struct<{','.join(fields)}>"
+        case ArrayType():
+            return f"array<{type_sql(data_type.elementType)}>"
+        case MapType():
+            return f"map<{type_sql(data_type.keyType)},{type_sql(data_type.valueType)}>"
+    return data_type.simpleString()

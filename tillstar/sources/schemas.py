@@ -5,11 +5,12 @@ from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Self
 
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType
 
 from tillstar.functions.json_fields import NESTED
 from tillstar.functions.text import WHOLE_TYPES
 from tillstar.sources.files import Journal, StorePath
+from tillstar.sources.frames import column_types, type_sql
 
 NUMBER_TYPES = (*WHOLE_TYPES, "float", "double")
 MAX_COLUMNS = 1_000
@@ -71,8 +72,8 @@ class TrackedSchema:
     @classmethod
     def declared(cls, schema: str | None) -> Self:
         """A schema that is given in SQL instead of being inferred."""
-        columns = StructType.fromDDL(schema) if schema else []
-        return cls({f.name: TrackedField(takes=f.dataType.simpleString()) for f in columns})
+        types = column_types(schema) if schema else {}
+        return cls({name: TrackedField(takes=data_type) for name, data_type in types.items()})
 
     @property
     def columns(self) -> dict[str, TrackedField]:
@@ -88,7 +89,7 @@ class TrackedSchema:
         """This schema with the types of some fields fixed, whatever the files give them."""
         fields = dict(self.fields)
         for name, hint in hints.items():
-            takes = DataType.fromDDL(hint).simpleString()
+            takes = type_sql(DataType.fromDDL(hint))
             fields[name] = replace(fields.get(name, TrackedField()), takes=takes, is_hinted=True)
         return replace(self, fields=fields)
 

@@ -16,11 +16,12 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tillstar.functions.sql import column, quoted
 from tillstar.sources import catalog
 from tillstar.sources.files import Journal, StorePath, glob_escaped, glob_of
-from tillstar.sources.frames import aligned, empty_frame, parse_schema, union_all
+from tillstar.sources.frames import aligned, column_types, empty_frame, union_all
+from tillstar.sources.schemas import NUMBER_TYPES, widened
 from tillstar.sources.versions import Commit, Folder, Progress, Version
 
 # Over how many writes a table may be spread. A catalog keeps the list in a column of limited width.
@@ -153,7 +154,7 @@ class Table:
         """
         base = self.version()
         if base.covers(progress):
-            self.register(base)
+            self._announce(base)
             return None
         if small := base.worth_folding(MAX_REGISTERED_WRITES if self.name else MAX_WRITES):
             partition = [self.partition_by] if self.partition_by else []
@@ -178,8 +179,9 @@ class Table:
             return
         location = str(self._location(version))
         if self.spark.catalog.tableExists(self.name):
-            catalog.repoint(self.spark, self.name, location, version.schema)
-            return
+            if catalog.repoint(self.spark, self.name, location, version.schema):
+                return
+            catalog.unregister(self.spark, self.name)
         if "." in self.name:
             catalog.create_schema(self.spark, self.name.rpartition(".")[0], str(self.path.parent))
         options = self._read_options()
@@ -199,7 +201,7 @@ class Table:
             raise FileExistsError(f"the name {self.name} belongs to a table in another folder")
         kept = base.folders_except(replaced)
         written = rows.schema.toNullable().toDDL()
-        schema = self._widened(base, written) if kept or is_registered else written
+        schema = self._widened(base, kept, written) if kept or is_registered else written
         write = uuid4().hex[:12]
         added = self._write(rows, write, written)
         version = Version(
@@ -215,23 +217,34 @@ class Table:
         self.commits.write(version.number, asdict(version))
         size = sum(folder.size for folder in added)
         logger.info("%s: version %d, %s of %d bytes", self.label, version.number, kind, size)
-        self.register(version)
+        self._announce(version)
+
+    def _announce(self, version: Version) -> None:
+        """Register a version. A catalog knows one type per column, so older files are converted."""
+        if self.name and (outdated := version.with_older_types()):
+            self.rewrite(version, outdated, self.read(version, outdated))
+        else:
+            self.register(version)
 
     def _write(self, rows: DataFrame, write: str, schema: str) -> list[Folder]:
         rows.write.parquet(str(self._data / write), partitionBy=self.partition_by)
         names = self._folder_names(write)
         return [Folder(name, schema, (self._data / name).size()) for name in names]
 
-    def _widened(self, base: Version, written: str) -> str:
+    def _widened(self, base: Version, kept: Collection[Folder], written: str) -> str:
+        """A schema for the kept and the new rows. Only numbers and empty columns change type."""
         if written == base.schema:
             return written
-        stored, new = ({f.name: f for f in parse_schema(ddl)} for ddl in (base.schema, written))
-        retyped = [name for name, f in new.items() if stored.get(name, f).dataType != f.dataType]
-        if retyped and self.name:
-            raise ValueError(
-                f"{retyped} changed type: drop the name {self.name}, then overwrite the table"
-            )
-        return StructType(list((stored | new).values())).toDDL()
+        types = column_types(base.schema)
+        for name, new in column_types(written).items():
+            stored = types.get(name, new)
+            if stored == new or {stored, new} <= set(NUMBER_TYPES):
+                types[name] = widened(stored, new)
+            elif self.read(base, kept).where(column(name).isNotNull()).isEmpty():
+                types[name] = new
+            else:
+                raise ValueError(f"{self.label} holds {name} as {stored}, so it cannot take {new}")
+        return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in types.items())
 
     def _location(self, version: Version) -> StorePath:
         """A version as one path: a plain folder if it is one whole write, or else a pattern."""

@@ -7,6 +7,8 @@ from enum import StrEnum
 from typing import NamedTuple, Self
 from urllib.parse import unquote
 
+from tillstar.sources.frames import column_types
+
 # How far each input has been applied, by the input's name: a batch id or a version number.
 Progress = Mapping[str, int]
 
@@ -75,6 +77,11 @@ class Version:
         """The folders that are not among the given ones."""
         return sorted(set(self.folders) - set(others))
 
+    def with_older_types(self) -> list[Folder]:
+        """The folders that were written before one of their columns changed its type."""
+        types = column_types(self.schema).items()
+        return [f for f in self.folders if not column_types(f.schema).items() <= types]
+
     def worth_folding(self, max_writes: int) -> list[Folder]:
         """The folders to rewrite as one, once the table is spread over too many writes.
 
