@@ -10,6 +10,7 @@ from tillstar.operators.as_of import FANOUT, as_of_lookup
 from tillstar.operators.components import connected_components
 from tillstar.operators.sieve import WORDS_SETTING, sieve
 from tillstar.operators.skew import heavy_keys, lookup_join
+from tillstar.operators.star import KeyMap, with_keys
 
 
 @pytest.fixture
@@ -60,6 +61,15 @@ def test_the_sieve_shuffles_only_its_bit_set(spark):
     assert plan.count("hashpartitioning(") == plan.count("hashpartitioning(_word") == 1
 
 
+@pytest.mark.usefixtures("at_scale")
+def test_a_small_batch_draws_only_its_own_ids_from_a_large_dimension(spark, frame):
+    dimension = spark.range(50_000).selectExpr("id DIV 2 AS id", "id AS key")
+    key_map = KeyMap.of_surrogates(dimension, "id", "key")
+    batch = frame("id bigint", (7,), (7,), (-1,), (None,))
+    assert key_map.pairs(batch).count() < 10
+    assert_rows(with_keys(batch, [key_map]), [(7, 14), (7, 14), (-1, None), (None, None)])
+
+
 @pytest.mark.usefixtures("either_scale")
 @pytest.mark.parametrize("fanout", [3, FANOUT])
 def test_as_of_lookup_equals_a_search_through_all_versions(frame, fanout):

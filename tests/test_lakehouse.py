@@ -1,5 +1,10 @@
 """The whole flow on a few made-up rows, called from Python and from the command line."""
 
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
 from tests.expected import assert_rows, day
@@ -132,10 +137,23 @@ def test_commands_load_a_lake_and_answer_sql_about_it(spark, lake, tmp_path, cap
     assert "first-order" in capsys.readouterr().out
 
 
-def test_commands_list_the_queries_and_write_a_result(spark, awkward_archive, tmp_path, capsys):
+def test_the_list_command_describes_every_query(capsys):
     main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(all_queries())
-    output = str(tmp_path / "result")
-    main(["query", "customer_domain_counts", awkward_archive, "--output", output])
-    direct = all_queries()["customer_domain_counts"](spark, awkward_archive)
-    assert_rows(spark.read.parquet(output), direct)
+
+
+def test_a_query_leaves_its_result_and_none_of_its_working_files(spark, awkward_archive, tmp_path):
+    shared, output = tmp_path / "shared", str(tmp_path / "result")
+    (shared / "of-another-job").mkdir(parents=True)
+    submit = f"--conf spark.checkpoint.dir={shared} pyspark-shell"
+    command = ["query", "silver_regions", awkward_archive, "--output", output]
+    subprocess.run(
+        [sys.executable, "-m", "tillstar", *command],
+        cwd=Path(__file__).parents[1],
+        env={**os.environ, "PYSPARK_SUBMIT_ARGS": submit},
+        capture_output=True,
+        check=True,
+        timeout=300,
+    )
+    assert (shared / "of-another-job").exists() and not list(shared.rglob("tillstar-*"))
+    assert_rows(spark.read.parquet(output), all_queries()["silver_regions"](spark, awkward_archive))

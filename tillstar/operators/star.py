@@ -1,7 +1,7 @@
 """Facts: put dimension keys in place of natural ids, never losing or multiplying a row."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 from typing import Self
@@ -9,33 +9,41 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.skew import lookup_join
+from tillstar.operators.sieve import sieve
+from tillstar.operators.skew import fits_broadcast, lookup_join
 from tillstar.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class KeyMap:
-    """A dimension's `key` for each `natural` id, as `pairs` with one row per id."""
+    """How a fact finds a dimension's `key` by its `natural` id. `entries` may repeat an id."""
 
     natural: str
     key: str
-    pairs: DataFrame
+    entries: DataFrame
 
     @classmethod
     def of_surrogates(cls, dimension: DataFrame, natural: str, key: str) -> Self:
         """For a dimension with keys of its own. An id that stands under several gets the lowest."""
-        known = dimension.where(F.col(natural).isNotNull())
-        return cls(natural, key, known.groupBy(natural).agg(F.min(key).alias(key)))
+        return cls(natural, key, dimension.select(natural, key))
 
     @classmethod
     def of_ids(cls, dimension: DataFrame, natural: str, key: str) -> Self:
         """For a dimension whose key is the id itself, however many versions it has."""
-        ids = dimension.select(natural).where(F.col(natural).isNotNull()).distinct()
-        return cls(natural, key, ids.withColumn(key, F.col(natural)))
+        return cls(natural, key, dimension.select(natural))
 
-    def prepared(self) -> Self:
-        """The same map with its pairs computed once, for a dimension that many batches look up."""
-        return replace(self, pairs=materialize(self.pairs))
+    def pairs(self, wanted: DataFrame | None = None) -> DataFrame:
+        """Each id once, with its key.
+
+        Given a column of `wanted` ids, most others may be left out. That keeps a small batch from
+        shuffling a large dimension.
+        """
+        known = self.entries.where(F.col(self.natural).isNotNull())
+        if wanted is not None and not fits_broadcast(known):
+            known = sieve(known, wanted.toDF(self.natural)).candidates
+        if self.key in known.columns:
+            return known.groupBy(self.natural).agg(F.min(self.key).alias(self.key))
+        return known.distinct().withColumn(self.key, F.col(self.natural))
 
     @property
     def waiting(self) -> str:
@@ -55,10 +63,11 @@ def with_keys(
     rows: DataFrame, key_maps: Sequence[KeyMap], skew_of: DataFrame | None = None
 ) -> DataFrame:
     """Add each dimension's key; it is null for a null or unknown id."""
-    measured = rows if skew_of is None else skew_of
+    keyed, measured = rows, rows if skew_of is None else skew_of
     for key_map in key_maps:
-        rows = lookup_join(rows, key_map.pairs, [key_map.natural], skew_of=measured)
-    return rows
+        pairs = key_map.pairs(rows.select(key_map.natural))
+        keyed = lookup_join(keyed, pairs, [key_map.natural], skew_of=measured)
+    return keyed
 
 
 def build_fact(
@@ -80,10 +89,13 @@ def build_fact(
 def resolve_waiting(fact: DataFrame, key_maps: Sequence[KeyMap]) -> DataFrame:
     """The fact rows for which an awaited dimension row has arrived, with its key filled in."""
     waiting = fact.where(reduce(or_, (F.col(m.waiting).isNotNull() for m in key_maps)))
+    if not all(fits_broadcast(key_map.entries) for key_map in key_maps):
+        # The lookups then read these few rows several times, and need to know how few they are.
+        waiting = materialize(waiting)
     rows = waiting.withColumn("_resolved", F.lit(False))
     found = F.col("_found")
     for key_map in key_maps:
-        pairs = key_map.pairs.toDF(key_map.waiting, "_found")
+        pairs = key_map.pairs(waiting.select(key_map.waiting)).toDF(key_map.waiting, "_found")
         filled = {
             key_map.key: F.coalesce(F.col(key_map.key), found),
             key_map.waiting: F.when(found.isNull(), F.col(key_map.waiting)),

@@ -32,7 +32,7 @@ def consolidate_customer_keys(lake: RetailLake) -> DataFrame:
     Returns each `retired_key` with its `customer_id` and `surviving_key`.
     """
     key, stored = customers.KEY, lake.dim_customers.read()
-    lowest = customers.customer_keys(stored).pairs.withColumnRenamed(key, "surviving_key")
+    lowest = customers.customer_keys(stored).pairs().withColumnRenamed(key, "surviving_key")
     with_lowest = lookup_join(stored.select(customers.ID, key), lowest, [customers.ID], "inner")
     retired = materialize(with_lowest.where(F.col(key) != F.col("surviving_key")))
 

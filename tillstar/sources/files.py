@@ -41,6 +41,12 @@ class StorePath:
         self._store.mkdirs(self._path)
         return self
 
+    def make_temporary_folder(self, prefix: str) -> "StorePath":
+        """Make a new folder inside this one, which alone is removed when the application ends."""
+        folder = (self / f"{prefix}-{uuid4().hex}").make_folder()
+        self._store.deleteOnExit(folder._path)
+        return folder
+
     def names(self) -> list[str]:
         """The entries of this folder, without hidden ones such as `_SUCCESS`."""
         if not self.exists():

@@ -32,7 +32,7 @@ class Lake:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
-        """A new, empty lake in the shared checkpoint folder, with catalog names of its own."""
+        """A new, empty lake with catalog names of its own, kept until the application ends."""
         return cls(spark, str(scratch_folder(spark, "lake")), f"lake_{uuid4().hex[:12]}")
 
     def source(self, dataset: str) -> StorePath:

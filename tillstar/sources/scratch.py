@@ -9,10 +9,17 @@ from tillstar.sources.files import StorePath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folder that each application has made for itself, by its id and the shared folder.
+_own_folders: dict[tuple[str, str], str] = {}
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> StorePath:
-    """A new path inside the cluster's shared checkpoint folder."""
-    return StorePath(spark, _shared_folder(spark)) / f"{purpose}-{uuid4().hex[:16]}"
+    """A new path inside the cluster's shared checkpoint folder, kept until the application ends."""
+    shared = _shared_folder(spark)
+    owner = spark.sparkContext.applicationId, shared
+    if owner not in _own_folders:
+        _own_folders[owner] = str(StorePath(spark, shared).make_temporary_folder("tillstar"))
+    return StorePath(spark, _own_folders[owner]) / f"{purpose}-{uuid4().hex[:16]}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
