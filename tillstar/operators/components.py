@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.skew import lookup_join
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,7 +23,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     links = materialize(links.distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        before, moved = links, materialize(_large_star(links))
+        links = materialize(_small_star(moved))
+        release(before, moved)
     return links
 
 

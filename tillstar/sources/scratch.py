@@ -1,16 +1,24 @@
 """Working space that every executor can reach and that survives the loss of any of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.jvm import file_system, hadoop_path
 from tillstar.sources.files import StorePath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # The folder that each application has made for itself, by its id and the shared folder.
 _own_folders: dict[tuple[str, str], str] = {}
+# Only paths that `materialize` made up and wrote are listed here, and only these are removed.
+_copies: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame] | None] = ContextVar("working_copies", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> StorePath:
@@ -30,7 +38,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = str(scratch_folder(rows.sparkSession, "step"))
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    copy = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _copies[copy] = path
+    if (scope := _scope.get()) is not None:
+        scope.append(copy)
+    return copy
+
+
+def release(*copies: DataFrame) -> None:
+    """Free what `materialize` returned and nothing reads any more. Other frames are left alone."""
+    for copy in copies:
+        if path := _copies.pop(copy, None):
+            spark = copy.sparkSession
+            file_system(spark, path).delete(hadoop_path(spark, path), True)
+
+
+@contextmanager
+def working_copies() -> Iterator[None]:
+    """Free all copies that are made inside the block when it ends, as after a stream's batch."""
+    made: list[DataFrame] = []
+    outer = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        release(*made)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -40,5 +72,4 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir("file://" + tempfile.mkdtemp(prefix="tillstar-"))
-    return context.getCheckpointDir()
+    return "file://" + tempfile.gettempdir()

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -11,9 +12,9 @@ MAX_PARALLEL_JOBS = 8
 
 def map_together(job: Callable, items: Iterable) -> list:
     """Run `job` for all items at once. All of them finish before the first failure is raised."""
-    spark = SparkSession.active()
+    job = inheritable_thread_target(SparkSession.active())(job)
     with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [pool.submit(copy_context().run, job, item) for item in items]
     return [future.result() for future in running]
 
 
