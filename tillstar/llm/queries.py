@@ -8,12 +8,34 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.bpe import Vocabulary, encode_documents
 from tillstar.llm.decontamination import find_contamination
+from tillstar.llm.html_extraction import extract_main_text
+from tillstar.llm.licenses import scan_licenses
 from tillstar.llm.line_dedup import dedup_lines
+from tillstar.llm.pii import find_personal_data
+from tillstar.llm.pii_labelers import KINDS
+from tillstar.llm.quality_classifier import score_documents, train_quality_model
 from tillstar.llm.quality_rules import judge_documents
 from tillstar.llm.simhash import near_duplicate_groups
 from tillstar.sources.archive import read_feed
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+FOLDS = 5
+MIN_QUALITY_SCORE = 0.3
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's learned quality score. The labels of one fold in five are never seen."""
+    docs, labels = read_feed(spark, tables, "documents"), read_feed(spark, tables, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
+    training = labels.where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    return score_documents(docs, train_quality_model(docs, training)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= MIN_QUALITY_SCORE).cast("int").alias("predicted"),
+        "n_passages",
+        "top_passage",
+    )
 
 
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
@@ -31,6 +53,11 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Every page's article as plain text, without the furniture around it."""
+    return extract_main_text(read_feed(spark, tables, "pages"))
+
+
 def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of every document lie in benchmark passages, and of which items."""
     docs, benchmark = read_feed(spark, tables, "documents"), read_feed(spark, tables, "benchmark")
@@ -44,6 +71,36 @@ def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of the certain ones."""
+    certain = F.filter("spans", lambda span: span.certain)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        return F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.stop))
+
+    return find_personal_data(read_feed(spark, tables, "documents")).select(
+        "doc_id",
+        *(count(kind.name).alias(f"n_{kind.name}") for kind in KINDS if kind.certain),
+        _digest(listed(certain), ",").alias("base_sha256"),
+        F.array_join(listed(F.col("spans")), ",").alias("spans"),
+    )
+
+
+def license_notices(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's licenses, and where each notice stands, as license:start:stop in words."""
+    places = F.transform("notices", lambda at: F.concat_ws(":", at.license, at.start, at.stop))
+    return scan_licenses(read_feed(spark, tables, "documents")).select(
+        "doc_id",
+        F.size("notices").cast("long").alias("n_notices"),
+        F.array_join(F.sort_array(F.array_distinct("notices.license")), ",").alias("licenses"),
+        F.array_join(places, ",").alias("notices"),
+        F.array_min("notices.containment").alias("least_containment"),
+    )
+
+
 def token_digests(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of their decoded text."""
     docs = read_feed(spark, tables, "documents")
