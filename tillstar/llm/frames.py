@@ -45,3 +45,10 @@ def broadcast_if_few(copy: DataFrame) -> DataFrame:
     """
     allowed = broadcast_limit(copy.sparkSession) >= 0
     return F.broadcast(copy) if allowed and copy.count() <= MAX_BROADCAST_ROWS else copy
+
+
+def with_texts(findings: DataFrame, texts: DataFrame) -> DataFrame:
+    """Findings, one per `key`, with their texts. While they are few, no other text is shuffled."""
+    findings = materialize(findings)
+    wanted = texts.join(broadcast_if_few(findings.select("key")), "key", "left_semi")
+    return wanted.join(findings, "key")

@@ -14,7 +14,7 @@ from random import Random
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.llm.frames import broadcast_if_few, keyed_texts
+from tillstar.llm.frames import keyed_texts, with_texts
 from tillstar.llm.license_templates import TEMPLATES
 from tillstar.llm.text import indexes, let, words
 from tillstar.sources.scratch import materialize
@@ -195,7 +195,6 @@ def _verified(retrieved: DataFrame, texts: DataFrame, known: DataFrame) -> DataF
     """Each retrieved template with its exact `containment` in the words around its place."""
     place = F.struct("template", "length", "origin", "collisions")
     places = retrieved.groupBy("key").agg(F.collect_list(place).alias("places"))
-    wanted = texts.join(broadcast_if_few(materialize(places.select("key"))), "key", "left_semi")
 
     def around(tokens: Column, place: Column) -> Column:
         slack = F.floor(place["length"] / 4).cast("int")
@@ -213,7 +212,7 @@ def _verified(retrieved: DataFrame, texts: DataFrame, known: DataFrame) -> DataF
     own = F.array_distinct(let(_tokens(), lambda tokens: _shingles(tokens, _spelt)))
     contained = F.array_intersect("shingles", _shingles(F.col("nearby"), _spelt))
     return (
-        wanted.join(places, "key")
+        with_texts(places, texts)
         .select("key", F.inline(regions))
         .join(F.broadcast(known.select("template", "license", own.alias("shingles"))), "template")
         .withColumn("containment", F.size(contained) / F.size("shingles"))
