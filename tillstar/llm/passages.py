@@ -10,7 +10,7 @@ from tillstar.llm.batches import offsets_of
 PASSAGE_WORDS = 64
 WORD_BUCKETS = 128
 LONGEST_WORD = 16
-FEATURES = 256 + WORD_BUCKETS + LONGEST_WORD + 3
+FEATURES = 256 + WORD_BUCKETS + LONGEST_WORD + 4
 # A longer text is described piece by piece, which bounds memory; none of it is left out.
 PIECE_BYTES = 1 << 20
 
@@ -61,6 +61,7 @@ def _describe(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
         shares(np.repeat(passage, lengths), letters, 256),
         shares(passage, (words % WORD_BUCKETS).astype(np.int64), WORD_BUCKETS),
         shares(passage, np.minimum(lengths, LONGEST_WORD) - 1, LONGEST_WORD),
+        shares(passage, (words == np.roll(words, 1)) & (number > 0), 2)[:, 1:],
         shares(passage, _is_repeated(words, passage), 2)[:, 1:],
         shares(passage, _is_repeated(trigrams, text), 2)[:, 1:],
         np.log1p(np.bincount(passage, minlength=total))[:, None],
