@@ -64,17 +64,18 @@ def test_the_classifier_adds_spans_and_leaves_look_alikes(documents, rng):
         ("name", "Dear {},", "Maria Schmidt"),
         ("name", "the letter from {} came", "John Quill"),
         ("name", "the letter from {} came", "Ilse Miller"),
-        ("secret", 'token = "{}"', "0f3a" * 10),
+        ("secret", 'token for login = "{}"', "0f3a" * 10),
         ("local_phone", "call {} today", "(212) 555-0142"),
         ("national_id", "her SSN is {}.", "123-45-6789"),
         ("address", "she lives at {}, upstairs", "12 Elm Street"),
         ("iban", "to account {}.", "DE00 1234 5678 1234 5678 00"),
         ("phone", "call {} today", "+1 (212) 555-0142"),
     ] * 8
-    # No list has this name and no cue is near it, but it stands where names have stood.
-    personal.append(("name", "the letter from {} came", "Ilse Quill"))
-    harmless = ["under the General Public License", "commit " + "9b1c" * 10, "in 2024 New Rules"]
+    harmless = ["the General Public License", "commit or rev " + "9b1c" * 10, "in 2024 New Rules"]
     harmless = [*harmless, "order 000-00-0000", "version 1.2.3"] * 8 + [prose(rng)]
+    # All labelers abstain on these two, so only what the classifier has learned tells them apart.
+    personal.append(("secret", 'login = "{}"', "7d2e" * 10))
+    harmless.append("rev " + "7d2e" * 10)
     texts = [frame.format(value) for _, frame, value in personal] + harmless
     texts = [f"{sentence(rng, 12)} {text} {sentence(rng, 12)}" for text in texts]
     found = sorted(find_personal_data(documents(numbered(texts))).collect())

@@ -2,10 +2,11 @@
 
 Loose patterns propose spans, and a regex, a gazetteer and a context labeler vote on each.
 Expectation-maximisation estimates per kind how reliable each labeler is, which turns the votes
-into soft labels. These train the final span classifier, a naive Bayes model that also sees a
+into soft labels. These train the final span classifier, a logistic model that also sees a
 span's shape, words and neighbours, and so reaches spans that no list and no cue covers.
 
-The texts are read once and never shuffled. Only the counts of vote patterns are collected.
+The texts are read once and never shuffled. Reliabilities come from the votes on all candidates,
+and the classifier from a bounded sample in which rare patterns of votes are not drowned.
 """
 
 from collections import defaultdict
@@ -17,16 +18,18 @@ from pyspark.sql import functions as F
 from tillstar.llm.frames import keyed_texts
 from tillstar.llm.label_model import LabelModel
 from tillstar.llm.pii_labelers import CONTEXT_CHARS, KINDS, LABELERS, Kind
+from tillstar.llm.span_classifier import fit_weights, probability, span_features
 from tillstar.llm.text import let
+from tillstar.operators.ranking import top_k
 from tillstar.sources.scratch import materialize
 
-# Features are hashed into this many weights per kind, so the classifier can be broadcast.
-FEATURE_BUCKETS = 1 << 16
-# A feature counts as if it had also been seen so often at its kind's usual share.
-SMOOTHING = 2.0
+# The classifier learns from at most so many spans of each kind and pattern of votes.
+SPANS_PER_PATTERN = 1_000
 
 
-def find_personal_data(docs: DataFrame, kinds: Sequence[Kind] = KINDS) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, kinds: Sequence[Kind] = KINDS, spans_per_pattern: int = SPANS_PER_PATTERN
+) -> DataFrame:
     """Per input row: `doc_id` and `spans`, ordered by kind as listed and then by start.
 
     A span has `kind`, `start` and `stop` (code points from 0, without the last), `certain` and the
@@ -38,7 +41,8 @@ def find_personal_data(docs: DataFrame, kinds: Sequence[Kind] = KINDS) -> DataFr
     """
     proposed = materialize(keyed_texts(docs).select("key", _proposals(kinds).alias("proposals")))
     voted = materialize(_voted(proposed, kinds))
-    scored = _classified(voted.withColumn("label", _soft_label(fit_label_models(voted))))
+    weights = _train(voted, spans_per_pattern)
+    scored = voted.withColumn("probability", probability(F.col("features"), weights))
     name = F.array(*(F.lit(kind.name) for kind in kinds))[F.col("kind")].alias("kind")
     span = F.struct("kind", F.struct(name, "start", "stop", "certain", "probability").alias("span"))
     found = _accepted(scored).groupBy("key").agg(F.sort_array(F.collect_list(span)).alias("found"))
@@ -104,52 +108,19 @@ def _voted(proposed: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
             "stop",
             "votes",
             is_certain.alias("certain"),
-            _features(span, before, after).alias("features"),
+            span_features(number, F.col("votes"), span, before, after).alias("features"),
         )
     )
 
 
-def _features(span: Column, before: Column, after: Column) -> Column:
-    shape = span
-    for characters, sign in (r"\p{Lu}+", "A"), (r"\p{Ll}+", "a"), ("[0-9]+", "0"):
-        shape = F.regexp_replace(shape, characters, sign)
-    values = [
-        F.col("votes"),
-        F.left(shape, F.lit(8)),
-        F.substring_index(span, " ", 1),
-        F.substring_index(span, " ", -1),
-        F.lower(F.regexp_extract(before, r"(\p{L}*)\P{L}*$", 1)),
-        F.lower(F.regexp_extract(after, r"^\P{L}*(\p{L}*)", 1)),
-    ]
-    hashes = (F.xxhash64(F.lit(k), value) for k, value in enumerate(values))
-    return F.array(*(F.pmod(code, FEATURE_BUCKETS).cast("int") for code in hashes))
-
-
-def _soft_label(models: dict[int, LabelModel]) -> Column:
-    def log_odds(model: LabelModel) -> Column:
-        weights = zip(LABELERS, model.reliabilities)
-        terms = (F.col("votes")[name] * _logit(F.lit(right)) for name, right in weights)
-        return sum(terms, _logit(F.lit(model.share)))
-
-    by_kind = (F.when(F.col("kind") == kind, log_odds(model)) for kind, model in models.items())
-    return _sigmoid(F.coalesce(*by_kind, F.lit(0.0)))
-
-
-def _classified(labelled: DataFrame) -> DataFrame:
-    """Train naive Bayes on the soft labels of all candidates, and give each its `probability`."""
-    shares = materialize(labelled.groupBy("kind").agg(F.avg("label").alias("share")))
-    occurrences = labelled.join(F.broadcast(shares), "kind")
-    occurrences = occurrences.withColumn("feature", F.explode("features"))
-    share = F.col("share")
-    smoothed = (F.sum("label") + SMOOTHING * share) / (F.count("*") + SMOOTHING)
-    weights = occurrences.groupBy("kind", "feature", "share").agg(
-        (_logit(smoothed) - _logit(share)).alias("weight")
-    )
-    return (
-        occurrences.join(F.broadcast(materialize(weights.drop("share"))), ["kind", "feature"])
-        .groupBy("key", "kind", "start", "stop", "certain", "share")
-        .agg(F.round(_sigmoid(_logit(share) + F.sum("weight")), 6).alias("probability"))
-    )
+def _train(voted: DataFrame, spans_per_pattern: int) -> list[float]:
+    """Spans on which all labelers abstain have no label; the classifier alone decides them."""
+    models = fit_label_models(voted)
+    labelled = voted.where(" OR ".join(f"votes.{name} != 0" for name in LABELERS))
+    sample = top_k(labelled, ["kind", "votes"], [F.xxhash64("key", "start")], spans_per_pattern)
+    rows = sorted(sample.select("kind", "votes", "features").collect())
+    labels = [models[row.kind].probability(tuple(row.votes)) for row in rows]
+    return fit_weights([row.features for row in rows], labels)
 
 
 def _accepted(scored: DataFrame) -> DataFrame:
@@ -160,11 +131,3 @@ def _accepted(scored: DataFrame) -> DataFrame:
     overlaps = F.coalesce((last_stop > start) | (next_start < stop), F.lit(False))
     likely = scored.where(certain | (F.col("probability") > 0.5))
     return likely.withColumn("overlaps", overlaps).where(certain | ~F.col("overlaps"))
-
-
-def _logit(probability: Column) -> Column:
-    return F.log(probability / (1 - probability))
-
-
-def _sigmoid(log_odds: Column) -> Column:
-    return 1 / (1 + F.exp(-log_odds))
