@@ -1,13 +1,18 @@
 """Compare Spark results with stated rows, or with what DuckDB computes from the same files."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from tillstar.sources.table import Table
+
 
 def day(number: int) -> datetime:
     """Midnight, local time, on a day of January 2024."""
@@ -26,6 +31,20 @@ def assert_rows(result: DataFrame, expected: DataFrame | Iterable[tuple]) -> Non
     assert listed(result) == listed(expected)
 
 
+@contextmanager
+def rows_written(table: Table) -> Iterator[list[int]]:
+    """Note how many rows a block adds to a table's files. It must leave the stored files alone."""
+
+    def files() -> dict[Path, int]:
+        found = Path(urlparse(str(table.path)).path).rglob("*.parquet")
+        return {file: file.stat().st_mtime_ns for file in found}
+
+    before, written = files(), []
+    yield written
+    assert before.items() <= files().items()
+    written.append(sum(pq.read_metadata(file).num_rows for file in files().keys() - before))
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan. `explain` would print it, which threads cannot capture side by side."""
     tools = rows.sparkSession._jvm.PythonSQLUtils

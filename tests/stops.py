@@ -1,4 +1,6 @@
-"""Stop a job at a chosen point, as a killed process would."""
+"""Stop a job at a chosen point, as a killed process would, or damage its files."""
+
+from pathlib import Path
 
 import pytest
 
@@ -17,3 +19,11 @@ def stop_once(monkeypatch: pytest.MonkeyPatch, owner: object, step: str) -> None
         raise Stop(step)
 
     monkeypatch.setattr(owner, step, stopping)
+
+
+def spoil_pages(file: Path) -> None:
+    """Overwrite all of a Parquet file with made-up bytes but its footer, and drop its checksum."""
+    content = file.read_bytes()
+    footer = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+    file.write_bytes(content[:4] + b"\xff" * (footer - 4) + content[footer:])
+    file.with_name(f".{file.name}.crc").unlink(missing_ok=True)

@@ -4,11 +4,14 @@ from random import Random
 
 import pytest
 
-from tests.expected import assert_rows, day
+from tests.expected import assert_rows, day, rows_written
 from tests.feeds import customer, customer_rows, order, order_rows, product, product_rows
+from tests.stops import Stop, stop_once
 from tillstar.operators import scd2
 from tillstar.plans import customers, products
+from tillstar.plans.repairs import repair_product_intervals
 from tillstar.plans.silver import clean_customers, publish_silver
+from tillstar.sources.table import Table
 
 VERSIONS = "id string, price int, __start_at int, seq int"
 HISTORY = f"{VERSIONS}, __end_at int"
@@ -114,14 +117,63 @@ def test_an_extract_that_comes_again_changes_nothing(lake, frame):
         history.read().select(products.ID, scd2.START, scd2.END),
         [("a", day(1), day(2)), ("b", day(2), day(3)), ("a", day(3), None)],
     )
-    (first_closed,) = history.version(2).folders_of([False])
-    assert first_closed in history.version().folders
+    closed_first = history.read().where("product_id = 'a' AND NOT is_open")
+    assert "/_batch=2/" in closed_first.selectExpr("input_file_name()").first()[0]
 
 
-def test_a_quarantined_change_is_released_only_under_the_name_of_its_time(spark):
-    clean = [product("a", 1, changed_at=day(2)), product("a", 2, name="Light", changed_at=day(4))]
+def test_a_released_change_takes_the_name_of_its_time_and_leaves_quarantine(spark, lake, monkeypatch):
+    named = [product("a", 8, changed_at=day(2)), product("a", 9, name="Light", changed_at=day(4))]
     unnamed = [product("a", n, name=None, changed_at=day(n)) for n in (1, 3, 5)]
     hopeless = [product("a", 6, name=None, changed_at=None), product(None, 7)]
-    quarantine = product_rows(spark, *unnamed, *hopeless)
-    released = products.release_unnamed(quarantine, product_rows(spark, *clean))
-    assert_rows(released.select("seq_no", "product_name"), [(3, "Lamp"), (5, "Light")])
+    clean, quarantine = lake.table("silver", "clean"), lake.table("silver", "quarantine")
+    clean.create(product_rows(spark, *named))
+    quarantine.create(product_rows(spark, *unnamed, *hopeless))
+    stop_once(monkeypatch, Table, "append")
+    with pytest.raises(Stop):
+        products.release_unnamed(quarantine, clean)
+    for _ in ("restart", "repeat"):
+        products.release_unnamed(quarantine, clean)
+        names = [(3, "Lamp"), (5, "Light"), (8, "Lamp"), (9, "Light")]
+        assert_rows(clean.read().select("seq_no", "product_name"), names)
+        assert_rows(quarantine.read().select("seq_no"), [(1,), (6,), (7,)])
+
+
+def test_repairing_intervals_reopens_no_withdrawn_product(lake, frame):
+    def history(*intervals):
+        rows = [(id_, day(start), end and day(end), start) for id_, start, end in intervals]
+        return frame("product_id string, __start_at timestamp, __end_at timestamp, seq_no long", *rows)
+
+    sound = [("withdrawn", 1, 5), ("listed", 1, None)]
+    faulty = [("gap", 1, 2), ("gap", 3, 4), ("open", 1, None), ("open", 2, None), ("empty", 3, 3)]
+    mended = [("gap", 1, 3), ("gap", 3, 4), ("open", 1, 2), ("open", 2, None), ("empty", 3, None)]
+    lake.dim_products.create(history(*sound, *faulty))
+    repair_product_intervals(lake)
+    assert_rows(lake.dim_products.read(), history(*sound, *mended))
+
+
+@pytest.mark.usefixtures("either_scale")
+def test_a_batch_of_one_customer_writes_one_row(spark, lake):
+    def load(*rows):
+        customers.upsert_dim_customers(lake, clean_customers(customer_rows(spark, *rows)))
+
+    load(*(customer(f"c{number}", number) for number in range(50)))
+    with rows_written(lake.dim_customers) as written:
+        load(customer("c7", 99, city="Bree"))
+    assert written == [1]
+    cities = lake.dim_customers.read_by_name().groupBy("city").count()
+    assert_rows(cities, [("Alba", 49), ("Bree", 1)])
+
+
+@pytest.mark.usefixtures("either_scale")
+def test_a_backdated_change_writes_itself_and_the_version_it_ends(spark, lake):
+    def load(*days):
+        changes = [product(id_, n, changed_at=day(n)) for id_, n in days]
+        products.apply_product_changes(lake, product_rows(spark, *changes))
+
+    load(("other", 1), ("a", 1), ("a", 3), ("a", 7), ("a", 9))
+    with rows_written(lake.dim_products) as written:
+        load(("a", 5))
+    assert written == [2]
+    versions = lake.dim_products.read_by_name().where("product_id = 'a'")
+    intervals = [(day(n), day(n + 2)) for n in (1, 3, 5, 7)] + [(day(9), None)]
+    assert_rows(versions.select(scd2.START, scd2.END), intervals)

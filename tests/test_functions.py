@@ -12,7 +12,7 @@ from tillstar.functions.money import money_sum
 from tillstar.functions.rescued import rescued_names, rescued_text
 from tillstar.functions.text import full_name, mail_address, mail_domain, plain_number_sql
 from tillstar.functions.times import parse_iso_time, utc_year
-from tillstar.plans.silver import clean_products
+from tillstar.plans.silver import clean_orders, clean_products
 
 
 def test_domain_and_comparable_address_of_an_email(frame):
@@ -62,6 +62,20 @@ def test_small_amounts_are_not_lost_beside_a_large_one(spark):
     assert amounts.agg(money_sum(F.col("amount"))).first()[0] == 1e13 + 1_000
 
 
+@pytest.mark.parametrize("zone", ["UTC", "Pacific/Auckland"])
+def test_typed_order_dates_do_not_shift_with_the_session_zone(spark, configure, zone):
+    configure({"spark.sql.session.timeZone": zone})
+    cases = {
+        "TIMESTAMP '2023-12-31 20:00:00.000123Z'": datetime(2023, 12, 31, 20, 0, 0, 123, UTC),
+        # Clocks in Auckland skipped this time.
+        "TIMESTAMP_NTZ '2023-09-24 02:30:00.5'": datetime(2023, 9, 24, 2, 30, 0, 500_000, UTC),
+        "DATE '1969-01-01'": datetime(1969, 1, 1, tzinfo=UTC),
+    }
+    for written, instant in cases.items():
+        cleaned = clean_orders(spark.sql(f"SELECT {written} AS order_date"))
+        assert_rows(cleaned, [(instant, instant.year)])
+
+
 def test_sums_of_odd_amounts(frame):
     amounts = frame("id int, amount double", (1, None), (2, nan), (2, 1.0), (3, inf), (4, -0.25))
     totals = amounts.groupBy("id").agg(money_sum(F.col("amount")))
@@ -77,7 +91,7 @@ def test_rescued_data_is_read_only_from_whole_json_objects(frame):
         ('{"a":1,"a":2,"b":"x"}', ["a", "b"], "x"),
     ]
     broken = ('{"b":"1', '{"b":"1"} x', '{"b":"1"}}]', '{"b":"1"},"c":2', "{'b':'1'}", "[]", None)
-    cases += [(text, None, None) for text in broken]
+    cases += [(text, None, None) for text in (*broken, '{"b":"1"}],"seal":0} tail')]
     rows = frame("_rescued_data string", *(case[:1] for case in cases))
     assert_rows(rows.select("*", rescued_names(), rescued_text("b")), cases)
 

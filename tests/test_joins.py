@@ -1,4 +1,4 @@
-"""Lookups under skew, the key sieve, point-in-time lookups and connected components."""
+"""Lookups under skew, point-in-time lookups and connected components."""
 
 from random import Random
 
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tests.expected import assert_rows, plan_of
 from tillstar.operators.as_of import FANOUT, as_of_lookup
 from tillstar.operators.components import connected_components
-from tillstar.operators.sieve import WORDS_SETTING, sieve
 from tillstar.operators.skew import heavy_keys, lookup_join
 from tillstar.operators.star import KeyMap, with_keys
 
@@ -44,21 +43,14 @@ def test_a_salted_lookup_equals_the_plain_join(frame, how, null_safe):
     assert_rows(lookup_join(rows, lookup, ["key"], how, null_safe=null_safe), plain)
 
 
-@pytest.mark.parametrize(("words", "most_candidates"), [(1, 50_001), (100, 4_000), (10_000, 1_010)])
-def test_the_sieve_misses_no_key_even_when_full(spark, frame, configure, words, most_candidates):
-    configure({WORDS_SETTING: words})
-    stored = spark.range(50_000).union(frame("id bigint", (None,)))
-    sought = frame("id int", (None,), *((n,) for n in range(0, 50_000, 50)))
-    candidates, others = ([id_ for (id_,) in part.collect()] for part in sieve(stored, sought))
-    assert {None, *range(0, 50_000, 50)} <= set(candidates)
-    assert len(candidates) <= most_candidates
-    assert len(candidates + others) == len({*candidates, *others}) == 50_001
-
-
 @pytest.mark.usefixtures("at_scale")
-def test_the_sieve_shuffles_only_its_bit_set(spark):
-    plan = plan_of(sieve(spark.range(1_000), spark.range(10)).others)
-    assert plan.count("hashpartitioning(") == plan.count("hashpartitioning(_word") == 1
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_a_salted_outer_join_keeps_each_unmatched_lookup_row_once(frame, null_safe):
+    rows = frame("key string, own int", *[("hot", 0)] * 30, *[(None, 0)] * 20, ("a", 0))
+    lookup = frame("key string, value int", ("hot", 1), (None, 2), ("unused", 4))
+    equal = rows.key.eqNullSafe(lookup.key) if null_safe else rows.key == lookup.key
+    plain = rows.join(lookup, equal, "full").select(F.coalesce(rows.key, lookup.key), "own", "value")
+    assert_rows(lookup_join(rows, lookup, ["key"], "full", null_safe=null_safe), plain)
 
 
 @pytest.mark.usefixtures("at_scale")

@@ -6,8 +6,9 @@ import sys
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.expected import assert_rows, day
+from tests.expected import assert_rows, day, rows_written
 from tests.feeds import customer, customer_rows, order, order_rows, product, product_rows
 from tests.stops import Stop, stop_once
 from tillstar.cli import main
@@ -15,6 +16,7 @@ from tillstar.plans import customers, orders, products
 from tillstar.plans.lakehouse import measure_lake, run_lakehouse, star_view, unused_folders
 from tillstar.plans.silver import publish_silver
 from tillstar.plans.tables import DATASETS
+from tillstar.plans.withdrawal import withdraw_load
 from tillstar.queries import all_queries
 from tillstar.sources.archive import deliver, read_feed
 
@@ -102,10 +104,54 @@ def test_publishing_silver_again_leaves_the_same_rows_by_folder_and_name(spark,
     for _ in range(2):
         table = publish_silver(lake, "orders")
     run_lakehouse(lake, ["orders"], stages=["silver"])
-    for rows in (table.read(), spark.table(table.name)):
+    (segment,) = table.version().segments
+    for rows in (spark.read.parquet(str(table.path / segment.name)), spark.table(table.name)):
         assert_rows(rows.select("order_id", "year"), [("a", 2024), ("a", 2024), (None, 2024)])
 
 
+def test_a_later_run_writes_only_the_orders_that_it_concerns(spark, lake):
+    sales = [order(f"o{n}", n, customer_id="late" if n == 0 else "c") for n in range(100)]
+    known = {"customers": customer_rows(spark, customer("c", 1))}
+    deliver(lake, {**known, "products": product_rows(spark, product("p", 1))})
+    deliver(lake, {"orders": order_rows(spark, *sales)})
+    run_lakehouse(lake)
+    later = order_rows(spark, order("o1", 200, date="2023-01-01"), order("new", 201))
+    deliver(lake, {"orders": later, "customers": customer_rows(spark, customer("late", 2))})
+    with rows_written(lake.fact_orders) as written:
+        run_lakehouse(lake)
+    assert written == [3] and measure_lake(lake) == (102, 2, 1, 101, 1_010.0, 0)
+
+    analyst, gold = spark.newSession(), f"{lake.name}_gold"
+    asked = f"SELECT order_id, {gold}.discounted(10) FROM {gold}.orders_by_year WHERE year = 2023"
+    assert_rows(analyst.sql(asked), [("o1", 9.0)])
+    main(["fold", str(lake.root), "--name", lake.name])
+    assert_rows(analyst.sql(asked), [("o1", 9.0)])
+    assert not lake.fact_orders.version().is_corrected
+
+
+def test_a_withdrawn_load_leaves_no_key_dangling_and_stays_away(spark, lake):
+    def load(number, **feeds):
+        stamp = {"loaded_at": F.lit(day(number))}
+        deliver(lake, {name: rows.withColumns(stamp) for name, rows in feeds.items()})
+        run_lakehouse(lake)
+
+    load(1, customers=customer_rows(spark, customer("c", 1)), orders=order_rows(spark, order("a", 1)))
+    keys = lake.dim_customers.read().select(customers.ID, customers.KEY, "city")
+    faulty = customer_rows(spark, customer("c", 2, city="Bree"), customer("d", 3))
+    load(2, customers=faulty, products=product_rows(spark, product("p", 1)))
+    load(3, orders=order_rows(spark, order("b", 2, customer_id="d")))
+    outcomes = withdraw_load(lake, day(2)).select("record_id", "outcome")
+    assert_rows(outcomes, [("c", "restored"), ("d", "removed"), ("p", "removed")])
+    publish_silver(lake, "customers")
+    assert withdraw_load(lake, day(2)).isEmpty()
+    assert_rows(lake.dim_customers.read().select(keys.columns), keys)
+    facts = lake.fact_orders.read().selectExpr(
+        "order_id", "dim_customer_key IS NULL", "waiting_customer_id", "dim_product_key"
+    )
+    assert_rows(facts, [("a", False, None, None), ("b", True, "d", None)])
+    assert lake.bronze("customers").read().count() == 3
+
+
 def test_a_lake_to_which_nothing_has_come_stays_empty(lake):
     run_lakehouse(lake)
     assert measure_lake(lake) == (0, 0, 0, 0, 0.0, 0)

@@ -4,10 +4,18 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from tests.expected import assert_rows
-from tillstar.operators.diff import snapshot_diff, table_changes
-from tillstar.operators.merge import AmbiguousMergeError, split_by_keys, upsert, upsert_table
-from tillstar.operators.sieve import WORDS_SETTING
+from tests.expected import assert_rows, plan_of, rows_written
+from tillstar.operators.diff import snapshot_diff
+from tillstar.operators.merge import (
+    AmbiguousMergeError,
+    fold_corrections,
+    rows_of_keys,
+    rows_without_keys,
+    upsert,
+    upsert_table,
+)
+from tillstar.sources.scratch import materialize
+from tillstar.streaming.runner import catch_up
 
 ROWS = "id string, part int, value int"
 KEYS = st.tuples(st.sampled_from([None, "", "a", "A"]), st.sampled_from([None, 1]))
@@ -31,20 +39,20 @@ def test_upsert_equals_a_row_by_row_merge(frame, stored, offered, null_safe):
 
 
 @pytest.mark.usefixtures("at_scale")
-@pytest.mark.parametrize("offered", [range(190, 210), range(190, 2_000)], ids=["less", "more"])
-def test_false_hits_of_the_sieve_change_no_merge(frame, configure, offered):
-    configure({WORDS_SETTING: 4})
-    target = frame("id int, value string", *((id_, "old") for id_ in range(200)))
-    source = frame("id int, value string", *((id_, "new") for id_ in offered))
-    assert_rows(upsert(target, source, ["id"]), target.where("id < 190").union(source))
+def test_a_large_merge_scans_each_side_once(spark):
+    target = materialize(spark.range(200).selectExpr("id", "'old' AS value"))
+    source = materialize(spark.range(190, 210).selectExpr("id", "'new' AS value"))
+    merged = upsert(target, source, ["id"])
+    assert plan_of(merged).count("Location:") == 2 and "Broadcast" not in plan_of(merged)
+    assert_rows(merged, target.where("id < 190").union(source))
 
 
 @pytest.mark.usefixtures("either_scale")
 def test_splitting_by_keys_keeps_every_row_once(frame):
     rows = frame("id string", *[("a",)] * 9, (None,), ("b",), ("",))
-    listed, others = split_by_keys(rows, frame("id string", ("a",), ("a",), (None,), ("z",)))
-    assert_rows(listed, [*[("a",)] * 9, (None,)])
-    assert_rows(others, [("b",), ("",)])
+    listed = frame("id string", ("a",), ("a",), (None,), ("z",))
+    assert_rows(rows_of_keys(rows, listed), [*[("a",)] * 9, (None,)])
+    assert_rows(rows_without_keys(rows, listed), [("b",), ("",)])
 
 
 def test_the_first_upsert_creates_and_a_repeated_one_changes_nothing(lake, frame):
@@ -76,17 +84,30 @@ def test_differing_columns_need_widening(lake, frame):
     assert_rows(table.read_by_name(), widened)
 
 
-def test_only_partitions_that_hold_a_matched_row_are_rewritten(lake, frame):
-    table = lake.table("gold", "stock", "part")
-    bulk = [(f"stays-{number}", 1, number) for number in range(2_000)]
-    table.create(frame(ROWS, ("moves", None, 1), ("beside", None, 1), *bulk))
-    before = table.version()
-    upsert_table(table, frame(ROWS, ("moves", 1, 2), ("new", 2, 2)), ["id"])
-    assert before.folders_except(table.version().folders) == before.folders_of([None])
-    merged = [("moves", 1, 2), ("beside", None, 1), ("new", 2, 2), *bulk]
-    assert_rows(table.read(), merged)
-    changes = table_changes(table, before, ["id"], ["part"])
-    assert_rows(changes, [("update", "moves", 1), ("insert", "new", 2)])
+@pytest.mark.usefixtures("either_scale")
+def test_a_keyed_table_takes_only_the_merged_rows_until_it_is_folded(lake, frame):
+    table = lake.table("gold", "stock", "part", keys=["id"])
+    bulk = [("beside", None, 1), *((f"stays-{number}", 1, number) for number in range(200))]
+    table.create(frame(ROWS, ("moves", None, 1), (None, 1, 1), (None, 2, 1), *bulk))
+    with rows_written(table) as written:
+        upsert_table(table, frame(ROWS, ("moves", 1, 2), ("new", 2, 2), (None, 3, 2)), ["id"])
+        upsert_table(table, frame(ROWS, ("moves", 2, 3)), ["id"])
+    assert written == [5]
+    merged = [("moves", 2, 3), ("new", 2, 2), (None, 3, 2), (None, 3, 2), *bulk]
+    for is_folded in (False, True):
+        for rows in (table.read(), table.read_by_name()):
+            assert_rows(rows, merged)
+            assert ("Join" not in plan_of(rows)) == is_folded
+        fold_corrections(table)
+
+
+@pytest.mark.parametrize("size", [1, 20_000])
+def test_a_follower_skips_a_merge_whatever_the_size_of_the_table(spark, lake, size):
+    table, follower = lake.table("silver", "stock", "part"), lake.table("gold", "stock")
+    table.create(spark.range(size).selectExpr("id", "1 AS part"))
+    upsert_table(table, spark.range(-200, 0).selectExpr("id", "2 AS part"), ["id"])
+    catch_up(table, follower, follower.append)
+    assert (table.read().count(), follower.read().count()) == (size + 200, size)
 
 
 def test_a_snapshot_diff_tells_null_values_from_absent_rows(frame):

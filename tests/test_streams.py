@@ -2,29 +2,31 @@
 
 from functools import partial
 from math import nan
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
-from tests.expected import assert_rows, day
-from tests.feeds import customer, customer_rows, order, order_rows, product, product_rows
-from tests.stops import Stop, stop_once
+from tests.expected import assert_rows, day, rows_written
+from tests.feeds import ORDERS, customer, customer_rows, order, order_rows, product, product_rows
+from tests.stops import Stop, spoil_pages, stop_once
 from tillstar.operators.merge import update_table
 from tillstar.plans import customers, orders, products, silver
 from tillstar.plans.revenue import DailyRevenue
-from tillstar.sources.files import Journal
+from tillstar.sources.table import Table
 from tillstar.streaming.gate import QualityGate
 from tillstar.streaming.runner import drain, drain_appends, drain_to_folder, parquet_stream
 
 
 @pytest.fixture
 def stream_with_stops(lake, monkeypatch):
-    """Stream loads into a job. Every run is stopped after its first commit and started again."""
+    """Stream loads into a job. Every run is stopped after its first write and started again."""
 
     def run(job, *loads):
         for load in loads:
             load.write.parquet(str(lake.source("feed")), "append")
             stream = parquet_stream(lake.source("feed"), load.schema)
-            stop_once(monkeypatch, Journal, "write")
+            stop_once(monkeypatch, Table, "amend")
             with pytest.raises(Stop):
                 drain(stream, lake.state("feed"), job)
             drain(stream, lake.state("feed"), job)
@@ -35,11 +37,11 @@ def stream_with_stops(lake, monkeypatch):
 def test_customer_keys_stay_and_later_customers_get_higher_ones(spark, lake, stream_with_stops):
     loads = [[customer("z", 1)], [customer("a", 2), customer("z", 3, city="Bree")]]
     batches = [silver.clean_customers(customer_rows(spark, *load)) for load in loads]
-    stream_with_stops(partial(customers.upsert_dim_customers, lake), *batches)
-    first, second = (
-        dict(lake.dim_customers.read(version).select(customers.ID, customers.KEY).collect())
-        for version in lake.dim_customers.history()
-    )
+    keys = []
+    for batch in batches:
+        stream_with_stops(partial(customers.upsert_dim_customers, lake), batch)
+        keys.append(dict(lake.dim_customers.read().select(customers.ID, customers.KEY).collect()))
+    first, second = keys
     assert first["z"] == second["z"] < second["a"]
 
 
@@ -56,16 +58,38 @@ def test_a_correction_moves_an_order_and_a_stale_row_does_not(spark, lake, strea
     assert lake.fact_orders.version().number == 2
 
 
-def test_resends_are_dropped_by_appending_only(spark, lake, stream_with_stops):
+def test_resends_are_dropped_by_appending_only(spark, lake, monkeypatch):
     table = lake.table("silver", "order_records")
-    stream_with_stops(
-        partial(silver.append_new_order_records, table),
-        order_rows(spark, order("a", 1), order("a", 2), order(None, 3, amount=nan)),
-        order_rows(spark, order("a", 4), order("a", 5, amount=None), order(None, 6, amount=nan)),
-    )
+    loads = [
+        [order("a", 1), order("a", 2), order(None, 3, amount=nan)],
+        [order("a", 4), order("a", 5, amount=None), order(None, 6, amount=nan)],
+        [order("a", 7), order("a", 8, amount=None)],
+    ]
+    stream = parquet_stream(lake.source("feed"), ORDERS)
+    with rows_written(table) as written, monkeypatch.context() as unreadable:
+        unreadable.delattr(Table, "read")
+        for load in loads:
+            order_rows(spark, *load).write.parquet(str(lake.source("feed")), "append")
+            stop_once(monkeypatch, Table, "amend")
+            with pytest.raises(Stop):
+                silver.stream_new_order_records(stream, table, lake.state("feed"))
+            silver.stream_new_order_records(stream, table, lake.state("feed"))
     stored = table.read().select("order_id", "total_amount")
     assert_rows(stored, [("a", 10.0), ("a", None), (None, nan)])
-    assert [version.kind for version in table.history()] == ["append", "append"]
+    assert written == [3]
+
+
+@pytest.mark.usefixtures("at_scale")
+def test_a_small_batch_does_not_read_the_whole_ledger(spark, lake):
+    revenue = DailyRevenue(lake)
+    for series in "ab":
+        load = order_rows(spark, *(order(f"{series}{number}", number) for number in range(20)))
+        revenue.apply(silver.clean_orders(load))
+    # Only the footers of the first load's files are left, so reading any of their rows would fail.
+    for file in Path(urlparse(str(revenue.ledger.path)).path).glob("*/_batch=1/*.parquet"):
+        spoil_pages(file)
+    revenue.apply(silver.clean_orders(order_rows(spark, order("b3", 99, amount=0.0))))
+    assert_rows(revenue.read(), [(day(5).date(), 40, 390.0)])
 
 
 def test_daily_totals_take_back_what_corrections_supersede(spark, lake, stream_with_stops):
@@ -80,37 +104,49 @@ def test_daily_totals_take_back_what_corrections_supersede(spark, lake, stream_w
 
 
 def test_a_follower_gets_appends_as_they_were_and_skips_changes(lake, frame):
-    table, received = lake.table("silver", "prices"), lake.table("gold", "prices")
+    table, received = lake.table("silver", "prices", "price"), lake.table("gold", "prices")
     for price in (1, 10):
-        table.append(frame("price int", (price,)))
-        update_table(table, lambda stored: stored.selectExpr("price * 2 AS price"))
+        table.append(frame("price int, id int", (price, 0)))
+        update_table(table, lambda stored: stored.selectExpr("price * 2 AS price", "id"))
         drain_appends(table, lake.state("follower"), received.append)
-    assert_rows(table.read(), [(4,), (20,)])
-    assert_rows(received.read(), [(1,), (10,)])
+    assert_rows(table.read(), [(4, 0), (20, 0)])
+    assert_rows(received.read(), [(1, 0), (10, 0)])
 
 
 def test_the_product_streams_resume_and_keep_their_violation_counts(spark, lake, monkeypatch):
     load = [product("a", 1, name=""), product(None, 2, name=None), product("b", 3, name=None)]
     lake.silver("products").append(silver.clean_products(product_rows(spark, *load)))
-    for _ in ("stage", "history"):
-        stop_once(monkeypatch, Journal, "write")
+    for step in ((Table, "append"), (products, "apply_product_changes")):
+        stop_once(monkeypatch, *step)
         with pytest.raises(Stop):
             products.stream_dim_products(lake)
     history = products.stream_dim_products(lake)
     assert_rows(spark.table(history.name).select("product_id", "__end_at"), [("a", None)])
-    (staged,) = lake.product_stage.history()
-    assert staged.metrics == {"rule1": 1, "rule2": 2}
+    counts = spark.table(lake.product_rule_log.name).drop("batch_id", "loaded_at")
+    assert_rows(counts, [("rule1", 3, 1, 2), ("rule2", 3, 2, 2)])
 
 
-def test_the_gate_counts_violations_per_batch_and_feeds_a_second_stream(spark, lake, frame):
-    arriving = parquet_stream(lake.source("feed"), "amount int")
-    rules = {"known": "amount IS NOT NULL", "positive": "amount > 0"}
-    gate = QualityGate(arriving, rules, lake.folder("silver", "stage"), lake.state("gate"))
-    counts = {}
-    for amounts in ([1, 1, None], [-1, 2]):
-        load = frame("amount int", *((amount,) for amount in amounts))
+def test_a_republished_silver_table_reaches_the_history_with_its_new_rows(spark, lake):
+    changes = [product("a", number, changed_at=day(number)) for number in (1, 2, 2)]
+    for loaded in (1, 3):
+        silver.publish_silver(lake, "products", product_rows(spark, *changes[:loaded]))
+        products.stream_dim_products(lake)
+    assert_rows(lake.dim_products.read().select("seq_no", "__end_at"), [(1, day(2)), (2, None)])
+    checked = lake.product_rule_log.read().where("rule_name = 'rule1'").select("checked_rows")
+    assert_rows(checked, [(1,), (2,)])
+    assert lake.silver("products").read_by_name().count() == 3
+
+
+def test_the_gate_stores_every_batchs_counts_and_feeds_a_second_stream(spark, lake, configure):
+    configure({"spark.sql.streaming.numRecentProgressUpdates": 2})
+    for number in range(5):
+        load = spark.range(-number, 2, numPartitions=1).selectExpr("nullif(id, 0) AS amount")
         load.write.parquet(str(lake.source("feed")), "append")
-        counts |= gate.run()
-        drain_to_folder(gate.passed(), lake.state("reader"), lake.folder("gold", "received"))
-    assert counts == {0: {"known": 1, "positive": 1}, 1: {"known": 0, "positive": 1}}
-    assert_rows(spark.read.parquet(str(lake.folder("gold", "received"))), [(1,), (1,), (2,)])
+    reader = spark.readStream.schema("amount bigint").option("maxFilesPerTrigger", 1)
+    rules = {"known": "amount IS NOT NULL", "positive": "amount > 0"}
+    gate = QualityGate(rules, lake.table("silver", "stage"), lake.table("silver", "counts"))
+    drain(reader.parquet(str(lake.source("feed"))), lake.state("gate"), gate.check)
+    counts = spark.table(gate.log.name).select("rule_name", "failed_rows")
+    assert_rows(counts, [("known", 1)] * 5 + [("positive", number + 1) for number in range(5)])
+    drain_to_folder(gate.stage.stream_loads(), lake.state("reader"), lake.folder("gold", "received"))
+    assert_rows(spark.read.parquet(str(lake.folder("gold", "received"))), [(1,)] * 5)

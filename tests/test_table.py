@@ -3,12 +3,13 @@
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from tests.expected import assert_rows
-from tillstar.sources import table as tables
+from tests.expected import assert_rows, rows_written
+from tillstar.sources.files import StorePath
 from tillstar.sources.lake import Lake
-from tillstar.sources.scratch import SHARED_FOLDER_SETTING, materialize
+from tillstar.sources.scratch import SHARED_FOLDER_SETTING, materialize, working_copies
 from tillstar.sources.table import Table
 from tillstar.streaming.runner import catch_up
+from tillstar.threads import run_together
 
 
 def test_a_broken_overwrite_leaves_the_old_rows_and_needs_no_clean_up(spark, lake, frame):
@@ -47,7 +48,7 @@ def test_a_write_based_on_an_outdated_version_is_refused(lake, frame):
     outdated = table.version()
     table.append(frame("id int", (2,)))
     with pytest.raises(FileExistsError):
-        table.rewrite(outdated, outdated.folders, frame("id int", (3,)))
+        table.rewrite(outdated, frame("id int", (3,)))
     assert_rows(table.read_by_name(), [(1,), (2,)])
 
 
@@ -64,10 +65,11 @@ def test_replacing_a_partition_leaves_the_files_of_the_others(lake, frame, chose
     parts = ["2024", None, "a/b=c, {d}", "other"]
     table = lake.table("silver", "numbers", "part")
     table.create(frame("id int, part string", *((1, part) for part in parts)))
-    files = set(table.read().inputFiles())
-    table.overwrite_partition(chosen, frame("id int, part string", *((2, part) for part in parts)))
-    assert_rows(table.read_by_name(), [(2 if part == chosen else 1, part) for part in parts])
-    assert len(files & set(table.read().inputFiles())) == 3
+    with rows_written(table) as written:
+        table.overwrite_partition(chosen, frame("id int, part string", *((2, p) for p in parts)))
+    assert written == [1]
+    for rows in (table.read(), table.read_by_name()):
+        assert_rows(rows, [(2 if part == chosen else 1, part) for part in parts])
 
 
 def test_a_table_is_found_by_its_folder_or_its_name(spark, lake, frame):
@@ -100,15 +102,39 @@ def test_a_partitioned_table_can_become_empty(lake, frame):
     assert_rows(table.read().union(table.read_by_name()), [])
 
 
-def test_many_appends_are_folded_without_reaching_a_follower_again(spark, lake, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_WRITES", 3)
+def test_appends_rewrite_nothing_and_leave_an_ordinary_parquet_folder(spark, lake):
     table, follower = Table(lake.folder("bronze", "numbers")), lake.table("silver", "numbers")
-    for number in range(7):
-        table.append(spark.range(number, number + 1, numPartitions=1))
+    with rows_written(table) as written:
+        for number in range(30):
+            table.append(spark.range(number, number + 1, numPartitions=1))
+    assert written == [30] and table.version().number == 30
     catch_up(table, follower, follower.append)
-    assert len(table.version().folders) <= 4
-    assert_rows(table.read(), spark.range(7))
-    assert_rows(follower.read(), spark.range(7))
+    for rows in (table.read(), follower.read(), spark.read.parquet(str(table.path)).select("id")):
+        assert_rows(rows, spark.range(30))
+
+
+def test_a_column_is_not_widened_over_a_value_that_would_change(lake, frame):
+    table = lake.table("silver", "ids")
+    table.append(frame("id bigint", (2**53 + 1,)))
+    with pytest.raises(ValueError, match="holds id as bigint"):
+        table.append(frame("id double", (0.5,)))
+
+
+def test_a_name_takes_other_types_without_being_dropped(spark, lake, frame):
+    table = lake.table("silver", "values")
+    table.overwrite(frame("value int", (1,)))
+    spark.sql(f"ALTER VIEW {table.name} SET TBLPROPERTIES ('team' = 'sales')")
+    table.overwrite(frame("value string", ("one",)))
+    assert_rows(spark.table(table.name), [("one",)])
+    assert ("team", "sales") in spark.sql(f"SHOW TBLPROPERTIES {table.name}").collect()
+
+
+def test_only_the_working_copies_of_a_block_go_with_it(spark):
+    outside = materialize(spark.range(3))
+    with working_copies():
+        inside = run_together(lambda: materialize(outside))[0].inputFiles()
+    assert inside and not any(StorePath(spark, file).exists() for file in inside)
+    assert outside.count() == 3
 
 
 @pytest.mark.parametrize("name", ["", "..", "a/b", "a; DROP TABLE b"])

@@ -77,8 +77,12 @@ def test_survivors_are_whole_rows(frame):
 def test_top_rows_are_picked_before_the_shuffle(rows):
     assert "3, Partial" in plan_of(top_k(rows, ["shop"], [F.desc("amount")], 3))
     assert "1, Partial" in plan_of(latest(rows, ["shop"], ["id"]))
-    with pytest.raises(ValueError, match="whole groups"):
-        top_k(rows, ["shop"], [F.desc("amount")], 1_000_000)
+
+
+def test_the_top_of_a_group_may_be_of_any_length(spark):
+    numbers = spark.range(9_000, numPartitions=3).selectExpr("id", "id % 2 AS shop")
+    top = top_k(numbers, ["shop"], [F.asc("id")], 1_001)
+    assert_rows(top, [(number, number % 2, number // 2 + 1) for number in range(2_002)])
 
 
 @pytest.mark.usefixtures("either_scale")

@@ -9,6 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from tillstar.functions.registry import register_functions
 from tillstar.plans import lakehouse
 from tillstar.plans.lakehouse import Stage
 from tillstar.plans.tables import DATASETS, RetailLake
@@ -48,6 +49,9 @@ def _parser() -> ArgumentParser:
     sql.add_argument("statement")
     sql.set_defaults(command=_sql)
 
+    fold = commands.add_parser("fold", parents=[lake], help="rewrite gold without superseded rows")
+    fold.set_defaults(command=_fold)
+
     unused = commands.add_parser("unused", parents=[lake], help="list folders that may be purged")
     unused.add_argument("--keep", type=int, default=2, help="versions of each table to spare")
     unused.set_defaults(command=_unused)
@@ -72,9 +76,14 @@ def _run(options: Namespace) -> None:
 def _sql(options: Namespace) -> None:
     lake = RetailLake(build_session(), options.root, options.name)
     lakehouse.register_lake(lake)
+    register_functions(lake.spark, lake.fact_orders.name)
     _deliver(lake.spark.sql(options.statement), options)
 
 
+def _fold(options: Namespace) -> None:
+    lakehouse.fold_lake(RetailLake(build_session(), options.root, options.name))
+
+
 def _unused(options: Namespace) -> None:
     lake = RetailLake(build_session(), options.root, options.name)
     for folder in lakehouse.unused_folders(lake, options.keep):

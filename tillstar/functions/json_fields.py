@@ -3,17 +3,19 @@
 Values stay variants, which remember how they were written: `3`, `3.0` and `"3"` are told apart.
 """
 
-import re
-
 FIELD_MAP = "map<string,variant>"
 NESTED = "nested"
+PAIR = "array<variant>"
 
 
 def fields_sql(text: str) -> str:
     """The top-level fields of a JSON object by name; null if the text is no JSON object."""
-    # The parser ignores whatever follows the first value. Inside a wrapper that is an error.
-    wrapped = f"""'[{{"record":' || {text} || '}}]'"""
-    return f"try_variant_get(try_parse_json({wrapped}), '$[0].record', '{FIELD_MAP}')"
+    # The parser ignores whatever follows the first value. So the text is listed with its own hash,
+    # which it cannot forge, and counts only if the list comes out with just these two entries.
+    listed = f"try_cast(try_parse_json('[' || {text} || ',' || xxhash64({text}) || ']') AS {PAIR})"
+    is_whole = f"size(_pair) = 2 AND try_cast(get(_pair, 1) AS bigint) = xxhash64({text})"
+    fields = f"if({is_whole}, try_cast(get(_pair, 0) AS {FIELD_MAP}), NULL)"
+    return f"transform(array({listed}), _pair -> {fields})[0]"
 
 
 def written_type_sql(value: str) -> str:
@@ -32,10 +34,12 @@ def text_sql(value: str) -> str:
     return f"if(schema_of_variant({value}) = 'STRING', CAST({value} AS string), NULL)"
 
 
-def json_type(written_type: str) -> str | None:
-    """A written type as `bigint`, `double`, `boolean`, `string` or `NESTED`; None for null."""
-    if decimal := re.fullmatch(r"DECIMAL\((\d+),(\d+)\)", written_type):
-        # Whole numbers are parsed as decimals only if they are too long for 64 bits.
-        digits, scale = map(int, decimal.groups())
-        return "bigint" if digits > 18 and scale == 0 else "double"
-    return {"OBJECT": NESTED, "ARRAY": NESTED, "VOID": None}.get(written_type, written_type.lower())
+def json_type_sql(written: str) -> str:
+    """A written type as `bigint`, `double`, `boolean`, `string` or `NESTED`; null for null."""
+    # Whole numbers are parsed as decimals only if they are too long for 64 bits.
+    return f"""CASE
+        WHEN {written} RLIKE '^DECIMAL.(19|[23][0-9]),0' THEN 'bigint'
+        WHEN {written} LIKE 'DECIMAL%' THEN 'double'
+        WHEN {written} IN ('OBJECT', 'ARRAY') THEN '{NESTED}'
+        WHEN {written} != 'VOID' THEN lower({written})
+    END"""

@@ -42,12 +42,18 @@ def register_orders_of_year(spark: SparkSession, fact: str, schema: str | None =
     """`orders_of_year(year)`: the orders of one year in the catalog table `fact`, as a table.
 
     Spark calls table functions by their bare name only, so a stored one needs `USE schema` first.
+    It comes with the view `schema.orders_by_year`, which takes the year as a filter instead.
     """
     definition = (
         "(wanted_year DOUBLE) RETURNS TABLE (order_id STRING, year DOUBLE) "
         f"RETURN SELECT order_id, year FROM {fact} WHERE year = wanted_year"
     )
     _define(spark, schema, "orders_of_year", definition)
+    if schema:
+        columns = "CAST(order_id AS STRING) AS order_id, CAST(year AS DOUBLE) AS year"
+        view = f"{schema}.orders_by_year"
+        verb = "ALTER" if spark.catalog.tableExists(view) else "CREATE"
+        spark.sql(f"{verb} VIEW {view} AS SELECT {columns} FROM {fact}")
     return "orders_of_year"
 
 

@@ -51,12 +51,13 @@ def _parsed_sql(schema: str) -> str:
 
     Unlike a variant, this takes an object that repeats a name, whatever the session's settings.
     The parser overlooks a tail and returns what it has read before an error, so the text is
-    wrapped and the wrapper must come out complete.
+    wrapped, and the wrapper must end in the text's hash, which the text cannot forge.
     """
-    wrapped = f"""'{{"records":[' || {RESCUED} || '],"complete":true}}'"""
-    wrapper = literal(f"records array<{schema}>, complete boolean, fault string")
+    seal = f"xxhash64({RESCUED})"
+    wrapped = f"""'{{"records":[' || {RESCUED} || '],"seal":' || {seal} || '}}'"""
+    wrapper = literal(f"records array<{schema}>, seal bigint, fault string")
     options = "map('columnNameOfCorruptRecord', 'fault', 'allowSingleQuotes', 'false')"
-    is_sound = "parsed.complete AND parsed.fault IS NULL AND size(parsed.records) = 1"
+    is_sound = f"parsed.seal = {seal} AND parsed.fault IS NULL AND size(parsed.records) = 1"
     return f"""transform(
         array(from_json({wrapped}, {wrapper}, {options})),
         parsed -> if({is_sound}, get(parsed.records, 0), NULL)

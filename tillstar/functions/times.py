@@ -4,6 +4,7 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampType
 
 from tillstar.functions.sql import literal, quoted
 
@@ -31,6 +32,18 @@ def parse_iso_time(name: str) -> Column:
     return F.expr(f"if({text} RLIKE {literal(ISO_TIME)}, try_cast({zoned} AS timestamp), NULL)")
 
 
+def as_instant(name: str, data_type: DataType) -> Column:
+    """A column of times of any type as timestamps. Clock times and days count as UTC."""
+    match data_type:
+        case TimestampType():
+            return F.col(quoted(name))
+        case TimestampNTZType() | DateType():
+            clock = f"CAST({quoted(name)} AS timestamp_ntz) - TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+            seconds = f"CAST(CAST({clock} AS INTERVAL SECOND) AS decimal(20,6))"
+            return F.expr(f"timestamp_seconds({seconds})")
+    return parse_iso_time(name)
+
+
 def utc_date(name: str) -> Column:
     """The UTC calendar days of a timestamp column."""
     days = f"floor(unix_seconds({quoted(name)}) / {SECONDS_PER_DAY})"

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.ordered import ordered_groups
 from tillstar.operators.skew import lookup_join
-from tillstar.sources.table import Table
-from tillstar.sources.versions import Version
 
 
 def snapshot_diff(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -30,19 +28,6 @@ def snapshot_diff(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFr
     )
 
 
-def table_changes(
-    table: Table, since: Version, keys: Sequence[str], compared: Sequence[str]
-) -> DataFrame:
-    """How some columns of a table with one row per key have changed since an earlier version.
-
-    Folders that both versions share cannot hold a change, so they are not read.
-    """
-    now = table.version()
-    old = table.read(since, since.folders_except(now.folders))
-    new = table.read(now, now.folders_except(since.folders))
-    return snapshot_diff(old.select(*keys, *compared), new.select(*keys, *compared), keys)
-
-
 def snapshot_changes(
     snapshots: DataFrame, keys: Sequence[str], taken_at: str, times: DataFrame
 ) -> DataFrame:

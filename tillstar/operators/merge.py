@@ -4,16 +4,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
-from tillstar.operators.sieve import outweighs, sieve
 from tillstar.operators.skew import equi_join, fits_broadcast, lookup_join
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import materialize, working_copies
 from tillstar.sources.table import Table
-from tillstar.sources.versions import Folder, Progress, Version
+from tillstar.sources.versions import SIDE, Progress
 
 # The struct of the matching source row's values; null where there is none.
 MATCH = "_match"
 
+Update = Callable[[DataFrame], DataFrame]
+
 
 class AmbiguousMergeError(ValueError):
     """Several source rows match one target row. `conflicts` lists all such keys."""
@@ -24,45 +26,46 @@ class AmbiguousMergeError(ValueError):
 
 
 def with_match(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], *, null_safe: bool = False
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    null_safe: bool = False,
 ) -> DataFrame:
-    """Every target row with its `MATCH` from a source that has one row per key.
-
-    Of the larger side, only the rows that the other may match are shuffled.
-    """
+    """Target rows with their `MATCH` from a source that has one row per key."""
     values = F.struct(*([name for name in source.columns if name not in keys] or keys))
     matches = source.select(*keys, values.alias(MATCH))
-    if fits_broadcast(matches):
-        return equi_join(target, matches, keys, "left", null_safe=null_safe)
-    candidates, others = sieve(target, source.select(*keys))
-    partners = sieve(matches, target.select(*keys)).candidates
-    matched = lookup_join(candidates, partners, keys, null_safe=null_safe, skew_of=target)
-    return matched.unionByName(others, allowMissingColumns=True)
+    join = equi_join if fits_broadcast(target) else lookup_join
+    return join(target, matches, keys, how, null_safe=null_safe)
 
 
-def unmatched(
-    source: DataFrame, target: DataFrame, keys: Sequence[str], *, null_safe: bool = False
-) -> DataFrame:
+def unmatched(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a source with one row per key whose key the target lacks."""
     known = target.select(*keys)
-    if fits_broadcast(known):
-        return equi_join(source, known, keys, "left_anti", null_safe=null_safe)
-    candidates, others = sieve(source, known)
-    partners = sieve(known, source.select(*keys)).candidates.distinct()
-    return equi_join(candidates, partners, keys, "left_anti", null_safe=null_safe).union(others)
-
-
-def split_by_keys(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key, null included, occurs in the key columns `listed`, and the others."""
-    keys = listed.columns
-    if fits_broadcast(listed):
-        return (
-            equi_join(rows, listed, keys, "left_semi", null_safe=True),
-            equi_join(rows, listed, keys, "left_anti", null_safe=True),
-        )
-    marked = with_match(rows, listed.distinct(), keys, null_safe=True)
-    is_listed = F.col(MATCH).isNotNull()
-    return marked.where(is_listed).drop(MATCH), marked.where(~is_listed).drop(MATCH)
+    return equi_join(source, known if fits_broadcast(known) else known.distinct(), keys, "left_anti")
+
+
+def rows_of_keys(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows whose key, null included, occurs in the key columns `listed`.
+
+    A large table is first cut down to the range of the listed keys, so that its scan skips the
+    files and pages outside it. If the list can be broadcast, the rest is not shuffled either.
+    """
+    if fits_broadcast(rows):
+        return equi_join(rows, listed.distinct(), listed.columns, "left_semi", null_safe=True)
+    first = listed.schema[0]
+    is_ordered = isinstance(first.dataType, (IntegralType, StringType))
+    if is_ordered and rows.schema[first.name].dataType == first.dataType:
+        key = F.col(first.name)
+        low, high, has_null = listed.agg(F.min(key), F.max(key), F.bool_or(key.isNull())).first()
+        rows = rows.where(key.between(low, high) | key.isNull() & F.lit(bool(has_null)))
+    return lookup_join(rows, listed.distinct(), listed.columns, "left_semi", null_safe=True)
+
+
+def rows_without_keys(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows that `rows_of_keys` leaves out."""
+    return lookup_join(rows, listed.distinct(), listed.columns, "left_anti", null_safe=True)
 
 
 def upsert(
@@ -75,9 +78,10 @@ def upsert(
 ) -> DataFrame:
     """The target after a merge of `source`, which must not match a target row twice.
 
-    Columns are matched by name. They may differ only with `widen`: then updated rows keep the
-    values that the source lacks, and what neither side supplies is null. With `null_safe` a null
-    key matches null; without it, a row with a null key is inserted again by every merge.
+    One outer join yields the kept, updated and inserted rows together. Columns are matched by
+    name. They may differ only with `widen`: then updated rows keep the values that the source
+    lacks, and what neither side supplies is null. With `null_safe` a null key matches null;
+    without it, a row with a null key is inserted again by every merge.
     """
     differing = sorted(set(target.columns) ^ set(source.columns))
     if differing and not widen:
@@ -90,9 +94,8 @@ def upsert(
         for name in source.columns
         if name not in keys
     }
-    updated = with_match(target, source, keys, null_safe=null_safe).withColumns(new_values)
-    inserted = unmatched(source, target, keys, null_safe=null_safe)
-    return updated.drop(MATCH).unionByName(inserted, allowMissingColumns=True)
+    both = with_match(target, source, keys, "full", null_safe=null_safe)
+    return both.withColumns(new_values).drop(MATCH)
 
 
 def ambiguous_keys(
@@ -126,8 +129,9 @@ def upsert_table(
 ) -> None:
     """Create `table` from `source`, or else `upsert` into it.
 
-    An ambiguous merge is refused before anything is written. A caller that has just reduced the
-    source to one row per key can save that check with `source_is_unique`.
+    If the table's own keys are among `keys`, only the source's keys are written. Any other table
+    is rewritten. An ambiguous merge is refused before anything is written; a caller that has just
+    reduced the source to one row per key can save that check with `source_is_unique`.
     """
     if not table.exists() or table.version().covers(progress):
         table.append(source, progress)
@@ -139,38 +143,44 @@ def upsert_table(
         conflicts = materialize(ambiguous)
         if example := conflicts.first():
             raise AmbiguousMergeError(conflicts, example)
-    # The merge reads its source several times, and must find the same rows each time.
-    source = materialize(source)
 
     def merged(stored: DataFrame) -> DataFrame:
         return upsert(stored, source, keys, null_safe=null_safe, widen=widen)
 
-    update_table(table, merged, touching=source.select(*keys), progress=progress)
+    if table.keys and set(table.keys) <= set(keys):
+        with working_copies():
+            source = materialize(source)
+            update_keys(table, source.select(table.keys), merged, progress)
+    else:
+        update_table(table, merged, progress)
 
 
-def update_table(
-    table: Table,
-    update: Callable[[DataFrame], DataFrame],
-    *,
-    touching: DataFrame | None = None,
-    progress: Progress | None = None,
+def update_keys(
+    table: Table, listed: DataFrame, update: Update, progress: Progress | None = None
 ) -> None:
-    """Replace the stored rows by `update(stored rows)` in one commit.
+    """Put `update(stored rows of the listed keys)` in their place. No stored file is rewritten.
 
-    `touching` holds the keys of the rows that may change, for an update that treats each key by
-    itself. Then only the partitions that store one of these keys are read and rewritten, while
-    new rows may go into any partition.
+    The update may add keys, and it must leave each stored key at least one row.
     """
     if base := table.begin(progress):
-        folders = base.folders if touching is None else _touched_folders(table, base, touching)
-        table.rewrite(base, folders, update(table.read(base, folders)), progress)
-
-
-def _touched_folders(table: Table, base: Version, touching: DataFrame) -> Sequence[Folder]:
-    """The folders to rewrite: all of them if the table is too small for the search to pay."""
-    stored = table.read(base)
-    if not table.partition_by or not outweighs(stored, touching):
-        return base.folders
-    touched, _ = split_by_keys(stored, touching)
-    partitions = touched.select(F.col(table.partition_by).cast("string")).distinct().collect()
-    return base.folders_of(value for (value,) in partitions)
+        with working_copies():
+            touched = materialize(rows_of_keys(table.read(base), listed))
+            stored_keys = touched.select(table.keys).distinct().withColumn(SIDE, F.lit(True))
+            rows = lookup_join(
+                update(touched), stored_keys, table.keys, null_safe=True, skew_of=touched
+            )
+            table.amend(base, rows, progress)
+
+
+def update_table(table: Table, update: Update, progress: Progress | None = None) -> None:
+    """Replace all stored rows by `update(stored rows)`, as a change that followers do not get."""
+    if base := table.begin(progress):
+        with working_copies():
+            table.rewrite(base, update(table.read(base)), progress)
+
+
+def fold_corrections(table: Table) -> None:
+    """Rewrite a corrected table, so that its readers have no superseded rows to leave out."""
+    if table.version().is_corrected:
+        partition = [table.partition_by] if table.partition_by else []
+        update_table(table, lambda rows: rows.hint("rebalance", *partition))

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Observation, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 Rules = Mapping[str, str]
@@ -38,16 +38,8 @@ def violation_counts(rules: Rules) -> list[Column]:
     return [F.count_if(~passes(rule)).alias(name) for name, rule in rules.items()]
 
 
-def drop_failing(
-    rows: DataFrame, rules: Rules, counts: Observation | str | None = None
-) -> DataFrame:
-    """The rows that pass every rule, in a batch or a stream.
-
-    Violations are counted on the way, without a second pass, into the observation `counts`
-    or, for a stream, the progress metric of that name.
-    """
-    if counts is not None:
-        rows = rows.observe(counts, *violation_counts(rules))
+def drop_failing(rows: DataFrame, rules: Rules) -> DataFrame:
+    """The rows that pass every rule, in a batch or a stream."""
     return rows.where(passes_all(rules))
 
 
@@ -57,15 +49,18 @@ def failing(rows: DataFrame, rules: Rules) -> DataFrame:
     return rows.where(~passes_all(rules)).withColumn("failed_rules", broken)
 
 
-def rule_metrics(rows: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
-    """Passed and failed rows per group and rule, all from one pass."""
+def rule_metrics(
+    rows: DataFrame, rules: Rules, by: Sequence[str] = (), **figures: Column
+) -> DataFrame:
+    """Passed and failed rows per group and rule, and any `figures` of the group, from one pass."""
     counts = rows.groupBy(*by).agg(
         F.count("*").alias("_rows"),
         F.map_from_arrays(F.lit(list(rules)), F.array(*violation_counts(rules))).alias("_failed"),
+        *(figure.alias(name) for name, figure in figures.items()),
     )
-    per_rule = counts.select(*by, "_rows", F.explode("_failed").alias("rule_name", "failed_rows"))
+    per_rule = counts.select("*", F.explode("_failed").alias("rule_name", "failed_rows"))
     passed = (F.col("_rows") - F.col("failed_rows")).alias("passed_rows")
-    return per_rule.select(*by, "rule_name", passed, "failed_rows")
+    return per_rule.select(*by, "rule_name", passed, "failed_rows", *figures)
 
 
 def require(rows: DataFrame, rules: Rules, *figures: Column) -> Row:

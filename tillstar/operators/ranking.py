@@ -19,7 +19,15 @@ def top_k(
     Every task passes on at most `k` rows per group, so a heavy group is never gathered.
     """
     if k > int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING)):
-        raise ValueError(f"the top {k} would shuffle whole groups; raise {GROUP_LIMIT_SETTING}")
+        # Spark makes no such cut for so large a k, so each task's share of a group is cut first.
+        shares = rows.withColumn("_share", F.spark_partition_id())
+        rows = _first_rows(shares, [*keys, "_share"], order, k, place).drop("_share", place)
+    return _first_rows(rows, keys, order, k, place)
+
+
+def _first_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, place: str
+) -> DataFrame:
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(place, number).where(F.col(place) <= k)
 

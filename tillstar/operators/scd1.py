@@ -10,6 +10,7 @@ from tillstar.operators.dedupe import latest
 from tillstar.operators.keys import highest_key, with_fresh_keys
 from tillstar.operators.merge import MATCH, unmatched, with_match
 from tillstar.sources.frames import union_all, with_columns_of
+from tillstar.sources.versions import SIDE
 
 CREATED = "create_date"
 UPDATED = "update_date"
@@ -25,33 +26,33 @@ def new_members(dimension: DataFrame, batch: DataFrame, ids: Sequence[str], key:
     return with_fresh_keys(unmatched(batch, dimension, ids), ids, key, highest_key(dimension, key))
 
 
-def upsert_dimension(
+def changed_members(
     dimension: DataFrame,
     batch: DataFrame,
     ids: Sequence[str],
     key: str,
     sequence: str | None = None,
 ) -> DataFrame:
-    """The dimension after a batch that has one row per id and carries audit dates.
+    """The rows that a batch with one row per id and audit dates adds or, true in `SIDE`, corrects.
 
     Known rows keep their key and creation date and get the batch's update date, changed or not.
     They take its values unless they are higher in the column `sequence`, which keeps a late,
-    older row from undoing a newer one. Rows and columns that the batch does not mention stay, and
-    its new columns are added.
+    older row from undoing a newer one. Columns that the batch does not mention stay, and its new
+    columns are added.
     """
     dimension = with_columns_of(dimension, batch)
     match = F.col(MATCH)
-    wins = match.isNotNull()
+    wins = F.lit(True)
     if sequence:
-        wins &= F.col(sequence).isNull() | (match[sequence] >= F.col(sequence))
+        wins = F.col(sequence).isNull() | (match[sequence] >= F.col(sequence))
     new_values = {
         name: F.when(wins, match[name]).otherwise(F.col(name))
         for name in batch.columns
         if name not in (*ids, CREATED, UPDATED)
     }
-    new_values[UPDATED] = F.coalesce(match[UPDATED], F.col(UPDATED))
-    known = with_match(dimension, batch, ids).withColumns(new_values).drop(MATCH)
-    return known.unionByName(new_members(dimension, batch, ids, key), allowMissingColumns=True)
+    new_values[UPDATED] = match[UPDATED]
+    known = with_match(dimension, batch, ids, "inner").withColumns({**new_values, SIDE: F.lit(True)})
+    return union_all([known.drop(MATCH), new_members(dimension, batch, ids, key)])
 
 
 def preview_upsert(

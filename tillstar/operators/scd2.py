@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.dedupe import latest, latest_with
-from tillstar.operators.merge import split_by_keys
+from tillstar.operators.merge import rows_of_keys, rows_without_keys
 from tillstar.operators.ordered import ordered_groups
-from tillstar.sources.frames import union_all, with_columns_of
+from tillstar.sources.frames import union_all
+from tillstar.sources.versions import SIDE
 
 START = "__start_at"
 END = "__end_at"
@@ -42,16 +43,19 @@ def build_history(
     keys: Sequence[str],
     precedence: Sequence[str],
     skew_of: DataFrame | None = None,
+    **aggregates: Column,
 ) -> DataFrame:
     """One row per key and start, ending where the key's next one starts.
 
     Among versions with the same start a tombstone wins, then the highest in `precedence`.
+    `aggregates` are taken over all of them.
     """
     from_next = {END: F.col(START)}
     if REMOVED in versions.columns:
         precedence = [REMOVED, *precedence]
         from_next[CLOSED_BY] = F.when(F.col(REMOVED), "removal").otherwise("change")
-    distinct = latest(versions, [*keys, START], precedence)
+    pick = latest_with if aggregates else latest
+    distinct = pick(versions, [*keys, START], precedence, **aggregates)
     measured = versions if skew_of is None else skew_of
     return ordered_groups(distinct, keys, [START], skew_of=measured).with_next(from_next).rows
 
@@ -70,13 +74,51 @@ def apply_changes(
     With `restate`, a new version beats a stored one of the same start whatever `precedence` says,
     for a history that came from another feed.
     """
-    touched, untouched = split_by_keys(with_columns_of(history, versions), versions.select(*keys))
-    stored = touched.drop(END, CLOSED_BY).withColumn("_restates", F.lit(False))
+    untouched = rows_without_keys(history, versions.select(*keys))
+    rebuilt = _rebuilt(history, versions, keys, precedence, restate)
+    return union_all([untouched, rebuilt.drop("_stored", "_stored_rows")])
+
+
+def changed_versions(
+    history: DataFrame,
+    versions: DataFrame,
+    keys: Sequence[str],
+    precedence: Sequence[str],
+    *,
+    restate: bool = False,
+) -> DataFrame:
+    """Only the versions that `apply_changes` adds or, true in `SIDE`, corrects.
+
+    A change costs its own row and that of the version it ends, however long its key's history is.
+    """
+    rebuilt = _rebuilt(history, versions, keys, precedence, restate)
+    is_as_stored = F.col("_stored").eqNullSafe(_closing(rebuilt)) & (F.col("_stored_rows") == 1)
+    changed = rebuilt.where(~is_as_stored).withColumn(SIDE, F.col("_stored_rows") > 0)
+    return changed.drop("_stored", "_stored_rows")
+
+
+def _closing(history: DataFrame) -> Column:
+    return F.struct(*(name for name in (END, CLOSED_BY) if name in history.columns))
+
+
+def _rebuilt(
+    history: DataFrame,
+    versions: DataFrame,
+    keys: Sequence[str],
+    precedence: Sequence[str],
+    restate: bool,
+) -> DataFrame:
+    """The new history of the keys in `versions`. A stored winner has its old end in `_stored`."""
+    touched = rows_of_keys(history, versions.select(*keys))
+    stored = touched.withColumns({"_stored": _closing(touched), "_restates": F.lit(False)})
     offered = versions.withColumn("_restates", F.lit(restate))
-    candidates = stored.unionByName(offered, allowMissingColumns=True)
-    all_starts = history.select(*keys, START).union(versions.select(*keys, START))
-    rebuilt = build_history(candidates, keys, ["_restates", *precedence], skew_of=all_starts)
-    return untouched.unionByName(rebuilt.drop("_restates"))
+    return build_history(
+        union_all([stored, offered]).drop(END, CLOSED_BY),
+        keys,
+        ["_restates", *precedence],
+        skew_of=history.select(*keys, START).union(versions.select(*keys, START)),
+        _stored_rows=F.count("_stored"),
+    ).drop("_restates")
 
 
 def apply_snapshot(

@@ -27,6 +27,7 @@ SALTS_PER_PIECE = 8
 
 PIECES = "_pieces"
 _SALT = "_salt"
+_IS_ROW = "_is_row"
 
 
 @dataclass(frozen=True)
@@ -38,9 +39,9 @@ class HeavyKeys:
     piece_rows: float
     total_pieces: int
 
-    def tag(self, rows: DataFrame) -> DataFrame:
+    def tag(self, rows: DataFrame, null_safe: bool = True) -> DataFrame:
         """Add the column `PIECES`, which is null for rows of other keys."""
-        return equi_join(rows, F.broadcast(self.table), self.keys, "left", null_safe=True)
+        return equi_join(rows, F.broadcast(self.table), self.keys, "left", null_safe=null_safe)
 
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:
@@ -94,17 +95,22 @@ def lookup_join(
     `skew_of` is a cheaper frame in which to look for heavy keys, such as the feed that `rows` was
     deduplicated from.
     """
-    if how not in ("left", "inner", "left_semi", "left_anti"):
+    if how not in ("left", "inner", "full", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     join = partial(equi_join, how=how, null_safe=null_safe, condition=condition)
     measured = rows if skew_of is None else skew_of
-    heavy = None if fits_broadcast(lookup) else heavy_keys(measured, keys)
+    heavy = None if how != "full" and fits_broadcast(lookup) else heavy_keys(measured, keys)
     if heavy is None:
         return join(rows, lookup, keys)
     salts = F.coalesce(F.col(PIECES) * SALTS_PER_PIECE, F.lit(1))
     salted = heavy.tag(rows).withColumn(_SALT, F.pmod(_scatter(rows, keys), salts))
-    repeated = heavy.tag(lookup).withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join(salted.drop(PIECES), repeated.drop(PIECES), [*keys, _SALT]).drop(_SALT)
+    repeated = heavy.tag(lookup, null_safe)
+    repeated = repeated.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    joined = join(salted.drop(PIECES).withColumn(_IS_ROW, F.lit(True)), repeated, [*keys, _SALT])
+    if how == "full":
+        # A heavy key has rows, so a repeat that meets none of them is not an unmatched lookup row.
+        joined = joined.where(F.col(_IS_ROW) | F.col(PIECES).isNull())
+    return joined.drop(_SALT, _IS_ROW, PIECES)
 
 
 def equi_join(
@@ -116,13 +122,17 @@ def equi_join(
     null_safe: bool = False,
     condition: Column | None = None,
 ) -> DataFrame:
-    """Join on columns of the same name and any further `condition`, keeping the left keys."""
+    """Join on columns of the same name and any further `condition`, keeping each key once."""
     twins = {key: f"_right_{key}" for key in keys}
     equals = "<=>" if null_safe else "="
     terms = [F.expr(f"{quoted(key)} {equals} {quoted(twin)}") for key, twin in twins.items()]
     if condition is not None:
         terms.append(condition)
-    return left.join(right.withColumnsRenamed(twins), terms, how).drop(*twins.values())
+    joined = left.join(right.withColumnsRenamed(twins), terms, how)
+    if how == "full":
+        either = {key: F.coalesce(column(key), column(twin)) for key, twin in twins.items()}
+        joined = joined.withColumns(either)
+    return joined.drop(*twins.values())
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

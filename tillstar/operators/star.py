@@ -9,7 +9,6 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.sieve import sieve
 from tillstar.operators.skew import fits_broadcast, lookup_join
 from tillstar.sources.scratch import materialize
 
@@ -35,12 +34,12 @@ class KeyMap:
     def pairs(self, wanted: DataFrame | None = None) -> DataFrame:
         """Each id once, with its key.
 
-        Given a column of `wanted` ids, most others may be left out. That keeps a small batch from
+        Given a column of `wanted` ids, the others may be left out. That keeps a small batch from
         shuffling a large dimension.
         """
         known = self.entries.where(F.col(self.natural).isNotNull())
-        if wanted is not None and not fits_broadcast(known):
-            known = sieve(known, wanted.toDF(self.natural)).candidates
+        if wanted is not None and not fits_broadcast(known) and fits_broadcast(wanted):
+            known = known.join(wanted.toDF(self.natural), self.natural, "left_semi")
         if self.key in known.columns:
             return known.groupBy(self.natural).agg(F.min(self.key).alias(self.key))
         return known.distinct().withColumn(self.key, F.col(self.natural))

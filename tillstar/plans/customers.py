@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tillstar.functions.text import mail_domain
 from tillstar.operators import scd1
 from tillstar.operators.dedupe import latest, latest_with
-from tillstar.operators.merge import update_table
 from tillstar.operators.scd1 import CREATED, UPDATED
 from tillstar.operators.star import KeyMap
 from tillstar.plans.tables import DIM_CUSTOMERS, RetailLake
@@ -71,7 +70,8 @@ def upsert_dim_customers(
 ) -> None:
     """Merge a batch of silver customers into the dimension, creating it if it is absent.
 
-    Without a `run_time`, each customer's audit dates come from the load times of their rows.
+    Only the batch's customers are written. Without a `run_time`, each customer's audit dates come
+    from the load times of their rows.
     """
     if run_time:
         batch = scd1.with_audit_dates(current_customers(silver), run_time)
@@ -80,11 +80,10 @@ def upsert_dim_customers(
         dates = {CREATED: F.min(LOAD_TIME), UPDATED: F.max(LOAD_TIME)}
         batch = latest_with(known, [ID], [SEQUENCE], **dates)
     batch = batch.drop(LOAD_TIME, SOURCE_FILE)
-    update_table(
-        lake.dim_customers,
-        lambda stored: scd1.upsert_dimension(stored, batch, [ID], KEY, SEQUENCE),
-        progress=progress,
-    )
+    dimension = lake.dim_customers
+    if base := dimension.begin(progress):
+        changed = scd1.changed_members(dimension.read(base), batch, [ID], KEY, SEQUENCE)
+        dimension.amend(base, changed, progress)
 
 
 def add_inferred_customers(lake: RetailLake, orders: DataFrame) -> DataFrame:
@@ -102,7 +101,7 @@ def add_inferred_customers(lake: RetailLake, orders: DataFrame) -> DataFrame:
     )
     placeholders = materialize(scd1.new_members(dimension.read(base), named, [ID], KEY))
     rows = placeholders.select(KEY, ID, CREATED, F.col(CREATED).alias(UPDATED))
-    dimension.rewrite(base, [], _as_dimension(rows))
+    dimension.amend(base, _as_dimension(rows))
     return placeholders.select(ID, KEY, CREATED, "order_count")
 
 

@@ -1,7 +1,7 @@
 """The whole flow, from source files to the star schema.
 
 Every stage reads only what the one before it has gained, and notes how far it got in the same
-commit as its result. So first runs, later runs and restarts after a stop are all the same call.
+step as its result. So first runs, later runs and restarts after a stop are all the same call.
 """
 
 from collections.abc import Iterable
@@ -16,14 +16,17 @@ from pyspark.sql import functions as F
 from tillstar.functions.money import money_sum
 from tillstar.functions.registry import register_functions
 from tillstar.operators import scd2
+from tillstar.operators.merge import fold_corrections
 from tillstar.operators.skew import lookup_join
 from tillstar.plans import customers, orders, products, silver
 from tillstar.plans.tables import DATASETS, RetailLake
 from tillstar.sources.datasets import Dataset, as_datasets
 from tillstar.sources.files import StorePath
+from tillstar.sources.frames import empty_frame
+from tillstar.sources.scratch import working_copies
 from tillstar.streaming.ingest import ingest
 from tillstar.streaming.runner import catch_up, unread_rows
-from tillstar.threads import run_together
+from tillstar.threads import map_together, run_together
 
 
 class LakeFigures(NamedTuple):
@@ -56,7 +59,8 @@ def run_lakehouse(
 
     The datasets go side by side as far as their dimensions; the fact waits for all of them.
     The regions are replaced as a whole, whether or not they are listed.
-    `run_time`, by default now, becomes the audit date of the customers that the run touches.
+    `run_time`, by default now, becomes the audit date of the customers that the run touches, and
+    the load time of rows that bring none.
     """
     stages = set(map(Stage, stages))
     dimension_loads = {
@@ -66,7 +70,7 @@ def run_lakehouse(
 
     def advance(dataset: Dataset) -> None:
         if Stage.BRONZE in stages:
-            ingest(lake, dataset)
+            ingest(lake, dataset, run_time)
         if Stage.SILVER in stages:
             silver.extend_silver(lake, dataset.name)
         if Stage.DIMENSIONS in stages and dataset.name in dimension_loads:
@@ -75,15 +79,21 @@ def run_lakehouse(
     feeds = [partial(advance, feed) for feed in as_datasets(datasets) if feed.name != "regions"]
     run_together(*feeds, partial(_replace_regions, lake, stages))
     if Stage.FACT in stages:
-        _load_fact(lake)
-        register_functions(lake.spark, lake.fact_orders.name)
+        with working_copies():
+            _load_fact(lake)
+        _store_functions(lake)
 
 
 def register_lake(lake: RetailLake) -> None:
     """Make a stored lake's tables and the SQL functions known to a session, loading nothing."""
     for table, _ in lake.flow():
         table.register()
-    register_functions(lake.spark, lake.fact_orders.name)
+    _store_functions(lake)
+
+
+def fold_lake(lake: RetailLake) -> None:
+    """Rewrite the gold tables without their superseded rows; a job to run now and then."""
+    map_together(fold_corrections, [lake.dim_customers, lake.dim_products, lake.fact_orders])
 
 
 def unused_folders(lake: RetailLake, keep: int = 2) -> list[StorePath]:
@@ -126,6 +136,13 @@ def measure_lake(lake: RetailLake) -> LakeFigures:
     return LakeFigures(*counts, *from_fact)
 
 
+def _store_functions(lake: RetailLake) -> None:
+    """Define the SQL functions in the gold schema, unless an earlier run has defined them all."""
+    schema = lake.catalog_schema("gold")
+    if not lake.spark.catalog.tableExists(f"{schema}.orders_by_year"):
+        register_functions(lake.spark, lake.fact_orders.name, schema)
+
+
 def _replace_regions(lake: RetailLake, stages: set[Stage]) -> None:
     """The regions are a hand-kept list, so their files or their bronze table are read whole."""
     source, bronze = lake.source("regions"), lake.bronze_regions
@@ -143,7 +160,7 @@ def _load_customers(lake: RetailLake, run_time: datetime) -> None:
 
 
 def _load_products(lake: RetailLake) -> None:
-    catch_up(lake.silver("products"), lake.product_stage, partial(products.stage_products, lake))
+    catch_up(lake.silver("products"), lake.product_stage, products.product_gate(lake).check)
     catch_up(lake.product_stage, lake.dim_products, partial(products.apply_product_changes, lake))
 
 
@@ -154,7 +171,7 @@ def _load_fact(lake: RetailLake) -> None:
         return
     new_orders, progress = unread_rows(source, fact)
     if new_orders is None:
-        new_orders = source.read(folders=[])
+        new_orders = empty_frame(lake.spark, source.version().schema)
     dimensions = [(table, table.version()) for table in (lake.dim_customers, lake.dim_products)]
     looked_up = {table.label: version.number for table, version in dimensions}
     orders.upsert_fact_orders(

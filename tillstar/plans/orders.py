@@ -10,17 +10,18 @@ from tillstar.functions.times import EPOCH, utc_year
 from tillstar.operators import star
 from tillstar.operators.as_of import as_of_lookup
 from tillstar.operators.dedupe import latest, latest_with
-from tillstar.operators.merge import split_by_keys, update_table, upsert_table
+from tillstar.operators.diff import snapshot_diff
+from tillstar.operators.merge import rows_of_keys, update_table, upsert_table
 from tillstar.operators.scd1 import CREATED, UPDATED
 from tillstar.operators.scd2 import END, START
 from tillstar.operators.star import KeyMap
 from tillstar.plans import customers, products
 from tillstar.plans.tables import RetailLake
 from tillstar.sources.delivery import LOAD_TIME, SEQUENCE, SOURCE_FILE
-from tillstar.sources.frames import with_columns_of
+from tillstar.sources.frames import union_all, with_columns_of
 from tillstar.sources.scratch import materialize
 from tillstar.sources.table import Table
-from tillstar.sources.versions import Progress
+from tillstar.sources.versions import SIDE, Progress
 from tillstar.threads import run_together
 
 ID = "order_id"
@@ -100,28 +101,29 @@ def upsert_fact_orders(
 
     An order whose customer or product is not known yet keeps that id beside its null key. With
     `rekey`, stored orders that waited for a dimension row which has arrived get their key in the
-    same commit. Only the years that hold an affected order are rewritten, and their other orders
-    are copied without a shuffle.
+    same write. Only the affected orders are written, and no stored file is rewritten.
     """
-    batch = silver.where(F.col(ID).isNotNull()).drop(SOURCE_FILE)
-    incoming = star.build_fact(batch, lookups, keep_waiting=True)
-    incoming = incoming.withColumn("first_loaded_at", F.col(LOAD_TIME))
-    touching = batch.select(ID)
-    if rekey and fact.exists():
-        stored = with_columns_of(fact.read(), incoming)
-        resolved = materialize(star.resolve_waiting(stored, lookups))
-        incoming = incoming.unionByName(resolved, allowMissingColumns=True)
-        touching = touching.union(resolved.select(ID))
+    if base := fact.begin(progress):
+        incoming, ids = _incoming(silver, lookups)
+        if rekey and base.number:
+            waiting = with_columns_of(fact.read_side(base), incoming)
+            resolved = materialize(star.resolve_waiting(waiting, lookups))
+            incoming, ids = union_all([incoming, resolved]), ids.union(resolved.select(ID))
+        fact.amend(base, _newest(rows_of_keys(fact.read(base), ids), incoming), progress)
 
-    def merged(stored: DataFrame) -> DataFrame:
-        touched, others = split_by_keys(stored, touching)
-        # Rows that were built elsewhere have no load time, and their numbers are not the feed's.
-        both = _together(touched, incoming).withColumn("_from_feed", F.col(LOAD_TIME).isNotNull())
-        precedence = ["_from_feed", SEQUENCE, "_is_new"]
-        newest = latest_with(both, [ID], precedence, first_loaded_at=F.min("first_loaded_at"))
-        return others.unionByName(newest.drop("_from_feed", "_is_new"), allowMissingColumns=True)
 
-    update_table(fact, merged, touching=touching, progress=progress)
+def newest_facts(silver: DataFrame, lookups: Sequence[KeyMap]) -> DataFrame:
+    """The rows that `upsert_fact_orders` would store for some orders in an empty fact."""
+    incoming, _ = _incoming(silver, lookups)
+    return _newest(incoming.where("false"), incoming).drop(SIDE)
+
+
+def fact_changes(fact: Table, lookups: Sequence[KeyMap], silver: DataFrame) -> DataFrame:
+    """The inserts and updates that `upsert_fact_orders` makes of a batch, without plain resends."""
+    incoming, ids = _incoming(silver, lookups)
+    matched = materialize(rows_of_keys(fact.read(), ids))
+    compared = [name for name in FACT_COLUMNS if name != SEQUENCE]
+    return snapshot_diff(matched.select(compared), _newest(matched, incoming).select(compared), [ID])
 
 
 def add_unknown_members(lake: RetailLake) -> None:
@@ -180,6 +182,22 @@ def publish_order_summary(lake: RetailLake, facts: DataFrame) -> Table:
     return summary
 
 
+def _incoming(silver: DataFrame, lookups: Sequence[KeyMap]) -> tuple[DataFrame, DataFrame]:
+    """A batch as fact rows, and its order ids, which can be had without the lookups."""
+    batch = silver.where(F.col(ID).isNotNull()).drop(SOURCE_FILE)
+    facts = star.build_fact(batch, lookups, keep_waiting=True)
+    return facts.withColumn("first_loaded_at", F.col(LOAD_TIME)), batch.select(ID)
+
+
+def _newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The newest row of each order; `SIDE` is true if it takes the place of a stored one."""
+    # Rows that were built elsewhere have no load time, and their numbers are not the feed's.
+    both = _together(stored, incoming).withColumn("_from_feed", F.col(LOAD_TIME).isNotNull())
+    aggregates = {"first_loaded_at": F.min("first_loaded_at"), SIDE: ~F.bool_and("_is_new")}
+    newest = latest_with(both, [ID], ["_from_feed", SEQUENCE, "_is_new"], **aggregates)
+    return newest.drop("_from_feed", "_is_new")
+
+
 def _together(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Stored and incoming fact rows, told apart by `_is_new`."""
     new = incoming.withColumn("_is_new", F.lit(True))
@@ -192,4 +210,4 @@ def _add_member(dimension: Table, key: str, value: object, *dates: str) -> None:
     if stored.where(F.col(key) == value).isEmpty():
         values = {key: value, **dict.fromkeys(dates, EPOCH)}
         row = [F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in stored.schema]
-        dimension.rewrite(base, [], dimension.spark.range(1, numPartitions=1).select(row))
+        dimension.amend(base, dimension.spark.range(1, numPartitions=1).select(row))

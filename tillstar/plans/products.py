@@ -3,7 +3,7 @@
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.times import to_microseconds
@@ -11,16 +11,18 @@ from tillstar.operators import scd2
 from tillstar.operators.as_of import as_of_lookup
 from tillstar.operators.dedupe import latest
 from tillstar.operators.keys import with_dense_keys
-from tillstar.operators.merge import update_table
-from tillstar.operators.quality import drop_failing
+from tillstar.operators.quality import Rules, drop_failing
 from tillstar.operators.scd2 import END, START
 from tillstar.operators.star import KeyMap
 from tillstar.plans.silver import clean_products
 from tillstar.plans.tables import RetailLake
 from tillstar.sources.delivery import LOAD_TIME, SEQUENCE, SOURCE_FILE
+from tillstar.sources.frames import union_all
+from tillstar.sources.scratch import materialize
 from tillstar.sources.table import Table
 from tillstar.sources.versions import Progress
-from tillstar.streaming.runner import drain_appends
+from tillstar.streaming.gate import RULE_LOG, QualityGate
+from tillstar.streaming.runner import catch_up, drain_appends
 
 ID = "product_id"
 KEY = "dim_product_key"
@@ -82,35 +84,45 @@ def adopt_dim_products(lake: RetailLake, stored: DataFrame) -> None:
     lake.dim_products.create(clean_products(stored))
 
 
-def stage_products(lake: RetailLake, silver: DataFrame, progress: Progress | None = None) -> None:
-    """Append the rows that pass `RULES` to the stage; its version keeps the violation counts."""
-    violations = Observation()
-    lake.product_stage.append(drop_failing(silver, RULES, violations), progress, violations)
+def product_gate(lake: RetailLake, rules: Rules = RULES) -> QualityGate:
+    """The gate between the silver products and the stage."""
+    return QualityGate(rules, lake.product_stage, lake.product_rule_log)
 
 
 def apply_product_changes(
     lake: RetailLake, silver: DataFrame, progress: Progress | None = None, *, restate: bool = False
 ) -> None:
-    """Work a batch of changes, in any order of arrival, into the dimension in one commit."""
-    versions = product_changes(silver).drop(LOAD_TIME, SOURCE_FILE)
-    update_table(
-        lake.dim_products,
-        lambda stored: scd2.apply_changes(stored, versions, [ID], [SEQUENCE], restate=restate),
-        progress=progress,
-    )
+    """Work a batch of changes, in any order of arrival, into the dimension.
+
+    Only the new versions and those that they end or replace are written.
+    """
+    dimension = lake.dim_products
+    if base := dimension.begin(progress):
+        stored, versions = dimension.read(base), product_changes(silver).drop(LOAD_TIME, SOURCE_FILE)
+        changed = scd2.changed_versions(stored, versions, [ID], [SEQUENCE], restate=restate)
+        dimension.amend(base, union_all([stored.where("false"), changed]), progress)
 
 
-def stream_dim_products(lake: RetailLake) -> Table:
+def stream_dim_products(lake: RetailLake, rules: Rules = RULES) -> Table:
     """Run two chained streams: from the silver products into the stage, and on into the history."""
-    drain_appends(
-        lake.silver("products"), lake.state("product_stage"), partial(stage_products, lake)
-    )
-    drain_appends(
-        lake.product_stage, lake.state("dim_products"), partial(apply_product_changes, lake)
-    )
+    gate, apply = product_gate(lake, rules), partial(apply_product_changes, lake)
+    drain_appends(lake.silver("products"), lake.state("product_stage"), gate.check)
+    drain_appends(gate.stage, lake.state("dim_products"), apply)
     return lake.dim_products
 
 
+def log_product_run(lake: RetailLake) -> Table:
+    """After a run, add its rule counts and the size of the history to the log of runs."""
+    runs = lake.table("gold", "product_run_log", schema=f"{RULE_LOG}, history_versions bigint")
+
+    def note(counts: DataFrame, progress: Progress) -> None:
+        size = F.lit(lake.dim_products.read().count()).cast("bigint")
+        runs.append(counts.withColumn("history_versions", size), progress)
+
+    catch_up(lake.product_rule_log, runs, note)
+    return runs
+
+
 def extract_rows(extracts: DataFrame) -> DataFrame:
     """One row per full extract and product: the one that was written last."""
     listed = latest(extracts.where(F.col(ID).isNotNull()), ["snapshot_at", ID], [SEQUENCE])
@@ -125,19 +137,22 @@ def apply_product_extract(lake: RetailLake, extract: DataFrame, taken_at: dateti
     history, progress = lake.dim_products_from_extracts, {"extracts": to_microseconds(taken_at)}
     if base := history.begin(progress):
         listed = drop_failing(extract_rows(extract), RULES).select(ID, *ATTRIBUTES)
-        open_folders = base.folders_of([True])
-        stored = history.read(base, open_folders).drop("is_open")
+        stored = history.read(base).where("is_open").drop("is_open")
         versions = scd2.apply_snapshot(stored, listed, [ID], taken_at)
         marked = versions.withColumn("is_open", F.col(END).isNull())
-        history.rewrite(base, open_folders, marked, progress)
+        history.amend(history.without_partition(base, True), marked, progress)
 
 
-def release_unnamed(quarantine: DataFrame, clean: DataFrame) -> DataFrame:
-    """The quarantined changes that pass `RULES` once they take the name in force at their time.
+def release_unnamed(quarantine: Table, clean: Table) -> None:
+    """Move the changes that pass `RULES` with the name in force at their time to the clean table.
 
-    A price change that only lacks its name is then not lost to the history.
+    A price change that only lacks its name is then not lost to the history. The clean table is
+    written first and notes the quarantine's version, so a stop in between doubles no row.
     """
-    unnamed = quarantine.where(F.col("product_name").isNull()).drop("product_name")
-    names = product_versions(clean).select(ID, START, "product_name")
-    named = as_of_lookup(unnamed, names, [ID], "changed_at")
-    return drop_failing(named, RULES).select(clean.columns)
+    base, stored = quarantine.version(), clean.read()
+    names = product_versions(stored).select(ID, START, F.col("product_name").alias("_name"))
+    found = materialize(as_of_lookup(quarantine.read(base), names, [ID], "changed_at"))
+    is_mended = F.col("product_name").isNull() & F.col("_name").isNotNull()
+    released = found.where(is_mended).withColumn("product_name", F.col("_name"))
+    clean.append(released.select(stored.columns), {quarantine.label: base.number})
+    quarantine.rewrite(base, found.where(~is_mended).select(quarantine.read(base).columns))

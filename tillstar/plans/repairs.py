@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators import scd2
-from tillstar.operators.merge import split_by_keys, update_table
+from tillstar.operators.merge import rows_of_keys, rows_without_keys, update_keys, update_table
 from tillstar.operators.skew import lookup_join
 from tillstar.plans import customers, products
 from tillstar.plans.tables import RetailLake
@@ -13,14 +13,18 @@ from tillstar.sources.scratch import materialize
 
 
 def repair_product_intervals(lake: RetailLake) -> None:
-    """Chain the versions of each faulty product anew by their starts, leaving the last one open."""
+    """Chain the versions of each faulty product anew by their starts.
+
+    The last version keeps an end that lies after its start, so a withdrawn product stays so.
+    """
 
     def repaired(history: DataFrame) -> DataFrame:
-        keys = [products.ID]
+        keys, start, end = [products.ID], F.col(scd2.START), F.col(scd2.END)
         faults = materialize(scd2.interval_faults(history, keys, [SEQUENCE]).select(keys))
-        faulty, sound = split_by_keys(history, faults)
+        faulty = rows_of_keys(history, faults).withColumn("_end", F.when(end > start, end))
         rebuilt = scd2.build_history(faulty.drop(scd2.END), keys, [SEQUENCE], skew_of=history)
-        return sound.unionByName(rebuilt)
+        closed = rebuilt.withColumn(scd2.END, F.coalesce(end, "_end")).drop("_end")
+        return rows_without_keys(history, faults).unionByName(closed)
 
     update_table(lake.dim_products, repaired)
 
@@ -41,6 +45,7 @@ def consolidate_customer_keys(lake: RetailLake) -> DataFrame:
         return moved.withColumn(key, F.coalesce("surviving_key", key)).drop("surviving_key")
 
     if not retired.isEmpty():
-        update_table(lake.fact_orders, repointed, touching=retired.select(key))
+        fact = lake.fact_orders
+        update_keys(fact, rows_of_keys(fact.read(), retired.select(key)).select(fact.keys), repointed)
         update_table(lake.dim_customers, lambda rows: rows.join(retired, key, "left_anti"))
     return retired.withColumnRenamed(key, "retired_key")

@@ -1,15 +1,15 @@
 """Daily order totals that are kept up to date batch by batch.
 
 An append-only ledger notes each order row that took effect, with the row it superseded. The
-totals add the one and take back the other, so a batch never has to recount a day.
+totals add the one and take back the other, so a batch never has to recount a day. The ledger is written
+in the order of the ids, so a batch reads only the files and pages in the range of its own ids.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.times import utc_date
-from tillstar.operators.merge import update_table
-from tillstar.operators.sieve import sieve
+from tillstar.operators.merge import rows_of_keys, update_table
 from tillstar.plans.orders import ID
 from tillstar.sources.delivery import SEQUENCE
 from tillstar.sources.lake import Lake
@@ -33,7 +33,7 @@ class DailyRevenue:
 
     def apply(self, silver: DataFrame, progress: Progress | None = None) -> None:
         """Update the stored totals with a batch of silver orders. No row is too late."""
-        self.ledger.append(self._entries(silver), progress)
+        self.ledger.append(self._entries(silver).sort(ID), progress)
         catch_up(self.ledger, self.totals, self._post)
 
     def read(self) -> DataFrame:
@@ -47,7 +47,7 @@ class DailyRevenue:
         """The batch rows that are newer than all that the ledger has for their order."""
         day = utc_date("order_date").alias("order_day")
         batch = silver.where(F.col(ID).isNotNull()).select(ID, SEQUENCE, day, "total_amount")
-        noted = sieve(self.ledger.read(), batch.select(ID)).candidates.select(ID, "entry.*")
+        noted = rows_of_keys(self.ledger.read(), batch.select(ID)).select(ID, "entry.*")
         is_noted = F.col("is_noted")
         return (
             batch.withColumn("is_noted", F.lit(False))

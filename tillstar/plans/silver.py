@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from tillstar.functions.money import discounted
 from tillstar.functions.rescued import RESCUED
 from tillstar.functions.text import full_name, mail_domain
-from tillstar.functions.times import parse_iso_time, utc_year
+from tillstar.functions.times import as_instant, parse_iso_time, utc_year
 from tillstar.operators import quality
-from tillstar.operators.sieve import sieve
+from tillstar.operators.skew import equi_join
 from tillstar.plans.tables import RetailLake
-from tillstar.sources.delivery import SEQUENCE
+from tillstar.sources.delivery import LOAD_TIME, SEQUENCE
+from tillstar.sources.files import StorePath
 from tillstar.sources.table import Table
 from tillstar.sources.versions import Progress
-from tillstar.streaming.runner import catch_up
+from tillstar.streaming.runner import catch_up, drain_updates
 from tillstar.threads import run_together
 
 # Two order rows that agree in these columns are the same record, sent twice.
@@ -29,8 +30,9 @@ def clean_customers(bronze: DataFrame) -> DataFrame:
 
 
 def clean_orders(bronze: DataFrame) -> DataFrame:
-    """Turn `order_date` into a timestamp, null if it is unreadable, and add its UTC `year`."""
-    dated = bronze.withColumn("order_date", parse_iso_time("order_date"))
+    """Turn `order_date`, text or typed, into a timestamp, or null, and add its UTC `year`."""
+    order_date = as_instant("order_date", bronze.schema["order_date"].dataType)
+    dated = bronze.withColumn("order_date", order_date)
     return dated.withColumn("year", utc_year("order_date")).drop(RESCUED)
 
 
@@ -53,13 +55,20 @@ def clean(dataset: str, bronze: DataFrame) -> DataFrame:
 
 
 def publish_silver(lake: RetailLake, dataset: str, bronze: DataFrame | None = None) -> Table:
-    """Overwrite a silver table from the given bronze rows, by default all of the lake's."""
+    """Overwrite a silver table from the given bronze rows, by default all of the lake's.
+
+    What follows the table gets all rows again, and merges them without harm. The products are
+    compared with those they replace, so that their rules count each row in one run only.
+    """
     silver, progress = lake.silver(dataset), None
     if bronze is None:
         source = lake.bronze(dataset)
         version = source.version()
         bronze, progress = source.read(version), {source.label: version.number}
-    silver.overwrite(clean(dataset, bronze), progress)
+    rows, known = clean(dataset, _not_withdrawn(lake, bronze)), None
+    if dataset == "products" and silver.exists() and (stored := silver.read()).dtypes == rows.dtypes:
+        rows, known = rows.exceptAll(stored), rows.intersectAll(stored)
+    silver.overwrite(rows, progress, known)
     return silver
 
 
@@ -68,7 +77,7 @@ def extend_silver(lake: RetailLake, dataset: str) -> Table:
     silver = lake.silver(dataset)
 
     def append(bronze: DataFrame, progress: Progress) -> None:
-        silver.append(clean(dataset, bronze), progress)
+        silver.append(clean(dataset, _not_withdrawn(lake, bronze)), progress)
 
     catch_up(lake.bronze(dataset), silver, append)
     return silver
@@ -122,22 +131,25 @@ def append_checked(table: Table, load: DataFrame, rules: quality.Rules) -> Row:
     return figures
 
 
-def append_new_order_records(
-    table: Table, bronze: DataFrame, progress: Progress | None = None
-) -> None:
-    """Append the order records that `table` does not hold yet, however old their first copy is.
+def stream_new_order_records(bronze: DataFrame, table: Table, state: StorePath) -> None:
+    """Append the records of a stream that it has not had before, however old their first copy is.
 
-    The table itself is the memory. A streaming `dropDuplicates` would have to keep every record
-    in its state store as well, or forget old ones behind a watermark.
+    The stream's state remembers every record, without a watermark, and `table` is never read. It
+    aggregates instead of dropping duplicates, so that a flood of copies is reduced in each task.
     """
-    rows = bronze.select(*ORDER_RECORD, "loaded_at", F.lit(False).alias("is_stored"))
-    if table.exists():
-        stored = sieve(table.read(), bronze.select(*ORDER_RECORD)).candidates
-        rows = rows.union(stored.select(*ORDER_RECORD, "first_loaded_at", F.lit(True)))
+    # In a stream this is the time of the batch, and a replayed batch gets the same one.
+    batch_time = F.current_timestamp()
     new_records = (
-        rows.groupBy(*ORDER_RECORD)
-        .agg(F.min("loaded_at").alias("first_loaded_at"), F.bool_or("is_stored").alias("is_stored"))
-        .where("NOT is_stored")
+        bronze.withColumn("_seen_at", batch_time)
+        .groupBy(*ORDER_RECORD)
+        .agg(F.min("loaded_at").alias("first_loaded_at"), F.min("_seen_at").alias("_seen_at"))
+        .where(F.col("_seen_at") == batch_time)
         .select(*ORDER_RECORD, parse_iso_time("order_date").alias("order_time"), "first_loaded_at")
     )
-    table.append(new_records, progress)
+    drain_updates(new_records, state, table.append)
+
+
+def _not_withdrawn(lake: RetailLake, bronze: DataFrame) -> DataFrame:
+    if LOAD_TIME not in bronze.columns or not lake.withdrawn_loads.exists():
+        return bronze
+    return equi_join(bronze, lake.withdrawn_loads.read(), [LOAD_TIME], "left_anti")

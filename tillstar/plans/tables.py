@@ -2,6 +2,7 @@
 
 from tillstar.sources.lake import Lake
 from tillstar.sources.table import Table
+from tillstar.streaming.gate import RULE_LOG
 
 # The feeds that arrive as ever new files.
 DATASETS = ("orders", "customers", "products")
@@ -38,33 +39,45 @@ class RetailLake(Lake):
         """A dataset's cleaned rows, all versions and copies included."""
         return self.table("silver", dataset, "year" if dataset == "orders" else None)
 
+    @property
+    def withdrawn_loads(self) -> Table:
+        """The loads that bronze keeps but silver must not take again."""
+        return self.table("silver", "withdrawn_loads", schema="loaded_at timestamp")
+
     @property
     def dim_customers(self) -> Table:
         """One row per customer, with their newest values."""
-        return self.table("gold", "dim_customers", schema=DIM_CUSTOMERS)
+        return self.table("gold", "dim_customers", schema=DIM_CUSTOMERS, keys=["dim_customer_key"])
 
     @property
     def product_stage(self) -> Table:
         """The product changes that passed the quality rules."""
         return self.table("gold", "dim_products_stage")
 
+    @property
+    def product_rule_log(self) -> Table:
+        """How many product changes of each batch broke each rule."""
+        return self.table("gold", "product_rule_log", schema=RULE_LOG)
+
     @property
     def dim_products(self) -> Table:
         """One row per version of a product."""
-        return self.table("gold", "dim_products", schema=DIM_PRODUCTS)
+        keys = ["product_id", "__start_at"]
+        return self.table("gold", "dim_products", schema=DIM_PRODUCTS, keys=keys)
 
     @property
     def dim_products_from_extracts(self) -> Table:
         """The same for a source that sends full extracts, with the open versions kept apart."""
-        return self.table("gold", "dim_products_from_extracts", "is_open", EXTRACT_HISTORY)
+        return self.table("gold", "dim_products_from_extracts", "is_open", schema=EXTRACT_HISTORY)
 
     @property
     def fact_orders(self) -> Table:
         """One row per order, with the keys of both dimensions."""
-        return self.table("gold", "fact_orders", "year", FACT_ORDERS)
+        layout = {"keys": ["order_id"], "awaiting": ["waiting_customer_id", "waiting_product_id"]}
+        return self.table("gold", "fact_orders", "year", schema=FACT_ORDERS, **layout)
 
     def flow(self) -> list[tuple[Table, Table | None]]:
-        """The tables that a run writes, each with the table that reads on from its versions."""
+        """The tables that a run writes, each with the table that reads on from its loads."""
         return [
             *((self.bronze(dataset), self.silver(dataset)) for dataset in DATASETS),
             (self.bronze_regions, None),
@@ -73,6 +86,8 @@ class RetailLake(Lake):
             (self.silver("products"), self.product_stage),
             (self.silver("orders"), self.fact_orders),
             (self.product_stage, self.dim_products),
+            (self.withdrawn_loads, None),
+            (self.product_rule_log, None),
             (self.dim_customers, None),
             (self.dim_products, None),
             (self.fact_orders, None),

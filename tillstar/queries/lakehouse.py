@@ -1,9 +1,14 @@
 """The whole flow, in one run or in one run per delivery."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillstar.functions.registry import register_functions
 from tillstar.plans.lakehouse import Stage, measure_lake, run_lakehouse, star_view
 from tillstar.plans.tables import DATASETS, RetailLake
+from tillstar.plans.withdrawal import withdraw_load
 from tillstar.queries.feeds import per_dataset, raw
 from tillstar.sources.archive import deliver, last_load_time, replay
 from tillstar.sources.frames import local_frame
@@ -41,3 +46,38 @@ def lakehouse_incremental_loads(spark: SparkSession, archive: str) -> DataFrame:
         run_lakehouse(RetailLake(spark, str(lake.root), lake.name), DATASETS, loaded_at)
         runs.append((loaded_at, *measure_lake(lake)))
     return local_frame(spark, runs, RUN_LOG)
+
+
+def lakehouse_withdraw_load(
+    spark: SparkSession, archive: str, loaded_at: datetime | None = None
+) -> DataFrame:
+    """Take a load, by default the last but one, back out, and list the gold rows that change."""
+    lake = RetailLake.scratch(spark)
+    feeds = {name: raw(spark, archive, name) for name in DATASETS}
+    deliver(lake, feeds)
+    run_lakehouse(lake, DATASETS)
+    if loaded_at is None:
+        times = per_dataset(lambda name: feeds[name].select("loaded_at"))
+        loaded_at = last_load_time(times.where(F.col("loaded_at") < last_load_time(times)))
+    return withdraw_load(lake, loaded_at)
+
+
+def catalog_functions_shared(
+    spark: SparkSession, archive: str, schema: str | None = None, year: int = 2024
+) -> DataFrame:
+    """Store the SQL functions in a catalog schema, and let a session without set-up call them."""
+    lake = RetailLake.scratch(spark)
+    deliver(lake, {name: raw(spark, archive, name) for name in ("orders", "products")})
+    run_lakehouse(lake, ["orders", "products"])
+    schema = schema or lake.catalog_schema("gold")
+    register_functions(spark, lake.fact_orders.name, schema)
+    question = f"""
+        SELECT order_id, sale.year,
+            {schema}.upper_brand(brand) AS brand_upper,
+            {schema}.discounted(price) AS discounted_price
+        FROM {schema}.orders_by_year sale
+        JOIN {lake.fact_orders.name} fact USING (order_id)
+        LEFT JOIN {lake.dim_products.name} ON product_id = dim_product_key AND __end_at IS NULL
+        WHERE sale.year = :year AND fact.year = :year
+    """
+    return spark.newSession().sql(question, {"year": year})

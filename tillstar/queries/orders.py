@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillstar.analytics.sales import orders_with_version
 from tillstar.functions.registry import register_orders_of_year
-from tillstar.operators.diff import table_changes
 from tillstar.operators.merge import AmbiguousMergeError, upsert_table
 from tillstar.operators.scd2 import START
 from tillstar.operators.skew import lookup_join
@@ -121,9 +120,9 @@ def fact_orders_change_feed(spark: SparkSession, archive: str) -> DataFrame:
     sales = cleaned(spark, archive, "orders")
     is_earlier = F.col("loaded_at") < last_load_time(sales)
     orders.upsert_fact_orders(fact, lookups, sales.where(is_earlier))
-    before = fact.version()
+    changes = orders.fact_changes(fact, lookups, sales.where(~is_earlier))
     orders.upsert_fact_orders(fact, lookups, sales.where(~is_earlier))
-    return table_changes(fact, before, [ID], [*MEASURES, customers.KEY, products.KEY])
+    return changes
 
 
 def fact_orders_of_year(spark: SparkSession, archive: str, year: int | None = 2024) -> DataFrame:

@@ -42,10 +42,9 @@ def product_rule_quarantine(
 
 
 def product_quarantine_release(spark: SparkSession, archive: str) -> DataFrame:
-    """Mend the quarantined products that only lack a name, and return the clean table with them."""
+    """Move the quarantined products that only lack a name to the clean table, and return that."""
     clean, quarantine = _split_products(spark, archive, products.RULES)
-    released = products.release_unnamed(quarantine.read(), clean.read())
-    clean.append(released, {quarantine.label: quarantine.version().number})
+    products.release_unnamed(quarantine, clean)
     return clean.read()
 
 

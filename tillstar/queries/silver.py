@@ -62,15 +62,7 @@ def customer_domain_segments(
 
 def product_brand_upper(spark: SparkSession, archive: str) -> DataFrame:
     """Format the brands in upper case, by calling `upper_brand` from SQL."""
-    return _formatted_brands(spark, archive, registry.register_upper_brand(spark))
-
-
-def product_brand_upper_python(spark: SparkSession, archive: str) -> DataFrame:
-    """Format the brands from SQL through a formatter that is written in Python."""
-    return _formatted_brands(spark, archive, registry.register_upper_brand_python(spark))
-
-
-def _formatted_brands(spark: SparkSession, archive: str, formatter: str) -> DataFrame:
+    formatter = registry.register_upper_brand(spark)
     silver.clean_plain(raw(spark, archive, "products")).createOrReplaceTempView(PRODUCTS_VIEW)
     return spark.sql(
         f"SELECT product_id, brand, {formatter}(brand) AS brand_upper FROM {PRODUCTS_VIEW}"

@@ -8,7 +8,10 @@ winners AS (
     QUALIFY row_number() OVER (PARTITION BY product_id, __start_at ORDER BY seq_no DESC) = 1
 )
 SELECT product_id, product_name, category, brand, price, __start_at,
-    lead(__start_at) OVER (PARTITION BY product_id ORDER BY __start_at) AS __end_at
+    coalesce(
+        lead(__start_at) OVER (PARTITION BY product_id ORDER BY __start_at),
+        if(__end_at > __start_at, __end_at, NULL)
+    ) AS __end_at
 FROM winners
 UNION ALL
 SELECT product_id, product_name, category, brand, price, __start_at, __end_at

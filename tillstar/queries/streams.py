@@ -4,7 +4,6 @@ Each feed arrives load by load. After every load the stream starts from its chec
 the new files and stops.
 """
 
-import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,6 @@ from tillstar.plans.tables import RetailLake
 from tillstar.queries.feeds import cleaned, raw, stored_key_maps
 from tillstar.sources.archive import replay
 from tillstar.sources.delivery import SEQUENCE
-from tillstar.streaming.gate import QualityGate
 from tillstar.streaming.runner import BatchJob, drain, drain_to_folder, parquet_stream
 
 ORDER_RECORDS = """
@@ -23,20 +21,16 @@ ORDER_RECORDS = """
     total_amount double, order_time timestamp, first_loaded_at timestamp
 """
 
-logger = logging.getLogger(__name__)
-
 
 def stream_product_quality_gate(spark: SparkSession, archive: str) -> DataFrame:
     """Drop the products that break a rule, and return what a second stream gets from the stage."""
     lake = RetailLake.scratch(spark)
     feed = silver.clean_plain(raw(spark, archive, "products"))
     arriving = parquet_stream(lake.source("products"), feed.schema)
-    stage, received = lake.folder("silver", "product_stage"), lake.folder("gold", "products")
-    gate = QualityGate(arriving, products.RULES, stage, lake.state("gate"))
+    gate, received = products.product_gate(lake), lake.folder("gold", "products")
     for _ in replay(lake, {"products": feed}):
-        violations = gate.run()
-        logger.info("violations per batch and rule: %s", violations)
-        drain_to_folder(gate.passed(), lake.state("stage_reader"), received)
+        drain(arriving, lake.state("gate"), gate.check)
+        drain_to_folder(gate.stage.stream_loads(), lake.state("stage_reader"), received)
     rows = spark.read.schema(feed.schema).parquet(str(received.make_folder()))
     return rows.select(products.ID, *products.ATTRIBUTES, "changed_at", SEQUENCE)
 
@@ -62,7 +56,9 @@ def stream_silver_orders_dedupe(spark: SparkSession, archive: str) -> DataFrame:
     lake = RetailLake.scratch(spark)
     records = lake.table("silver", "order_records", schema=ORDER_RECORDS)
     feed = raw(spark, archive, "orders").select(*silver.ORDER_RECORD, "loaded_at")
-    _stream_loads(lake, "orders", feed, partial(silver.append_new_order_records, records))
+    arriving = parquet_stream(lake.source("orders"), feed.schema)
+    for _ in replay(lake, {"orders": feed}):
+        silver.stream_new_order_records(arriving, records, lake.state("orders"))
     return records.read()
 
 

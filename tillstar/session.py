@@ -19,7 +19,7 @@ SETTINGS = {
     # Recording the Python call site of every expression slows down the planning of each batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-# It prints a stack trace whenever a table's location is a pattern, although nothing is wrong.
+# It prints a stack trace whenever a path is a pattern, although nothing is wrong.
 NOISY_LOGGER = "org.apache.spark.sql.execution.streaming.sinks.FileStreamSink"
 
 

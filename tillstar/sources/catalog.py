@@ -1,12 +1,18 @@
-"""Catalog names for Parquet folders. All are external tables: the catalog never owns a file."""
+"""Catalog names for Parquet folders. The catalog never owns a file.
 
-import json
-from collections.abc import Mapping
+A folder that is kept elsewhere becomes an external table. The library's own tables are views over
+their folders, since only a view can take new files, columns and types in one step.
+"""
 
 from pyspark.sql import SparkSession
 
 from tillstar.functions.sql import literal, quoted
-from tillstar.sources.frames import column_types
+from tillstar.sources.files import StorePath, glob_escaped
+from tillstar.sources.frames import aligned_sql, column_types
+from tillstar.sources.versions import BATCH, SIDE, Segment, Version
+
+FOLDER_PROPERTY = "tillstar.folder"
+VERSION_PROPERTY = "tillstar.version"
 
 
 def create_schema(spark: SparkSession, name: str, location: str) -> None:
@@ -14,48 +20,51 @@ def create_schema(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {literal(location)}")
 
 
-def register_folder(
-    spark: SparkSession,
-    name: str,
-    location: str,
-    schema: str | None = None,
-    options: Mapping[str, str] | None = None,
-) -> None:
+def register_folder(spark: SparkSession, name: str, location: str) -> None:
     """Give Parquet data a table name where it lies, unless that name exists."""
-    columns = f"({schema})" if schema else ""
-    pairs = ", ".join(f"{key} {literal(value)}" for key, value in (options or {}).items())
-    settings = f"OPTIONS ({pairs})" if pairs else ""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} {columns} USING parquet {settings} "
-        f"LOCATION {literal(location)}"
-    )
-
-
-def location_of(spark: SparkSession, name: str) -> str:
-    """Where the files of a catalog table lie."""
-    (description,) = spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()
-    return json.loads(description)["location"]
-
-
-def repoint(spark: SparkSession, name: str, location: str, schema: str) -> bool:
-    """Switch a table name to other files in one step, after adding the columns it lacks.
-
-    Returns False, having done nothing, if a column has another type: Spark cannot alter that.
-    """
-    known = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE {name}").collect()}
-    wanted = column_types(schema)
-    # Long nested types are described in short, so only the outer type is compared.
-    shared = known.keys() & wanted.keys()
-    if any(known[column].split("<")[0] != wanted[column].split("<")[0] for column in shared):
-        return False
-    if added := [f"{quoted(column)} {wanted[column]}" for column in wanted if column not in known]:
-        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(added)})")
-    spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(location)}")
-    return True
-
-
-def unregister(spark: SparkSession, name: str) -> None:
-    """Remove a name from the catalog. A managed table is refused, as its files would go with it."""
-    if spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise ValueError(f"{name} is not an external table")
-    spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION {literal(location)}")
+
+
+def register_version(name: str, folder: StorePath, version: Version) -> None:
+    """Let a name show a version of the table in a folder. The name is never absent in between."""
+    spark = folder.spark
+    wanted = {FOLDER_PROPERTY: str(folder), VERSION_PROPERTY: str(version.number)}
+    properties = ", ".join(f"{literal(key)} = {literal(value)}" for key, value in wanted.items())
+    if not spark.catalog.tableExists(name):
+        if "." in name:
+            create_schema(spark, name.rpartition(".")[0], str(folder.parent))
+        spark.sql(f"CREATE VIEW {name} TBLPROPERTIES ({properties}) AS {_query(folder, version)}")
+    elif not wanted.items() <= _properties(spark, name).items():
+        spark.sql(f"ALTER VIEW {name} AS {_query(folder, version)}")
+        spark.sql(f"ALTER VIEW {name} SET TBLPROPERTIES ({properties})")
+
+
+def folder_of(spark: SparkSession, name: str) -> str:
+    """The folder of a table that `register_version` has named."""
+    if folder := _properties(spark, name).get(FOLDER_PROPERTY):
+        return folder
+    raise FileNotFoundError(f"{name} was not written by this library")
+
+
+def _properties(spark: SparkSession, name: str) -> dict[str, str]:
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+
+
+def _query(folder: StorePath, version: Version) -> str:
+    """The SQL for the rows that `Table.read` returns."""
+
+    def scan(segment: Segment, inside: str) -> str:
+        root = str(folder / segment.name)
+        columns = ", ".join(aligned_sql(column_types(segment.schema), version.schema, recast=True))
+        files = f"parquet.{quoted(glob_escaped(root) + inside)} WITH (basePath {literal(root)})"
+        return f"SELECT {columns}, {BATCH} FROM {files} WHERE {version.live_folders_sql()}"
+
+    stored = " UNION ALL ".join(scan(s, "") for s in version.segments if s.has_files)
+    if not stored:
+        return f"SELECT {', '.join(aligned_sql({}, version.schema))} WHERE false"
+    query = f"SELECT {', '.join(map(quoted, column_types(version.schema)))} FROM ({stored}) stored"
+    if not version.is_corrected:
+        return query
+    sides = (scan(s, f"/{BATCH}=*/{SIDE}=true") for s in version.segments if s.has_side)
+    corrections = " UNION ALL ".join(sides)
+    return f"{query} LEFT ANTI JOIN ({corrections}) correction ON {version.superseded_sql()}"

@@ -31,9 +31,8 @@ POSITION_IN_FILE = {
 
 @dataclass(frozen=True)
 class Delivery:
-    """One batch of files, oldest first, each as its plain path and as the URI that scans show."""
+    """One batch of files, oldest first, each as the URI that scans show."""
 
-    paths: Sequence[str]
     uris: Sequence[str]
     files_before: int
     loaded_at: datetime

@@ -3,7 +3,7 @@
 import json
 import re
 from bisect import bisect_left
-from collections.abc import Collection
+from collections.abc import Callable
 from copy import copy
 from uuid import uuid4
 
@@ -48,11 +48,11 @@ class StorePath:
         return folder
 
     def names(self) -> list[str]:
-        """The entries of this folder, without hidden ones such as `_SUCCESS`."""
+        """The entries of this folder, without those that Spark ignores, such as `_SUCCESS`."""
         if not self.exists():
             return []
         names = (status.getPath().getName() for status in self._store.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not re.match(r"\.|_[^=]*$", name))
 
     def size(self) -> int:
         """The bytes stored under this path."""
@@ -99,12 +99,8 @@ class Journal:
         self.folder = folder
 
     def last_number(self) -> int:
-        """The newest entry's number, 0 if none. Found by bisection, as the folder may be long."""
-        missing = 1
-        while self._entry(missing).exists():
-            missing *= 2
-        numbers = range(1, missing)
-        return bisect_left(numbers, True, missing // 2, key=lambda n: not self._entry(n).exists())
+        """The newest entry's number, 0 if none."""
+        return last_in_row(self._entry)
 
     def read(self, number: int) -> dict:
         return json.loads(self._entry(number).read_text())
@@ -117,17 +113,15 @@ class Journal:
         return self.folder / f"{number:010d}.json"
 
 
+def last_in_row(entry: Callable[[int], StorePath], after: int = 0) -> int:
+    """The last number of entries that follow `after` without a gap. No long folder is listed."""
+    reach = 1
+    while entry(after + reach).exists():
+        reach *= 2
+    numbers = range(after + 1, after + reach)
+    return after + bisect_left(numbers, True, reach // 2, key=lambda n: not entry(n).exists())
+
+
 def glob_escaped(path: str) -> str:
     """A path with its wildcard characters escaped, since Spark reads every path as a pattern."""
     return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
-
-
-def glob_of(paths: Collection[str]) -> str:
-    """One pattern that matches exactly the given relative paths."""
-    escaped = [glob_escaped(path) for path in paths]
-    if len(escaped) == 1:
-        return escaped[0]
-    # Hadoop unescapes alternatives that span folders once more, when it splits them up.
-    if any("/" in path for path in paths):
-        escaped = map(glob_escaped, escaped)
-    return "{" + ",".join(escaped) + "}"

@@ -1,6 +1,6 @@
 """DataFrames of a given schema, such as those for the few figures that a job holds in Python."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import lru_cache, reduce
 
 import pyarrow as pa
@@ -53,17 +53,21 @@ def with_columns_of(rows: DataFrame, other: DataFrame) -> DataFrame:
 
 def aligned(rows: DataFrame, schema: str) -> DataFrame:
     """Rows in exactly the columns and types of `schema`, with nulls for the columns they lack."""
-    wanted = list(column_types(schema).items())
     present = types_of(rows.schema)
-    if list(present.items()) == wanted:
+    if list(present.items()) == list(column_types(schema).items()):
         return rows
+    return rows.selectExpr(aligned_sql(present, schema))
+
+
+def aligned_sql(present: Mapping[str, str], schema: str, recast: bool = False) -> list[str]:
+    """The expressions that turn columns of the `present` types into those of `schema`."""
 
     def value(name: str, data_type: str) -> str:
-        if present.get(name) == data_type:
+        if present.get(name) == data_type and not recast:
             return quoted(name)
         return f"CAST({quoted(name) if name in present else 'NULL'} AS {data_type}) {quoted(name)}"
 
-    return rows.selectExpr([value(*column) for column in wanted])
+    return [value(*column) for column in column_types(schema).items()]
 
 
 def type_sql(data_type: DataType) -> str:

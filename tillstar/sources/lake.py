@@ -50,18 +50,21 @@ class Lake:
         return f"{self.name}_{layer}.{checked_name(name)}"
 
     def bronze(self, dataset: str) -> Table:
-        """A dataset's landed rows. They are read by folder, as their column types may widen."""
+        """A dataset's landed rows. They are only appended to, so any Parquet reader can see them."""
         return Table(self.folder("bronze", dataset))
 
-    def table(
-        self, layer: str, name: str, partition_by: str | None = None, schema: str | None = None
-    ) -> Table:
+    def table(self, layer: str, name: str, partition_by: str | None = None, **layout) -> Table:
         """A table of a layer, registered in the catalog by its first write."""
-        return Table(self.folder(layer, name), self.catalog_name(layer, name), partition_by, schema)
+        return Table(self.folder(layer, name), self.catalog_name(layer, name), partition_by, **layout)
+
+    def catalog_schema(self, layer: str) -> str:
+        """The catalog schema of a layer, which is created if it is absent."""
+        catalog.create_schema(self.spark, f"{self.name}_{layer}", str(self.root / layer))
+        return f"{self.name}_{layer}"
 
     def attach(self, layer: str, name: str, path: str) -> str:
         """Register Parquet data kept elsewhere in a layer, without a copy, and return its name."""
-        catalog.create_schema(self.spark, f"{self.name}_{layer}", str(self.root / layer))
+        self.catalog_schema(layer)
         location = str(StorePath(self.spark, path).resolve())
         catalog.register_folder(self.spark, self.catalog_name(layer, name), location)
         return self.catalog_name(layer, name)

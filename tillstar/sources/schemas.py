@@ -13,7 +13,8 @@ from tillstar.sources.files import Journal, StorePath
 from tillstar.sources.frames import column_types, type_sql
 
 NUMBER_TYPES = (*WHOLE_TYPES, "float", "double")
-MAX_COLUMNS = 1_000
+# Up to here, a double holds every whole number exactly.
+EXACT_IN_DOUBLE = 2**53
 
 # The types met in each field, the most frequent field and type first.
 FoundTypes = Mapping[str, Sequence[str]]
@@ -28,12 +29,19 @@ def widened(known: str, other: str) -> str:
     return "double"
 
 
+def survives_sql(value: str, known: str | None, other: str | None) -> str:
+    """Whether a number stays what it is when its type is `widened`; plain `true` if all do."""
+    if known != "bigint" or widened(known, other) != "double":
+        return "true"
+    return f"{value} BETWEEN -{EXACT_IN_DOUBLE} AND {EXACT_IN_DOUBLE}"
+
+
 @dataclass(frozen=True)
 class TrackedField:
     """A field with the value types `seen` in it, and the one type that its column `takes`.
 
-    The first values settle what the column takes. It widens from whole to fractional numbers,
-    but a few stray texts do not turn a column of numbers into text: they are rescued instead.
+    The first values settle what the column takes. It widens from whole to fractional numbers if
+    all stored values survive that. Stray texts do not turn it into text: they are rescued instead.
     """
 
     seen: Sequence[str] = ()
@@ -41,15 +49,6 @@ class TrackedField:
     is_hinted: bool = False
     has_column: bool = True
 
-    @property
-    def data_type(self) -> str:
-        """The hinted type, or else the narrowest that covers every value so far."""
-        if self.is_hinted:
-            return self.takes
-        if self.seen and set(self.seen) <= set(NUMBER_TYPES):
-            return reduce(widened, self.seen)
-        return self.seen[0] if len(self.seen) == 1 and NESTED not in self.seen else "string"
-
     @property
     def column_type(self) -> str:
         """The SQL type of the column; nested JSON values are kept as their text."""
@@ -93,12 +92,17 @@ class TrackedSchema:
             fields[name] = replace(fields.get(name, TrackedField()), takes=takes, is_hinted=True)
         return replace(self, fields=fields)
 
+    def taking(self, name: str, data_type: str) -> Self:
+        """This schema with one column held at a type."""
+        held = replace(self.fields[name], takes=data_type)
+        return replace(self, fields={**self.fields, name: held})
+
     def extended(self, found: FoundTypes, reserved: Collection[str] = ()) -> Self:
         """This schema after new records.
 
         Some fields are tracked but get no column, and their values are rescued: those that differ
-        only in case from a column or a `reserved` name, as Spark's column names ignore case, those
-        whose name Spark SQL would take for a variable, and those beyond `MAX_COLUMNS`.
+        only in case from a column or a `reserved` name, as Spark's column names ignore case, and
+        those whose name Spark SQL would take for a variable.
         """
         fields = dict(self.fields)
         unavailable = {name.lower() for name in ("", *reserved)}
@@ -106,7 +110,7 @@ class TrackedSchema:
         for name, types in found.items():
             if name not in fields:
                 is_free = name.lower() not in unavailable and name.lower() not in columns
-                has_column = is_free and "${" not in name and len(columns) < MAX_COLUMNS
+                has_column = is_free and "${" not in name
                 fields[name] = TrackedField(has_column=has_column)
                 if has_column:
                     columns.add(name.lower())
@@ -125,10 +129,6 @@ class SchemaStore:
         number = self._journal.last_number()
         return self._read(number) if number else None
 
-    def history(self) -> list[TrackedSchema]:
-        """The schema after each batch of files, oldest first."""
-        return [self._read(number + 1) for number in range(self._journal.last_number())]
-
     def save(self, schema: TrackedSchema) -> None:
         self._journal.write(self._journal.last_number() + 1, asdict(schema))
 

@@ -1,36 +1,36 @@
-"""Parquet tables whose writes become visible in one step.
+"""Parquet folders whose writes become visible in one step.
 
-Plain Parquet cannot be changed safely in place: an overwrite removes the old files before the
-new ones exist. So Spark writes every result into a new folder under `data/`, and a small file
-under `commits/` then names the folders that make up the table. A write that breaks off before
-that leaves a folder which nobody reads. Nothing is ever deleted or overwritten.
+Spark writes each batch into a hidden draft, which one rename then publishes under the batch's
+number, together with a note of how far the input has been read:
+
+    orders/_segment=1/_batch=1/year=2024/part-0.parquet
+    orders/_segment=1/_batch=2/year=2024/part-0.parquet
+
+So a table that is only appended to, such as bronze, is an ordinary Parquet folder. An overwrite
+begins a new segment and leaves the old one to the queries that still read it. No stored file is
+ever changed or removed.
 """
 
+import json
 import logging
-from collections import defaultdict
-from collections.abc import Collection
-from dataclasses import asdict
-from heapq import nlargest
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, replace
+from itertools import pairwise
 from typing import Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.sql import column, quoted
 from tillstar.sources import catalog
-from tillstar.sources.files import Journal, StorePath, glob_escaped, glob_of
+from tillstar.sources.files import StorePath, glob_escaped, last_in_row
 from tillstar.sources.frames import aligned, column_types, empty_frame, union_all
-from tillstar.sources.schemas import NUMBER_TYPES, widened
-from tillstar.sources.versions import Commit, Folder, Progress, Version
+from tillstar.sources.schemas import NUMBER_TYPES, survives_sql, widened
+from tillstar.sources.versions import BATCH, REWRITTEN, SEGMENT, SIDE, Progress, Segment, Version
 
-# Over how many writes a table may be spread. A catalog keeps the list in a column of limited width.
-MAX_WRITES = 1_000
-MAX_REGISTERED_WRITES = 24
-# Spark sizes a scan's tasks as if every file were 4 MB larger. Beside the crumbs of rare
-# partitions, it would pack a large one into a single task, so the largest get scans of their own.
-OWN_SCAN_BYTES = 4 << 20
-MAX_OWN_SCANS = 8
+NOTE = "_version.json"
+DRAFTS = "_drafts"
 
 logger = logging.getLogger(__name__)
 
@@ -40,6 +40,10 @@ class Table:
 
     A declared `schema` lets the table be read, as empty, before its first write. Writes take the
     `progress` of their input and store it with the data; repeating such a write does nothing.
+
+    A table with `keys` can be corrected without being rewritten. Corrections go into a small side
+    part, and readers leave out the earlier rows of those keys. Rows with a value in one of the
+    columns `awaiting` go there too, so that they are found without a scan of the rest.
     """
 
     def __init__(
@@ -48,29 +52,29 @@ class Table:
         name: str | None = None,
         partition_by: str | None = None,
         schema: str | None = None,
+        keys: Sequence[str] = (),
+        awaiting: Sequence[str] = (),
     ):
         self.spark = path.spark
         self.path = path
         self.name = name
         self.partition_by = partition_by
-        self.commits = Journal(path / "commits")
-        self._declared_schema = schema
-        self._data = path / "data"
+        self.keys = list(keys)
+        self._unwritten = Version(0, schema, partition_by, self.keys, list(awaiting))
 
     @classmethod
     def by_path(cls, spark: SparkSession, path: str, name: str | None = None) -> Self:
-        """The table that is stored in a folder, partitioned as it was written."""
-        table = cls(StorePath(spark, path).resolve(), name)
-        if not table.exists():
+        """The table that is stored in a folder, partitioned and keyed as it was written."""
+        folder = StorePath(spark, path).resolve()
+        stored = cls(folder)._note()
+        if not stored.number:
             raise FileNotFoundError(f"there is no table in {path}")
-        table.partition_by = table.commits.read(table.commits.last_number())["partition_by"]
-        return table
+        return cls(folder, name, stored.partition_by, None, stored.keys, stored.awaiting)
 
     @classmethod
     def by_name(cls, spark: SparkSession, name: str) -> Self:
         """The table behind a catalog name, ready to be written."""
-        location = catalog.location_of(spark, name)
-        return cls.by_path(spark, location.rpartition("/data/")[0] or location, name)
+        return cls.by_path(spark, catalog.folder_of(spark, name), name)
 
     @property
     def label(self) -> str:
@@ -78,32 +82,41 @@ class Table:
         return "/".join(str(self.path).split("/")[-2:])
 
     def exists(self) -> bool:
-        return self.commits.last_number() > 0
-
-    def version(self, number: int | None = None) -> Version:
-        """The newest version, or the one of the given number."""
-        number = self.commits.last_number() if number is None else number
-        if number == 0:
-            return Version(schema=self._declared_schema)
-        version = Version.from_json(self.commits.read(number))
+        return bool(self._segment_numbers())
+
+    def version(self) -> Version:
+        """The table as its newest write left it."""
+        version = self._note()
         if version.partition_by != self.partition_by:
             raise ValueError(f"{self.path} is partitioned by {version.partition_by or 'no column'}")
+        if version.keys != self.keys:
+            raise ValueError(f"{self.path} has the keys {version.keys}")
         return version
 
-    def history(self, after: int = 0) -> list[Version]:
-        """The versions after the given number, oldest first."""
-        return [self.version(n) for n in range(after + 1, self.commits.last_number() + 1)]
-
-    def read(
-        self, version: Version | None = None, folders: Collection[Folder] | None = None
-    ) -> DataFrame:
-        """The rows of a version, or of some of its folders. Later writes do not affect them."""
-        version = version or self.version()
-        return self._scan(version.folders if folders is None else folders, version.schema)
-
-    def read_added(self, versions: list[Version]) -> DataFrame:
-        """The rows that the given versions wrote, even if they have been replaced since."""
-        return self.read(versions[-1], [folder for version in versions for folder in version.added])
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The rows now, or as of the `version` that a write builds on. Later writes change none."""
+        return self._rows(version or self.version())
+
+    def read_side(self, version: Version) -> DataFrame:
+        """Only the rows of the side part, among which are all that await something."""
+        return self._rows(version, side_only=True)
+
+    def read_loads(self, after: int, version: Version) -> DataFrame | None:
+        """What writes after a number brought in, even if it was replaced since; None if nothing."""
+        scans = []
+        for first, following in pairwise([*self._segment_numbers(), version.number + 1]):
+            folder = self.path / f"{SEGMENT}={first}"
+            unread = range(max(first, after + 1), min(following, version.number + 1))
+            if batches := [f"{BATCH}={n}" for n in unread if (folder / f"{BATCH}={n}").exists()]:
+                scans.append(self._scan(self._note(first).segments[-1], batches, version.schema))
+        return union_all(scans) if scans else None
+
+    def stream_loads(self) -> DataFrame:
+        """The same as Spark's file stream: rows that a change rewrites are not delivered again."""
+        schema, root = self.version().schema, str(self.path)
+        reader = self.spark.readStream.schema(f"{self._on_disk(schema)}, {SEGMENT} int")
+        loads = f"{glob_escaped(root)}/{SEGMENT}=*/{BATCH}=[1-9]*"
+        return aligned(reader.option("basePath", root).parquet(loads), schema)
 
     def read_by_name(self) -> DataFrame:
         """The rows as SQL users see them."""
@@ -111,41 +124,39 @@ class Table:
         return self.spark.table(self.name)
 
     def unused_folders(self, keep: int = 1) -> list[StorePath]:
-        """The writes that none of the newest `keep` versions reads, broken-off ones included.
+        """The segments that none of the newest `keep` versions reads, and broken-off drafts.
 
         They may be purged while no job writes the table and no reader lags further behind.
         """
-        kept = self.history(after=max(0, self.commits.last_number() - keep))
-        used = {folder.write for version in kept for folder in version.folders}
-        return [self._data / name for name in self._data.names() if name not in {*used, "empty"}]
+        oldest_kept = self._note(self.version().number - keep + 1)
+        first_used = oldest_kept.segments[0].number if oldest_kept.number else 0
+        unused = [f"{SEGMENT}={n}" for n in self._segment_numbers() if n < first_used]
+        unused += [f"{DRAFTS}/{name}" for name in (self.path / DRAFTS).names()]
+        return [self.path / name for name in unused]
 
     def create(self, rows: DataFrame) -> None:
         """Write the table for the first time; an existing one is refused."""
-        base = self.version()
-        if base.number:
+        if self.exists():
             raise FileExistsError(f"table {self.name or self.path} exists already")
-        self._publish(base, Commit.APPEND, rows)
+        self.amend(self._unwritten, rows)
 
-    def append(
-        self, rows: DataFrame, progress: Progress | None = None, metrics: Observation | None = None
-    ) -> None:
-        """Add rows. `metrics` that were observed on them are stored with the version."""
+    def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
+        """Add rows. No stored row is read or rewritten, however often this is done."""
         if base := self.begin(progress):
-            self._publish(base, Commit.APPEND, rows, (), progress, metrics)
+            self.amend(base, rows, progress)
 
-    def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Replace all rows, even if they come from input that has been applied before."""
+    def overwrite(
+        self, rows: DataFrame, progress: Progress | None = None, known: DataFrame | None = None
+    ) -> None:
+        """Replace all rows by `rows`, which followers get, and `known`, which they have had."""
         base = self.version()
-        kind = Commit.OVERWRITE if base.number else Commit.APPEND
-        self._publish(base, kind, rows, base.folders, progress)
+        batches = {base.number + 1: rows} | ({} if known is None else {REWRITTEN: known})
+        self._publish(self._emptied(base), batches, progress)
 
     def overwrite_partition(self, value: object, rows: DataFrame) -> None:
         """Replace one partition by those of `rows` that belong in it; other files stay."""
-        if not self.partition_by:
-            raise ValueError(f"table {self.name or self.path} is not partitioned")
-        base = self.version()
-        belonging = rows.where(F.col(self.partition_by).eqNullSafe(value))
-        self._publish(base, Commit.OVERWRITE, belonging, base.folders_of([value]))
+        base = self.without_partition(self.version(), value)
+        self.amend(base, rows.where(F.col(self.partition_by).eqNullSafe(value)))
 
     def begin(self, progress: Progress | None = None) -> Version | None:
         """The version that the next write builds on; None if that write has been done before.
@@ -153,133 +164,138 @@ class Table:
         Then only the catalog name is checked, as the earlier run may have stopped short of it.
         """
         base = self.version()
-        if base.covers(progress):
-            self._announce(base)
-            return None
-        if small := base.worth_folding(MAX_REGISTERED_WRITES if self.name else MAX_WRITES):
-            partition = [self.partition_by] if self.partition_by else []
-            self.rewrite(base, small, self.read(base, small).hint("rebalance", *partition))
-            return self.version()
-        return base
-
-    def rewrite(
-        self,
-        base: Version,
-        folders: Collection[Folder],
-        rows: DataFrame,
-        progress: Progress | None = None,
-    ) -> None:
-        """Put `rows` in place of `folders` of `base`. Fails if the table has moved on since."""
-        self._publish(base, Commit.CHANGE if folders else Commit.APPEND, rows, folders, progress)
+        if not base.covers(progress):
+            return base
+        self.register(base)
+        return None
+
+    def without_partition(self, base: Version, value: object) -> Version:
+        """A base on which the next write takes the place of one partition."""
+        if not self.partition_by:
+            raise ValueError(f"table {self.name or self.path} is not partitioned")
+        text = value if value is None else str(value).lower() if type(value) is bool else str(value)
+        return replace(base, replaced=list((dict(base.replaced) | {text: base.number + 1}).items()))
+
+    def amend(self, base: Version, rows: DataFrame, progress: Progress | None = None) -> None:
+        """Add rows to `base`. Those that are true in `SIDE` supersede the stored rows of their key.
+
+        Like `rewrite`, it fails if the table has moved on since `base`.
+        """
+        self._publish(base, {base.number + 1: rows}, progress)
+
+    def rewrite(self, base: Version, rows: DataFrame, progress: Progress | None = None) -> None:
+        """Put `rows` in place of all of `base`, as a change that followers do not get."""
+        self._publish(self._emptied(base), {REWRITTEN: rows}, progress)
 
     def register(self, version: Version | None = None) -> None:
-        """Point the catalog name at the newest version, creating the name if it is absent."""
+        """Switch the catalog name to the newest version, creating the name if it is absent."""
         version = version or self.version()
-        if not (self.name and version.number):
-            return
-        location = str(self._location(version))
-        if self.spark.catalog.tableExists(self.name):
-            if catalog.repoint(self.spark, self.name, location, version.schema):
-                return
-            catalog.unregister(self.spark, self.name)
-        if "." in self.name:
-            catalog.create_schema(self.spark, self.name.rpartition(".")[0], str(self.path.parent))
-        options = self._read_options()
-        catalog.register_folder(self.spark, self.name, location, version.schema, options)
+        if self.name and version.number:
+            catalog.register_version(self.name, self.path, version)
 
     def _publish(
-        self,
-        base: Version,
-        kind: Commit,
-        rows: DataFrame,
-        replaced: Collection[Folder] = (),
-        progress: Progress | None = None,
-        metrics: Observation | None = None,
+        self, base: Version, batches: Mapping[int, DataFrame], progress: Progress | None
     ) -> None:
-        is_registered = self.name and self.spark.catalog.tableExists(self.name)
-        if is_registered and not base.number:
+        if not base.number and self.name and self.spark.catalog.tableExists(self.name):
             raise FileExistsError(f"the name {self.name} belongs to a table in another folder")
-        kept = base.folders_except(replaced)
-        written = rows.schema.toNullable().toDDL()
-        schema = self._widened(base, kept, written) if kept or is_registered else written
-        write = uuid4().hex[:12]
-        added = self._write(rows, write, written)
-        version = Version(
-            number=base.number + 1,
-            kind=kind,
+        number, draft = base.number + 1, self.path / DRAFTS / uuid4().hex[:12]
+        written = next(iter(batches.values())).drop(SIDE).schema.toNullable().toDDL()
+        schema = self._widened(base, written) if base.segments else written
+        *earlier, segment = *base.segments, Segment(number, written)
+        if earlier and column_types(earlier[-1].schema) == column_types(written):
+            segment = earlier.pop()
+
+        found, is_new = set(), segment.number == number
+        for batch, rows in batches.items():
+            found.update(self._write(rows, draft / f"{BATCH}={batch}" if is_new else draft, base))
+        has_side = f"{SIDE}=true" in found
+        segment = segment._replace(
+            has_files=segment.has_files or bool(found), has_side=segment.has_side or has_side
+        )
+        version = replace(
+            base,
+            number=number,
             schema=schema,
-            partition_by=self.partition_by,
-            write=write,
-            folders=kept + added,
+            segments=[*earlier, segment],
+            is_corrected=base.is_corrected or has_side and bool(base.segments),
             progress={**base.progress, **(progress or {})},
-            metrics=metrics.get if metrics else {},
         )
-        self.commits.write(version.number, asdict(version))
-        size = sum(folder.size for folder in added)
-        logger.info("%s: version %d, %s of %d bytes", self.label, version.number, kind, size)
-        self._announce(version)
-
-    def _announce(self, version: Version) -> None:
-        """Register a version. A catalog knows one type per column, so older files are converted."""
-        if self.name and (outdated := version.with_older_types()):
-            self.rewrite(version, outdated, self.read(version, outdated))
-        else:
-            self.register(version)
-
-    def _write(self, rows: DataFrame, write: str, schema: str) -> list[Folder]:
-        rows.write.parquet(str(self._data / write), partitionBy=self.partition_by)
-        names = self._folder_names(write)
-        return [Folder(name, schema, (self._data / name).size()) for name in names]
-
-    def _widened(self, base: Version, kept: Collection[Folder], written: str) -> str:
-        """A schema for the kept and the new rows. Only numbers and empty columns change type."""
-        if written == base.schema:
-            return written
+        target = self.path / (segment.name if is_new else f"{segment.name}/{BATCH}={number}")
+        (draft / NOTE).write_new(json.dumps(asdict(version)))
+        if self.version().number != base.number:
+            raise FileExistsError(f"another job has written version {number} of {self.label}")
+        draft.move_to(target)
+        logger.info("%s: version %d, %d bytes written", self.label, number, target.size())
+        self.register(version)
+
+    def _write(self, rows: DataFrame, folder: StorePath, base: Version) -> list[str]:
+        """Write one batch, and return the entries of its folder."""
+        levels, path = [self.partition_by] if self.partition_by else [], folder
+        reasons = [f"{quoted(name)} IS NOT NULL" for name in base.awaiting if name in rows.columns]
+        reasons += [f"{SIDE} IS TRUE"] if SIDE in rows.columns else []
+        if reasons and not self.keys:
+            raise ValueError(f"{self.label} has no keys, so its rows cannot be corrected")
+        if reasons:
+            rows, levels = rows.withColumn(SIDE, F.expr(" OR ".join(reasons))), [SIDE, *levels]
+        elif self.keys:
+            path = folder / f"{SIDE}=false"
+        rows.write.parquet(str(path), partitionBy=levels)
+        return path.names()
+
+    def _widened(self, base: Version, written: str) -> str:
+        """A schema for the stored and the new rows. A type changes only if every value survives."""
         types = column_types(base.schema)
         for name, new in column_types(written).items():
-            stored = types.get(name, new)
-            if stored == new or {stored, new} <= set(NUMBER_TYPES):
-                types[name] = widened(stored, new)
-            elif self.read(base, kept).where(column(name).isNotNull()).isEmpty():
-                types[name] = new
-            else:
-                raise ValueError(f"{self.label} holds {name} as {stored}, so it cannot take {new}")
+            stored = types.setdefault(name, new)
+            are_numbers = {stored, new} <= set(NUMBER_TYPES)
+            types[name] = widened(stored, new) if are_numbers else new
+            if types[name] != stored:
+                survives = survives_sql(quoted(name), stored, new) if are_numbers else "false"
+                lost = self.read(base).where(column(name).isNotNull() & ~F.expr(survives))
+                if not lost.isEmpty():
+                    raise ValueError(f"{self.label} holds {name} as {stored}; it cannot take {new}")
         return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in types.items())
 
-    def _location(self, version: Version) -> StorePath:
-        """A version as one path: a plain folder if it is one whole write, or else a pattern."""
-        if not version.folders:
-            return (self._data / "empty").make_folder()
-        names = []
-        for write in sorted({folder.write for folder in version.folders}):
-            used = [folder.name for folder in version.folders if folder.write == write]
-            names += [write] if len(used) == len(self._folder_names(write)) else used
-        return self._data / glob_of(names)
-
-    def _folder_names(self, write: str) -> list[str]:
-        if not self.partition_by:
-            return [write]
-        return [f"{write}/{partition}" for partition in (self._data / write).names()]
-
-    def _read_options(self) -> dict[str, str]:
-        # Partitions of one table lie under several write folders, which Spark must be told.
-        if not self.partition_by:
-            return {}
-        return {"basePath": str(self._data), "ignoreInvalidPartitionPaths": "true"}
-
-    def _scan(self, folders: Collection[Folder], schema: str | None) -> DataFrame:
-        if schema is None:
+    def _rows(self, version: Version, side_only: bool = False) -> DataFrame:
+        if version.schema is None:
             raise FileNotFoundError(f"table {self.name or self.path} has not been written yet")
-        if not folders:
-            return empty_frame(self.spark, schema)
-        largest = nlargest(MAX_OWN_SCANS, folders, key=lambda folder: folder.size)
-        alone = {folder.partition for folder in largest if folder.size > OWN_SCAN_BYTES}
-        scans = defaultdict(list)
-        for folder in folders:
-            scan = folder.schema, folder.partition if folder.partition in alone else None
-            scans[scan].append(str(self._data / glob_escaped(folder.name)))
-        reader = self.spark.read.options(**self._read_options())
-        return union_all(
-            aligned(reader.schema(written).parquet(*paths), schema)
-            for (written, _), paths in scans.items()
-        )
+        numbered = f"{version.schema}, {BATCH} int"
+
+        def live(side: bool) -> DataFrame:
+            folders = [f"{BATCH}=*/{SIDE}=true" if side else ""]
+            filled = [s for s in version.segments if (s.has_side if side else s.has_files)]
+            if not filled:
+                return empty_frame(self.spark, numbered)
+            scans = (self._scan(segment, folders, numbered) for segment in filled)
+            return union_all(scans).where(version.live_folders_sql())
+
+        rows = live(side_only)
+        if version.is_corrected:
+            superseded = F.expr(version.superseded_sql())
+            rows = rows.alias("stored").join(live(True).alias("correction"), superseded, "left_anti")
+        return rows.drop(BATCH)
+
+    def _scan(self, segment: Segment, folders: Sequence[str], schema: str) -> DataFrame:
+        root = str(self.path / segment.name)
+        reader = self.spark.read.schema(self._on_disk(segment.schema)).option("basePath", root)
+        return aligned(reader.parquet(*(f"{glob_escaped(root)}/{name}" for name in folders)), schema)
+
+    def _on_disk(self, schema: str) -> str:
+        return f"{schema}, {BATCH} int" + (f", {SIDE} boolean" if self.keys else "")
+
+    def _emptied(self, base: Version) -> Version:
+        return replace(base, segments=[], replaced=[], is_corrected=False)
+
+    def _segment_numbers(self) -> list[int]:
+        names = (name.partition("=") for name in self.path.names())
+        return sorted(int(number) for level, _, number in names if level == SEGMENT)
+
+    def _note(self, number: int | None = None) -> Version:
+        """The note of a write, by default of the newest. It lies in the folder that was renamed."""
+        begun = [first for first in self._segment_numbers() if number is None or first <= number]
+        if not begun:
+            return self._unwritten
+        folder = self.path / f"{SEGMENT}={begun[-1]}"
+        number = number or last_in_row(lambda n: folder / f"{BATCH}={n}", after=begun[-1])
+        renamed = folder if number == begun[-1] else folder / f"{BATCH}={number}"
+        return Version.from_json(json.loads((renamed / NOTE).read_text()))

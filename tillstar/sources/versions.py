@@ -1,65 +1,57 @@
-"""What a table's commit file says: which folders make up the table, and what went into them."""
+"""The note that every write leaves beside its files: what the table consists of afterwards."""
 
-from collections import Counter
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from enum import StrEnum
 from typing import NamedTuple, Self
-from urllib.parse import unquote
 
-from tillstar.sources.frames import column_types
+from tillstar.functions.sql import literal, quoted
 
 # How far each input has been applied, by the input's name: a batch id or a version number.
 Progress = Mapping[str, int]
 
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The levels of a table's folders, outermost first. Plain Spark reads them as partition columns.
+SEGMENT = "_segment"
+BATCH = "_batch"
+SIDE = "_side"
+FOLDER_COLUMNS = (SEGMENT, BATCH, SIDE)
+# The batch of rows that were only rewritten. Followers skip it.
+REWRITTEN = 0
 
 
-class Commit(StrEnum):
-    """What a version did to the one before it."""
+class Segment(NamedTuple):
+    """A folder of batches that share one schema, named after the write that began it."""
 
-    APPEND = "append"
-    OVERWRITE = "overwrite"
-    CHANGE = "change"
-
-
-class Folder(NamedTuple):
-    """Parquet files of one write, named `<write>` or `<write>/<partition column>=<value>`."""
-
-    name: str
+    number: int
     schema: str
-    size: int
-
-    @property
-    def write(self) -> str:
-        return self.name.partition("/")[0]
+    has_files: bool = False
+    has_side: bool = False
 
     @property
-    def partition(self) -> str:
-        return unquote(self.name.partition("=")[2])
+    def name(self) -> str:
+        return f"{SEGMENT}={self.number}"
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. `write` names the folders that are new in it."""
+    """A table after its write `number`.
+
+    `replaced` pairs partition values, as text, with the batch that last replaced them.
+    `is_corrected` tells whether rows of the side part may supersede others.
+    """
 
     number: int = 0
-    kind: str = Commit.APPEND
     schema: str | None = None
     partition_by: str | None = None
-    write: str | None = None
-    folders: Sequence[Folder] = ()
+    keys: Sequence[str] = ()
+    awaiting: Sequence[str] = ()
+    segments: Sequence[Segment] = ()
+    replaced: Sequence[tuple[str | None, int]] = ()
+    is_corrected: bool = False
     progress: Progress = field(default_factory=dict)
-    metrics: Mapping[str, int] = field(default_factory=dict)
 
     @classmethod
     def from_json(cls, entry: dict) -> Self:
-        return cls(**{**entry, "folders": [Folder(*values) for values in entry["folders"]]})
-
-    @property
-    def added(self) -> list[Folder]:
-        """The folders that this version wrote."""
-        return [folder for folder in self.folders if folder.write == self.write]
+        return cls(**{**entry, "segments": [Segment(*values) for values in entry["segments"]]})
 
     def covers(self, progress: Progress | None) -> bool:
         """Whether the work up to `progress` is in this version already."""
@@ -68,40 +60,16 @@ class Version:
             for name, position in progress.items()
         )
 
-    def folders_of(self, partitions: Iterable[object]) -> list[Folder]:
-        """The folders that hold the given values of the partition column."""
-        wanted = set(map(_as_written, partitions))
-        return [folder for folder in self.folders if folder.partition in wanted]
-
-    def folders_except(self, others: Collection[Folder]) -> list[Folder]:
-        """The folders that are not among the given ones."""
-        return sorted(set(self.folders) - set(others))
-
-    def with_older_types(self) -> list[Folder]:
-        """The folders that were written before one of their columns changed its type."""
-        types = column_types(self.schema).items()
-        return [f for f in self.folders if not column_types(f.schema).items() <= types]
-
-    def worth_folding(self, max_writes: int) -> list[Folder]:
-        """The folders to rewrite as one, once the table is spread over too many writes.
-
-        A write is taken only with smaller ones that at least double it, so a row is copied a
-        logarithmic number of times however long the table keeps growing.
-        """
-        sizes = Counter()
-        for folder in self.folders:
-            sizes[folder.write] += folder.size
-        if len(sizes) <= max_writes:
-            return []
-        for write, size in sizes.most_common():
-            if 2 * size <= sizes.total():
-                break
-            del sizes[write]
-        return [folder for folder in self.folders if folder.write in sizes]
-
-
-def _as_written(value: object) -> str:
-    """A partition value as Spark spells it in a folder's name."""
-    if value is None:
-        return NULL_PARTITION
-    return str(value).lower() if isinstance(value, bool) else str(value)
+    def live_folders_sql(self) -> str:
+        """A condition on partition columns alone, so Spark never opens the other folders."""
+        terms = [f"{BATCH} <= {self.number}"]
+        for value, batch in self.replaced:
+            written = "NULL" if value is None else literal(value)
+            partition = f"CAST({quoted(self.partition_by)} AS string)"
+            terms.append(f"({BATCH} >= {batch} OR {partition} IS DISTINCT FROM {written})")
+        return " AND ".join(terms)
+
+    def superseded_sql(self) -> str:
+        """Whether a row `correction` of the side part supersedes a row `stored`."""
+        same_key = (f"stored.{quoted(key)} <=> correction.{quoted(key)}" for key in self.keys)
+        return " AND ".join([*same_key, f"stored.{BATCH} < correction.{BATCH}"])

@@ -3,37 +3,45 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillstar.operators.quality import Rules, drop_failing
-from tillstar.sources.files import StorePath
-from tillstar.streaming.runner import drain_to_folder
+from tillstar.operators.quality import Rules, drop_failing, passes_all, rule_metrics
+from tillstar.sources.delivery import LOAD_TIME
+from tillstar.sources.table import Table
+from tillstar.sources.versions import Progress
+from tillstar.threads import run_together
 
-METRIC = "violations"
+RULE_LOG = """
+    batch_id bigint, loaded_at timestamp, rule_name string, checked_rows bigint, failed_rows bigint,
+    dropped_rows bigint
+"""
 
 
 @dataclass(frozen=True)
 class QualityGate:
-    """Appends the rows of `stream` that pass all `rules` to the Parquet folder `stage`."""
+    """Appends the rows that pass all `rules` to `stage`, and every batch's counts to `log`."""
 
-    stream: DataFrame
     rules: Rules
-    stage: StorePath
-    state: StorePath
-
-    def run(self) -> dict[int, dict[str, int]]:
-        """Pass on what has arrived, and return the violations per batch id and rule.
-
-        Streaming listeners get the same counts as the observed metric `violations`.
-        """
-        passing = drop_failing(self.stream, self.rules, METRIC)
-        query = drain_to_folder(passing, self.state, self.stage)
-        return {
-            batch.batchId: batch.observedMetrics[METRIC].asDict()
-            for batch in query.recentProgress
-            if METRIC in batch.observedMetrics
-        }
-
-    def passed(self) -> DataFrame:
-        """The stage as a stream. It shows only the batches that the gate has completed."""
-        reader = self.stream.sparkSession.readStream.schema(self.stream.schema)
-        return reader.parquet(str(self.stage.make_folder()))
+    stage: Table
+    log: Table
+
+    def check(self, batch: DataFrame, progress: Progress) -> None:
+        """Pass one batch. Each table notes it for itself, so a replay only completes the other."""
+        run_together(
+            lambda: self.log.append(self._counts(batch, max(progress.values())), progress),
+            lambda: self.stage.append(drop_failing(batch, self.rules), progress),
+        )
+
+    def _counts(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """One row of `RULE_LOG` per load and rule. `dropped_rows` are those that break any rule."""
+        if LOAD_TIME not in batch.columns:
+            batch = batch.withColumn(LOAD_TIME, F.lit(None).cast("timestamp"))
+        dropped = F.count_if(~passes_all(self.rules))
+        return rule_metrics(batch, self.rules, [LOAD_TIME], dropped_rows=dropped).select(
+            F.lit(batch_id).cast("bigint").alias("batch_id"),
+            LOAD_TIME,
+            "rule_name",
+            F.expr("passed_rows + failed_rows AS checked_rows"),
+            "failed_rows",
+            "dropped_rows",
+        )

@@ -1,7 +1,7 @@
 """Run a stream until it has caught up, and feed one table from another.
 
 Spark hands a batch over again if a run stops before the checkpoint records it. So every batch
-comes with its `Progress`. A table stores that in the same commit as the data and skips a batch
+comes with its `Progress`. A table stores that in the same step as the data and skips a batch
 it has seen, which makes the whole step exactly-once.
 """
 
@@ -9,17 +9,22 @@ from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillstar.sources.files import StorePath
+from tillstar.sources.scratch import materialize, working_copies
 from tillstar.sources.table import Table
-from tillstar.sources.versions import Commit, Progress
+from tillstar.sources.versions import Progress
 
 BatchJob = Callable[[DataFrame, Progress], None]
 
-MAX_COMMITS_PER_BATCH = 1_000
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def parquet_stream(folder: StorePath, schema: StructType | str) -> DataFrame:
@@ -28,7 +33,7 @@ def parquet_stream(folder: StorePath, schema: StructType | str) -> DataFrame:
     return reader.parquet(str(folder.make_folder()))
 
 
-def drain(stream: DataFrame, state: StorePath, job: BatchJob) -> None:
+def drain(stream: DataFrame, state: StorePath, job: BatchJob, mode: str = "append") -> None:
     """Give `job` all batches since the checkpoint in `state`. Its errors are raised as they are."""
     failures = []
 
@@ -36,13 +41,14 @@ def drain(stream: DataFrame, state: StorePath, job: BatchJob) -> None:
         # The id belongs to the checkpoint, so batch 0 of a new checkpoint is no replay.
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         try:
-            job(batch, {stream_id: batch_id})
+            with working_copies():
+                job(batch, {stream_id: batch_id})
         except Exception as failure:
             failures.append(failure)
             raise
 
     try:
-        _run(stream.writeStream.foreachBatch(run_batch), state)
+        _run(stream.writeStream.outputMode(mode).foreachBatch(run_batch), state)
     except StreamingQueryException:
         if not failures:
             raise
@@ -57,22 +63,30 @@ def drain_to_folder(stream: DataFrame, state: StorePath, folder: StorePath) -> S
 
 
 def drain_appends(table: Table, state: StorePath, job: BatchJob) -> None:
-    """Follow a table as a stream: `job` gets its appended rows, as they were appended.
+    """Follow a table as a stream: `job` gets the rows loaded into it, as they were loaded."""
+    if table.exists():
+        drain(table.stream_loads(), state, job)
 
-    Commits that update, delete or overwrite are skipped, so rewritten rows never come again.
-    """
 
-    def run_batch(appends: DataFrame, progress: Progress) -> None:
-        numbers = sorted(number for (number,) in appends.collect())
-        if numbers:
-            job(table.read_added([table.version(number) for number in numbers]), progress)
+def drain_updates(stream: DataFrame, state: StorePath, job: BatchJob) -> None:
+    """Like `drain`, for an aggregation. Its state is on disk, so a batch reads only its own keys."""
+
+    def run_batch(batch: DataFrame, progress: Progress) -> None:
+        # State is saved only as the batch is computed, which a job does not do for a replay.
+        job(materialize(batch), progress)
 
-    commits = (
-        table.spark.readStream.schema("number bigint, kind string")
-        .option("maxFilesPerTrigger", MAX_COMMITS_PER_BATCH)
-        .json(str(table.commits.folder.make_folder()))
-    )
-    drain(commits.where(F.col("kind") == Commit.APPEND.value).select("number"), state, run_batch)
+    settings = stream.sparkSession.conf
+    before = {name: settings.get(name, None) for name in STATE_ON_DISK}
+    try:
+        for name, value in STATE_ON_DISK.items():
+            settings.set(name, value)
+        drain(stream, state, run_batch, "update")
+    finally:
+        for name, value in before.items():
+            if value is None:
+                settings.unset(name)
+            else:
+                settings.set(name, value)
 
 
 def catch_up(source: Table, target: Table, job: BatchJob) -> None:
@@ -84,16 +98,14 @@ def catch_up(source: Table, target: Table, job: BatchJob) -> None:
     if rows is None:
         target.register()
     else:
-        job(rows, progress)
+        with working_copies():
+            job(rows, progress)
 
 
 def unread_rows(source: Table, target: Table) -> tuple[DataFrame | None, Progress]:
     """What appends and overwrites brought to `source` beyond `target`'s position, if anything."""
-    position = target.version().progress.get(source.label, 0)
-    versions = source.history(after=position)
-    loads = [version for version in versions if version.kind != Commit.CHANGE]
-    progress = {source.label: loads[-1].number if loads else position}
-    return (source.read_added(loads) if loads else None), progress
+    position, version = target.version().progress.get(source.label, 0), source.version()
+    return source.read_loads(position, version), {source.label: version.number}
 
 
 def _run(writer: DataStreamWriter, state: StorePath) -> StreamingQuery:
