@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.frames import keyed_texts, packed, row_key, unpacked
+from tillstar.llm.frames import keyed_texts, packed, row_key, unpacked, with_texts
 from tillstar.llm.text import (
     covered,
     gram_hashes,
@@ -122,7 +122,7 @@ def _occurrences(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFram
         .groupBy("key")
         .agg(F.collect_list(F.struct("start", "stop", "length")).alias("hits"))
     )
-    extended = texts.join(materialize(hits), "key").select("key", F.inline(let(_tokens(), _extend)))
+    extended = with_texts(hits, texts).select("key", F.inline(let(_tokens(), _extend)))
     return extended.join(windows, "passage").select("key", "span", "item_id")
 
 
