@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.frames import keyed_texts, packed, row_key, unpacked, with_texts
+from tillstar.llm.frames import broadcast_if_few, keyed_texts, packed, row_key, unpacked, with_texts
 from tillstar.llm.text import (
     covered,
     gram_hashes,
@@ -97,7 +97,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which `find_contamination` hits no word, unchanged and with all columns."""
     contaminated = materialize(_occurrences(docs, benchmark, window).select("key").distinct())
-    return unpacked(packed(docs, row_key()).join(contaminated, "key", "left_anti"))
+    rows = packed(docs, row_key())
+    return unpacked(rows.join(broadcast_if_few(contaminated), "key", "left_anti"))
 
 
 def _tokens() -> Column:

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.frames import keyed_texts, packed, row_key, unpacked
+from tillstar.llm.frames import broadcast_if_few, keyed_texts, packed, row_key, unpacked
 from tillstar.llm.pivots import link_fingerprints
 from tillstar.operators.components import connected_components
 from tillstar.operators.skew import lookup_join
@@ -50,8 +50,9 @@ def drop_near_duplicates(
     """
     groups = _groups(docs, shingle_words, max_distance)
     surplus = materialize(groups.where("NOT doc_id <=> component_id").select("key"))
-    kept = packed(docs, row_key()).join(surplus, "key", "left_anti")
-    return unpacked(kept.dropDuplicates(["key"]))
+    kept = packed(docs, row_key()).join(broadcast_if_few(surplus), "key", "left_anti")
+    all_differ = groups.groupBy("key").count().where("count > 1").isEmpty()
+    return unpacked(kept if all_differ else kept.dropDuplicates(["key"]))
 
 
 def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
