@@ -121,7 +121,7 @@ def test_an_extract_that_comes_again_changes_nothing(lake, frame):
     assert "/_batch=2/" in closed_first.selectExpr("input_file_name()").first()[0]
 
 
-def test_a_released_change_takes_the_name_of_its_time_and_leaves_quarantine(spark, lake, monkeypatch):
+def test_a_change_leaves_quarantine_under_the_name_of_its_time(spark, lake, monkeypatch):
     named = [product("a", 8, changed_at=day(2)), product("a", 9, name="Light", changed_at=day(4))]
     unnamed = [product("a", n, name=None, changed_at=day(n)) for n in (1, 3, 5)]
     hopeless = [product("a", 6, name=None, changed_at=None), product(None, 7)]
@@ -141,7 +141,8 @@ def test_a_released_change_takes_the_name_of_its_time_and_leaves_quarantine(spar
 def test_repairing_intervals_reopens_no_withdrawn_product(lake, frame):
     def history(*intervals):
         rows = [(id_, day(start), end and day(end), start) for id_, start, end in intervals]
-        return frame("product_id string, __start_at timestamp, __end_at timestamp, seq_no long", *rows)
+        schema = "product_id string, __start_at timestamp, __end_at timestamp, seq_no bigint"
+        return frame(schema, *rows)
 
     sound = [("withdrawn", 1, 5), ("listed", 1, None)]
     faulty = [("gap", 1, 2), ("gap", 3, 4), ("open", 1, None), ("open", 2, None), ("empty", 3, 3)]

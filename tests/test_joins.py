@@ -49,7 +49,8 @@ def test_a_salted_outer_join_keeps_each_unmatched_lookup_row_once(frame, null_sa
     rows = frame("key string, own int", *[("hot", 0)] * 30, *[(None, 0)] * 20, ("a", 0))
     lookup = frame("key string, value int", ("hot", 1), (None, 2), ("unused", 4))
     equal = rows.key.eqNullSafe(lookup.key) if null_safe else rows.key == lookup.key
-    plain = rows.join(lookup, equal, "full").select(F.coalesce(rows.key, lookup.key), "own", "value")
+    key = F.coalesce(rows.key, lookup.key)
+    plain = rows.join(lookup, equal, "full").select(key, "own", "value")
     assert_rows(lookup_join(rows, lookup, ["key"], "full", null_safe=null_safe), plain)
 
 

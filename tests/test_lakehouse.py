@@ -135,7 +135,8 @@ def test_a_withdrawn_load_leaves_no_key_dangling_and_stays_away(spark, lake):
         deliver(lake, {name: rows.withColumns(stamp) for name, rows in feeds.items()})
         run_lakehouse(lake)
 
-    load(1, customers=customer_rows(spark, customer("c", 1)), orders=order_rows(spark, order("a", 1)))
+    sound = customer_rows(spark, customer("c", 1))
+    load(1, customers=sound, orders=order_rows(spark, order("a", 1)))
     keys = lake.dim_customers.read().select(customers.ID, customers.KEY, "city")
     faulty = customer_rows(spark, customer("c", 2, city="Bree"), customer("d", 3))
     load(2, customers=faulty, products=product_rows(spark, product("p", 1)))

@@ -148,5 +148,6 @@ def test_the_gate_stores_every_batchs_counts_and_feeds_a_second_stream(spark, la
     drain(reader.parquet(str(lake.source("feed"))), lake.state("gate"), gate.check)
     counts = spark.table(gate.log.name).select("rule_name", "failed_rows")
     assert_rows(counts, [("known", 1)] * 5 + [("positive", number + 1) for number in range(5)])
-    drain_to_folder(gate.stage.stream_loads(), lake.state("reader"), lake.folder("gold", "received"))
-    assert_rows(spark.read.parquet(str(lake.folder("gold", "received"))), [(1,)] * 5)
+    received = lake.folder("gold", "received")
+    drain_to_folder(gate.stage.stream_loads(), lake.state("reader"), received)
+    assert_rows(spark.read.parquet(str(received)), [(1,)] * 5)

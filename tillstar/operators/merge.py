@@ -43,7 +43,8 @@ def with_match(
 def unmatched(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a source with one row per key whose key the target lacks."""
     known = target.select(*keys)
-    return equi_join(source, known if fits_broadcast(known) else known.distinct(), keys, "left_anti")
+    known = known if fits_broadcast(known) else known.distinct()
+    return equi_join(source, known, keys, "left_anti")
 
 
 def rows_of_keys(rows: DataFrame, listed: DataFrame) -> DataFrame:

@@ -50,8 +50,8 @@ def changed_members(
         for name in batch.columns
         if name not in (*ids, CREATED, UPDATED)
     }
-    new_values[UPDATED] = match[UPDATED]
-    known = with_match(dimension, batch, ids, "inner").withColumns({**new_values, SIDE: F.lit(True)})
+    new_values |= {UPDATED: match[UPDATED], SIDE: F.lit(True)}
+    known = with_match(dimension, batch, ids, "inner").withColumns(new_values)
     return union_all([known.drop(MATCH), new_members(dimension, batch, ids, key)])
 
 

@@ -123,7 +123,8 @@ def fact_changes(fact: Table, lookups: Sequence[KeyMap], silver: DataFrame) -> D
     incoming, ids = _incoming(silver, lookups)
     matched = materialize(rows_of_keys(fact.read(), ids))
     compared = [name for name in FACT_COLUMNS if name != SEQUENCE]
-    return snapshot_diff(matched.select(compared), _newest(matched, incoming).select(compared), [ID])
+    newest = _newest(matched, incoming)
+    return snapshot_diff(matched.select(compared), newest.select(compared), [ID])
 
 
 def add_unknown_members(lake: RetailLake) -> None:

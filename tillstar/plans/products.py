@@ -96,9 +96,9 @@ def apply_product_changes(
 
     Only the new versions and those that they end or replace are written.
     """
-    dimension = lake.dim_products
+    dimension, versions = lake.dim_products, product_changes(silver).drop(LOAD_TIME, SOURCE_FILE)
     if base := dimension.begin(progress):
-        stored, versions = dimension.read(base), product_changes(silver).drop(LOAD_TIME, SOURCE_FILE)
+        stored = dimension.read(base)
         changed = scd2.changed_versions(stored, versions, [ID], [SEQUENCE], restate=restate)
         dimension.amend(base, union_all([stored.where("false"), changed]), progress)
 

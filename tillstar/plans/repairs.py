@@ -32,7 +32,7 @@ def repair_product_intervals(lake: RetailLake) -> None:
 def consolidate_customer_keys(lake: RetailLake) -> DataFrame:
     """Leave each customer under their lowest key, and move the orders of the others to it.
 
-    The fact is committed first, so a stop between the two commits leaves no key dangling.
+    The fact is written first, so a stop between the two writes leaves no key dangling.
     Returns each `retired_key` with its `customer_id` and `surviving_key`.
     """
     key, stored = customers.KEY, lake.dim_customers.read()
@@ -45,7 +45,7 @@ def consolidate_customer_keys(lake: RetailLake) -> DataFrame:
         return moved.withColumn(key, F.coalesce("surviving_key", key)).drop("surviving_key")
 
     if not retired.isEmpty():
-        fact = lake.fact_orders
-        update_keys(fact, rows_of_keys(fact.read(), retired.select(key)).select(fact.keys), repointed)
+        moving = rows_of_keys(lake.fact_orders.read(), retired.select(key))
+        update_keys(lake.fact_orders, materialize(moving.select(lake.fact_orders.keys)), repointed)
         update_table(lake.dim_customers, lambda rows: rows.join(retired, key, "left_anti"))
     return retired.withColumnRenamed(key, "retired_key")

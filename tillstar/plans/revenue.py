@@ -1,8 +1,8 @@
 """Daily order totals that are kept up to date batch by batch.
 
 An append-only ledger notes each order row that took effect, with the row it superseded. The
-totals add the one and take back the other, so a batch never has to recount a day. The ledger is written
-in the order of the ids, so a batch reads only the files and pages in the range of its own ids.
+totals add the one and take back the other, so a batch never has to recount a day. The ledger is
+sorted by order id, so a batch reads only the files and pages in the range of its own ids.
 """
 
 from pyspark.sql import Column, DataFrame

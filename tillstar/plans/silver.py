@@ -66,8 +66,8 @@ def publish_silver(lake: RetailLake, dataset: str, bronze: DataFrame | None = No
         version = source.version()
         bronze, progress = source.read(version), {source.label: version.number}
     rows, known = clean(dataset, _not_withdrawn(lake, bronze)), None
-    if dataset == "products" and silver.exists() and (stored := silver.read()).dtypes == rows.dtypes:
-        rows, known = rows.exceptAll(stored), rows.intersectAll(stored)
+    if dataset == "products" and silver.exists() and silver.read().dtypes == rows.dtypes:
+        rows, known = rows.exceptAll(silver.read()), rows.intersectAll(silver.read())
     silver.overwrite(rows, progress, known)
     return silver
 

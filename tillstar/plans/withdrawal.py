@@ -84,7 +84,7 @@ def _products_after(stored: DataFrame, ids: DataFrame, silver: DataFrame) -> Dat
 
 def _suppliers(lake: RetailLake, ids: dict[str, DataFrame]) -> DataFrame:
     """The gold rows of some ids, each with the number of the feed row that supplies it."""
-    gold = {"orders": lake.fact_orders, "customers": lake.dim_customers, "products": lake.dim_products}
+    gold = zip(IDS, [lake.fact_orders, lake.dim_customers, lake.dim_products], strict=True)
     return union_all(
         rows_of_keys(table.read(), ids[name]).select(
             F.lit(name).alias("dataset"),
@@ -92,7 +92,7 @@ def _suppliers(lake: RetailLake, ids: dict[str, DataFrame]) -> DataFrame:
             SEQUENCE,
             *([START, END] if name == "products" else []),
         )
-        for name, table in gold.items()
+        for name, table in gold
     )
 
 

@@ -50,12 +50,13 @@ class Lake:
         return f"{self.name}_{layer}.{checked_name(name)}"
 
     def bronze(self, dataset: str) -> Table:
-        """A dataset's landed rows. They are only appended to, so any Parquet reader can see them."""
+        """A dataset's landed rows. They are only appended to, so plain Spark can read them."""
         return Table(self.folder("bronze", dataset))
 
     def table(self, layer: str, name: str, partition_by: str | None = None, **layout) -> Table:
         """A table of a layer, registered in the catalog by its first write."""
-        return Table(self.folder(layer, name), self.catalog_name(layer, name), partition_by, **layout)
+        folder = self.folder(layer, name)
+        return Table(folder, self.catalog_name(layer, name), partition_by, **layout)
 
     def catalog_schema(self, layer: str) -> str:
         """The catalog schema of a layer, which is created if it is absent."""

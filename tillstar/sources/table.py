@@ -271,14 +271,15 @@ class Table:
 
         rows = live(side_only)
         if version.is_corrected:
-            superseded = F.expr(version.superseded_sql())
-            rows = rows.alias("stored").join(live(True).alias("correction"), superseded, "left_anti")
+            stored, corrections = rows.alias("stored"), live(side=True).alias("correction")
+            rows = stored.join(corrections, F.expr(version.superseded_sql()), "left_anti")
         return rows.drop(BATCH)
 
     def _scan(self, segment: Segment, folders: Sequence[str], schema: str) -> DataFrame:
         root = str(self.path / segment.name)
         reader = self.spark.read.schema(self._on_disk(segment.schema)).option("basePath", root)
-        return aligned(reader.parquet(*(f"{glob_escaped(root)}/{name}" for name in folders)), schema)
+        paths = [f"{glob_escaped(root)}/{name}" for name in folders]
+        return aligned(reader.parquet(*paths), schema)
 
     def _on_disk(self, schema: str) -> str:
         return f"{schema}, {BATCH} int" + (f", {SIDE} boolean" if self.keys else "")

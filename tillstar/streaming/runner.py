@@ -69,7 +69,7 @@ def drain_appends(table: Table, state: StorePath, job: BatchJob) -> None:
 
 
 def drain_updates(stream: DataFrame, state: StorePath, job: BatchJob) -> None:
-    """Like `drain`, for an aggregation. Its state is on disk, so a batch reads only its own keys."""
+    """Like `drain`, for an aggregation. Its state is on disk, and a batch reads only its keys."""
 
     def run_batch(batch: DataFrame, progress: Progress) -> None:
         # State is saved only as the batch is computed, which a job does not do for a replay.

@@ -42,8 +42,9 @@ def track_schema(lake: Lake, dataset: Dataset, loaded_at: datetime) -> None:
         base = history.version()
         stored = history.read_loads(base.number - 1, base) if base.number else history.read(base)
         known = stored.selectExpr("field_name", "data_type", "explode_outer(seen) AS found_type")
-        merged = union_all([known, fields]).groupBy("field_name")
-        merged = merged.agg(F.max("data_type").alias("was"), F.collect_set("found_type").alias("seen"))
+        merged = union_all([known, fields]).groupBy("field_name").agg(
+            F.max("data_type").alias("was"), F.collect_set("found_type").alias("seen")
+        )
         was, data_type = F.col("was"), _covering_type(F.col("seen"))
         status = F.when(was.isNull(), "added").when(was == data_type, "same").otherwise("retyped")
         columns = {"loaded_at": F.lit(loaded_at), "data_type": data_type, "status": status}
