@@ -51,7 +51,8 @@ def test_documents_are_encoded_and_decoded_like_the_library(documents, rng, voca
 @settings(max_examples=150, deadline=None)
 @given(st.lists(st.text() | st.text("ae't s\n.1Σ́"), min_size=1, max_size=5))
 def test_any_text_gets_the_ids_of_the_library(vocabulary, library, texts):
-    chunks, ids = (part.to_pylist() for part in Encoder(vocabulary).distinct_chunks(pa.array(texts)))
+    encoded = Encoder(vocabulary).distinct_chunks(pa.array(texts))
+    chunks, ids = (part.to_pylist() for part in encoded)
     for text, numbers in zip(texts, chunks):
         expected = library.encode(text, add_special_tokens=False).ids
         assert [token for number in numbers for token in ids[number]] == expected

@@ -17,6 +17,7 @@ TAGS = ["h1", "p", "p", "p", "h2", "p", "p"]
 BODY = "".join(f"<{tag}>{escape(text)}</{tag}>" for tag, text in zip(TAGS, ARTICLE))
 LINKS = "<ul>" + '<li><a href="/">Home page</a>' * 4 + "</ul>"
 HEAD = '<head><title>Site</title><style>p{}</style><script>var t="</p><p>x";</script></head>'
+SOUP = (*"<>&;/! -[='", "<p>", "</p>", "<li>", "<h2>", "<![", "<svg>", "&#" + "9" * 5_000, FIRST)
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><div class="ad">{OTHER}</div>
         <main><article>{BODY}<h3>Comments</h3><article><p>{OTHER}</p></article></article>
@@ -52,14 +53,16 @@ def test_the_same_short_block_follows_its_neighbours():
 
 
 def test_an_article_keeps_blocks_without_stop_words_and_loses_its_adverts():
-    page = f"""<article><header><h1>Hi</h1><p>by Ann</p></header><p><b>un<i>closed</i>\n&#x41;&eacute;
-        <br>next<p>x$$$ y###</p><div class="ad">{OTHER}</div><p>one<br> <br>two<span hidden>no</span>
+    page = f"""<article><header><h1>Hi</h1><p>by Ann</p></header>
+        <p><b>un<i>closed</i>\n&#x41;&eacute;
+        <br>next<p>x$$$ y###</p><div class="ad">{OTHER}</div>
+        <p>one<br> <br>two<span hidden>no</span>
         <div><h3>See also</h3>{LINKS}</div></article><footer>end"""
     assert main_text(page) == "Hi\nunclosed Aé next\nx$$$ y###\none\ntwo"
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from([*"<>&;/! -[", "<p>", "</p>", "<li>", "<h2>", "<![", "<svg>", FIRST])))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_parses(parts):
     text = main_text("".join(parts))
     assert not text or all(line and line == line.strip() for line in text.split("\n"))

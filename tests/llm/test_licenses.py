@@ -33,7 +33,7 @@ def test_edited_copies_match_just_as_their_exact_containment_says(documents, rng
     templates = [("long", " ".join(words_of(MIT_GRANT))), ("short", "k l m n o p q r s t u v")]
     copies = [edited(rng, text, rng.randint(0, len(text) // 40 + 2)) for _, text in templates * 60]
     texts = [f"{'x ' * rng.randint(0, 30)}{copy}{' y' * rng.randint(0, 30)}" for copy in copies]
-    shares = [[(name, containment(template, text)) for name, template in templates] for text in texts]
+    shares = [[(name, containment(notice, text)) for name, notice in templates] for text in texts]
     expected = [[match for match in own if match[1] >= 0.8] for own in shares]
     found = sorted(scan_licenses(documents(numbered(texts)), templates).collect())
     assert [[tuple(notice[2:]) for notice in row.notices] for row in found] == expected
@@ -41,7 +41,8 @@ def test_edited_copies_match_just_as_their_exact_containment_says(documents, rng
 
 
 def test_odd_rows_and_scattered_words(documents, rng):
-    scattered = f" {prose(rng)} ".join(["under the Apache", "Apache License version", "version 2.0"])
+    parts = ["under the Apache", "Apache License version", "version 2.0"]
+    scattered = f" {prose(rng)} ".join(parts)
     clean = odd_rows(rng, 0) + numbered([scattered], first=100)
     licensed = [(None, "All rights reserved", None, None, None)] * 2
     found = scan_licenses(documents(clean + licensed)).collect()

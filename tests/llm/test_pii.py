@@ -79,7 +79,10 @@ def test_the_classifier_adds_spans_and_leaves_look_alikes(documents, rng):
     texts = [frame.format(value) for _, frame, value in personal] + harmless
     texts = [f"{sentence(rng, 12)} {text} {sentence(rng, 12)}" for text in texts]
     found = sorted(find_personal_data(documents(numbered(texts))).collect())
-    spans = [[(s.kind, text[s.start : s.stop]) for s in row.spans] for text, row in zip(texts, found)]
+    spans = [
+        [(span.kind, text[span.start : span.stop]) for span in row.spans]
+        for text, row in zip(texts, found)
+    ]
     assert spans == [[(kind, value)] for kind, _, value in personal] + [[]] * len(harmless)
 
 

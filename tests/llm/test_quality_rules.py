@@ -52,7 +52,8 @@ def test_what_is_junk_in_one_source_is_usual_in_another(documents, rng, either_s
     docs = documents(clean + code + junk + tiny + [clean[0]] + numbered([None], first=400))
     kept = keep_good_documents(docs)
     assert kept.dtypes == docs.dtypes
-    assert in_any_order(row[:5] for row in kept.collect()) == in_any_order([*clean, *code, clean[0]])
+    expected = [*clean, *code, clean[0]]
+    assert in_any_order(row[:5] for row in kept.collect()) == in_any_order(expected)
     failed = dict(judge_documents(docs).select("doc_id", "failed_rules").collect())
     assert (failed[200], failed[201], failed[100]) == (["symbols"], ["capitals"], [])
 

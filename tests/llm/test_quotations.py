@@ -24,7 +24,8 @@ def thread(rng, conv_id, size):
     written, parents, replies = own[:1], [None], defaultdict(list)
     for turn in range(1, size):
         parent = rng.choice([0, turn - 1, rng.randrange(turn)])
-        styles = [written[parent], textwrap.fill(own[parent], 30).upper(), own[parent].split(".")[0]]
+        rewrapped = textwrap.fill(own[parent], 30).upper()
+        styles = [written[parent], rewrapped, own[parent].split(".")[0]]
         parts = [quoted(rng.choice(styles)), own[turn]]
         written.append("\n\n".join(rng.sample(parts, 2)))
         parents.append(parent)

@@ -48,6 +48,8 @@ RAW_TEXT_ENDS = {
     tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE)
     for tag in ("script", "style", "textarea", "title")
 }
+# Python refuses to read numbers of thousands of digits. Eight are beyond Unicode already.
+LONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Class names that describe a layout or a topic, such as "has-sidebar" or "tag-cookies".
 DESCRIPTIVE_NAME = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S+")
@@ -144,7 +146,7 @@ class _BlockCutter:
     def add_text(self, escaped: str) -> None:
         scope = self._scopes[-1]
         if escaped and not scope.unseen:
-            data = unescape(escaped)
+            data = unescape(LONG_REFERENCE.sub(r"&#\1", escaped))
             self._parts.append(data)
             self._link_chars += len(" ".join(data.split())) if scope.link else 0
             self._after_break = self._after_break and data.isspace()

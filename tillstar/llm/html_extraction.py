@@ -86,7 +86,8 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
             yield batch.set_column(2, "text", pa.array(texts, batch["text"].type))
 
     rows = pages.select("page_id", "url", whole_text("html").alias("text"))
-    return rows.mapInArrow(extract, rows.schema).withColumn("n_chars", F.length("text").cast("long"))
+    extracted = rows.mapInArrow(extract, rows.schema)
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:

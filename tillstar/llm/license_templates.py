@@ -51,8 +51,11 @@ TEMPLATES = (
     ("MIT", MIT_GRANT),
     ("MPL-2.0", MOZILLA_HEADER),
     ("Unlicense", "free and unencumbered software released into the public domain"),
-    *((f"CC-{code}-4.0", f"Licensed under CC {code} 4.0") for code in CREATIVE_COMMONS),
-    *((f"CC-{code}-4.0", f"Creative Commons {name} 4.0") for code, name in CREATIVE_COMMONS.items()),
+    *(
+        (f"CC-{code}-4.0", notice)
+        for code, name in CREATIVE_COMMONS.items()
+        for notice in (f"Licensed under CC {code} 4.0", f"Creative Commons {name} 4.0")
+    ),
     *((spdx, f"under the {name}, version {version}") for spdx, (name, version) in GNU.items()),
     *((spdx, GNU_HEADER.format(*terms)) for spdx, terms in GNU.items()),
 )

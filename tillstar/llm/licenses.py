@@ -6,7 +6,7 @@ template is then verified at that place: the share of its word pairs that really
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from math import ceil, log
 from random import Random
@@ -132,7 +132,7 @@ def _tokens() -> Column:
     return words(F.lower("text"), SEPARATORS)
 
 
-def _shingles(tokens: Column, combine) -> Column:
+def _shingles(tokens: Column, combine: Callable[..., Column]) -> Column:
     starts = indexes(F.size(tokens) - (SHINGLE_WORDS - 1))
     return F.transform(starts, lambda i: combine(*(tokens[i + k] for k in range(SHINGLE_WORDS))))
 
@@ -179,7 +179,8 @@ def _bands(texts: DataFrame, every_shingle: bool) -> DataFrame:
     )
     multipliers = widest.multipliers()
     for other in others:
-        multipliers = F.when(F.size(hashes) == other.width, other.multipliers()).otherwise(multipliers)
+        is_other = F.size(hashes) == other.width
+        multipliers = F.when(is_other, other.multipliers()).otherwise(multipliers)
     shingled = let(_tokens(), lambda tokens: _shingles(tokens, F.hash))
     return (
         texts.withColumn("text", let(shingled, windows))
@@ -221,14 +222,13 @@ def _verified(retrieved: DataFrame, texts: DataFrame, known: DataFrame) -> DataF
 
 def _best(matches: DataFrame, reach: int) -> DataFrame:
     """The matches of which no better one covers half. A window spans `reach` words, not a text."""
-    merit = F.struct("containment", F.size("shingles"), -F.col("template"), "collisions", "start")
-    start, stop = F.col("start"), F.col("stop")
+    start, stop, size = F.col("start"), F.col("stop"), F.size("shingles")
+    merit = F.struct("containment", size, -F.col("template"), "collisions", start, stop)
     nearby = Window.partitionBy("key").orderBy("start").rangeBetween(-reach, reach)
 
     def beats(rival: Column) -> Column:
         shared = F.least(stop, rival.stop) - F.greatest(start, rival.start)
-        better = (rival.merit > F.col("merit")) | (rival.merit == F.col("merit")) & (rival.stop > stop)
-        return better & (2 * shared >= stop - start)
+        return (rival.merit > F.col("merit")) & (2 * shared >= stop - start)
 
     rivals = F.collect_list(F.struct("start", "stop", "merit")).over(nearby)
     judged = matches.withColumn("merit", merit).withColumn("rivals", rivals)

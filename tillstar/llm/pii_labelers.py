@@ -13,10 +13,10 @@ LABELERS = ("regex", "gazetteer", "context")
 CONTEXT_CHARS = 40
 
 # Gazetteers: common given names and surnames, and words that end the name of a street.
-GIVEN_NAMES = """Ahmed Alice Andreas Anna Antonio Barbara Carlos Carmen Charles Claire Daniel David
-    Elizabeth Emily Emma Fatima Hans Isabel James Jane Jean Jennifer John José Juan Julia Laura Linda
-    Luis Maria Marie Mary Michael Mohammed Olivia Patricia Paul Peter Pierre Richard Robert Sarah
-    Sophie Stefan Susan Thomas William"""
+GIVEN_NAMES = """Ahmed Alice Andreas Anna Antonio Barbara Carlos Carmen Charles Claire Daniel
+    David Elizabeth Emily Emma Fatima Hans Isabel James Jane Jean Jennifer John José Juan Julia
+    Laura Linda Luis Maria Marie Mary Michael Mohammed Olivia Patricia Paul Peter Pierre Richard
+    Robert Sarah Sophie Stefan Susan Thomas William"""
 SURNAMES = """Bernard Brown Chen Davis Doe Dubois Fischer Garcia García Johnson Jones Khan Lopez
     López Martin Martinez Meyer Miller Müller Nguyen Patel Rodriguez Schmidt Smith Taylor Wang Weber
     Williams Wilson"""

@@ -13,7 +13,9 @@ LEARNING_RATE = 0.5
 SHRINKAGE = 0.05
 
 
-def span_features(kind: Column, votes: Column, span: Column, before: Column, after: Column) -> Column:
+def span_features(
+    kind: Column, votes: Column, span: Column, before: Column, after: Column
+) -> Column:
     """The numbers of the weights for a span's votes, shape, outer words and neighbouring words."""
     shape = span
     for characters, sign in (r"\p{Lu}+", "A"), (r"\p{Ll}+", "a"), ("[0-9]+", "0"):

@@ -52,7 +52,7 @@ def indexes(count: Column) -> Column:
 
 
 def gram_hashes(tokens: Column, length: int) -> Column:
-    """A 64-bit hash of every run of `length` tokens. `tokens` must be a column or bound by `let`."""
+    """A 64-bit hash of every run of `length` tokens, which are a column or bound by `let`."""
     starts = indexes(F.size(tokens) - (length - 1))
     return F.transform(starts, lambda i: F.xxhash64(*(tokens[i + k] for k in range(length))))
 
