@@ -7,6 +7,11 @@ import pytest
 from tests.llm.corpora import ODD_TEXTS, edited, in_any_order, numbered, sentence
 from tillstar.llm import line_dedup
 from tillstar.llm.line_dedup import dedup_lines, drop_duplicate_lines
+from tillstar.llm.line_signatures import sign_lines
+from tillstar.llm.line_signatures_arrow import sign_lines_in_arrow
+
+SIGNERS = (sign_lines, sign_lines_in_arrow)
+CASES = (("0.8", None), ("0.8", "at_scale"), ("0.55", None))
 
 
 def all_pairs(rows, threshold):
@@ -28,8 +33,9 @@ def variant(rng, line):
     return rng.choice([" ", "\t", "  "]).join(rng.sample(words, len(words)))
 
 
-@pytest.mark.parametrize(("threshold", "scale"), [("0.8", None), ("0.8", "at_scale"), ("0.55", None)])
-def test_removes_what_all_pairs_remove(request, documents, rng, threshold, scale):
+@pytest.mark.parametrize("sign", SIGNERS)
+@pytest.mark.parametrize(("threshold", "scale"), CASES)
+def test_removes_what_all_pairs_remove(request, documents, rng, threshold, scale, sign):
     if scale:
         request.getfixturevalue(scale)
     lines = [sentence(rng, length) for length in (1, 2, 4, 5, 6, 9, 10, 20, 45, 85, 95, 200, 500)]
@@ -41,7 +47,7 @@ def test_removes_what_all_pairs_remove(request, documents, rng, threshold, scale
     very_long = sentence(rng, 30_000)
     texts = ["\n".join(lines[start : start + 5]) for start in range(0, len(lines), 5)]
     rows = numbered([*texts, *ODD_TEXTS, very_long, edited(rng, very_long, 300)], first=-3)
-    result = dedup_lines(documents(rows), float(threshold)).collect()
+    result = dedup_lines(documents(rows), float(threshold), sign).collect()
     assert in_any_order(result) == in_any_order(all_pairs(rows, Fraction(threshold)))
 
 
@@ -73,5 +79,7 @@ def test_documents_keep_their_columns_and_go_only_if_emptied(documents):
     assert sorted("shared" in row[1] for row in result if row[0] == 9) == [False, True]
 
 
-def test_no_rows_give_no_rows(documents):
-    assert drop_duplicate_lines(documents([])).collect() == []
+@pytest.mark.parametrize("sign", SIGNERS)
+@pytest.mark.parametrize("texts", [[], [None, ""]])
+def test_tables_without_any_word(documents, texts, sign):
+    assert drop_duplicate_lines(documents(numbered(texts)), sign=sign).count() == len(texts)

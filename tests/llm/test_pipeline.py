@@ -5,6 +5,7 @@ from hashlib import sha256
 import pytest
 
 import corpus_pipeline
+from tests.expected import assert_matches_sql
 from tests.llm.corpora import numbered, odd_rows, prose, sentence
 from tillstar.llm import queries
 from tillstar.sources.archive import read_feed
@@ -59,9 +60,17 @@ def test_digests_are_taken_of_the_stated_texts(spark, documents, frame, tmp_path
     assert only_row(queries.benchmark_contamination) == (0, 8, 3, 2, digest("10,9"), True)
 
 
+def test_contamination_is_what_its_sql_states(spark, data_folder):
+    tables = str(data_folder / "sf0.01")
+    result = queries.benchmark_contamination(spark, tables).toArrow()
+    assert any(result["contaminated"].to_pylist())
+    assert_matches_sql(result, queries.CONTAMINATION_SQL, tables)
+
+
 def test_held_out_documents_are_scored_as_they_are_labelled(spark, data_folder):
     tables = str(data_folder / "sf0.01")
-    scored = queries.quality_scores(spark, tables).join(read_feed(spark, tables, "labels"), "doc_id")
+    labels = read_feed(spark, tables, "labels")
+    scored = queries.quality_scores(spark, tables).join(labels, "doc_id")
     right = [row.predicted == row.quality for row in scored.where("held_out").collect()]
     assert len(right) > 50 and sum(right) >= 0.95 * len(right)
 

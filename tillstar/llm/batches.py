@@ -29,3 +29,17 @@ def lists_of(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
 def list_sizes(lists: pa.ListArray) -> np.ndarray:
     """The length of each list; 0 for null."""
     return lists.value_lengths().fill_null(0).to_numpy()
+
+
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions in several ranges, one range after the other."""
+    offsets = offsets_of(sizes)
+    return np.arange(offsets[-1]) + (starts - offsets[:-1]).repeat(sizes)
+
+
+def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts without a copy, and the `offsets_of` the texts in them."""
+    texts = texts.cast(pa.large_binary())
+    bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :][: len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+    return data[bounds[0] : bounds[-1]], bounds - bounds[0]

@@ -9,27 +9,35 @@ otherwise pair all their members: lines with equal token sets are reduced to the
 many prefixes end alike, each line is tried against the first of that crowd.
 """
 
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.frames import broadcast_if_few, packed, unpacked
-from tillstar.llm.line_signatures import rarity_levels, signatures
+from tillstar.llm.line_signatures import sign_lines
 from tillstar.llm.text import BLANKS, indexes, let, whole_text, words
 from tillstar.sources.scratch import materialize, release
 
 THRESHOLD = 0.8
 # Lines whose prefixes end alike are a crowd from this number on. It decides effort only.
-CROWD_LINES = 16
+CROWD_LINES = 4
+# The lists of removed lines are broadcast only up to this many numbers in all.
+MAX_BROADCAST_LINES = 5_000_000
 
 # `doc` and `spot` order all lines. A spot is a hash of the whole text, then the line's number.
 PLACE = ("doc", "spot")
 SHAPE = ("size", "bits", "odd_bits")
+TOKEN_SET = ("set_a", "set_b")
 LINE_BITS = 32
 
+Signer = Callable[[DataFrame, Fraction], DataFrame]
 
-def dedup_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+
+def dedup_lines(
+    docs: DataFrame, threshold: float = THRESHOLD, sign: Signer = sign_lines
+) -> DataFrame:
     """Per input row: `doc_id`, the `text` that is left, `n_lines` and `removed_lines` (from 0).
 
     Lines are parted by line feeds, and their tokens are their distinct words, as written. A line
@@ -38,19 +46,22 @@ def dedup_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
     A line without words stays, and a null text stays null. Rows without an id come last, and ties
     go by a hash of the text. Rows that are equal in id and text are one document, and each gets
-    its result. Other columns are ignored, and no rows give no rows.
+    its result. Other columns are ignored, and no rows give no rows. `sign` changes no result: the
+    default needs no Python on the executors, and `sign_lines_in_arrow` is faster.
     """
-    return _without_matches(docs.select("doc_id", "text"), threshold).select(
+    return _without_matches(docs.select("doc_id", "text"), threshold, sign).select(
         "row.doc_id", "text", "n_lines", F.coalesce("removed", F.array()).alias("removed_lines")
     )
 
 
-def drop_duplicate_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def drop_duplicate_lines(
+    docs: DataFrame, threshold: float = THRESHOLD, sign: Signer = sign_lines
+) -> DataFrame:
     """The rows with all their columns, and with the text that `dedup_lines` leaves.
 
     A document goes if it loses lines and has no word left. `n_chars`, if present, follows the text.
     """
-    rows = _without_matches(docs, threshold)
+    rows = _without_matches(docs, threshold, sign)
     untouched = F.col("removed").isNull()
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -60,10 +71,10 @@ def drop_duplicate_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataF
     return unpacked(kept.select(row.alias("row")))
 
 
-def _without_matches(docs: DataFrame, threshold: float) -> DataFrame:
+def _without_matches(docs: DataFrame, threshold: float, sign: Signer) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    matched = _matched_places(docs, Fraction(threshold).limit_denominator(10_000))
+    matched = _matched_places(docs, Fraction(threshold).limit_denominator(10_000), sign)
     number = F.col("spot").bitwiseAND((1 << LINE_BITS) - 1)
     removals = matched.groupBy("doc", (F.col("spot") - number).alias("spot")).agg(
         F.sort_array(F.collect_set(number.cast("int"))).alias("removed")
@@ -75,7 +86,10 @@ def _without_matches(docs: DataFrame, threshold: float) -> DataFrame:
 
     text = F.col("row.text")
     n_lines = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"))) + 1
-    rows = packed(docs, *_first_place()).join(materialize(removals), list(PLACE), "left")
+    removals = materialize(removals)
+    if matched.count() <= MAX_BROADCAST_LINES:
+        removals = broadcast_if_few(removals)
+    rows = packed(docs, *_first_place()).join(removals, list(PLACE), "left")
     left = F.when(F.col("removed").isNull(), text).otherwise(let(F.split(text, "\n"), rest))
     return rows.withColumns({"text": left, "n_lines": F.zeroifnull(n_lines).cast("long")})
 
@@ -93,13 +107,15 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.select("doc", (F.col("spot") + F.col("number")).alias("spot"), "line")
 
 
-def _matched_places(docs: DataFrame, threshold: Fraction) -> DataFrame:
+def _matched_places(docs: DataFrame, threshold: Fraction, sign: Signer) -> DataFrame:
     """The places of all lines that have an earlier match; a place may be listed more than once."""
     lines = _lines(docs)
-    levels = rarity_levels(docs.select(whole_text().alias("text")))
-    signed = materialize(signatures(lines, levels, threshold))
-    repeats = materialize(_repeats(signed))
-    distinct = materialize(signed.drop("set_a", "set_b").join(repeats, list(PLACE), "left_anti"))
+    signed = materialize(sign(lines, threshold))
+    firsts = broadcast_if_few(_firsts(signed.select(*TOKEN_SET, *PLACE), TOKEN_SET, 2))
+    compared = signed.join(firsts, list(TOKEN_SET), "left")
+    is_repeat = (F.struct(*PLACE) > F.col("first")).eqNullSafe(True)
+    repeats = materialize(compared.where(is_repeat).select(*PLACE))
+    distinct = materialize(compared.where(~is_repeat).select(*PLACE, *SHAPE, "prefix"))
     release(signed)
     followers = _verified(_crowd_pairs(distinct, threshold), lines, threshold)
     others = _verified(_prefix_pairs(distinct, followers, threshold), lines, threshold)
@@ -107,52 +123,50 @@ def _matched_places(docs: DataFrame, threshold: Fraction) -> DataFrame:
     return repeats.union(followers).union(others)
 
 
-def _repeats(signed: DataFrame) -> DataFrame:
-    """Lines whose token set stands in an earlier line."""
-    token_set = ["set_a", "set_b"]
-    sets = signed.groupBy(*token_set).agg(
-        F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("lines")
-    )
-    firsts = materialize(sets.where("lines > 1").drop("lines"))
-    return signed.join(firsts, token_set).where(F.struct(*PLACE) > F.col("first")).select(*PLACE)
+def _firsts(lines: DataFrame, group: Sequence[str], least_lines: int) -> DataFrame:
+    """For each group of so many lines, the other columns of its earliest as a struct `first`."""
+    sizes = lines.groupBy(*group).count()
+    large = materialize(sizes.where(F.col("count") >= least_lines).drop("count"))
+    first = F.min(F.struct(*(name for name in lines.columns if name not in group)))
+    members = lines.join(broadcast_if_few(large), list(group), "left_semi")
+    return materialize(members.groupBy(*group).agg(first.alias("first")))
 
 
 def _crowd_pairs(distinct: DataFrame, threshold: Fraction) -> DataFrame:
     """Each line of a crowd with the first of it. Near copies differ in rarer tokens than these."""
     ending = F.xxhash64(F.slice(F.reverse("prefix"), 1, 2)).alias("ending")
-    lines = distinct.select(*PLACE, *SHAPE, ending)
-    crowds = materialize(lines.groupBy("ending").count().where(F.col("count") >= CROWD_LINES))
-    members = materialize(lines.join(crowds, "ending", "left_semi"))
-    firsts = members.groupBy("ending").agg(F.min(F.struct(*PLACE, *SHAPE)).alias("first"))
-    firsts = materialize(firsts.select("ending", "first.*"))
-    pairs = members.alias("x").join(firsts.alias("y"), "ending")
+    lines = distinct.select(ending, *PLACE, *SHAPE)
+    firsts = _firsts(lines, ["ending"], CROWD_LINES).select("ending", "first.*")
+    pairs = lines.alias("x").join(broadcast_if_few(firsts).alias("y"), "ending")
     return _places(pairs.where(_y_is_earlier() & _may_match(threshold)))
 
 
 def _prefix_pairs(distinct: DataFrame, settled: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs that pass all filters, except those of two lines that are `settled` already.
+    """The pairs that pass all filters and whose later line is not `settled` already.
 
     The longer line `x` probes with its whole prefix. Of the shorter line `y`, an even shorter
-    prefix is enough, and it is the rarer half.
+    prefix is enough, and it is the rarer half. Two settled lines never meet.
     """
-
-    def entries(lines: DataFrame) -> DataFrame:
-        return lines.select(*PLACE, *SHAPE, F.posexplode("prefix").alias("position", "token"))
-
+    settled = broadcast_if_few(settled.withColumn("settled", F.lit(True)))
+    entries = distinct.join(settled, list(PLACE), "left").select(
+        *PLACE,
+        *SHAPE,
+        F.col("settled").isNull().alias("is_open"),
+        F.posexplode("prefix").alias("position", "token"),
+    )
     # If this is the first token that they share, all tokens before it are wasted.
     rest_x, rest_y = F.expr("x.size - x.position"), F.expr("y.size - y.position")
     shorter = F.expr("y.size < x.size") | F.expr("y.size = x.size") & _y_is_earlier()
     filters = shorter & _suffices(F.least(rest_x, rest_y), threshold) & _may_match(threshold)
+    index = entries.alias("y").where(_suffices(rest_y, threshold, "2 * y.size"))
 
-    def meet(probes: DataFrame, lines: DataFrame) -> DataFrame:
-        index = entries(lines).alias("y").where(_suffices(rest_y, threshold, "2 * y.size"))
-        return _places(probes.alias("x").join(index, F.expr("x.token = y.token") & filters))
+    def meet(probes: DataFrame, later_is_open: Column) -> DataFrame:
+        condition = F.expr("x.token = y.token") & filters & later_is_open
+        return _places(probes.alias("x").join(index, condition))
 
-    settled = broadcast_if_few(settled)
-    open_lines = distinct.join(settled, list(PLACE), "left_anti")
-    settled_entries = materialize(entries(distinct.join(settled, list(PLACE), "left_semi")))
-    of_settled = meet(broadcast_if_few(settled_entries), open_lines)
-    return meet(entries(open_lines), distinct).union(of_settled).distinct()
+    of_open = meet(entries.where("is_open"), _y_is_earlier() | F.col("y.is_open"))
+    settled_entries = broadcast_if_few(materialize(entries.where("NOT is_open")))
+    return of_open.union(meet(settled_entries, ~_y_is_earlier() & F.col("y.is_open"))).distinct()
 
 
 def _suffices(overlap: Column, threshold: Fraction, sizes: str = "x.size + y.size") -> Column:

@@ -8,46 +8,31 @@ from pyspark.sql import functions as F
 from tillstar.llm.frames import fields_once
 from tillstar.llm.text import between_blanks, let, words
 
-# Token counts are kept in this many cells, however many tokens there are.
+# Token counts are kept in this many cells, however many tokens there are. Tokens that share a cell
+# look commoner than they are, which costs candidates but loses no match: the prefix filter holds
+# for any order that all lines share.
 RARITY_CELLS = 1 << 20
 CELLS_PER_PAGE = 1 << 14
-LOWEST_LEVEL = 10
 LEVELS_PER_DOUBLING = 2
 # One 64-bit map tells lines apart only up to about this many tokens; longer ones get two.
 SHORT_LINE_TOKENS = 64
 
 
-def rarity_levels(texts: DataFrame) -> Column:
-    """A constant with two digits per cell: the logarithm of how many words of `text` hash to it.
-
-    All tokens are counted. Tokens that share a cell look commoner than they are, which costs
-    candidates but loses no match: the prefix filter holds for any order that all lines share.
-    """
-    tokens = texts.select(F.explode(between_blanks(F.col("text"))).alias("token"))
-    cells = tokens.select(F.shiftright(_cell_position(F.col("token")), 1).alias("id"))
-    # Every cell is counted once more, so that no page has gaps.
-    counts = cells.union(texts.sparkSession.range(RARITY_CELLS)).groupBy("id").count()
-    level = LOWEST_LEVEL + F.least(F.floor(LEVELS_PER_DOUBLING * F.log2("count")), F.lit(89))
-    in_order = F.sort_array(F.collect_list(100 * F.col("id") + level))
-    pages = counts.groupBy(F.floor(F.col("id") / CELLS_PER_PAGE)).agg(
-        F.array_join(F.transform(in_order, lambda entry: entry % 100), "")
-    )
-    return F.lit("".join(levels for _, levels in sorted(pages.collect())).encode())
-
-
-def signatures(lines: DataFrame, levels: Column, threshold: Fraction) -> DataFrame:
+def sign_lines(lines: DataFrame, threshold: Fraction) -> DataFrame:
     """For each `line` that has a token, its other columns and these in place of the text.
 
     - `size`: the number of distinct tokens.
     - `set_a`, `set_b`: a 128-bit hash of the token set.
-    - `prefix`: the rarest tokens, just so many that every similar line's prefix has one of them.
+    - `prefix`: the rarest tokens by their counts in all lines, just so many that every similar
+      line's prefix has one of them.
     - `bits`, `odd_bits`: each token flips one bit, so two lines differ in at least as many tokens
       as bits (Sandes et al., "Bitmap Filter", 2017). `odd_bits` takes only half of the tokens.
     """
+    levels = _rarity_levels(lines)
 
     def ranked(word: Column) -> Column:
-        level = F.substring(levels, _cell_position(word), 2).cast("string").cast("long")
-        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
+        level = F.shiftleft(levels[_cell(word)], 56)
+        return level.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
 
     def describe(tokens: Column) -> Column:
         size = F.size(tokens)
@@ -68,9 +53,23 @@ def signatures(lines: DataFrame, levels: Column, threshold: Fraction) -> DataFra
     return lines.select(*others, fields_once(let(tokens, describe))).where("size > 0")
 
 
-def _cell_position(word: Column) -> Column:
-    """Where the two digits of a word's cell start, counted from 1."""
-    return F.hash(word).bitwiseAND(2 * RARITY_CELLS - 1).bitwiseOR(1)
+def _rarity_levels(lines: DataFrame) -> Column:
+    """A constant array with, for each cell, the logarithm of how many words hash to it."""
+    tokens = lines.select(F.explode(between_blanks(F.col("line"))).alias("token"))
+    cells = tokens.select(_cell(F.col("token")).alias("id"))
+    # Every cell is counted once more, so that no page has gaps.
+    counts = cells.union(lines.sparkSession.range(RARITY_CELLS)).groupBy("id").count()
+    level = F.floor(LEVELS_PER_DOUBLING * F.log2("count"))
+    in_order = F.sort_array(F.collect_list(128 * F.col("id") + level))
+    pages = counts.groupBy(F.floor(F.col("id") / CELLS_PER_PAGE)).agg(
+        F.array_join(F.transform(in_order, lambda entry: entry % 128), ",")
+    )
+    listed = ",".join(levels for _, levels in sorted(pages.collect()))
+    return F.from_json(F.lit(f"[{listed}]"), "array<long>")
+
+
+def _cell(word: Column) -> Column:
+    return F.hash(word).bitwiseAND(RARITY_CELLS - 1)
 
 
 def _low_bits(token: Column, bits: int) -> Column:

@@ -11,6 +11,7 @@ from tillstar.llm.decontamination import find_contamination
 from tillstar.llm.html_extraction import extract_main_text
 from tillstar.llm.licenses import scan_licenses
 from tillstar.llm.line_dedup import dedup_lines
+from tillstar.llm.line_signatures_arrow import sign_lines_in_arrow
 from tillstar.llm.pii import find_personal_data
 from tillstar.llm.pii_labelers import KINDS
 from tillstar.llm.quality_classifier import score_documents, train_quality_model
@@ -22,6 +23,36 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 FOLDS = 5
 MIN_QUALITY_SCORE = 0.3
 
+# What `benchmark_contamination` returns, stated for DuckDB by comparing all windows.
+CONTAMINATION_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, item_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    ) AS words
+    FROM (FROM documents UNION ALL BY NAME FROM benchmark)
+),
+lengths AS (
+    SELECT DISTINCT least(len(words), 10) AS n FROM texts WHERE doc_id IS NULL AND len(words) > 0
+),
+windows AS (
+    SELECT doc_id, item_id, n, unnest(range(1, len(words) - n + 2)) AS start,
+        unnest([array_to_string(words[k:k + n - 1], ' ') FOR k IN range(1, len(words) - n + 2)])
+            AS passage
+    FROM texts, lengths WHERE doc_id IS NOT NULL OR n = least(len(words), 10)
+),
+hits AS (
+    SELECT d.doc_id, b.item_id::TEXT AS item, unnest(range(d.start, d.start + d.n)) AS place
+    FROM windows d JOIN windows b USING (passage) WHERE d.doc_id IS NOT NULL AND b.doc_id IS NULL
+)
+SELECT doc_id, n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,
+    sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+    n_hit > 0 AS contaminated
+FROM (SELECT doc_id, len(words) AS n_words FROM texts WHERE doc_id IS NOT NULL)
+LEFT JOIN hits USING (doc_id)
+GROUP BY doc_id, n_words
+"""
+
 
 def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's learned quality score. The labels of one fold in five are never seen."""
@@ -114,7 +145,8 @@ def token_digests(spark: SparkSession, tables: str, tokenizers: str | None = Non
 
 def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Every document without the lines that are similar to an earlier line of the corpus."""
-    return dedup_lines(read_feed(spark, tables, "documents")).select(
+    docs = read_feed(spark, tables, "documents")
+    return dedup_lines(docs, sign=sign_lines_in_arrow).select(
         "doc_id",
         "text",
         "n_lines",
