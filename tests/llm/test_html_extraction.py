@@ -27,6 +27,7 @@ LAYOUTS = {
         <form><label>{OTHER}</label><input><button>Send</button></form></div>""",
     "bare divs": f"""<div>{LINKS}</div><div>Buy now</div><div>{BODY}</div>
         <div><h3>More</h3>{LINKS}</div><div>&copy; Site</div>""",
+    "unmarked comments": f"<div>{LINKS}</div><div>{BODY}</div><div><b>Ann</b><p>{OTHER}</p></div>",
     "flat": f'<div><a href="/">Home</a></div>{BODY}<div><a href="/">Imprint</a></div>',
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>&copy; Site</table>",
     "inside a form": f"<form><nav>{LINKS}</nav><article>{BODY}</article></form>",

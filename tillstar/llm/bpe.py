@@ -96,7 +96,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, decoded: bool = Fa
                     columns["decoded"] = decode_ids(columns["ids"], vocabulary)
                 yield pa.record_batch(columns)
 
-    texts = docs.select("doc_id", whole_text().alias("text"))
+    texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
     return _map_rows(texts, encode, "ids array<int>" + (", decoded string" if decoded else ""))
 
 

@@ -121,7 +121,7 @@ def _occurrences(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFram
         _document_fingerprints(texts, sorted(set(schemes.values())))
         .join(materialize(_window_fingerprints(windows, schemes)), "value")
         .groupBy("key")
-        .agg(F.collect_list(F.struct("start", "stop", "length")).alias("hits"))
+        .agg(F.collect_set(F.struct("start", "stop", "length")).alias("hits"))
     )
     extended = with_texts(hits, texts).select("key", F.inline(let(_tokens(), _extend)))
     return extended.join(windows, "passage").select("key", "span", "item_id")

@@ -9,6 +9,7 @@ belongs to the article that it stands in, not to the footer that follows it.
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -85,7 +86,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
             texts = [main_text(html, rules) for html in batch["text"].to_pylist()]
             yield batch.set_column(2, "text", pa.array(texts, batch["text"].type))
 
-    rows = pages.select("page_id", "url", whole_text("html").alias("text"))
+    rows = pages.select("page_id", "url", F.make_valid_utf8(whole_text("html")).alias("text"))
     extracted = rows.mapInArrow(extract, rows.schema)
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -127,7 +128,23 @@ def _article_depths(blocks: list[Block], labels: list[Label]) -> list[int]:
     for depths in [b.article_depth for b in blocks], [b.main_depth for b in blocks]:
         if any(depth and tells for depth, tells in zip(depths, telling)):
             return depths
-    return [0] * len(blocks)
+    return _around_title(blocks, labels) or [0] * len(blocks)
+
+
+def _around_title(blocks: list[Block], labels: list[Label]) -> list[int] | None:
+    """The same for a page without marks: the least element with the title and most of the prose."""
+    weights = [len(b.text) * (label is not Label.BAD) for b, label in zip(blocks, labels)]
+    title = next((k for k, block in enumerate(blocks) if block.tag == "h1" and weights[k]), None)
+    if title is None:
+        return None
+    steps = [block.shared_depth for block in blocks]
+    before = list(accumulate(steps[title:0:-1], min))[::-1]
+    shared = [*before, blocks[title].depth, *accumulate(steps[title + 1 :], min)]
+    weights[title], missing = 0, (sum(weights) - weights[title]) / 2
+    for depth, weight in sorted(zip(shared, weights), reverse=True):
+        if (missing := missing - weight) < 0:
+            return [depth * (own >= depth) for own in shared] if depth > min(shared) else None
+    return None
 
 
 def _promote_longest_paragraph(blocks: list[Block], labels: list[Label]) -> None:

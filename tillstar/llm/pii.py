@@ -97,7 +97,6 @@ def _voted(proposed: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     so_far = Window.partitionBy("key", "kind").orderBy("ordinal")
     return (
         proposed.select("key", F.inline("proposals"))
-        .repartition("key")
         .distinct()
         .withColumn("stop", F.sum(F.col("gap") + F.length(span)).over(so_far))
         .withColumn("votes", F.coalesce(*votes))
