@@ -6,7 +6,7 @@ rule out most that meet, and the Jaccard similarity of the rest is verified on t
 
 A line needs just one earlier match, so two steps settle large groups before the join, which would
 otherwise pair all their members: lines with equal token sets are reduced to the first, and where
-many prefixes end alike, each line is tried against the first of that crowd.
+many prefixes end alike, each line is tried against the earliest of that crowd.
 """
 
 from collections.abc import Callable, Sequence
@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from tillstar.llm.frames import broadcast_if_few, packed, unpacked
 from tillstar.llm.line_signatures import sign_lines
 from tillstar.llm.text import BLANKS, indexes, let, whole_text, words
+from tillstar.operators.ranking import top_k
 from tillstar.sources.scratch import materialize, release
 
 THRESHOLD = 0.8
-# Lines whose prefixes end alike are a crowd from this number on. It decides effort only.
+# How many lines make a crowd, and how many lead it. Both decide the effort, never the result.
 CROWD_LINES = 4
+CROWD_LEADERS = 256
 # The lists of removed lines are broadcast only up to this many numbers in all.
 MAX_BROADCAST_LINES = 5_000_000
 
@@ -111,34 +113,49 @@ def _matched_places(docs: DataFrame, threshold: Fraction, sign: Signer) -> DataF
     """The places of all lines that have an earlier match; a place may be listed more than once."""
     lines = _lines(docs)
     signed = materialize(sign(lines, threshold))
-    firsts = broadcast_if_few(_firsts(signed.select(*TOKEN_SET, *PLACE), TOKEN_SET, 2))
-    compared = signed.join(firsts, list(TOKEN_SET), "left")
+    compared = signed.join(broadcast_if_few(_first_of_repeats(signed)), list(TOKEN_SET), "left")
     is_repeat = (F.struct(*PLACE) > F.col("first")).eqNullSafe(True)
     repeats = materialize(compared.where(is_repeat).select(*PLACE))
     distinct = materialize(compared.where(~is_repeat).select(*PLACE, *SHAPE, "prefix"))
     release(signed)
-    followers = _verified(_crowd_pairs(distinct, threshold), lines, threshold)
+    followers = _followers(distinct, lines, threshold)
     others = _verified(_prefix_pairs(distinct, followers, threshold), lines, threshold)
     release(distinct)
     return repeats.union(followers).union(others)
 
 
-def _firsts(lines: DataFrame, group: Sequence[str], least_lines: int) -> DataFrame:
-    """For each group of so many lines, the other columns of its earliest as a struct `first`."""
+def _large_groups(lines: DataFrame, group: Sequence[str], least_lines: int) -> DataFrame:
     sizes = lines.groupBy(*group).count()
-    large = materialize(sizes.where(F.col("count") >= least_lines).drop("count"))
-    first = F.min(F.struct(*(name for name in lines.columns if name not in group)))
-    members = lines.join(broadcast_if_few(large), list(group), "left_semi")
-    return materialize(members.groupBy(*group).agg(first.alias("first")))
+    return broadcast_if_few(materialize(sizes.where(F.col("count") >= least_lines).drop("count")))
 
 
-def _crowd_pairs(distinct: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each line of a crowd with the first of it. Near copies differ in rarer tokens than these."""
-    ending = F.xxhash64(F.slice(F.reverse("prefix"), 1, 2)).alias("ending")
-    lines = distinct.select(ending, *PLACE, *SHAPE)
-    firsts = _firsts(lines, ["ending"], CROWD_LINES).select("ending", "first.*")
-    pairs = lines.alias("x").join(broadcast_if_few(firsts).alias("y"), "ending")
-    return _places(pairs.where(_y_is_earlier() & _may_match(threshold)))
+def _first_of_repeats(signed: DataFrame) -> DataFrame:
+    """Each token set that stands in several lines, with the `first` place where it does."""
+    repeated = signed.join(_large_groups(signed, TOKEN_SET, 2), list(TOKEN_SET), "left_semi")
+    return materialize(repeated.groupBy(*TOKEN_SET).agg(F.min(F.struct(*PLACE)).alias("first")))
+
+
+def _followers(distinct: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
+    """The lines of crowds that are similar to one of their crowd's leaders.
+
+    Near copies differ mostly in rare tokens, so their prefixes end in one of a few pairs of tokens.
+    The earliest lines that have this pair anywhere in their prefix lead. A semi join stops at the
+    first match; a line that finds none is left to the prefix join.
+    """
+    prefix = F.col("prefix")
+    ending = F.hash(F.try_element_at(prefix, F.lit(-2)), F.element_at(prefix, -1))
+    ended = distinct.withColumn("ending", ending)
+    crowds = _large_groups(ended, ["ending"], CROWD_LINES)
+    members = materialize(ended.join(crowds, "ending", "left_semi"))
+    sets = _token_sets(members.select(*PLACE), lines)
+
+    pairs = F.transform(prefix, lambda token, k: F.hash(F.get(prefix, k - 1), token))
+    offered = members.withColumn("ending", F.explode(pairs)).join(crowds, "ending", "left_semi")
+    leaders = top_k(offered.drop("prefix"), ["ending"], list(map(F.col, PLACE)), CROWD_LEADERS)
+    x, y = (side.join(sets.drop("size"), list(PLACE)) for side in (members, leaders))
+    follows = F.expr("x.ending = y.ending") & _y_is_earlier() & _may_match(threshold)
+    matched = x.alias("x").join(y.alias("y"), follows & _are_similar(threshold), "left_semi")
+    return materialize(matched.select(*PLACE).distinct())
 
 
 def _prefix_pairs(distinct: DataFrame, settled: DataFrame, threshold: Fraction) -> DataFrame:
@@ -192,19 +209,22 @@ def _places(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.greatest(*both).alias("later"), F.least(*both).alias("earlier"))
 
 
+def _are_similar(threshold: Fraction) -> Column:
+    return _suffices(F.size(F.array_intersect("x.words", "y.words")), threshold)
+
+
+def _token_sets(places: DataFrame, lines: DataFrame) -> DataFrame:
+    """The distinct `words` of the lines at some places, read again from the texts."""
+    wanted = lines.join(broadcast_if_few(places), list(PLACE), "left_semi")
+    sets = wanted.select(*PLACE, F.array_distinct(words(F.col("line"))).alias("words"))
+    return materialize(sets.withColumn("size", F.size("words")))
+
+
 def _verified(pairs: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
     """The later places of the pairs that are similar, judged on the words of their lines."""
     pairs = materialize(pairs)
-    wanted = materialize(pairs.select(F.inline(F.array("later", "earlier"))).distinct())
-    sets = lines.join(broadcast_if_few(wanted), list(PLACE), "left_semi").select(
-        F.struct(*PLACE).alias("place"), F.array_distinct(words(F.col("line"))).alias("words")
-    )
-    sets = materialize(sets)
-    sized = sets.withColumn("size", F.size("words"))
-    compared = pairs.join(sized.alias("x"), F.col("later") == F.col("x.place")).join(
-        sized.alias("y"), F.col("earlier") == F.col("y.place")
-    )
-    similar = _suffices(F.size(F.array_intersect("x.words", "y.words")), threshold)
-    matched = materialize(compared.where(similar).select("later.*").distinct())
-    release(pairs, wanted, sets)
-    return matched
+    places = materialize(pairs.select(F.inline(F.array("later", "earlier"))).distinct())
+    sets = _token_sets(places, lines).withColumn("place", F.struct(*PLACE))
+    compared = pairs.join(sets.alias("x"), F.expr("later = x.place"))
+    compared = compared.join(sets.alias("y"), F.expr("earlier = y.place"))
+    return materialize(compared.where(_are_similar(threshold)).select("later.*").distinct())
