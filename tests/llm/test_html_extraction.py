@@ -30,6 +30,8 @@ LAYOUTS = {
     "unmarked comments": f"<div>{LINKS}</div><div>{BODY}</div><div><b>Ann</b><p>{OTHER}</p></div>",
     "flat": f'<div><a href="/">Home</a></div>{BODY}<div><a href="/">Imprint</a></div>',
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>&copy; Site</table>",
+    "misleading class": f"""<div class="layout sidebar-left"><div class="sidebar">{OTHER}</div>
+        <div class="post comments-open">{BODY}</div></div><p>Made in Alba</p>""",
     "inside a form": f"<form><nav>{LINKS}</nav><article>{BODY}</article></form>",
 }
 
@@ -44,7 +46,7 @@ def test_the_first_pass_decides_by_links_length_and_stop_words():
     keywords = " ".join(["cheap shoes"] * 30)
     page = f'<p>{FIRST}<p>{FIRST[:120]}<p>Short.<p><a href="/">{FIRST}</a><div>{keywords}</div>'
     labels = [BlockRules().label(block) for block in page_blocks(page)]
-    assert labels == [Label.GOOD, Label.NEAR_GOOD, Label.AMBIGUOUS, Label.BAD, Label.BAD]
+    assert labels == [Label.GOOD, Label.NEAR_GOOD, Label.AMBIGUOUS, Label.BAD, Label.KEYWORDS]
 
 
 def test_the_same_short_block_follows_its_neighbours():

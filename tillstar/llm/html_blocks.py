@@ -91,7 +91,7 @@ class _Scope(NamedTuple):
 def page_blocks(html: str, trust_wrappers: bool = True) -> list[Block]:
     """The blocks that have text, in page order. Any string parses; open elements end with it.
 
-    Without `trust_wrappers`, an article counts even inside a form or other furniture.
+    Without `trust_wrappers`, a form or a class name makes no furniture of what holds the title.
     """
     cutter, position = _BlockCutter(trust_wrappers), 0
     while markup := MARKUP.search(html, position):
@@ -129,6 +129,8 @@ class _BlockCutter:
             self.end_block()
             while (block := self._scopes[-1].block) == "p" or block in IMPLIED_ENDS.get(tag, ()):
                 self.close(block)
+        if tag == "h1" and not self._trust_wrappers:
+            self._clear_wrappers()
         if tag not in VOID_TAGS:
             self._scopes.append(self._scope_of(tag, attrs))
             self._open[tag] += 1
@@ -169,6 +171,12 @@ class _BlockCutter:
             self._shared_depth = scope.depth
         self._parts, self._link_chars, self._after_break = [], 0, False
 
+    def _clear_wrappers(self) -> None:
+        place = len(self._scopes) - 1
+        while self._scopes[place].furniture and not any(map(self._open.get, FURNITURE_TAGS)):
+            self._scopes[place] = self._scopes[place]._replace(furniture=False)
+            place -= 1
+
     def _line_break(self) -> None:
         """One break is white space; two in a row end the block."""
         if self._after_break:
@@ -192,7 +200,7 @@ class _BlockCutter:
         depth = outer.depth + 1
         is_main = tag == "main" or attrs.get("role") == "main"
         is_article = tag == "article" and not outer.article_depth
-        if is_main or is_article and not self._trust_wrappers:
+        if is_main:
             outer = outer._replace(furniture=False, header=False)
         # An article inside an article is a reader's comment on it.
         marked |= tag in FURNITURE_TAGS or tag == "form" or tag == "article" and not is_article

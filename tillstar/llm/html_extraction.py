@@ -25,10 +25,14 @@ BATCH_BYTES = 4 << 20
 
 
 class Label(Enum):
-    """What the first pass makes of a block. The last two are left to its neighbours."""
+    """What the first pass makes of a block. The last two are left to its neighbours.
+
+    `KEYWORDS` is long text without stop words: bad, except in an article, which may hold a table.
+    """
 
     GOOD = auto()
     BAD = auto()
+    KEYWORDS = auto()
     NEAR_GOOD = auto()
     AMBIGUOUS = auto()
 
@@ -59,9 +63,7 @@ class BlockRules:
             return Label.GOOD
         if density >= self.few_stop_words:
             return Label.NEAR_GOOD
-        # Articles also hold code, tables and other languages. Elsewhere this is a list of keywords.
-        in_text = block.article_depth or block.main_depth or block.tag in ("p", "pre", *HEADINGS)
-        return Label.AMBIGUOUS if in_text else Label.BAD
+        return Label.AMBIGUOUS if block.tag in ("p", "pre", *HEADINGS) else Label.KEYWORDS
 
 
 class _Neighbour(NamedTuple):
@@ -93,9 +95,16 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The good blocks of a page, each on a line, with references decoded and blanks collapsed."""
-    blocks = _good_blocks(page_blocks(html), rules)
-    blocks = blocks or _good_blocks(page_blocks(html, trust_wrappers=False), rules)
-    return "\n".join(block.text for block in blocks)
+    blocks = page_blocks(html)
+    titles = [block for block in blocks if block.tag == "h1"]
+    good = _good_blocks(blocks, rules)
+    if titles and all(title.is_furniture for title in titles) and not any(map(_is_marked, good)):
+        good = _good_blocks(page_blocks(html, trust_wrappers=False), rules)
+    return "\n".join(block.text for block in good)
+
+
+def _is_marked(block: Block) -> bool:
+    return bool(block.article_depth or block.main_depth)
 
 
 def _good_blocks(blocks: list[Block], rules: BlockRules) -> list[Block]:
@@ -103,7 +112,8 @@ def _good_blocks(blocks: list[Block], rules: BlockRules) -> list[Block]:
     homes = _article_depths(blocks, labels)
     if any(homes):
         labels = [label if home else Label.BAD for label, home in zip(labels, homes)]
-    elif Label.GOOD not in labels:
+    else:
+        labels = [Label.BAD if label is Label.KEYWORDS else label for label in labels]
         _promote_longest_paragraph(blocks, labels)
     good = list(_second_pass(blocks, labels, homes))
     kept = [block for block, is_good in zip(blocks, good) if is_good]
@@ -154,7 +164,7 @@ def _promote_longest_paragraph(blocks: list[Block], labels: list[Label]) -> None
         for k, label in enumerate(labels)
         if label is Label.NEAR_GOOD or label is Label.AMBIGUOUS and blocks[k].tag == "p"
     ]
-    if paragraphs:
+    if paragraphs and Label.GOOD not in labels:
         labels[max(paragraphs, key=lambda k: len(blocks[k].text))] = Label.GOOD
 
 
