@@ -9,6 +9,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.jvm import estimated_bytes
+from tillstar.operators.merge import rows_of_keys
 from tillstar.operators.skew import fits_broadcast, lookup_join
 from tillstar.sources.scratch import materialize
 
@@ -38,8 +40,9 @@ class KeyMap:
         shuffling a large dimension.
         """
         known = self.entries.where(F.col(self.natural).isNotNull())
-        if wanted is not None and not fits_broadcast(known) and fits_broadcast(wanted):
-            known = known.join(wanted.toDF(self.natural), self.natural, "left_semi")
+        is_large = wanted is not None and not fits_broadcast(known)
+        if is_large and estimated_bytes(wanted) < estimated_bytes(known.select(self.natural)):
+            known = rows_of_keys(known, wanted.toDF(self.natural))
         if self.key in known.columns:
             return known.groupBy(self.natural).agg(F.min(self.key).alias(self.key))
         return known.distinct().withColumn(self.key, F.col(self.natural))

@@ -160,7 +160,7 @@ def _load_customers(lake: RetailLake, run_time: datetime) -> None:
 
 
 def _load_products(lake: RetailLake) -> None:
-    catch_up(lake.silver("products"), lake.product_stage, products.product_gate(lake).check)
+    products.product_gate(lake).follow(lake.silver("products"))
     catch_up(lake.product_stage, lake.dim_products, partial(products.apply_product_changes, lake))
 
 

@@ -9,7 +9,8 @@ from tillstar.operators.quality import Rules, drop_failing, passes_all, rule_met
 from tillstar.sources.delivery import LOAD_TIME
 from tillstar.sources.table import Table
 from tillstar.sources.versions import Progress
-from tillstar.threads import run_together
+from tillstar.streaming.runner import catch_up
+from tillstar.threads import map_together
 
 RULE_LOG = """
     batch_id bigint, loaded_at timestamp, rule_name string, checked_rows bigint, failed_rows bigint,
@@ -27,21 +28,27 @@ class QualityGate:
 
     def check(self, batch: DataFrame, progress: Progress) -> None:
         """Pass one batch. Each table notes it for itself, so a replay only completes the other."""
-        run_together(
-            lambda: self.log.append(self._counts(batch, max(progress.values())), progress),
-            lambda: self.stage.append(drop_failing(batch, self.rules), progress),
-        )
+        map_together(lambda step: step(batch, progress), [self._count, self._pass_on])
+
+    def follow(self, source: Table) -> None:
+        """Pass what a table has gained. Log and stage each go on from where they themselves are."""
+        steps = [(self.log, self._count), (self.stage, self._pass_on)]
+        map_together(lambda step: catch_up(source, *step), steps)
+
+    def _pass_on(self, batch: DataFrame, progress: Progress) -> None:
+        self.stage.append(drop_failing(batch, self.rules), progress)
 
-    def _counts(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """One row of `RULE_LOG` per load and rule. `dropped_rows` are those that break any rule."""
+    def _count(self, batch: DataFrame, progress: Progress) -> None:
+        """Add a row of `RULE_LOG` per load and rule. `dropped_rows` break any of the rules."""
         if LOAD_TIME not in batch.columns:
             batch = batch.withColumn(LOAD_TIME, F.lit(None).cast("timestamp"))
         dropped = F.count_if(~passes_all(self.rules))
-        return rule_metrics(batch, self.rules, [LOAD_TIME], dropped_rows=dropped).select(
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
+        counts = rule_metrics(batch, self.rules, [LOAD_TIME], dropped_rows=dropped).select(
+            F.lit(max(progress.values())).cast("bigint").alias("batch_id"),
             LOAD_TIME,
             "rule_name",
             F.expr("passed_rows + failed_rows AS checked_rows"),
             "failed_rows",
             "dropped_rows",
         )
+        self.log.append(counts, progress)
