@@ -120,18 +120,21 @@ def scan_licenses(
     matches = _verified(materialize(retrieved), texts, known).where(
         F.col("containment") >= min_containment
     )
-    longest = max(len(text) for _, text in templates)
+    longest = max(_word_count(text) for _, text in templates)
     notice = F.struct("start", "stop", "license", "containment")
     found = _best(matches, longest).groupBy("key").agg(F.collect_set(notice).alias("notices"))
-    return texts.select("key").join(found, "key", "left").select(
-        "key.doc_id", F.sort_array(F.coalesce("notices", F.array())).alias("notices")
-    )
+    notices = F.sort_array(F.coalesce("notices", F.array())).alias("notices")
+    return texts.select("key").join(found, "key", "left").select("key.doc_id", notices)
 
 
 def _tokens() -> Column:
     return words(F.lower("text"), SEPARATORS)
 
 
+def _word_count(text: str) -> int:
+    return len(re.findall(r"[^\W_]+", text))
+
+
 def _shingles(tokens: Column, combine: Callable[..., Column]) -> Column:
     starts = indexes(F.size(tokens) - (SHINGLE_WORDS - 1))
     return F.transform(starts, lambda i: combine(*(tokens[i + k] for k in range(SHINGLE_WORDS))))
@@ -144,7 +147,7 @@ def _spelt(*tokens: Column) -> Column:
 def _template_table(
     spark: SparkSession, templates: Sequence[tuple[str, str]], containment: float
 ) -> DataFrame:
-    lengths = [len(re.findall(r"[^\W_]+", text)) for _, text in templates]
+    lengths = [_word_count(text) for _, text in templates]
     if not 0 < sum(lengths) <= MAX_TEMPLATE_WORDS:
         raise ValueError(f"scan for 1 to {MAX_TEMPLATE_WORDS} template words at a time")
 
