@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.corpora import numbered, odd_rows, prose, sentence
 from tillstar.llm import attention
-from tillstar.llm.passages import PASSAGE_WORDS, PIECE_BYTES, describe_passages
+from tillstar.llm.passages import PASSAGE, PASSAGE_WORDS, PIECE_BYTES, describe_passages
 from tillstar.llm.quality_classifier import score_documents, train_quality_model
 
 LABELS = "doc_id long, label int"
@@ -53,8 +53,10 @@ def test_the_sample_is_bounded_and_ignores_the_partitioning(documents, frame, rn
 
 def test_gradients_equal_finite_differences():
     rng = np.random.default_rng(1)
-    weights = attention.Weights(*(v.astype(float) for v in attention.Weights.random(5, rng)))
-    instances, sizes, labels = rng.normal(size=(9, 5)), np.array([1, 3, 5]), np.array([1, 0, 1])
+    weights = attention.Weights(*(v.astype(float) for v in attention.Weights.random(rng)))
+    instances, sizes, labels = np.zeros(9, PASSAGE), np.array([1, 3, 5]), np.array([1, 0, 1])
+    instances["shares"] = rng.normal(size=instances["shares"].shape)
+    instances["words"] = rng.integers(100, size=instances["words"].shape)
 
     def loss():
         scores = weights.attend(weights.encode(instances), sizes).scores
@@ -74,7 +76,7 @@ def test_passages_cover_whole_texts_and_ignore_their_neighbours(rng):
 
     pieces = list(describe_passages(pa.array(["abc " * (PIECE_BYTES // 2) + "#"])))
     assert sum(size[0] for _, size in pieces) == PIECE_BYTES // 2 // PASSAGE_WORDS + 1
-    assert pieces[-1][0][-1, ord("#")] == 1
+    assert pieces[-1][0]["shares"][-1, ord("#")] == 1
 
 
 def test_empty_tables(documents, frame):

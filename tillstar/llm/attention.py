@@ -1,8 +1,9 @@
-"""Gated attention over bags of vectors (Ilse et al., "Attention-based Deep MIL", 2018).
+"""Gated attention over bags of passages (Ilse et al., "Attention-based Deep MIL", 2018).
 
-An instance x is encoded as h = tanh(xE + b). Its weight in the bag is the softmax of
-(tanh(hV) * sigmoid(hU))w, and the bag's score is a logistic function of its weighted sum of h.
-Bags lie one after another in a matrix; `sizes` says how many rows each has, at least one.
+A passage with the shares x is encoded as h = tanh(xE + b + l), where l sums the lexicon's vectors
+of its words. Its weight in the bag is the softmax of (tanh(hV) * sigmoid(hU))w, and the bag's score
+is a logistic function of its weighted sum of h. Bags lie one after another in an array of
+`PASSAGE`; `sizes` says how many instances each has, at least one.
 """
 
 from typing import NamedTuple
@@ -10,11 +11,16 @@ from typing import NamedTuple
 import numpy as np
 
 from tillstar.llm.batches import offsets_of
+from tillstar.llm.passages import FEATURES, LEXICON_ENTRIES
 
 HIDDEN = 32
 GATES = 16
+# The lexicon feeds only this many hidden units, which keeps scoring cheap.
+LEXICAL = 4
 BAGS_PER_STEP = 64
 LEARNING_RATE = 0.004
+# The lexicon takes plain steps. Adam would move a word seen once as far as a telling one.
+LEXICON_RATE = 4.0
 WEIGHT_DECAY = 0.01
 # Added to each feature's deviation, so that a feature which training hardly saw stays small.
 LEAST_DEVIATION = 0.2
@@ -30,9 +36,10 @@ class Weights(NamedTuple):
     attention: np.ndarray
     output: np.ndarray
     output_bias: np.ndarray
+    lexicon: np.ndarray
 
     @classmethod
-    def random(cls, features: int, rng: np.random.Generator) -> "Weights":
+    def random(cls, rng: np.random.Generator) -> "Weights":
         """Starting values."""
 
         def draw(*shape: int) -> np.ndarray:
@@ -40,11 +47,14 @@ class Weights(NamedTuple):
 
         gates = draw(HIDDEN, GATES), draw(HIDDEN, GATES), draw(GATES)
         biases = np.zeros(HIDDEN, np.float32), np.zeros(1, np.float32)
-        return cls(draw(features, HIDDEN), biases[0], *gates, draw(HIDDEN), biases[1])
+        lexicon = np.zeros((LEXICON_ENTRIES, LEXICAL), np.float32)
+        return cls(draw(FEATURES, HIDDEN), biases[0], *gates, draw(HIDDEN), biases[1], lexicon)
 
     def encode(self, instances: np.ndarray) -> np.ndarray:
         """The hidden vector of every instance."""
-        return np.tanh(instances @ self.encoder + self.encoder_bias)
+        inputs = instances["shares"].astype(self.encoder.dtype) @ self.encoder + self.encoder_bias
+        inputs[:, :LEXICAL] += self.lexicon.take(instances["words"].T, axis=0).sum(axis=0)
+        return np.tanh(inputs)
 
     def attend(self, hidden: np.ndarray, sizes: np.ndarray) -> "Attended":
         """Weigh the encoded instances of each bag, and score their weighted sum."""
@@ -70,14 +80,18 @@ class Weights(NamedTuple):
         by_hidden = pull[:, None] * self.output
         by_hidden += by_content @ self.content.T + by_gate @ self.gate.T
         by_hidden *= 1 - hidden**2
+        words = instances["words"]
+        by_word = by_hidden[:, :LEXICAL].repeat(words.shape[1], axis=0)
+        by_entry = [np.bincount(words.ravel(), unit, LEXICON_ENTRIES) for unit in by_word.T]
         return Weights(
-            encoder=instances.T @ by_hidden,
+            encoder=instances["shares"].astype(by_hidden.dtype).T @ by_hidden,
             encoder_bias=by_hidden.sum(axis=0),
             content=hidden.T @ by_content,
             gate=hidden.T @ by_gate,
             attention=by_logit @ (content * gate),
             output=errors @ pooled,
             output_bias=errors.sum(keepdims=True),
+            lexicon=np.stack(by_entry, axis=1),
         )
 
 
@@ -97,20 +111,23 @@ def fit(instances: np.ndarray, sizes: np.ndarray, labels: np.ndarray, steps: int
     Unless both labels occur, every bag gets the same score: the smoothed share of ones.
     """
     rng = np.random.default_rng(0)
-    weights = Weights.random(instances.shape[1], rng)
+    weights = Weights.random(rng)
     weights.output_bias[:] = np.log((labels.sum() + 1) / ((1 - labels).sum() + 1))
     if len(set(labels)) < 2:
         return weights._replace(output=np.zeros_like(weights.output))
 
-    mean, scale = instances.mean(axis=0), instances.std(axis=0) + LEAST_DEVIATION
-    bags = np.split((instances - mean) / scale, offsets_of(sizes)[1:-1])
-    moments = [(np.zeros_like(value), np.zeros_like(value)) for value in weights]
+    bags, mean = np.split(instances, offsets_of(sizes)[1:-1]), instances["shares"].mean(0, "f4")
+    variance = sum(np.square(bag["shares"] - mean).sum(axis=0) for bag in bags) / len(instances)
+    scale = np.sqrt(variance) + LEAST_DEVIATION
+    moments = [(np.zeros_like(value), np.zeros_like(value)) for value in weights[:-1]]
     for step in range(1, steps + 1):
         chosen = rng.integers(len(bags), size=BAGS_PER_STEP)
         batch = np.concatenate([bags[k] for k in chosen])
+        batch["shares"] = (batch["shares"] - mean) / scale
         slopes = weights.gradient(batch, sizes[chosen], labels[chosen])
         slopes.encoder[:] += WEIGHT_DECAY * weights.encoder
         rate = LEARNING_RATE * (1 - step / steps) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
+        weights.lexicon[:] -= LEXICON_RATE * (1 - step / steps) * slopes.lexicon
         for value, slope, (first, second) in zip(weights, slopes, moments):
             first += 0.1 * (slope - first)
             second += 0.001 * (slope**2 - second)

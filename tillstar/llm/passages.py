@@ -1,16 +1,18 @@
-"""Cut texts into passages and describe each by a vector, for a whole batch of texts at once."""
+"""Cut texts into passages and describe each, for a whole batch of texts at once."""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
-from tillstar.llm.batches import offsets_of
+from tillstar.llm.batches import flat_bytes, offsets_of
 
 PASSAGE_WORDS = 64
-WORD_BUCKETS = 128
 LONGEST_WORD = 16
-FEATURES = 256 + WORD_BUCKETS + LONGEST_WORD + 4
+FEATURES = 256 + LONGEST_WORD + 4
+LEXICON_ENTRIES = 1 << 16
+# A passage's shares, and its words as entries of a lexicon; spare places hold the entry 0.
+PASSAGE = np.dtype([("shares", np.float16, FEATURES), ("words", np.uint16, PASSAGE_WORDS)])
 # A longer text is described piece by piece, which bounds memory; none of it is left out.
 PIECE_BYTES = 1 << 20
 
@@ -20,21 +22,19 @@ MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def describe_passages(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Piece by piece: the passages' vectors, and how many of them belong to each text.
+    """Piece by piece: records of `PASSAGE`, and how many of them belong to each text.
 
     Pass one text, or several of at most `PIECE_BYTES` together, so that no text is cut at a place
     that depends on its neighbours. A text without words has one passage, of zeros.
     """
-    texts = texts.cast(pa.large_binary())
-    bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :][: len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
+    data, bounds = flat_bytes(texts)
     for start in range(0, max(len(data), 1), PIECE_BYTES):
         piece = data[start : start + PIECE_BYTES]
-        yield _describe(piece, np.clip(bounds - bounds[0] - start, 0, len(piece)))
+        yield _describe(piece, np.clip(bounds - start, 0, len(piece)))
 
 
 def _describe(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Shares of bytes, of hashed words, of word lengths and of repeats, and the passage's size."""
+    """Shares of bytes, of word lengths and of repeats, the passage's size, and its words."""
     blank = IS_BLANK[data]
     begins = np.concatenate([[True], blank])
     begins[bounds] = True
@@ -49,6 +49,7 @@ def _describe(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     number = np.arange(len(words)) - offsets_of(words_in_text)[text]
     passage = offsets_of(passages)[text] + number * passages[text] // words_in_text[text]
     total = int(passages.sum())
+    sizes = np.bincount(passage, minlength=total)
 
     def shares(owner: np.ndarray, value: np.ndarray, values: int) -> np.ndarray:
         counts = np.bincount(owner * values + value, minlength=total * values)
@@ -59,14 +60,17 @@ def _describe(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     trigrams[number < 2] = number[number < 2]
     parts = [
         shares(np.repeat(passage, lengths), letters, 256),
-        shares(passage, (words % WORD_BUCKETS).astype(np.int64), WORD_BUCKETS),
         shares(passage, np.minimum(lengths, LONGEST_WORD) - 1, LONGEST_WORD),
         shares(passage, (words == np.roll(words, 1)) & (number > 0), 2)[:, 1:],
         shares(passage, _is_repeated(words, passage), 2)[:, 1:],
         shares(passage, _is_repeated(trigrams, text), 2)[:, 1:],
-        np.log1p(np.bincount(passage, minlength=total))[:, None],
+        np.log1p(sizes)[:, None],
     ]
-    return np.hstack(parts, dtype=np.float32), passages
+    records = np.zeros(total, PASSAGE)
+    records["shares"] = np.hstack(parts, dtype=np.float32)
+    place = np.arange(len(words)) - offsets_of(sizes)[passage]
+    records["words"][passage, place] = (words >> 32) % LEXICON_ENTRIES
+    return records, passages
 
 
 def _word_hashes(letters: np.ndarray, starts: np.ndarray) -> np.ndarray:

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm import attention
-from tillstar.llm.batches import bounded, offsets_of
-from tillstar.llm.passages import FEATURES, PIECE_BYTES, describe_passages
+from tillstar.llm.batches import bounded, flat_bytes, offsets_of
+from tillstar.llm.passages import PASSAGE, PIECE_BYTES, describe_passages
 from tillstar.llm.text import whole_text
 from tillstar.sources.scratch import materialize, working_copies
 
@@ -34,20 +34,20 @@ def train_quality_model(
     """Fit a model to the texts that `labels` (`doc_id`, `label`) marks with 0 or 1.
 
     It learns from whole documents, chosen by a hash of their ids: `max_docs` at most, with at most
-    `max_passages` together, which take 0.8 kB each. Null ids, other labels and labels without a
-    document are passed over. A repeated row counts once; an id with both labels counts as both.
+    `max_passages` together, which take under 1 kB each. Null ids, other labels and labels without
+    a document are passed over. A repeated row counts once; an id with both labels counts as both.
     Unless both labels occur, the model gives every text the same score, 0.5 without any label.
     """
     usable = labels.where(F.col("label").isin(0, 1)).select("doc_id", "label").distinct()
     usable = usable.join(docs.select("doc_id"), "doc_id", "left_semi")
     with working_copies():
         chosen = materialize(usable.orderBy(F.xxhash64("doc_id"), "label").limit(max_docs))
-        texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
+        texts = docs.select("doc_id", whole_text().alias("text"))
+        texts = texts.join(F.broadcast(chosen), "doc_id")
         texts = texts.select(F.xxhash64("*").alias("draw"), F.col("label").cast("float"), "text")
         bags = texts.mapInArrow(_bags, "draw long, label float, size long, vectors binary")
         sample = _within(materialize(bags), max_docs, max_passages).toArrow().sort_by("draw")
-    vectors = np.frombuffer(b"".join(sample["vectors"].to_pylist()), np.float16)
-    instances = vectors.reshape(-1, FEATURES).astype(np.float32)
+    instances = np.frombuffer(flat_bytes(sample["vectors"].combine_chunks())[0], PASSAGE)
     return attention.fit(instances, sample["size"].to_numpy(), sample["label"].to_numpy(), steps)
 
 
@@ -83,8 +83,7 @@ def _joined(pieces: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np
 
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches, PIECE_BYTES):
-        pieces = [(rows.astype(np.float16), n) for rows, n in describe_passages(batch["text"])]
-        vectors, sizes = _joined(pieces)
+        vectors, sizes = _joined(list(describe_passages(batch["text"])))
         bags = [bag.tobytes() for bag in np.split(vectors, offsets_of(sizes)[1:-1])]
         columns = {"draw": batch["draw"], "label": batch["label"], "size": sizes, "vectors": bags}
         yield pa.record_batch(columns)
