@@ -5,17 +5,21 @@ Values stay variants, which remember how they were written: `3`, `3.0` and `"3"`
 
 FIELD_MAP = "map<string,variant>"
 NESTED = "nested"
-PAIR = "array<variant>"
 
 
-def fields_sql(text: str) -> str:
-    """The top-level fields of a JSON object by name; null if the text is no JSON object."""
-    # The parser ignores whatever follows the first value. So the text is listed with its own hash,
-    # which it cannot forge, and counts only if the list comes out with just these two entries.
-    listed = f"try_cast(try_parse_json('[' || {text} || ',' || xxhash64({text}) || ']') AS {PAIR})"
-    is_whole = f"size(_pair) = 2 AND try_cast(get(_pair, 1) AS bigint) = xxhash64({text})"
-    fields = f"if({is_whole}, try_cast(get(_pair, 0) AS {FIELD_MAP}), NULL)"
-    return f"transform(array({listed}), _pair -> {fields})[0]"
+def sealed_sql(text: str) -> str:
+    """JSON text parsed as a list of itself and its hash, for `fields_sql`.
+
+    The parser ignores whatever follows the first value, and a text can close any fixed wrapper. It
+    cannot forge its own hash, so it is exactly one value if the hash comes out second.
+    """
+    return f"try_parse_json('[' || {text} || ',' || xxhash64({text}) || ']')"
+
+
+def fields_sql(sealed: str, text: str) -> str:
+    """The top-level fields of a JSON object by name; null unless the text is just that object."""
+    is_whole = f"try_variant_get({sealed}, '$[1]', 'bigint') = xxhash64({text})"
+    return f"if({is_whole}, try_variant_get({sealed}, '$[0]', '{FIELD_MAP}'), NULL)"
 
 
 def written_type_sql(value: str) -> str:

@@ -161,7 +161,8 @@ def update_keys(
 ) -> None:
     """Put `update(stored rows of the listed keys)` in their place. No stored file is rewritten.
 
-    The update may add keys, and it must leave each stored key at least one row.
+    The update may add keys, and it must leave each stored key at least one row. Followers get the
+    rows that it writes.
     """
     if base := table.begin(progress):
         with working_copies():
