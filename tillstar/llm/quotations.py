@@ -47,16 +47,13 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     answered = lookup_join(replies, turns, ["conv_id", "parent"], null_safe=True)
 
     own_blocks = F.filter("blocks", lambda block: (block.level == 0) & (block.text != ""))
-    return _join(_join(numbered, answered), thread_positions(replies)).select(
-        "conv_id",
-        "position",
-        "turn",
-        "role",
-        F.array_join(own_blocks.text, "\n").alias("text"),
-        "reply_to",
-        "depth",
+    own = numbered.withColumns(
+        {"text": F.array_join(own_blocks.text, "\n"), "quote_depth": F.array_max("blocks.level")}
+    )
+    return _join(own, _join(answered, thread_positions(replies))).select(
+        *("conv_id", "position", "turn", "role", "text", "reply_to", "depth"),
         F.col("quoted").isNotNull().alias("linked"),
-        F.array_max("blocks.level").alias("quote_depth"),
+        "quote_depth",
     )
 
 
@@ -66,8 +63,8 @@ def transcripts(linked: DataFrame, messages_per_part: int = MESSAGES_PER_PART) -
     A long conversation goes on in further parts, so no row outgrows a task and nothing is lost.
     """
     part = F.floor(F.col("position") / messages_per_part).alias("part")
-    message = F.struct("position", F.struct("role", F.col("text").alias("content")).alias("message"))
-    in_order = F.sort_array(F.collect_list(message)).message
+    message = F.struct("role", F.col("text").alias("content")).alias("message")
+    in_order = F.sort_array(F.collect_list(F.struct("position", message))).message
     return linked.groupBy("conv_id", part).agg(in_order.alias("messages"))
 
 
@@ -109,7 +106,7 @@ def _passages(numbered: DataFrame) -> DataFrame:
         .select(*MESSAGE, "level", F.explode(F.array_distinct(pieces)).alias("piece"))
         .select(*MESSAGE, "level", F.explode(F.array(normal)).alias("normal"))
         .where("normal != ''")
-        .select(*MESSAGE, "level", F.xxhash64("normal").alias("hash"), F.length("normal").alias("n"))
+        .selectExpr(*MESSAGE, "level", "xxhash64(normal) AS hash", "length(normal) AS n")
     )
 
 
