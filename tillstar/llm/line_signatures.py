@@ -1,12 +1,14 @@
 """What the similarity join needs to know of a line, so that it never has to shuffle the line."""
 
+from collections.abc import Callable
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.frames import fields_once
-from tillstar.llm.text import between_blanks, let, words
+from tillstar.llm.text import BLANKS
 
 # Token counts are kept in this many cells, however many tokens there are. Tokens that share a cell
 # look commoner than they are, which costs candidates but loses no match: the prefix filter holds
@@ -16,6 +18,8 @@ CELLS_PER_PAGE = 1 << 14
 LEVELS_PER_DOUBLING = 2
 # One 64-bit map tells lines apart only up to about this many tokens; longer ones get two.
 SHORT_LINE_TOKENS = 64
+# The white space other than the space that can stand inside a line.
+RARE_BLANKS = "\t\v\f\r"
 
 
 def sign_lines(lines: DataFrame, threshold: Fraction) -> DataFrame:
@@ -31,31 +35,45 @@ def sign_lines(lines: DataFrame, threshold: Fraction) -> DataFrame:
     levels = _rarity_levels(lines)
 
     def ranked(word: Column) -> Column:
-        level = F.shiftleft(levels[_cell(word)], 56)
+        level = F.shiftleft(F.zeroifnull(levels[_cell(word)]), 56)
         return level.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
 
-    def describe(tokens: Column) -> Column:
-        size = F.size(tokens)
-        spare = size.cast("long") * (threshold.denominator - threshold.numerator)
-        prefix = F.slice(tokens, 1, (spare / threshold.denominator).cast("int") + 1)
-        odd = F.filter(tokens, lambda token: token.bitwiseAND(64) != 0)
-        return F.struct(
-            size.alias("size"),
-            F.xxhash64(tokens).alias("set_a"),
-            F.xxhash64(size, tokens).alias("set_b"),
-            F.transform(prefix, lambda token: _low_bits(token, 31)).alias("prefix"),
-            _bitmap(tokens).alias("bits"),
-            F.when(size > SHORT_LINE_TOKENS, _bitmap(odd)).alias("odd_bits"),
-        )
-
+    # Spark interprets all that stands inside a lambda or a generator. In a projection of its own,
+    # and with elements that cannot be null, the array is sorted as plain numbers in generated code.
+    in_order = F.sort_array(F.array_distinct(F.transform(line_words(F.col("line")), ranked)))
     others = [name for name in lines.columns if name != "line"]
-    tokens = F.sort_array(F.array_distinct(F.transform(words(F.col("line")), ranked)))
-    return lines.select(*others, fields_once(let(tokens, describe))).where("size > 0")
+    has_word = F.ltrim("line", F.lit(f" {RARE_BLANKS}")) != ""
+    token_sets = lines.where(has_word).select(*others, in_order.alias("tokens"))
+
+    tokens, size = F.col("tokens"), F.size("tokens")
+    spare = size.cast("long") * (threshold.denominator - threshold.numerator)
+    prefix = F.slice(tokens, 1, (spare / threshold.denominator).cast("int") + 1)
+    odd_bits = _bitmap(tokens, lambda token: F.shiftright(token, 6).bitwiseAND(1))
+    return token_sets.select(
+        *others,
+        size.alias("size"),
+        F.xxhash64(tokens).alias("set_a"),
+        F.xxhash64(size, tokens).alias("set_b"),
+        F.transform(prefix, lambda token: _low_bits(token, 31)).alias("prefix"),
+        _bitmap(tokens, lambda _: F.lit(1).cast("long")).alias("bits"),
+        F.when(size > SHORT_LINE_TOKENS, odd_bits).alias("odd_bits"),
+    )
+
+
+def line_words(line: Column) -> Column:
+    """The words of a plain column that holds no line feed."""
+    return F.array_remove(_between_blanks(line), "")
+
+
+def _between_blanks(line: Column) -> Column:
+    """Most lines have no blank but the space, and splitting at it needs no regular expression."""
+    is_mixed = reduce(or_, (line.contains(blank) for blank in RARE_BLANKS))
+    return F.when(is_mixed, F.split(line, f"[{BLANKS}]")).otherwise(F.split(line, " "))
 
 
 def _rarity_levels(lines: DataFrame) -> Column:
     """A constant array with, for each cell, the logarithm of how many words hash to it."""
-    tokens = lines.select(F.explode(between_blanks(F.col("line"))).alias("token"))
+    tokens = lines.select(F.explode(_between_blanks(F.col("line"))).alias("token"))
     cells = tokens.select(_cell(F.col("token")).alias("id"))
     # Every cell is counted once more, so that no page has gaps.
     counts = cells.union(lines.sparkSession.range(RARITY_CELLS)).groupBy("id").count()
@@ -76,9 +94,8 @@ def _low_bits(token: Column, bits: int) -> Column:
     return token.bitwiseAND((1 << bits) - 1).cast("int")
 
 
-def _bitmap(tokens: Column) -> Column:
+def _bitmap(tokens: Column, counts: Callable[[Column], Column]) -> Column:
     def flip(bits: Column, token: Column) -> Column:
-        one = F.lit(1).cast("long")
-        return bits.bitwiseXOR(F.call_function("shiftleft", one, _low_bits(token, 6)))
+        return bits.bitwiseXOR(F.call_function("shiftleft", counts(token), _low_bits(token, 6)))
 
     return F.aggregate(tokens, F.lit(0).cast("long"), flip)
