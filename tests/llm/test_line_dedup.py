@@ -51,6 +51,19 @@ def test_removes_what_all_pairs_remove(request, documents, rng, threshold, scale
     assert in_any_order(result) == in_any_order(all_pairs(rows, Fraction(threshold)))
 
 
+def test_matches_at_the_threshold_are_found_at_every_length(documents):
+    texts = []
+    for size in range(1, 140):
+        for shared in (-(-4 * size // 5), -(-4 * size // 5) - 1):
+            own = [f"w{size}-{shared}-{k}" for k in range(size)]
+            pair = [" ".join(own), "\v\f\r\t"[size % 4].join(own[:shared])]
+            texts += pair if size % 2 else pair[::-1]
+    texts += ["twice\nother\ntwice\ntwice", "twice", "only here\nhere only\nonly here"]
+    rows = numbered(texts)
+    result = dedup_lines(documents(rows)).collect()
+    assert in_any_order(result) == in_any_order(all_pairs(rows, Fraction("0.8")))
+
+
 def test_a_crowd_of_near_copies_gives_few_pairs(documents, rng, monkeypatch):
     line, verified, counts = sentence(rng, 60), line_dedup._verified, []
 
