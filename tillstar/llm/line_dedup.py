@@ -9,7 +9,7 @@ otherwise pair all their members: lines with equal token sets are reduced to the
 many prefixes end alike, each line is tried against the earliest of that crowd.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -115,26 +115,29 @@ def _matched_places(docs: DataFrame, threshold: Fraction, sign: Signer) -> DataF
     """The places of all lines that have an earlier match; a place may be listed more than once."""
     lines = _lines(docs)
     signed = materialize(sign(lines, threshold))
-    compared = signed.join(broadcast_if_few(_first_of_repeats(signed)), list(TOKEN_SET), "left")
-    is_repeat = (F.struct(*PLACE) > F.col("first")).eqNullSafe(True)
-    repeats = materialize(compared.where(is_repeat).select(*PLACE))
-    distinct = materialize(compared.where(~is_repeat).select(*PLACE, *SHAPE, "prefix"))
+    compared = signed.join(broadcast_if_few(_repeated_sets(signed)), list(TOKEN_SET), "left")
+    is_repeat = (F.struct(*PLACE) > F.col("seen_by")).eqNullSafe(True)
+    prefix = F.when(~is_repeat, F.col("prefix")).alias("prefix")
+    judged = materialize(compared.select(*PLACE, *SHAPE, prefix, is_repeat.alias("is_repeat")))
     release(signed)
+    repeats = materialize(judged.where("is_repeat").select(*PLACE))
+    distinct = judged.where("NOT is_repeat").drop("is_repeat")
     followers = _followers(distinct, lines, threshold)
     others = _verified(_prefix_pairs(distinct, followers, threshold), lines, threshold)
-    release(distinct)
+    release(judged)
     return repeats.union(followers).union(others)
 
 
-def _large_groups(lines: DataFrame, group: Sequence[str], least_lines: int) -> DataFrame:
-    sizes = lines.groupBy(*group).count()
-    return broadcast_if_few(materialize(sizes.where(F.col("count") >= least_lines).drop("count")))
+def _repeated_sets(signed: DataFrame) -> DataFrame:
+    """Each token set that stands in several lines, with a place that it is `seen_by` for certain.
 
-
-def _first_of_repeats(signed: DataFrame) -> DataFrame:
-    """Each token set that stands in several lines, with the `first` place where it does."""
-    repeated = signed.join(_large_groups(signed, TOKEN_SET, 2), list(TOKEN_SET), "left_semi")
-    return materialize(repeated.groupBy(*TOKEN_SET).agg(F.min(F.struct(*PLACE)).alias("first")))
+    That place lies in the set's first document, and finding it takes no sort. Any repeats before
+    it are matched like near copies.
+    """
+    spot = F.when(F.min("doc") == F.max("doc"), F.min("spot")).otherwise(F.max("spot"))
+    seen_by = F.struct(F.min("doc").alias("doc"), spot.alias("spot"))
+    sets = signed.groupBy(*TOKEN_SET).agg(F.count("*").alias("lines"), seen_by.alias("seen_by"))
+    return materialize(sets.where("lines > 1").drop("lines"))
 
 
 def _followers(distinct: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
@@ -147,7 +150,8 @@ def _followers(distinct: DataFrame, lines: DataFrame, threshold: Fraction) -> Da
     prefix = F.col("prefix")
     ending = F.hash(F.try_element_at(prefix, F.lit(-2)), F.element_at(prefix, -1))
     ended = distinct.withColumn("ending", ending)
-    crowds = _large_groups(ended, ["ending"], CROWD_LINES)
+    crowds = ended.groupBy("ending").count().where(F.col("count") >= CROWD_LINES)
+    crowds = broadcast_if_few(materialize(crowds.drop("count")))
     members = materialize(ended.join(crowds, "ending", "left_semi"))
     sets = _token_sets(members.select(*PLACE), lines)
 
