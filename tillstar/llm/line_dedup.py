@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.frames import broadcast_if_few, packed, unpacked
-from tillstar.llm.line_signatures import sign_lines
-from tillstar.llm.text import BLANKS, indexes, let, whole_text, words
+from tillstar.llm.line_signatures import line_words, sign_lines
+from tillstar.llm.text import BLANKS, indexes, let, whole_text
 from tillstar.operators.ranking import top_k
 from tillstar.sources.scratch import materialize, release
 
@@ -89,7 +89,7 @@ def _without_matches(docs: DataFrame, threshold: float, sign: Signer) -> DataFra
         return F.array_join(F.transform(kept, lambda k: lines[k]), "\n")
 
     text = F.col("row.text")
-    n_lines = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"))) + 1
+    n_lines = F.array_size(F.split(text, "\n"))
     removals = materialize(removals)
     if matched.count() <= MAX_BROADCAST_LINES:
         removals = broadcast_if_few(removals)
@@ -153,12 +153,12 @@ def _followers(distinct: DataFrame, lines: DataFrame, threshold: Fraction) -> Da
     crowds = ended.groupBy("ending").count().where(F.col("count") >= CROWD_LINES)
     crowds = broadcast_if_few(materialize(crowds.drop("count")))
     members = materialize(ended.join(crowds, "ending", "left_semi"))
-    sets = _token_sets(members.select(*PLACE), lines)
+    texts = _lines_at(members.select(*PLACE), lines)
 
     pairs = F.transform(prefix, lambda token, k: F.hash(F.get(prefix, k - 1), token))
     offered = members.withColumn("ending", F.explode(pairs)).join(crowds, "ending", "left_semi")
     leaders = top_k(offered.drop("prefix"), ["ending"], list(map(F.col, PLACE)), CROWD_LEADERS)
-    x, y = (side.join(sets.drop("size"), list(PLACE)) for side in (members, leaders))
+    x, y = (side.join(texts, list(PLACE)) for side in (members, leaders))
     follows = F.expr("x.ending = y.ending") & _y_is_earlier() & _may_match(threshold)
     matched = x.alias("x").join(y.alias("y"), follows & _are_similar(threshold), "left_semi")
     return materialize(matched.select(*PLACE).distinct())
@@ -228,25 +228,26 @@ def _y_is_earlier() -> Column:
 
 def _places(pairs: DataFrame) -> DataFrame:
     both = F.struct("x.doc", "x.spot"), F.struct("y.doc", "y.spot")
-    return pairs.select(F.greatest(*both).alias("later"), F.least(*both).alias("earlier"))
+    later, earlier = F.greatest(*both).alias("later"), F.least(*both).alias("earlier")
+    return pairs.select(later, earlier, F.expr("x.size + y.size AS sizes"))
 
 
-def _are_similar(threshold: Fraction) -> Column:
-    return _suffices(F.size(F.array_intersect("x.words", "y.words")), threshold)
+def _are_similar(threshold: Fraction, sizes: str = "x.size + y.size") -> Column:
+    shared = F.array_intersect(line_words(F.col("x.line")), line_words(F.col("y.line")))
+    return _suffices(F.size(shared), threshold, sizes)
 
 
-def _token_sets(places: DataFrame, lines: DataFrame) -> DataFrame:
-    """The distinct `words` of the lines at some places, read again from the texts."""
-    wanted = lines.join(broadcast_if_few(places), list(PLACE), "left_semi")
-    sets = wanted.select(*PLACE, F.array_distinct(words(F.col("line"))).alias("words"))
-    return materialize(sets.withColumn("size", F.size("words")))
+def _lines_at(places: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines at some places, read again. As text they take a third of the room of an array."""
+    return materialize(lines.join(broadcast_if_few(places), list(PLACE), "left_semi"))
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
     """The later places of the pairs that are similar, judged on the words of their lines."""
     pairs = materialize(pairs)
     places = materialize(pairs.select(F.inline(F.array("later", "earlier"))).distinct())
-    sets = _token_sets(places, lines).withColumn("place", F.struct(*PLACE))
-    compared = pairs.join(sets.alias("x"), F.expr("later = x.place"))
-    compared = compared.join(sets.alias("y"), F.expr("earlier = y.place"))
-    return materialize(compared.where(_are_similar(threshold)).select("later.*").distinct())
+    texts = _lines_at(places, lines).select(F.struct(*PLACE).alias("place"), "line")
+    compared = pairs.join(texts.alias("x"), F.expr("later = x.place"))
+    compared = compared.join(texts.alias("y"), F.expr("earlier = y.place"))
+    similar = compared.where(_are_similar(threshold, "sizes"))
+    return materialize(similar.select("later.*").distinct())
