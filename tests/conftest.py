@@ -65,6 +65,23 @@ def frame(spark):
     return lambda schema, *rows: local_frame(spark, rows, schema)
 
 
+@pytest.fixture
+def metered(spark):
+    """Wrap rows so that an accumulator counts each one whenever it is read."""
+
+    def meter(rows):
+        reads = spark.sparkContext.accumulator(0)
+
+        def count(batches):
+            for batch in batches:
+                reads.add(batch.num_rows)
+                yield batch
+
+        return rows.mapInArrow(count, rows.schema), reads
+
+    return meter
+
+
 @pytest.fixture
 def lake(spark):
     return RetailLake.scratch(spark)

@@ -86,6 +86,16 @@ def test_as_of_lookup_equals_a_search_through_all_versions(frame, fanout):
     assert_rows(found, [(*order, *in_force(*order)) for order in orders])
 
 
+def test_one_sample_serves_all_levels_of_a_lookup(spark, configure, metered):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    orders = spark.range(9_000, numPartitions=2).selectExpr("0L AS key", "id % 27 AS time")
+    orders, reads = metered(orders)
+    history = spark.range(27).selectExpr("0L AS key", "id AS __start_at")
+    found = as_of_lookup(orders, history, ["key"], "time", fanout=3)
+    assert reads.value == 9_000
+    assert found.where("time = __start_at").count() == 9_000
+
+
 def test_a_small_history_is_looked_up_without_moving_the_rows(spark, skewed):
     history = spark.range(1_000).selectExpr("0L AS key", "id AS __start_at")
     plan = plan_of(as_of_lookup(skewed.selectExpr("key", "key AS time"), history, ["key"], "time"))

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.expected import assert_rows, plan_of
+from tillstar.operators import ordered
 from tillstar.operators.dedupe import latest, latest_with
 from tillstar.operators.keys import highest_key, with_dense_keys, with_fresh_keys
 from tillstar.operators.ordered import ordered_groups
@@ -63,6 +64,21 @@ def test_a_flood_of_copies_is_cut_into_small_slices(spark):
     assert groups.frame.groupBy(groups.slice_keys).count().agg(F.max("count")).first()[0] < 9_000
 
 
+def test_heavy_keys_and_cuts_come_from_one_sample(spark, metered):
+    orders, reads = metered(spark.range(60_000, numPartitions=2).selectExpr("id", "0 AS shop"))
+    assert ordered_groups(orders, ["shop"], ["id"]).is_sliced
+    # Once for the sample, and once for the sliced copy.
+    assert reads.value == 2 * 60_000
+
+
+def test_slices_grow_once_the_cuts_reach_their_bound(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "MAX_PIECES", 2)
+    groups = ordered_groups(spark.range(60_000).selectExpr("id", "0 AS shop"), ["shop"], ["id"])
+    slices = groups.frame.select(groups.slice_keys).distinct().count()
+    assert 1 < slices <= 4 * ordered.SLICES_PER_PIECE + 1
+    assert groups.with_row_number("number").rows.where("number = id + 1").count() == 60_000
+
+
 def test_survivors_are_whole_rows(frame):
     sent = frame(
         "id string, seq int, city string",

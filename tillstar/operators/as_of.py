@@ -7,6 +7,7 @@ upper levels hold only the keys with long histories, and only the history is eve
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import count, takewhile
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.ordered import ordered_groups
 from tillstar.operators.scd2 import END, START
-from tillstar.operators.skew import fits_broadcast, lookup_join
+from tillstar.operators.skew import Sample, fits_broadcast, lookup_join, sampled
 from tillstar.sources.scratch import materialize
 
 FANOUT = 32
@@ -45,17 +46,20 @@ def as_of_lookup(
     # Skew is measured per block, so a salted join repeats one block and never a whole history.
     block = [*keys, "_block"]
 
-    def descend(frame: DataFrame, level: DataFrame, measured: DataFrame) -> DataFrame:
+    def descend(frame: DataFrame, level: DataFrame, measured: Sample) -> DataFrame:
         found = lookup_join(frame, level, block, condition=covers, skew_of=measured)
         return found.withColumn("_block", F.zeroifnull("_own")).select(frame.columns)
 
-    located = rows.withColumn("_block", F.lit(0))
-    probe = located if skew_of is None else skew_of.select(*keys, time, F.lit(0).alias("_block"))
-    for level in _upper_levels(versions, keys, fanout):
-        located, probe = descend(located, level, probe), descend(probe, level, probe)
     in_force = covers & _before(at, END) if END in added else covers
     single = versions.withColumn("_block", F.expr(f"(_number - 1) DIV {fanout}"))
-    found = lookup_join(located, single, block, condition=in_force, skew_of=probe)
+    located = rows.withColumn("_block", F.lit(0))
+    # One sample descends beside the rows, so that they are read once however many levels there are.
+    with sampled(rows if skew_of is None else skew_of, [*keys, time]) as sample:
+        probe = replace(sample, rows=sample.rows.withColumn("_block", F.lit(0)))
+        for level in _upper_levels(versions, keys, fanout):
+            located = descend(located, level, probe)
+            probe = replace(probe, rows=descend(probe.rows, level, probe))
+        found = lookup_join(located, single, block, condition=in_force, skew_of=probe)
     return found.select(*rows.columns, *added)
 
 

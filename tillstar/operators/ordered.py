@@ -14,11 +14,21 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillstar.operators.skew import PIECES, SAMPLES_PER_PIECE, HeavyKeys, equi_join, heavy_keys
+from tillstar.operators.skew import (
+    PIECES,
+    SAMPLES_PER_PIECE,
+    HeavyKeys,
+    Sample,
+    equi_join,
+    heavy_keys,
+    sampled,
+)
 from tillstar.sources.scratch import materialize
 
 # Slices are dealt to tasks by hash, so each task should get several for the load to even out.
 SLICES_PER_PIECE = 4
+# The cuts become part of the plan. Beyond this many pieces, slices grow in size, not in number.
+MAX_PIECES = 8_192
 
 SLICE = "_slice"
 _ROW_ID = "_row_id"
@@ -151,13 +161,13 @@ def ordered_groups(
     if not keys:
         # This one group is sure to be sampled, so its rows are computed only once.
         keys, rows, skew_of = [_ALL], materialize(rows.withColumn(_ALL, F.lit(True))), None
-    measured = rows if skew_of is None else skew_of
-    heavy = heavy_keys(measured, keys)
-    if heavy is None:
-        return OrderedGroups(rows, keys, order, descending, is_sliced=False)
-    # The row id lets a cut fall among tied rows, so that a flood of copies is split as well.
-    order = [*order, _ROW_ID]
-    cuts, cut_count = _cuts(_with_position(measured, heavy, order), heavy)
+    with sampled(rows if skew_of is None else skew_of, [*keys, *order]) as sample:
+        heavy = heavy_keys(sample, keys)
+        if heavy is None:
+            return OrderedGroups(rows, keys, order, descending, is_sliced=False)
+        # The row id lets a cut fall among tied rows, so that a flood of copies is split as well.
+        order = [*order, _ROW_ID]
+        cuts, cut_count = _cuts(sample, heavy, order)
     sliced = _with_slice(_with_position(rows, heavy, order), cuts, cut_count)
     # Windows and summaries must find every row in the same slice, even after a lost task.
     return OrderedGroups(materialize(sliced), keys, order, descending, is_sliced=True)
@@ -181,18 +191,22 @@ def _with_slice(rows: DataFrame, cuts: Column, cut_count: int) -> DataFrame:
     return rows.drop(_POSITION)
 
 
-def _cuts(rows: DataFrame, heavy: HeavyKeys) -> tuple[Column, int]:
+def _cuts(sample: Sample, heavy: HeavyKeys, order: Sequence[str]) -> tuple[Column, int]:
     """A sorted constant array of positions that lie about one slice apart, and its length."""
-    rate = min(1.0, SAMPLES_PER_PIECE / heavy.piece_rows)
-    stride = min(round(heavy.piece_rows), SAMPLES_PER_PIECE // SLICES_PER_PIECE)
-    positions = rows.sample(rate, seed=0).dropna(subset=_POSITION).select(f"{_POSITION}.*")
-    sample = (
+    pieces = min(heavy.total_pieces, MAX_PIECES)
+    piece_rows = heavy.piece_rows * heavy.total_pieces / pieces
+    rate = min(1.0, SAMPLES_PER_PIECE / piece_rows / sample.rate)
+    stride = min(round(piece_rows), SAMPLES_PER_PIECE // SLICES_PER_PIECE)
+    drawn = _with_position(sample.rows.sample(rate, seed=1), heavy, order)
+    positions = drawn.dropna(subset=_POSITION).select(f"{_POSITION}.*")
+    # The limit leaves one sorted partition, so ids count positions and only the cuts are collected.
+    chosen = (
         positions.orderBy(*positions.columns)
-        .limit(2 * SAMPLES_PER_PIECE * heavy.total_pieces)
+        .limit(2 * SAMPLES_PER_PIECE * pieces)
+        .where((F.monotonically_increasing_id() + 1) % stride == 0)
         .select(F.to_json(F.struct("*"), _EXACT_TIMES))
-        .collect()
     )
-    cuts = [text for (text,) in sample[stride::stride]]
+    cuts = [text for (text,) in chosen.collect()]
     array_type = ArrayType(positions.schema.toNullable())
     array = F.from_json(F.lit(f"[{','.join(cuts)}]"), array_type, _EXACT_TIMES)
     return F.sort_array(array), len(cuts)

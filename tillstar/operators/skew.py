@@ -4,7 +4,8 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 side that was just reduced to one row per key does not, so such joins are salted here.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from math import ceil
@@ -44,20 +45,39 @@ class HeavyKeys:
         return equi_join(rows, F.broadcast(self.table), self.keys, "left", null_safe=null_safe)
 
 
-def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:
+@dataclass(frozen=True)
+class Sample:
+    """Rows that were drawn at random to measure skew, and the chance that each row had."""
+
+    rows: DataFrame
+    rate: float
+
+
+@contextmanager
+def sampled(rows: DataFrame, columns: Sequence[str]) -> Iterator[Sample]:
+    """A sample of some columns, drawn when it is first measured and kept until the block ends."""
+    sample = _sample(rows.select(*dict.fromkeys(columns)))
+    sample.rows.persist()
+    try:
+        yield sample
+    finally:
+        sample.rows.unpersist()
+
+
+def heavy_keys(rows: DataFrame | Sample, keys: Sequence[str]) -> HeavyKeys | None:
     """The keys, null included, that fill over half an average shuffle partition; None if none do.
 
     They are estimated from a sample of the key columns. The estimate decides how work is
     spread, never what its result is.
     """
+    sample = rows if isinstance(rows, Sample) else _sample(rows.select(*keys))
+    rows, rate = sample.rows, sample.rate
     spark = rows.sparkSession
-    min_rows = int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(MIN_PIECE_ROWS)))
-    rate = min(1.0, SAMPLES_PER_PIECE / min_rows)
+    min_rows = _min_piece_rows(spark)
     shares = 2 * _shuffle_partitions(spark)
     # The rollup's grand total has a null key and sorts first.
     largest = (
         rows.select(F.struct(*keys).alias("key"))
-        .sample(rate, seed=0)
         .rollup("key")
         .count()
         .where(F.col("count") > min_rows * rate)
@@ -85,7 +105,7 @@ def lookup_join(
     *,
     null_safe: bool = False,
     condition: Column | None = None,
-    skew_of: DataFrame | None = None,
+    skew_of: DataFrame | Sample | None = None,
 ) -> DataFrame:
     """Join `rows`, whose keys may be skewed, to a `lookup` in which each has one partner at most.
 
@@ -93,7 +113,7 @@ def lookup_join(
     `rows`. Otherwise the rows of each heavy key are spread over several tasks, and its lookup rows
     are repeated for each of them, so a key must have few of those even with a `condition`.
     `skew_of` is a cheaper frame in which to look for heavy keys, such as the feed that `rows` was
-    deduplicated from.
+    deduplicated from, or a sample that was drawn before.
     """
     if how not in ("left", "inner", "full", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
@@ -140,6 +160,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
+def _sample(rows: DataFrame) -> Sample:
+    rate = min(1.0, SAMPLES_PER_PIECE / _min_piece_rows(rows.sparkSession))
+    return Sample(rows.sample(rate, seed=0), rate)
+
+
+def _min_piece_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(MIN_PIECE_ROWS)))
+
+
 def _scatter(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A number that varies among a key's rows but, unlike a random one, not if a task is rerun.
 
