@@ -25,8 +25,6 @@ THRESHOLD = 0.8
 # How many lines make a crowd, and how many lead it. Both decide the effort, never the result.
 CROWD_LINES = 4
 CROWD_LEADERS = 256
-# Lines meet only within a class of lengths. This, too, decides the effort alone.
-CLASSES_PER_DOUBLING = 2
 # The lists of removed lines are broadcast only up to this many numbers in all.
 MAX_BROADCAST_LINES = 5_000_000
 
@@ -168,8 +166,7 @@ def _prefix_pairs(distinct: DataFrame, settled: DataFrame, threshold: Fraction)
     """The pairs that pass all filters and whose later line is not `settled` already.
 
     The longer line `x` probes with its whole prefix. Of the shorter line `y`, an even shorter
-    prefix is enough, and it is the rarer half. It is listed only under the length classes of the
-    lines that it can match, so most lines with a common token never meet. Nor do two settled ones.
+    prefix is enough, and it is the rarer half. Two settled lines never meet.
     """
     settled = broadcast_if_few(settled.withColumn("settled", F.lit(True)))
     entries = distinct.join(settled, list(PLACE), "left").select(
@@ -182,15 +179,9 @@ def _prefix_pairs(distinct: DataFrame, settled: DataFrame, threshold: Fraction)
     rest_x, rest_y = F.expr("x.size - x.position"), F.expr("y.size - y.position")
     shorter = F.expr("y.size < x.size") | F.expr("y.size = x.size") & _y_is_earlier()
     filters = _may_match(threshold) & shorter & _suffices(F.least(rest_x, rest_y), threshold)
-
-    weight = threshold.numerator + threshold.denominator
-    longest = F.expr(f"bigint(size - position) * {weight} DIV {threshold.numerator} - size")
-    classes = F.sequence(_length_class(F.col("size")), _length_class(longest))
-    index = entries.where(longest >= F.col("size")).withColumn("class", F.explode(classes))
-    index = _in_class(index, F.col("class")).alias("y")
+    index = entries.alias("y").where(_suffices(rest_y, threshold, "2 * y.size"))
 
     def meet(probes: DataFrame, later_is_open: Column) -> DataFrame:
-        probes = _in_class(probes, _length_class(F.col("size")))
         condition = F.expr("x.token = y.token") & filters & later_is_open
         return _places(probes.alias("x").join(index, condition))
 
@@ -199,15 +190,6 @@ def _prefix_pairs(distinct: DataFrame, settled: DataFrame, threshold: Fraction)
     return of_open.union(meet(settled_entries, ~_y_is_earlier() & F.col("y.is_open"))).distinct()
 
 
-def _length_class(size: Column) -> Column:
-    return F.zeroifnull((CLASSES_PER_DOUBLING * F.log2(size)).cast("int"))
-
-
-def _in_class(entries: DataFrame, length_class: Column) -> DataFrame:
-    """Fold a class into the token, as one number sorts fastest. A clash only adds candidates."""
-    return entries.withColumn("token", F.hash("token", length_class))
-
-
 def _suffices(overlap: Column, threshold: Fraction, sizes: str = "x.size + y.size") -> Column:
     """Whether two lines are similar if they share so many tokens, decided in whole numbers."""
     weight = threshold.numerator + threshold.denominator
@@ -238,7 +220,7 @@ def _are_similar(threshold: Fraction, sizes: str = "x.size + y.size") -> Column:
 
 
 def _lines_at(places: DataFrame, lines: DataFrame) -> DataFrame:
-    """The lines at some places, read again. As text they take a third of the room of an array."""
+    """The lines at some places, read again. As text they take less room than as word arrays."""
     return materialize(lines.join(broadcast_if_few(places), list(PLACE), "left_semi"))
 
 
