@@ -1,7 +1,7 @@
 """Compare Spark results with stated rows, or with what DuckDB computes from the same files."""
 
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import datetime
 from pathlib import Path
 from urllib.parse import urlparse
@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.sources.table import Table
 
@@ -45,6 +45,22 @@ def rows_written(table: Table) -> Iterator[list[int]]:
     written.append(sum(pq.read_metadata(file).num_rows for file in files().keys() - before))
 
 
+@contextmanager
+def bytes_shuffled(spark: SparkSession) -> Iterator[list[int]]:
+    """Note the size of the shuffle files that a block leaves in a local session."""
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [Path(folder) for folder in disk.localDirsString()]
+
+    def files() -> set[Path]:
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    before, shuffled = files(), [0]
+    yield shuffled
+    for file in files() - before:
+        with suppress(FileNotFoundError):
+            shuffled[0] += file.stat().st_size
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan. `explain` would print it, which threads cannot capture side by side."""
     tools = rows.sparkSession._jvm.PythonSQLUtils

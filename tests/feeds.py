@@ -1,6 +1,7 @@
 """Single feed rows with made-up values, of which a test names only those that matter to it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tests.expected import day
 from tillstar.sources.frames import local_frame
@@ -19,6 +20,7 @@ ORDERS = f"""
     total_amount double, {DELIVERY}
 """
 FIRST_LOAD = day(1)
+NOTE_BYTES = 12_800
 
 
 def customer(id_, seq_no, *, email="ann@postbox.example", city="Alba", loaded_at=FIRST_LOAD):
@@ -43,3 +45,9 @@ def product_rows(spark: SparkSession, *rows: tuple) -> DataFrame:
 
 def order_rows(spark: SparkSession, *rows: tuple) -> DataFrame:
     return local_frame(spark, rows, ORDERS)
+
+
+def with_notes(rows: DataFrame) -> DataFrame:
+    """Add a made-up `note`, so long and so random that each move of a row shows in the bytes."""
+    digests = f"transform(sequence(1, {NOTE_BYTES // 128}), n -> sha2(seq_no || '-' || n, 512))"
+    return rows.withColumn("note", F.expr(f"array_join({digests}, '')"))

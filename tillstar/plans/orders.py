@@ -1,8 +1,9 @@
 """The order fact: its first build, the ways to merge into it, and its summary."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import money_sum
@@ -14,19 +15,24 @@ from tillstar.operators.diff import snapshot_diff
 from tillstar.operators.merge import rows_of_keys, update_table, upsert_table
 from tillstar.operators.scd1 import CREATED, UPDATED
 from tillstar.operators.scd2 import END, START
+from tillstar.operators.skew import dealt_by, fits_broadcast
 from tillstar.operators.star import KeyMap
 from tillstar.plans import customers, products
 from tillstar.plans.tables import RetailLake
 from tillstar.sources.delivery import LOAD_TIME, SEQUENCE, SOURCE_FILE
-from tillstar.sources.frames import union_all, with_columns_of
+from tillstar.sources.frames import blanked, lowest_values, union_all, with_columns_of
 from tillstar.sources.scratch import materialize
 from tillstar.sources.table import Table
-from tillstar.sources.versions import SIDE, Progress
+from tillstar.sources.versions import BATCH, SIDE, Progress, Version
 from tillstar.threads import run_together
 
 ID = "order_id"
 MEASURES = ("order_date", "year", "quantity", "total_amount")
 FACT_COLUMNS = (ID, *MEASURES, customers.KEY, products.KEY, SEQUENCE)
+FIRST_LOAD = "first_loaded_at"
+# A stub is a stored row of which only these columns are read.
+_STUB_COLUMNS = (ID, SEQUENCE, LOAD_TIME, FIRST_LOAD, BATCH)
+_IS_STUB = "_is_stub"
 
 # The keys of the dimension rows that stand for "not known".
 UNKNOWN_CUSTOMER = -1
@@ -109,13 +115,13 @@ def upsert_fact_orders(
             waiting = with_columns_of(fact.read_side(base), incoming)
             resolved = materialize(star.resolve_waiting(waiting, lookups))
             incoming, ids = union_all([incoming, resolved]), ids.union(resolved.select(ID))
-        fact.amend(base, _newest(rows_of_keys(fact.read(base), ids), incoming), progress)
+        fact.amend(base, _newest(_rivals(fact, base, silver, ids), incoming, ids), progress)
 
 
 def newest_facts(silver: DataFrame, lookups: Sequence[KeyMap]) -> DataFrame:
     """The rows that `upsert_fact_orders` would store for some orders in an empty fact."""
-    incoming, _ = _incoming(silver, lookups)
-    return _newest(incoming.where("false"), incoming).drop(SIDE)
+    incoming, ids = _incoming(silver, lookups)
+    return _newest(incoming.where("false"), incoming, ids).drop(SIDE)
 
 
 def fact_changes(fact: Table, lookups: Sequence[KeyMap], silver: DataFrame) -> DataFrame:
@@ -123,7 +129,7 @@ def fact_changes(fact: Table, lookups: Sequence[KeyMap], silver: DataFrame) -> D
     incoming, ids = _incoming(silver, lookups)
     matched = materialize(rows_of_keys(fact.read(), ids))
     compared = [name for name in FACT_COLUMNS if name != SEQUENCE]
-    newest = _newest(matched, incoming)
+    newest = _newest(matched, incoming, ids)
     return snapshot_diff(matched.select(compared), newest.select(compared), [ID])
 
 
@@ -187,16 +193,43 @@ def _incoming(silver: DataFrame, lookups: Sequence[KeyMap]) -> tuple[DataFrame,
     """A batch as fact rows, and its order ids, which can be had without the lookups."""
     batch = silver.where(F.col(ID).isNotNull()).drop(SOURCE_FILE)
     facts = star.build_fact(batch, lookups, keep_waiting=True)
-    return facts.withColumn("first_loaded_at", F.col(LOAD_TIME)), batch.select(ID)
+    return facts.withColumn(FIRST_LOAD, F.col(LOAD_TIME)), batch.select(ID)
+
+
+def _rivals(fact: Table, base: Version, silver: DataFrame, ids: DataFrame) -> DataFrame:
+    """The stored rows of a batch's orders. Of a large fact, only stubs are shuffled for it."""
+    written = fact.read_uncorrected(base)
+    if not base.number or FIRST_LOAD not in written.columns or fits_broadcast(written):
+        return rows_of_keys(fact.read(base), ids, written)
+    earliest, lowest = lowest_values(silver, [LOAD_TIME, SEQUENCE])
+    stubs = fact.read_narrowed(partial(_as_stubs, earliest=earliest, lowest=lowest), base)
+    return rows_of_keys(stubs, ids, written)
 
 
-def _newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The newest row of each order; `SIDE` is true if it takes the place of a stored one."""
+def _as_stubs(stored: DataFrame, earliest: Column, lowest: Column) -> DataFrame:
+    """Leave out what a batch with this earliest load time and lowest number cannot need.
+
+    A row whose first load time the batch cannot move is either replaced or stays as it is stored.
+    """
+    marked = stored.withColumn(_IS_STUB, F.col(FIRST_LOAD) <= earliest)
+    values = [name for name in stored.columns if name not in _STUB_COLUMNS]
+    stubs = blanked(marked, values, F.col(_IS_STUB))
+    return blanked(stubs, [SEQUENCE], F.col(_IS_STUB) & (F.col(SEQUENCE) < lowest))
+
+
+def _newest(stored: DataFrame, incoming: DataFrame, ids: DataFrame) -> DataFrame:
+    """The newest row of each order; `SIDE` is true if it takes the place of a stored one.
+
+    `ids` are those of the incoming rows. An order whose newest row is a stub is left out.
+    """
+    both = dealt_by(_together(stored, incoming), [ID], skew_of=ids)
     # Rows that were built elsewhere have no load time, and their numbers are not the feed's.
-    both = _together(stored, incoming).withColumn("_from_feed", F.col(LOAD_TIME).isNotNull())
-    aggregates = {"first_loaded_at": F.min("first_loaded_at"), SIDE: ~F.bool_and("_is_new")}
+    both = both.withColumn("_from_feed", F.col(LOAD_TIME).isNotNull())
+    aggregates = {FIRST_LOAD: F.min(FIRST_LOAD), SIDE: ~F.bool_and("_is_new")}
     newest = latest_with(both, [ID], ["_from_feed", SEQUENCE, "_is_new"], **aggregates)
-    return newest.drop("_from_feed", "_is_new")
+    if _IS_STUB in newest.columns:
+        newest = newest.where(f"{_IS_STUB} IS NOT TRUE")
+    return newest.drop("_from_feed", "_is_new", _IS_STUB)
 
 
 def _together(stored: DataFrame, incoming: DataFrame) -> DataFrame:
