@@ -124,9 +124,9 @@ def star_view(lake: RetailLake) -> DataFrame:
 def measure_lake(lake: RetailLake) -> LakeFigures:
     """Count and sum what the stored tables hold now."""
     bronze = lake.bronze("orders")
-    fact_figures = lake.fact_orders.read().agg(
-        F.count("*"), money_sum(F.col("total_amount")), F.count_if(F.col(customers.KEY).isNull())
-    )
+    is_keyless = F.col(customers.KEY).isNull()
+    fact = lake.fact_orders.read_narrowed(lambda rows: rows.withColumn("_keyless", is_keyless))
+    fact_figures = fact.agg(F.count("*"), money_sum(F.col("total_amount")), F.count_if("_keyless"))
     *counts, from_fact = run_together(
         lambda: bronze.read().count() if bronze.exists() else 0,
         lake.dim_customers.read().count,
