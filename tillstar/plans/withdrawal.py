@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators import scd1, scd2
@@ -19,6 +19,7 @@ from tillstar.sources.table import Table
 from tillstar.threads import map_together, run_together
 
 IDS = {"orders": orders.ID, "customers": customers.ID, "products": products.ID}
+_CONCERNED = "_concerned"
 
 
 def withdraw_load(lake: RetailLake, loaded_at: datetime) -> DataFrame:
@@ -40,9 +41,13 @@ def withdraw_load(lake: RetailLake, loaded_at: datetime) -> DataFrame:
         ids = lake.bronze(dataset).read().where(of_load).select(IDS[dataset])
         return materialize(ids.dropna().distinct())
 
+    def remaining(dataset: str) -> DataFrame:
+        marked = _mark_concerned(lake.silver(dataset).read(), ids[dataset], F.lit(False))
+        return materialize(marked.where(_CONCERNED).drop(_CONCERNED))
+
     map_together(take_out, [*map(lake.silver, DATASETS), lake.product_stage])
     ids = dict(zip(DATASETS, map_together(concerned, DATASETS), strict=True))
-    rest = {name: rows_of_keys(lake.silver(name).read(), ids[name]) for name in DATASETS}
+    rest = dict(zip(DATASETS, map_together(remaining, DATASETS), strict=True))
     before = _suppliers(lake, ids)
 
     buyers = _customers_after(lake.dim_customers.read(), ids["customers"], rest["customers"])
@@ -50,7 +55,10 @@ def withdraw_load(lake: RetailLake, loaded_at: datetime) -> DataFrame:
     buyers, goods = map_together(materialize, [buyers, goods])
 
     def fact_after(stored: DataFrame) -> DataFrame:
-        others, lookups = rows_without_keys(stored, ids["orders"]), orders.key_maps(buyers, goods)
+        written = lake.fact_orders.read_uncorrected()
+        marked = _mark_concerned(stored, ids["orders"], of_load, written)
+        others = marked.where(~F.col(_CONCERNED)).drop(_CONCERNED)
+        lookups = orders.key_maps(buyers, goods)
         former = orders.key_maps(lake.dim_customers.read(), lake.dim_products.read())
         for old, new in zip(former, lookups, strict=True):
             gone = unmatched(old.pairs(), new.entries, [old.natural]).toDF("_gone", old.key)
@@ -58,7 +66,7 @@ def withdraw_load(lake: RetailLake, loaded_at: datetime) -> DataFrame:
                 old.key: F.when(F.col("_gone").isNull(), F.col(old.key)),
                 old.waiting: F.coalesce("_gone", old.waiting),
             }
-            others = lookup_join(others, materialize(gone), [old.key], skew_of=stored)
+            others = lookup_join(others, materialize(gone), [old.key], skew_of=written)
             others = others.withColumns(waits).drop("_gone")
         return union_all([others, orders.newest_facts(rest["orders"], lookups)])
 
@@ -70,6 +78,24 @@ def withdraw_load(lake: RetailLake, loaded_at: datetime) -> DataFrame:
     return _changes(before, _suppliers(lake, ids))
 
 
+def _mark_concerned(
+    rows: DataFrame, ids: DataFrame, guess: Column, among: DataFrame | None = None
+) -> DataFrame:
+    """Add `_CONCERNED`: whether a row has one of the `ids`, which are distinct and not null.
+
+    Only ids are shuffled to find where the `guess`, which is never null, is wrong. While these
+    exceptions are few, the rows do not move. `among` is a cheaper frame that holds all the rows.
+    """
+    among = rows if among is None else among
+    guessed = among.select(*ids.columns, guess.alias("_guess"))
+    checked = lookup_join(guessed, ids.withColumn("_listed", F.lit(True)), ids.columns)
+    is_listed = F.col("_listed").isNotNull()
+    wrong = checked.where(F.col("_guess") != is_listed)
+    exceptions = materialize(wrong.select(*ids.columns, is_listed.alias(_CONCERNED)).distinct())
+    marked = lookup_join(rows, exceptions, ids.columns, skew_of=among)
+    return marked.withColumn(_CONCERNED, F.coalesce(F.col(_CONCERNED), guess))
+
+
 def _customers_after(stored: DataFrame, ids: DataFrame, silver: DataFrame) -> DataFrame:
     identity = stored.select(customers.KEY, customers.ID, scd1.CREATED, scd1.UPDATED)
     values = customers.current_customers(silver).drop(LOAD_TIME, SOURCE_FILE)
