@@ -10,13 +10,14 @@ from tillstar.functions.text import mail_domain
 from tillstar.operators import scd1
 from tillstar.operators.dedupe import latest, latest_with
 from tillstar.operators.scd1 import CREATED, UPDATED
+from tillstar.operators.skew import dealt_by, fits_broadcast
 from tillstar.operators.star import KeyMap
 from tillstar.plans.tables import DIM_CUSTOMERS, RetailLake
 from tillstar.sources.delivery import LOAD_TIME, SEQUENCE, SOURCE_FILE
-from tillstar.sources.frames import empty_frame
+from tillstar.sources.frames import blanked, empty_frame, lowest_values
 from tillstar.sources.scratch import materialize
 from tillstar.sources.table import Table
-from tillstar.sources.versions import Progress
+from tillstar.sources.versions import BATCH, Progress, Version
 
 ID = "customer_id"
 KEY = "dim_customer_key"
@@ -73,6 +74,15 @@ def upsert_dim_customers(
     Only the batch's customers are written. Without a `run_time`, each customer's audit dates come
     from the load times of their rows.
     """
+    dimension = lake.dim_customers
+    base = dimension.begin(progress)
+    if base is None:
+        return
+    stored = dimension.read(base)
+    if base.number and not fits_broadcast(stored):
+        stored = _without_outranked_values(dimension, base, silver)
+        # One shuffle then serves the choice of each customer's row and the joins that follow.
+        silver = dealt_by(silver.where(F.col(ID).isNotNull()), [ID])
     if run_time:
         batch = scd1.with_audit_dates(current_customers(silver), run_time)
     else:
@@ -80,10 +90,7 @@ def upsert_dim_customers(
         dates = {CREATED: F.min(LOAD_TIME), UPDATED: F.max(LOAD_TIME)}
         batch = latest_with(known, [ID], [SEQUENCE], **dates)
     batch = batch.drop(LOAD_TIME, SOURCE_FILE)
-    dimension = lake.dim_customers
-    if base := dimension.begin(progress):
-        changed = scd1.changed_members(dimension.read(base), batch, [ID], KEY, SEQUENCE)
-        dimension.amend(base, changed, progress)
+    dimension.amend(base, scd1.changed_members(stored, batch, [ID], KEY, SEQUENCE), progress)
 
 
 def add_inferred_customers(lake: RetailLake, orders: DataFrame) -> DataFrame:
@@ -105,6 +112,18 @@ def add_inferred_customers(lake: RetailLake, orders: DataFrame) -> DataFrame:
     return placeholders.select(ID, KEY, CREATED, "order_count")
 
 
+def _without_outranked_values(dimension: Table, base: Version, silver: DataFrame) -> DataFrame:
+    """The stored rows, with nulls for the values that any row of a batch would overwrite."""
+    (lowest,) = lowest_values(silver, [SEQUENCE])
+    offered = set(silver.columns) - {KEY, ID, CREATED, LOAD_TIME, SOURCE_FILE, BATCH}
+
+    def narrow(stored: DataFrame) -> DataFrame:
+        values = [name for name in stored.columns if name in offered]
+        return blanked(stored, values, F.col(SEQUENCE) <= lowest) if SEQUENCE in values else stored
+
+    return dimension.read_narrowed(narrow, base)
+
+
 def _as_dimension(rows: DataFrame) -> DataFrame:
     """Rows in the dimension's columns, with nulls for those they lack."""
     return empty_frame(rows.sparkSession, DIM_CUSTOMERS).unionByName(rows, allowMissingColumns=True)

@@ -86,8 +86,9 @@ def fact_late_customer_rekey(spark: SparkSession, archive: str) -> DataFrame:
         load = new_sales.get(loaded_at, sales.where("false"))
         orders.upsert_fact_orders(lake.fact_orders, lookups, load, rekey=loaded_at in new_buyers)
     arrivals = lake.dim_customers.read().select(customers.KEY, customers.ID, "create_date")
+    fact = lake.fact_orders
     return (
-        lookup_join(lake.fact_orders.read(), arrivals, [customers.KEY])
+        lookup_join(fact.read(), arrivals, [customers.KEY], skew_of=fact.read_uncorrected())
         .where("waiting_customer_id IS NOT NULL OR create_date > loaded_at")
         .select(
             ID,
