@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillstar.jvm import estimated_bytes
 from tillstar.operators.merge import rows_of_keys
-from tillstar.operators.skew import fits_broadcast, lookup_join
+from tillstar.operators.skew import equi_join, fits_broadcast, lookup_join
 from tillstar.sources.scratch import materialize
 
 
@@ -64,11 +64,18 @@ class KeyMap:
 def with_keys(
     rows: DataFrame, key_maps: Sequence[KeyMap], skew_of: DataFrame | None = None
 ) -> DataFrame:
-    """Add each dimension's key; it is null for a null or unknown id."""
+    """Add each dimension's key; it is null for a null or unknown id.
+
+    Give `skew_of` if `rows` is costly to compute. Otherwise its ids may be read once more.
+    """
     keyed, measured = rows, rows if skew_of is None else skew_of
     for key_map in key_maps:
-        pairs = key_map.pairs(rows.select(key_map.natural))
-        keyed = lookup_join(keyed, pairs, [key_map.natural], skew_of=measured)
+        wanted = rows.select(key_map.natural)
+        is_own_key = key_map.entries.dtypes == wanted.dtypes
+        if is_own_key and skew_of is None and not fits_broadcast(key_map.pairs()):
+            keyed = _with_id_as_key(keyed, key_map, wanted)
+        else:
+            keyed = lookup_join(keyed, key_map.pairs(wanted), [key_map.natural], skew_of=measured)
     return keyed
 
 
@@ -106,3 +113,13 @@ def resolve_waiting(fact: DataFrame, key_maps: Sequence[KeyMap]) -> DataFrame:
         rows = lookup_join(rows, pairs, [key_map.waiting], skew_of=waiting)
         rows = rows.withColumns(filled).drop("_found")
     return rows.where("_resolved").drop("_resolved")
+
+
+def _with_id_as_key(rows: DataFrame, key_map: KeyMap, wanted: DataFrame) -> DataFrame:
+    """Look up only the `wanted` ids that the dimension lacks. While they are few, no row moves."""
+    natural = [key_map.natural]
+    unknown = equi_join(wanted.distinct(), key_map.pairs(wanted), natural, "left_anti")
+    unknown = materialize(unknown).withColumn("_unknown", F.lit(True))
+    key = F.when(F.col("_unknown").isNull(), F.col(key_map.natural))
+    marked = lookup_join(rows, unknown, natural, skew_of=wanted)
+    return marked.withColumn(key_map.key, key).drop("_unknown")
