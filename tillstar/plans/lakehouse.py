@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.money import money_sum
 from tillstar.functions.registry import register_functions
+from tillstar.functions.sql import quoted
 from tillstar.operators import scd2
 from tillstar.operators.merge import fold_corrections
 from tillstar.operators.skew import lookup_join
@@ -117,8 +118,12 @@ def star_view(lake: RetailLake) -> DataFrame:
     goods = scd2.current(lake.dim_products.read(), [products.ID]).select(
         F.col(products.ID).alias(products.KEY), *products.ATTRIBUTES, "discounted_price"
     )
-    with_buyers = lookup_join(fact, buyers, [customers.KEY])
-    return lookup_join(with_buyers, goods, [products.KEY], skew_of=fact)
+    # The customers' values are the longer ones, so they are added after the last shuffle.
+    written = lake.fact_orders.read_uncorrected()
+    with_goods = lookup_join(fact, goods, [products.KEY], skew_of=written)
+    star = lookup_join(with_goods, buyers, [customers.KEY], skew_of=written)
+    added = (side[quoted(name)] for side in (buyers, goods) for name in side.columns[1:])
+    return star.select(*(fact[quoted(name)] for name in fact.columns), *added)
 
 
 def measure_lake(lake: RetailLake) -> LakeFigures:
