@@ -7,6 +7,8 @@ offers are among the first unbought products of their shelves. They are found ex
 scoring every product for every customer.
 """
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from tillstar.sources.scratch import materialize
 WHOLE_RANGE = "all"
 # The weights of the whole range, in purchases, among which the best-fitting one is chosen.
 RANGE_WEIGHTS = (0.5, 1.0, 2.0, 4.0, 8.0, 16.0, 32.0, 64.0, 256.0)
+# About so many offers are ranked in one task, however many customers there are.
+OFFERS_PER_TASK = 500_000
 
 
 def recommend(orders: DataFrame, products: DataFrame, count: int) -> DataFrame:
@@ -40,13 +44,21 @@ def recommend(orders: DataFrame, products: DataFrame, count: int) -> DataFrame:
     # An offer from the whole range lacks its category's part here. It is then also among the
     # first of its own shelf, where it gets the full score.
     weight = F.col("on_shelf") * F.col("shelf_share") + range_weight * F.col("range_share")
-    scored = offers.groupBy("customer_id", "product_id").agg(
-        F.max(weight / (F.col("purchases") + range_weight)).alias("score")
-    )
+    score = (weight / (F.col("purchases") + range_weight)).alias("score")
+    # An offer comes at most twice, so merging them before the shuffle would only fill memory.
+    tasks = _task_count(tastes, count)
+    offers = offers.select("customer_id", "product_id", score).repartition(tasks, "customer_id")
+    scored = offers.groupBy("customer_id", "product_id").agg(F.max("score").alias("score"))
     best = top_k(scored, ["customer_id"], [F.desc("score"), F.asc("product_id")], count)
     return best.select("customer_id", "place", "product_id", "score")
 
 
+def _task_count(tastes: DataFrame, count: int) -> int:
+    """Enough tasks for `count` offers per taste, and at least one per core."""
+    cores = tastes.sparkSession.sparkContext.defaultParallelism
+    return max(cores, ceil(tastes.count() * count / OFFERS_PER_TASK))
+
+
 def _shelves(bought: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Each product on its two shelves, with its `position` there and its shares of the buyers."""
     buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
