@@ -127,7 +127,10 @@ def newest_facts(silver: DataFrame, lookups: Sequence[KeyMap]) -> DataFrame:
 def fact_changes(fact: Table, lookups: Sequence[KeyMap], silver: DataFrame) -> DataFrame:
     """The inserts and updates that `upsert_fact_orders` makes of a batch, without plain resends."""
     incoming, ids = _incoming(silver, lookups)
-    matched = materialize(rows_of_keys(fact.read(), ids))
+    # Few orders of a batch are stored already, so their ids can mostly be broadcast to the fact.
+    written = fact.read_uncorrected()
+    known = materialize(rows_of_keys(written.select(ID), ids))
+    matched = materialize(rows_of_keys(fact.read(), known, written))
     compared = [name for name in FACT_COLUMNS if name != SEQUENCE]
     newest = _newest(matched, incoming, ids)
     return snapshot_diff(matched.select(compared), newest.select(compared), [ID])
