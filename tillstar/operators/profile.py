@@ -6,37 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.sql import column, quoted
-from tillstar.sources.frames import local_frame
+from tillstar.sources.frames import local_frame, union_all
+
+# In a wider table, several columns share a pass, so that the plan stays small.
+MAX_PASSES = 16
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
-    """Per column, from one scan: rows, nulls, exact distinct values, blank and longest text.
+    """Per column: rows, nulls, exact distinct values, blank and longest text.
 
-    Every cell becomes a narrow row, with one slot per data type, and equal cells are counted
-    together. Texts are then measured once per distinct value.
+    Each column is read and counted in a pass of its own, so a task holds the distinct values of one
+    column in its share of the rows. Rows that are costly to compute should be written first.
     """
-    slots = list(dict.fromkeys(["string", *(data_type for _, data_type in rows.dtypes)]))
-
-    def slot_value(slot: str) -> str:
-        choices = (quoted(name) if data_type == slot else "NULL" for name, data_type in rows.dtypes)
-        cases = " ".join(f"WHEN {number} THEN {choice}" for number, choice in enumerate(choices))
-        return f"CAST(CASE _column {cases} END AS {slot}) AS slot_{slots.index(slot)}"
-
-    cells = rows.selectExpr("*", f"explode(sequence(0, {len(rows.columns) - 1})) AS _column")
-    values = cells.selectExpr("_column", *map(slot_value, slots))
-    is_null = " AND ".join(f"{slot} IS NULL" for slot in values.columns[1:])
-    measured = (
-        values.groupBy(values.columns)
-        .agg(F.count("*").alias("cells"))
-        .groupBy("_column")
-        .agg(
-            F.expr("sum(cells) AS row_count"),
-            F.expr(f"sum(cells) FILTER (WHERE {is_null}) AS null_count"),
-            F.expr(f"count_if(NOT ({is_null})) AS distinct_count"),
-            F.expr("sum(cells) FILTER (WHERE trim(slot_0) = '') AS blank_count"),
-            F.expr("max(length(slot_0)) AS max_length"),
-        )
-    )
+    numbers = range(len(rows.columns))
+    passes = (numbers[first::MAX_PASSES] for first in numbers[:MAX_PASSES])
+    measured = union_all(_measure(rows, chosen) for chosen in passes)
     listed = [(number, *named) for number, named in enumerate(rows.dtypes)]
     columns = local_frame(rows.sparkSession, listed, "_column int, column_name string, type string")
     # There is one measured row per column, and none at all for an empty table.
@@ -68,3 +52,36 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
         .agg(F.count("*").alias("estimated_rows"), F.lit(total).cast("bigint").alias("total_rows"))
         .where(F.col("estimated_rows") / max(total, 1) >= share)
     )
+
+
+def _measure(rows: DataFrame, numbers: Sequence[int]) -> DataFrame:
+    """The figures of the columns with these numbers, each under its number in `_column`.
+
+    Every cell becomes a narrow row, with one slot per data type, and equal cells are counted
+    together. Texts are then measured once per distinct value.
+    """
+    chosen = {number: named for number, named in enumerate(rows.dtypes) if number in numbers}
+    slots = list(dict.fromkeys(["string", *(data_type for _, data_type in chosen.values())]))
+
+    def slot_value(slot: str) -> str:
+        cases = " ".join(
+            f"WHEN {number} THEN {quoted(name) if data_type == slot else 'NULL'}"
+            for number, (name, data_type) in chosen.items()
+        )
+        return f"CAST(CASE _column {cases} END AS {slot}) AS slot_{slots.index(slot)}"
+
+    cells = rows.selectExpr("*", f"explode(array({', '.join(map(str, chosen))})) AS _column")
+    values = cells.selectExpr("_column", *map(slot_value, slots))
+    is_null = " AND ".join(f"{slot} IS NULL" for slot in values.columns[1:])
+    return (
+        values.groupBy(values.columns)
+        .agg(F.count("*").alias("cells"))
+        .groupBy("_column")
+        .agg(
+            F.expr("sum(cells) AS row_count"),
+            F.expr(f"sum(cells) FILTER (WHERE {is_null}) AS null_count"),
+            F.expr(f"count_if(NOT ({is_null})) AS distinct_count"),
+            F.expr("sum(cells) FILTER (WHERE trim(slot_0) = '') AS blank_count"),
+            F.expr("max(length(slot_0)) AS max_length"),
+        )
+    )
