@@ -6,6 +6,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.expected import assert_rows, day, rows_written
 from tests.feeds import ORDERS, customer, customer_rows, order, order_rows, product, product_rows
@@ -79,6 +80,20 @@ def test_resends_are_dropped_by_appending_only(spark, lake, monkeypatch):
     assert written == [3]
 
 
+def test_new_order_records_are_written_only_once(spark, lake, monkeypatch):
+    table, paths, write = lake.table("silver", "order_records"), [], DataFrameWriter.parquet
+    order_rows(spark, order("a", 1), order("a", 2)).write.parquet(str(lake.source("feed")))
+
+    def noting(writer, path, *arguments, **options):
+        paths.append(path)
+        write(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    stream = parquet_stream(lake.source("feed"), ORDERS)
+    silver.stream_new_order_records(stream, table, lake.state("feed"))
+    assert len(paths) == 1 and table.read().count() == 1
+
+
 @pytest.mark.usefixtures("at_scale")
 def test_a_small_batch_does_not_read_the_whole_ledger(spark, lake):
     revenue = DailyRevenue(lake)

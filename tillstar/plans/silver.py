@@ -146,7 +146,7 @@ def stream_new_order_records(bronze: DataFrame, table: Table, state: StorePath)
         .where(F.col("_seen_at") == batch_time)
         .select(*ORDER_RECORD, parse_iso_time("order_date").alias("order_time"), "first_loaded_at")
     )
-    drain_updates(new_records, state, table.append)
+    drain_updates(new_records, state, table)
 
 
 def _not_withdrawn(lake: RetailLake, bronze: DataFrame) -> DataFrame:
