@@ -1,14 +1,17 @@
 """The join removes exactly the lines that comparing every line with every earlier one removes."""
 
+import re
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.llm.corpora import ODD_TEXTS, edited, in_any_order, numbered, sentence
+from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, edited, in_any_order, numbered, sentence
 from tillstar.llm import line_dedup
 from tillstar.llm.line_dedup import dedup_lines, drop_duplicate_lines
-from tillstar.llm.line_signatures import sign_lines
+from tillstar.llm.line_signatures import RARITY_CELLS, sign_lines
 from tillstar.llm.line_signatures_arrow import sign_lines_in_arrow
+from tillstar.llm.queries import deduplicated_lines
 
 SIGNERS = (sign_lines, sign_lines_in_arrow)
 CASES = (("0.8", None), ("0.8", "at_scale"), ("0.55", None))
@@ -96,3 +99,35 @@ def test_documents_keep_their_columns_and_go_only_if_emptied(documents):
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_tables_without_any_word(documents, texts, sign):
     assert drop_duplicate_lines(documents(numbered(texts)), sign=sign).count() == len(texts)
+
+
+def test_the_query_runs_no_python_on_executors(spark, frame, tmp_path, monkeypatch, capsys):
+    rows = numbered(["a b c d e\nown words", "e d c b a\na b c d\nown words\nnew", None])
+    frame(DOCUMENTS, *rows).write.parquet(str(tmp_path / "documents.parquet"))
+    materialize = line_dedup.materialize
+
+    def explained(step):
+        step.explain()
+        return materialize(step)
+
+    monkeypatch.setattr(line_dedup, "materialize", explained)
+    result = explained(deduplicated_lines(spark, str(tmp_path))).collect()
+    assert {row.doc_id: row.removed_lines for row in result} == {0: "", 1: "0,1,2", 2: ""}
+    assert re.findall("EvalPython|InArrow|InPandas", capsys.readouterr().out) == []
+
+
+@pytest.mark.parametrize("sign", SIGNERS)
+def test_prefixes_hold_the_rarest_words(frame, sign):
+    lines = frame("doc long, line string", *((k, f"the of and rare{k}") for k in range(40)))
+    with sign(lines, Fraction("0.8")) as signed:
+        assert len({tuple(row.prefix) for row in signed.collect()}) == 40
+
+
+def test_words_that_share_a_cell_stay_apart(spark, documents):
+    words = spark.range(10_000).select(F.concat(F.lit("w"), "id").alias("word"))
+    cells = words.groupBy(F.pmod(F.xxhash64("word"), RARITY_CELLS))
+    sharing = cells.agg(F.collect_list("word").alias("words")).where("size(words) = 2")
+    one, other = sharing.first().words
+    rows = numbered([one, other, f"{one} {other}", f"{one} {other} a b c", f"{other} a b c"])
+    result = dedup_lines(documents(rows)).collect()
+    assert in_any_order(result) == in_any_order(all_pairs(rows, Fraction("0.8")))

@@ -5,18 +5,19 @@ Tokens are ordered by rarity, lines meet only on a token of their prefixes, leng
 rule out most that meet, and the Jaccard similarity of the rest is verified on their words.
 
 A line needs just one earlier match, so two steps settle large groups before the join, which would
-otherwise pair all their members: lines with equal token sets are reduced to the first, and where
+otherwise pair all their members: lines with the same tokens are reduced to the first, and where
 many prefixes end alike, each line is tried against the earliest of that crowd.
 """
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.frames import broadcast_if_few, packed, unpacked
-from tillstar.llm.line_signatures import line_words, sign_lines
+from tillstar.llm.line_signatures import RARITY_CELLS, line_words, sign_lines
 from tillstar.llm.text import BLANKS, indexes, let, whole_text
 from tillstar.operators.ranking import top_k
 from tillstar.sources.scratch import materialize, release
@@ -28,13 +29,13 @@ CROWD_LEADERS = 256
 # The lists of removed lines are broadcast only up to this many numbers in all.
 MAX_BROADCAST_LINES = 5_000_000
 
-# `doc` and `spot` order all lines. A spot is a hash of the whole text, then the line's number.
+# `doc` and `spot` order all lines. A spot is a hash of the text if ids repeat, then a line number.
 PLACE = ("doc", "spot")
 SHAPE = ("size", "bits", "odd_bits")
 TOKEN_SET = ("set_a", "set_b")
 LINE_BITS = 32
 
-Signer = Callable[[DataFrame, Fraction], DataFrame]
+Signer = Callable[[DataFrame, Fraction], AbstractContextManager[DataFrame]]
 
 
 def dedup_lines(
@@ -76,48 +77,50 @@ def drop_duplicate_lines(
 def _without_matches(docs: DataFrame, threshold: float, sign: Signer) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    matched = _matched_places(docs, Fraction(threshold).limit_denominator(10_000), sign)
+    first_place = _first_place(docs)
+    lines = _lines(docs, first_place)
+    matched = _matched_places(lines, Fraction(threshold).limit_denominator(10_000), sign)
     number = F.col("spot").bitwiseAND((1 << LINE_BITS) - 1)
     removals = matched.groupBy("doc", (F.col("spot") - number).alias("spot")).agg(
         F.sort_array(F.collect_set(number.cast("int"))).alias("removed")
     )
 
-    def rest(lines: Column) -> Column:
-        kept = F.array_except(indexes(F.size(lines)), "removed")
-        return F.array_join(F.transform(kept, lambda k: lines[k]), "\n")
+    def rest(parts: Column) -> Column:
+        kept = F.array_except(indexes(F.size(parts)), "removed")
+        return F.array_join(F.transform(kept, lambda k: parts[k]), "\n")
 
     text = F.col("row.text")
     n_lines = F.array_size(F.split(text, "\n"))
     removals = materialize(removals)
     if matched.count() <= MAX_BROADCAST_LINES:
         removals = broadcast_if_few(removals)
-    rows = packed(docs, *_first_place()).join(removals, list(PLACE), "left")
+    rows = packed(docs, *first_place).join(removals, list(PLACE), "left")
     left = F.when(F.col("removed").isNull(), text).otherwise(let(F.split(text, "\n"), rest))
     return rows.withColumns({"text": left, "n_lines": F.zeroifnull(n_lines).cast("long")})
 
 
-def _first_place() -> list[Column]:
-    text = whole_text()
-    after_all_ids = F.shiftrightunsigned(F.xxhash64(text), 2) + (1 << 62)
-    doc = F.coalesce(F.col("doc_id").cast("long"), after_all_ids)
-    return [doc.alias("doc"), F.shiftleft(F.xxhash64(text), LINE_BITS).alias("spot")]
+def _first_place(docs: DataFrame) -> list[Column]:
+    """Where a document begins. If no id repeats, spots go without a hash and compress better."""
+    doc, digest = F.col("doc_id").cast("long"), F.xxhash64(whole_text())
+    ties = docs.groupBy(doc.alias("doc")).count().where("doc IS NOT NULL AND count > 1")
+    spot = F.lit(0).cast("long") if ties.isEmpty() else F.shiftleft(digest, LINE_BITS)
+    after_all_ids = F.shiftrightunsigned(digest, 2) + (1 << 62)
+    return [F.coalesce(doc, after_all_ids).alias("doc"), spot.alias("spot")]
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    texts = docs.select(F.inline(F.array(F.struct(*_first_place()))), whole_text().alias("text"))
+def _lines(docs: DataFrame, first_place: list[Column]) -> DataFrame:
+    texts = docs.select(F.inline(F.array(F.struct(*first_place))), whole_text().alias("text"))
     lines = texts.select(*PLACE, F.posexplode(F.split("text", "\n")).alias("number", "line"))
     return lines.select("doc", (F.col("spot") + F.col("number")).alias("spot"), "line")
 
 
-def _matched_places(docs: DataFrame, threshold: Fraction, sign: Signer) -> DataFrame:
+def _matched_places(lines: DataFrame, threshold: Fraction, sign: Signer) -> DataFrame:
     """The places of all lines that have an earlier match; a place may be listed more than once."""
-    lines = _lines(docs)
-    signed = materialize(sign(lines, threshold))
-    compared = signed.join(broadcast_if_few(_repeated_sets(signed)), list(TOKEN_SET), "left")
     is_repeat = (F.struct(*PLACE) > F.col("seen_by")).eqNullSafe(True)
     prefix = F.when(~is_repeat, F.col("prefix")).alias("prefix")
-    judged = materialize(compared.select(*PLACE, *SHAPE, prefix, is_repeat.alias("is_repeat")))
-    release(signed)
+    with sign(lines, threshold) as signed:
+        compared = signed.join(broadcast_if_few(_repeated_sets(signed)), list(TOKEN_SET), "left")
+        judged = materialize(compared.select(*PLACE, *SHAPE, prefix, is_repeat.alias("is_repeat")))
     repeats = materialize(judged.where("is_repeat").select(*PLACE))
     distinct = judged.where("NOT is_repeat").drop("is_repeat")
     followers = _followers(distinct, lines, threshold)
@@ -166,7 +169,8 @@ def _prefix_pairs(distinct: DataFrame, settled: DataFrame, threshold: Fraction)
     """The pairs that pass all filters and whose later line is not `settled` already.
 
     The longer line `x` probes with its whole prefix. Of the shorter line `y`, an even shorter
-    prefix is enough, and it is the rarer half. Two settled lines never meet.
+    prefix is enough, and it is the rarer half. It is listed only under the length classes of the
+    lines that it can match, so most lines with a common token never meet. Nor do two settled ones.
     """
     settled = broadcast_if_few(settled.withColumn("settled", F.lit(True)))
     entries = distinct.join(settled, list(PLACE), "left").select(
@@ -179,17 +183,33 @@ def _prefix_pairs(distinct: DataFrame, settled: DataFrame, threshold: Fraction)
     rest_x, rest_y = F.expr("x.size - x.position"), F.expr("y.size - y.position")
     shorter = F.expr("y.size < x.size") | F.expr("y.size = x.size") & _y_is_earlier()
     filters = _may_match(threshold) & shorter & _suffices(F.least(rest_x, rest_y), threshold)
-    index = entries.alias("y").where(_suffices(rest_y, threshold, "2 * y.size"))
+
+    weight = threshold.numerator + threshold.denominator
+    longest = F.expr(f"bigint(size - position) * {weight} DIV {threshold.numerator} - size")
+    own_class = _length_class(F.col("size"))
+    classes = F.explode(F.sequence(own_class, _length_class(longest)))
+    index = _in_class(entries.where(longest >= F.col("size")), classes).alias("y")
 
     def meet(probes: DataFrame, later_is_open: Column) -> DataFrame:
         condition = F.expr("x.token = y.token") & filters & later_is_open
-        return _places(probes.alias("x").join(index, condition))
+        return _places(_in_class(probes, own_class).alias("x").join(index, condition))
 
     of_open = meet(entries.where("is_open"), _y_is_earlier() | F.col("y.is_open"))
     settled_entries = broadcast_if_few(materialize(entries.where("NOT is_open")))
     return of_open.union(meet(settled_entries, ~_y_is_earlier() & F.col("y.is_open"))).distinct()
 
 
+def _length_class(size: Column) -> Column:
+    """One class per doubling, as finer ones list too many lines twice. No result depends on it."""
+    return F.zeroifnull(F.log2(size).cast("int"))
+
+
+def _in_class(entries: DataFrame, length_class: Column) -> DataFrame:
+    """Fold a class into the token, as one number sorts fastest. A clash only adds candidates."""
+    token = F.col("token").bitwiseXOR(F.shiftleft("class", RARITY_CELLS.bit_length() - 1))
+    return entries.withColumn("class", length_class).withColumn("token", token)
+
+
 def _suffices(overlap: Column, threshold: Fraction, sizes: str = "x.size + y.size") -> Column:
     """Whether two lines are similar if they share so many tokens, decided in whole numbers."""
     weight = threshold.numerator + threshold.denominator
@@ -198,10 +218,17 @@ def _suffices(overlap: Column, threshold: Fraction, sizes: str = "x.size + y.siz
 
 def _may_match(threshold: Fraction) -> Column:
     """Whether neither the lengths nor the bitmaps of lines `x` and `y` rule out a match."""
-    odd = F.coalesce(F.expr("x.odd_bits ^ y.odd_bits"), F.lit(0))
-    unshared = F.bit_count(odd) + F.bit_count(F.expr("x.bits ^ y.bits").bitwiseXOR(odd))
-    most_shared = F.shiftright(F.expr("x.size + y.size") - unshared, 1)
-    return _suffices(most_shared, threshold) & _suffices(F.least("x.size", "y.size"), threshold)
+
+    def suffices_without(unshared: Column) -> Column:
+        return _suffices(F.shiftright(F.expr("x.size + y.size") - unshared, 1), threshold)
+
+    both, odd = F.expr("x.bits ^ y.bits"), F.coalesce(F.expr("x.odd_bits ^ y.odd_bits"), F.lit(0))
+    # The first test is implied by the second, but it is cheaper and stops most pairs.
+    return (
+        suffices_without(F.bit_count(both))
+        & suffices_without(F.bit_count(odd) + F.bit_count(both.bitwiseXOR(odd)))
+        & _suffices(F.least("x.size", "y.size"), threshold)
+    )
 
 
 def _y_is_earlier() -> Column:

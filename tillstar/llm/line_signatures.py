@@ -1,63 +1,75 @@
 """What the similarity join needs to know of a line, so that it never has to shuffle the line."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from fractions import Fraction
 from functools import reduce
 from operator import or_
 
+import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.text import BLANKS
 
 # Token counts are kept in this many cells, however many tokens there are. Tokens that share a cell
-# look commoner than they are, which costs candidates but loses no match: the prefix filter holds
-# for any order that all lines share.
+# look commoner than they are and meet in the join, which costs candidates but loses no match: the
+# prefix filter holds for any order that all lines share.
 RARITY_CELLS = 1 << 20
-CELLS_PER_PAGE = 1 << 14
-LEVELS_PER_DOUBLING = 2
 # One 64-bit map tells lines apart only up to about this many tokens; longer ones get two.
 SHORT_LINE_TOKENS = 64
 # The white space other than the space that can stand inside a line.
 RARE_BLANKS = "\t\v\f\r"
 
 
-def sign_lines(lines: DataFrame, threshold: Fraction) -> DataFrame:
+@contextmanager
+def sign_lines(lines: DataFrame, threshold: Fraction) -> Iterator[DataFrame]:
     """For each `line` that has a token, its other columns and these in place of the text.
 
     - `size`: the number of distinct tokens.
-    - `set_a`, `set_b`: a 128-bit hash of the token set.
+    - `set_a`, `set_b`: a 128-bit hash of the distinct tokens, in the order in which they appear.
     - `prefix`: the rarest tokens by their counts in all lines, just so many that every similar
       line's prefix has one of them.
     - `bits`, `odd_bits`: each token flips one bit, so two lines differ in at least as many tokens
       as bits (Sandes et al., "Bitmap Filter", 2017). `odd_bits` takes only half of the tokens.
-    """
-    levels = _rarity_levels(lines)
-
-    def ranked(word: Column) -> Column:
-        level = F.shiftleft(F.zeroifnull(levels[_cell(word)]), 56)
-        return level.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
 
-    # Spark interprets all that stands inside a lambda or a generator. In a projection of its own,
-    # and with elements that cannot be null, the array is sorted as plain numbers in generated code.
-    in_order = F.sort_array(F.array_distinct(F.transform(line_words(F.col("line")), ranked)))
-    others = [name for name in lines.columns if name != "line"]
-    has_word = F.ltrim("line", F.lit(f" {RARE_BLANKS}")) != ""
-    token_sets = lines.where(has_word).select(*others, in_order.alias("tokens"))
+    The words are split and hashed once. Their hashes stay on disk until the `with` block ends.
+    """
+    hashes = F.transform(_between_blanks(F.col("line")), lambda word: F.xxhash64(word))
+    distinct = F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
+    token_set = {
+        "size": F.size("hashes"),
+        "set_a": F.xxhash64("hashes"),
+        "set_b": F.xxhash64(F.size("hashes"), "hashes"),
+    }
+    hashed = lines.withColumn("hashes", distinct).drop("line").withColumns(token_set)
+    hashed.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield _signatures(hashed.where("size > 0"), _cell_ranks(hashed), threshold)
+    finally:
+        hashed.unpersist(blocking=True)
+
+
+def _signatures(hashed: DataFrame, ranks: Column, threshold: Fraction) -> DataFrame:
+    """Words of a line that share a cell each keep a token, so no size or position is off."""
+    # Spark interprets all that stands inside a lambda, so each does as little as it can. In a
+    # projection of its own, and without nulls, the array is sorted as numbers in generated code.
+    ranked = F.transform("hashes", lambda word: F.zeroifnull(F.col("ranks")[_cell(word)]))
+    token_sets = hashed.withColumn("ranks", ranks).select(
+        *hashed.drop("hashes").columns, F.sort_array(ranked).alias("tokens")
+    )
 
-    tokens, size = F.col("tokens"), F.size("tokens")
+    tokens, size = F.col("tokens"), F.col("size")
     spare = size.cast("long") * (threshold.denominator - threshold.numerator)
-    prefix = F.slice(tokens, 1, (spare / threshold.denominator).cast("int") + 1)
-    odd_bits = _bitmap(tokens, lambda token: F.shiftright(token, 6).bitwiseAND(1))
-    return token_sets.select(
-        *others,
-        size.alias("size"),
-        F.xxhash64(tokens).alias("set_a"),
-        F.xxhash64(size, tokens).alias("set_b"),
-        F.transform(prefix, lambda token: _low_bits(token, 31)).alias("prefix"),
-        _bitmap(tokens, lambda _: F.lit(1).cast("long")).alias("bits"),
-        F.when(size > SHORT_LINE_TOKENS, odd_bits).alias("odd_bits"),
-    )
+    odd_bits = _bitmap(tokens, lambda token: F.shiftright(token, 6).bitwiseAND(1).cast("long"))
+    signature = {
+        "prefix": F.slice(tokens, 1, (spare / threshold.denominator).cast("int") + 1),
+        "bits": _bitmap(tokens, lambda _: F.lit(1).cast("long")),
+        "odd_bits": F.when(size > SHORT_LINE_TOKENS, odd_bits),
+    }
+    return token_sets.withColumns(signature).drop("tokens")
 
 
 def line_words(line: Column) -> Column:
@@ -71,31 +83,41 @@ def _between_blanks(line: Column) -> Column:
     return F.when(is_mixed, F.split(line, f"[{BLANKS}]")).otherwise(F.split(line, " "))
 
 
-def _rarity_levels(lines: DataFrame) -> Column:
-    """A constant array with, for each cell, the logarithm of how many words hash to it."""
-    tokens = lines.select(F.explode(_between_blanks(F.col("line"))).alias("token"))
-    cells = tokens.select(_cell(F.col("token")).alias("id"))
-    # Every cell is counted once more, so that no page has gaps.
-    counts = cells.union(lines.sparkSession.range(RARITY_CELLS)).groupBy("id").count()
-    level = F.floor(LEVELS_PER_DOUBLING * F.log2("count"))
-    in_order = F.sort_array(F.collect_list(128 * F.col("id") + level))
-    pages = counts.groupBy(F.floor(F.col("id") / CELLS_PER_PAGE)).agg(
-        F.array_join(F.transform(in_order, lambda entry: entry % 128), ",")
-    )
-    listed = ",".join(levels for _, levels in sorted(pages.collect()))
-    return F.from_json(F.lit(f"[{listed}]"), "array<long>")
+def _cell_ranks(hashed: DataFrame) -> Column:
+    """An array with each cell's place among all cells, from the rarest to the commonest.
+
+    As a subquery it reaches the tasks as one block of numbers; a literal would box each of them.
+    """
+    ranks = _cell_counts(hashed).argsort(kind="stable").argsort().astype(np.int32)
+    numbers = pa.list_(pa.field("element", pa.int32(), nullable=False))
+    table = pa.table({"ranks": pa.array([ranks], numbers)})
+    return hashed.sparkSession.createDataFrame(table).scalar()
 
 
-def _cell(word: Column) -> Column:
-    return F.hash(word).bitwiseAND(RARITY_CELLS - 1)
+def _cell_counts(hashed: DataFrame) -> np.ndarray:
+    """How many tokens of all lines fall into each cell.
 
+    A count-min sketch of one row is a plain array of counters, which costs far less than grouping.
+    It counts `cell << 32` at the cell times a factor that it stores in front of its counters. The
+    seed makes that factor odd, so each cell has a counter of its own.
+    """
+    tasks = hashed.sparkSession.sparkContext.defaultParallelism
+    words = hashed.select("hashes").coalesce(tasks).select(F.explode("hashes").alias("word"))
+    item = F.shiftleft(_cell(F.col("word")), 32)
+    sketch = words.agg(F.count_min_sketch(item, eps=2 / RARITY_CELLS, confidence=0.5, seed=1))
+    stored = np.frombuffer(sketch.first()[0][-8 * (RARITY_CELLS + 1) :], ">i8")
+    factor, counters = stored[0], stored[1:]
+    return counters[np.arange(RARITY_CELLS) * factor % RARITY_CELLS]
 
-def _low_bits(token: Column, bits: int) -> Column:
-    return token.bitwiseAND((1 << bits) - 1).cast("int")
+
+def _cell(word_hash: Column) -> Column:
+    return word_hash.bitwiseAND(RARITY_CELLS - 1)
 
 
 def _bitmap(tokens: Column, counts: Callable[[Column], Column]) -> Column:
+    """A shift reads only the low six bits of its distance, so these choose a token's bit."""
+
     def flip(bits: Column, token: Column) -> Column:
-        return bits.bitwiseXOR(F.call_function("shiftleft", counts(token), _low_bits(token, 6)))
+        return bits.bitwiseXOR(F.call_function("shiftleft", counts(token), token))
 
     return F.aggregate(tokens, F.lit(0).cast("long"), flip)

@@ -1,4 +1,4 @@
-"""The signatures of `line_signatures`, made with Arrow and numpy in a fraction of the time.
+"""The signatures of `line_signatures`, made with Arrow and numpy in less time.
 
 Spark interprets array lambdas word by word. Here all words of a batch are hashed at once, and one
 sort orders the tokens of all its lines.
@@ -6,6 +6,7 @@ sort orders the tokens of all its lines.
 
 from collections import defaultdict
 from collections.abc import Iterator
+from contextlib import contextmanager
 from fractions import Fraction
 
 import numpy as np
@@ -13,23 +14,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillstar.llm.batches import bounded, flat_bytes, lists_of, offsets_of, ranges
-from tillstar.llm.line_signatures import (
-    CELLS_PER_PAGE,
-    LEVELS_PER_DOUBLING,
-    RARITY_CELLS,
-    SHORT_LINE_TOKENS,
-)
+from tillstar.llm.line_signatures import RARITY_CELLS, SHORT_LINE_TOKENS
 from tillstar.llm.word_hashes import word_hashes
+from tillstar.sources.scratch import materialize, release
 
 # A line and its place take over 16 bytes, so the lines of a batch can be numbered in 16 bits.
 BATCH_BYTES = 1 << 19
 LEVEL_BITS = 7
 TOKEN_BITS = 40
+CELLS_PER_PAGE = 1 << 14
+LEVELS_PER_DOUBLING = 2
 PAGES = "page long, counts binary"
 SIGNATURE = "size int, set_a long, set_b long, prefix array<int>, bits long, odd_bits long"
 
 
-def sign_lines_in_arrow(lines: DataFrame, threshold: Fraction) -> DataFrame:
+@contextmanager
+def sign_lines_in_arrow(lines: DataFrame, threshold: Fraction) -> Iterator[DataFrame]:
     """The columns of `sign_lines`, from other hashes. Both lead to the same matches."""
     pages = lines.select("line").mapInArrow(_count_cells, PAGES)
     pages = sorted(pages.repartition("page").mapInArrow(_add_pages, PAGES).collect())
@@ -42,7 +42,12 @@ def sign_lines_in_arrow(lines: DataFrame, threshold: Fraction) -> DataFrame:
         for batch in bounded(batches, BATCH_BYTES):
             yield _signed(batch, levels, threshold)
 
-    return lines.mapInArrow(sign, f"{lines.drop('line').schema.toNullable().toDDL()}, {SIGNATURE}")
+    others = lines.drop("line").schema.toNullable().toDDL()
+    signed = materialize(lines.mapInArrow(sign, f"{others}, {SIGNATURE}"))
+    try:
+        yield signed
+    finally:
+        release(signed)
 
 
 def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,6 @@ from tillstar.llm.decontamination import find_contamination
 from tillstar.llm.html_extraction import extract_main_text
 from tillstar.llm.licenses import scan_licenses
 from tillstar.llm.line_dedup import dedup_lines
-from tillstar.llm.line_signatures_arrow import sign_lines_in_arrow
 from tillstar.llm.pii import find_personal_data
 from tillstar.llm.pii_labelers import KINDS
 from tillstar.llm.quality_classifier import score_documents, train_quality_model
@@ -146,7 +145,7 @@ def token_digests(spark: SparkSession, tables: str, tokenizers: str | None = Non
 def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Every document without the lines that are similar to an earlier line of the corpus."""
     docs = read_feed(spark, tables, "documents")
-    return dedup_lines(docs, sign=sign_lines_in_arrow).select(
+    return dedup_lines(docs).select(
         "doc_id",
         "text",
         "n_lines",
